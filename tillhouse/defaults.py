@@ -11,3 +11,9 @@ BATCH_DAY = RUN_TIME.date()
 REPORT_DAY = date(2024, 6, 1)
 # Models learn from the days before this one and are tested on the days from it on.
 HOLDOUT_DAY = date(2024, 4, 1)
+# The repeat purchase model looks 90 days ahead, so it needs an earlier day to be tested from.
+REPEAT_CUTOFF_DAY = date(2024, 3, 1)
+# The day as of which the customer dimension is shown.
+HISTORY_TIME = datetime(2024, 1, 1)
+# The recovery drill stops the batch of the loads from this day on.
+DRILL_SPLIT_DAY = date(2024, 6, 15)

@@ -44,3 +44,17 @@ def positive(quantity: Column | str) -> Column:
     """A quantity, or null unless it is above zero."""
     quantity = as_column(quantity)
     return F.when(quantity > 0, quantity)
+
+
+def count_on_from(start: int, step: Column | str) -> Column:
+    """``start`` plus a positive ``step`` as decimal text. ``start`` may have more digits than any number type holds."""
+    width = 18
+    high, low = divmod(start, 10**width)
+    total = as_column(step).cast("long") + low
+    leading = F.when(total < 10**width, str(high)).otherwise(str(high + 1))
+    return F.ltrim(F.concat(leading, F.lpad((total % 10**width).cast("string"), width, "0")), F.lit("0"))
+
+
+def sum_if(condition: Column, amount: Column | str) -> Column:
+    """The sum over the rows that meet the condition; 0 without any."""
+    return or_zero(F.sum(F.when(condition, as_column(amount))))

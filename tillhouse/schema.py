@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 PRICE = DoubleType()
 WHOLE = LongType()
+DAY = DateType()
 MOMENT = TimestampNTZType()
 FLAG = BooleanType()
 
@@ -120,6 +122,8 @@ ORDER_DATES = {
     "payment_date": "order_payment_date",
     "shipping_date": "order_shipping_date",
 }
+# A strict load fails if one of these staged columns holds a text that is no date.
+STRICT_ORDER_DATES = ("order_payment_date", "order_shipping_date")
 
 VALIDITY = columns(start_date=MOMENT, end_date=MOMENT, current_flag=FLAG)
 
@@ -184,3 +188,18 @@ SCHEMAS = {
     "landing_files": columns(file_id=WHOLE, feed=TEXT, uploaded_at=MOMENT, content=TEXT),
     "value_dims": joined(columns(value_id=TEXT, dim_name=TEXT, dim_value=TEXT), VALIDITY),
 }
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Divides a table into folders by the value of an SQL expression over its columns."""
+
+    column: str
+    expression: str
+
+
+PARTITIONING = {
+    "order_fact": Partitioning("order_day", "cast(order_date as date)"),
+    "order_line_mart": Partitioning("order_month", "trunc(cast(order_date as date), 'month')"),
+    "inventory_daily_snapshot": Partitioning("snapshot_day", "snapshot_day"),
+}

@@ -2,55 +2,51 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-class Files:
-    """Hadoop's file system client with the session's settings and credentials."""
+def literal_path(location: str) -> str:
+    """The pattern that matches only this path. Spark reads every path as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
+
 
-    def __init__(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+class Files:
+    """Hadoop's client for the file system of ``root``, with the session's settings and credentials."""
 
-    def _open(self, location: str):
-        path = self._path(location)
-        return path.getFileSystem(self._settings), path
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, location: str) -> bool:
-        system, path = self._open(location)
-        return system.exists(path)
+        return self._system.exists(self._path(location))
 
-    def names(self, folder: str) -> list[str]:
-        """The entries of a folder, sorted, without hidden ones; none if there is no such folder."""
-        system, path = self._open(folder)
-        if not system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, fetched from the JVM in one call however many they are."""
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.globStatus(self._path(pattern)))
+        return self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n").splitlines()
 
     def read_text(self, location: str) -> str:
-        system, path = self._open(location)
-        stream = system.open(path)
+        stream = self._system.open(self._path(location))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
-    def create_text(self, folder: str, name: str, text: str) -> None:
+    def create_text(self, location: str, text: str) -> None:
         """Make a small file appear whole or not at all; fail if it is there already."""
-        system, draft = self._open(f"{folder}/_{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
+        final = self._path(location)
+        draft = self._path(final.getParent(), f"_{uuid.uuid4().hex}")
+        stream = self._system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        final = self._path(f"{folder}/{name}")
-        if system.exists(final) or not system.rename(draft, final):
-            raise FileExistsError(f"{folder}/{name} was written by someone else")
+        if self._system.exists(final) or not self._system.rename(draft, final):
+            raise FileExistsError(f"{location} was written by someone else")
 
     def remove(self, folder: str) -> None:
-        system, path = self._open(folder)
-        system.delete(path, True)
+        self._system.delete(self._path(folder), True)

@@ -5,9 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.sources.files import Files
+from tillhouse.sources.files import Files, literal_path
 
 
 def new_shared_folder(spark: SparkSession) -> str:
@@ -37,16 +37,10 @@ class Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        Files(self.spark).remove(self._folder)
+        Files(self.spark, self._folder).remove(self._folder)
 
-    def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Compute the rows once and return them as read from storage."""
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and return them as read from storage, where Spark knows their true size."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-    def save_measuring(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-        """Save the rows and take one aggregate of them in the same pass."""
-        observation = Observation()
-        saved = self.save(rows.observe(observation, measure.alias("measure")))
-        return saved, observation.get["measure"]
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(literal_path(path))

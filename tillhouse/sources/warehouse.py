@@ -1,33 +1,33 @@
 """A folder of Parquet tables that readers never see half written.
 
 Spark can't overwrite a path that it is reading, and a failed overwrite loses the table. So every write goes to
-a new folder, and only then does a small numbered commit file name the folders that make up the table::
+a new folder, and only then does a small numbered commit file list the files that make up the table::
 
-    <root>/<table>/<write>/[<partition>=<value>/]part-*.parquet
+    <root>/<table>/write=<id>/[<partition>=<value>/]part-*.parquet
     <root>/<table>/_commits/0000000001.json
 
 A commit also names the batches that the table has taken, which makes a write safe to repeat. Each table may have
-one writer at a time. Nothing is ever deleted; ``unused_folders`` tells what may be.
+one writer at a time. Nothing is ever deleted; ``unused_files`` tells what may be.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.schema import SCHEMAS, VALUE_DIMENSIONS
-from tillhouse.sources.files import Files
-from tillhouse.sources.scratch import new_shared_folder
+from tillhouse.operators.joins import having_key, union_all
+from tillhouse.schema import PARTITIONING, SCHEMAS, VALUE_DIMENSIONS
+from tillhouse.sources.files import Files, literal_path
+from tillhouse.sources.scratch import Scratch, new_shared_folder
 
-# The name that Spark gives to the folder of null partition values.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -38,26 +38,17 @@ class Batch:
     number: int = 0
 
 
-@dataclass(frozen=True)
-class Partitioning:
-    """Divides a table into folders by a value derived from each row. The value is no column of the table."""
-
-    label: str
-    expression: str
-
-
-ORDER_DAY = Partitioning("order_day", "cast(order_date as date)")
-DECLARED_PARTITIONING = {"order_fact": ORDER_DAY}
-
-
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     schema: dict | None = None
-    partitioning: Partitioning | None = None
-    folders: list[str] = field(default_factory=list)
+    files: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self.schema).names
+
     def took(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.name, -1) >= batch.number
 
@@ -67,17 +58,14 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A table of the warehouse at ``source``, or the plain Parquet table ``<source>/<name>.parquet``."""
-    return Warehouse(spark, source).read(name)
-
-
 def open_target(spark: SparkSession, source: str | None, target: str | None) -> Warehouse:
     """The warehouse that a job writes to, starting from the tables at ``source``.
 
     Without a ``target`` it is a new folder in the shared checkpoint folder: a trial run that changes nothing.
     """
-    base = Warehouse(spark, source) if source and source != target else None
+    base = Warehouse(spark, source) if source else None
+    if base and target and base.root == target.rstrip("/"):
+        return base
     return Warehouse(spark, target or new_shared_folder(spark), base)
 
 
@@ -88,72 +76,67 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._base = base
-        self._files = Files(spark)
-
-    def has_written(self, name: str) -> bool:
-        """Whether the table has a commit in this warehouse."""
-        return self._head(name).version > 0
+        self._files = Files(spark, root)
 
     def exists(self, name: str) -> bool:
-        return self.has_written(name) or self._inherited(name) is not None
+        return self._version(name) > 0 or self._inherited(name) is not None
 
     def took(self, name: str, batch: Batch | None) -> bool:
         """Whether the batch has been written to the table."""
         return self._head(name).took(batch)
 
-    def read(self, name: str, partitions: Collection[str] | None = None, before: Batch | None = None) -> DataFrame:
-        """The table as last committed: all of it or some ``partitions``, now or as it was ``before`` a batch."""
+    def read(self, name: str, where: Column | None = None, before: Batch | None = None) -> DataFrame:
+        """The table as last committed, or as it was ``before`` it took a batch.
+
+        ``where`` may name the table's partition column, such as ``order_day``; other partitions aren't read then.
+        """
         commit = self._head(name)
         while commit.took(before):
             commit = self._commit_at(name, commit.version - 1)
-        if commit.version == 0:
-            inherited = self._inherited(name)
-            if inherited is None:
-                raise LookupError(f"there is no table {name} in {self.root}")
-            return inherited
-        schema = StructType.fromJson(commit.schema)
-        folders = [f for f in commit.folders if partitions is None or _partition_of(f) in partitions]
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*[f"{self.root}/{name}/{folder}" for folder in folders])
-
-    def folders(self, name: str) -> list[str]:
-        """The paths that hold the table's current files."""
-        return [f"{self.root}/{name}/{folder}" for folder in self._head(name).folders]
-
-    def unused_folders(self, name: str) -> list[str]:
-        """Replaced and abandoned writes. They may be deleted once no reader, writer or unfinished batch is left."""
-        used = {folder.split("/")[0] for folder in self._head(name).folders}
-        return [f"{self.root}/{name}/{write}" for write in self._files.names(f"{self.root}/{name}") if write not in used]
-
-    def partitioning(self, name: str) -> Partitioning | None:
-        """How this warehouse has divided the table; None if it hasn't."""
-        return self._head(name).partitioning
-
-    def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
-        """The partitions of the table in which these rows belong; one short text per folder."""
-        value = F.coalesce(F.expr(self.partitioning(name).expression).cast("string"), F.lit(NULL_PARTITION))
-        return {row[0] for row in rows.select(value).distinct().collect()}
-
-    def create(self, name: str, schema: StructType, partitioning: Partitioning | None = None) -> bool:
+        if commit.version > 0:
+            rows, columns = self._scan(name, commit), commit.columns
+        elif (rows := self._inherited(name)) is not None:
+            columns = rows.columns
+        else:
+            raise LookupError(f"there is no table {name} in {self.root}")
+        return (rows if where is None else _with_partition(name, rows).where(where)).select(*columns)
+
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """The rows of an input table as a stream: those that are there, then those of every file that is added."""
+        if not self.exists(name):
+            raise LookupError(f"there is no table {name} in {self.root}")
+        # A stream can't start from a single file, but it can from a pattern that matches one.
+        pattern = f"{name}/write=*" if self._version(name) > 0 else f"{{{name}.parquet}}"
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(f"{literal_path(self.root)}/{pattern}", recursiveFileLookup=True)
+
+    def files(self, name: str) -> list[str]:
+        """The paths that make up the table now."""
+        return [f"{self.root}/{name}/{file}" for file in self._head(name).files]
+
+    def unused_files(self, name: str) -> list[str]:
+        """Files of replaced and abandoned writes. They may go once no reader, writer or unfinished batch is left."""
+        used = set(self._head(name).files)
+        written = self._written(name, "write=*")
+        return [f"{self.root}/{name}/{file}" for file in written if not used & {file, file.split("/")[0]}]
+
+    def create(self, name: str, schema: StructType) -> bool:
         """Create the table empty unless it exists; tell whether it was created."""
         if self.exists(name):
             return False
-        partitioning = partitioning or DECLARED_PARTITIONING.get(name)
-        self._commit(name, _Commit(schema=schema.jsonValue(), partitioning=partitioning), None)
+        self._commit(name, _Commit(schema=schema.toNullable().jsonValue()), None)
         return True
 
-    def replace(
-        self, name: str, rows: DataFrame, batch: Batch | None = None, partitioning: Partitioning | None = None
-    ) -> None:
-        """Make the rows the whole table. It stays partitioned as it is unless a ``partitioning`` is given."""
+    def adopt(self, name: str) -> None:
+        """Store a table that so far is only read from plain Parquet or from ``base``."""
+        if self._version(name) == 0:
+            self.replace(name, self.read(name))
+
+    def replace(self, name: str, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Make the rows the whole table."""
         head = self._head(name)
-        if head.took(batch):
-            return
-        partitioning = partitioning or head.partitioning or DECLARED_PARTITIONING.get(name)
-        emptied = replace(head, schema=rows.schema.jsonValue(), partitioning=partitioning, folders=[])
-        self._add(name, emptied, rows, batch)
+        if not head.took(batch):
+            self._add(name, replace(head, schema=rows.schema.toNullable().jsonValue(), files=[]), rows, batch)
 
     def append(self, name: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to the table, creating it if need be."""
@@ -164,86 +147,124 @@ class Warehouse:
         elif not head.took(batch):
             self._add(name, head, rows, batch)
 
-    def replace_partitions(
-        self, name: str, rows: DataFrame, partitions: Collection[str], batch: Batch | None = None
+    def merge(
+        self, name: str, changes: DataFrame, key: Sequence[str], combine: Combine, batch: Batch | None = None
     ) -> None:
-        """Put the rows in the place of the named partitions; the files of all others stay as they are."""
+        """Rewrite the files that hold a key of the changes as ``combine(their rows, changes)``; keep all others."""
         head = self._head(name)
-        if not head.took(batch):
-            kept = [folder for folder in head.folders if _partition_of(folder) not in partitions]
-            self._add(name, replace(head, folders=kept), rows, batch)
-
-    def replace_files(self, name: str, write: Callable[[str], object], batch: Batch | None = None) -> None:
-        """Publish files that are no table, such as exports and models. ``write`` fills the path it is given."""
+        if head.took(batch):
+            return
+        with Scratch(self.spark) as scratch:
+            changes = scratch.save(changes)
+            if head.version == 0:
+                self.replace(name, combine(self.read(name), changes), batch)
+                return
+            touched = self._files_holding(name, head, changes.select(*key))
+            stored = self._scan(name, replace(head, files=sorted(touched))).select(*head.columns)
+            kept = replace(head, files=[file for file in head.files if file not in touched])
+            self._add(name, kept, combine(stored, changes), batch)
+
+    def publish(self, name: str, write: Callable[[str], object], batch: Batch | None = None) -> None:
+        """Replace files that are no table, such as exports and models. ``write`` fills the folder it is given."""
         head = self._head(name)
         if not head.took(batch):
-            folder = uuid.uuid4().hex
+            folder = _new_folder()
             write(f"{self.root}/{name}/{folder}")
-            self._commit(name, replace(head, folders=[folder]), batch)
+            self._commit(name, replace(head, files=[folder]), batch)
+
+    def _scan(self, name: str, commit: _Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        if not commit.files:
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*[literal_path(f"{self.root}/{name}/{file}") for file in commit.files])
+
+    def _files_holding(self, name: str, commit: _Commit, keys: DataFrame) -> set[str]:
+        if not commit.files:
+            return set()
+        located = self._scan(name, commit).select(*keys.columns, "_metadata.file_path")
+        paths = having_key(located, keys, match_nulls=True).select("file_path").distinct().collect()
+        return {_within_table(path) for (path,) in paths}
 
     def _add(self, name: str, commit: _Commit, rows: DataFrame, batch: Batch | None) -> None:
-        folder = uuid.uuid4().hex
-        path = f"{self.root}/{name}/{folder}"
-        rows = rows.select(*StructType.fromJson(commit.schema).names)
-        if commit.partitioning is None:
-            rows.write.parquet(path)
-            written = [folder]
-        else:
+        folder = _new_folder()
+        rows = rows.select(*commit.columns)
+        writer = rows.write
+        if name in PARTITIONING:
             # Rebalancing gives a partition few files, yet splits one that is too large for a single task.
-            label = commit.partitioning.label
-            labelled = rows.withColumn(label, F.expr(commit.partitioning.expression))
-            labelled.hint("rebalance", label).write.partitionBy(label).parquet(path)
-            written = [f"{folder}/{partition}" for partition in self._files.names(path)]
-        self._commit(name, replace(commit, folders=commit.folders + written), batch)
+            column = PARTITIONING[name].column
+            writer = _with_partition(name, rows).hint("rebalance", column).write.partitionBy(column)
+        writer.parquet(f"{self.root}/{name}/{folder}")
+        self._commit(name, replace(commit, files=commit.files + self._written(name, folder)), batch)
+
+    def _written(self, name: str, folder: str) -> list[str]:
+        files = "*=*/part-*" if name in PARTITIONING else "part-*"
+        paths = self._files.matching(f"{literal_path(self.root)}/{name}/{folder}/{files}")
+        return [_within_table(path) for path in paths]
+
+    def _commit_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/_commits/{version:010d}.json"
 
     def _commit(self, name: str, commit: _Commit, batch: Batch | None) -> None:
         batches = {**commit.batches, batch.name: batch.number} if batch else commit.batches
         commit = replace(commit, version=commit.version + 1, batches=batches)
-        self._files.create_text(f"{self.root}/{name}/_commits", _file_name(commit.version), json.dumps(asdict(commit)))
+        self._files.create_text(self._commit_path(name, commit.version), json.dumps(asdict(commit)))
+
+    def _version(self, name: str) -> int:
+        """The number of commits, found by bisection because a stream leaves too many to list."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._commit_path(name, version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def _head(self, name: str) -> _Commit:
-        names = self._files.names(f"{self.root}/{name}/_commits")
-        return self._commit_at(name, int(names[-1].removesuffix(".json")) if names else 0)
+        return self._commit_at(name, self._version(name))
 
     def _commit_at(self, name: str, version: int) -> _Commit:
-        if version == 0:
-            return _Commit()
-        stored = json.loads(self._files.read_text(f"{self.root}/{name}/_commits/{_file_name(version)}"))
-        partitioning = stored.pop("partitioning")
-        return _Commit(**stored, partitioning=partitioning and Partitioning(**partitioning))
+        return _Commit(**json.loads(self._files.read_text(self._commit_path(name, version)))) if version else _Commit()
 
     def _inherited(self, name: str) -> DataFrame | None:
-        if name == "value_dims" and any(self.has_written(dimension.table) for dimension in VALUE_DIMENSIONS):
+        if name == "value_dims" and any(self._version(dimension.table) for dimension in VALUE_DIMENSIONS):
             return self._value_dimensions_together()
         plain = self._plain(name)
-        if plain is None and self._base is not None and self._base.exists(name):
-            return self._base.read(name)
-        return plain
+        if plain is not None or self._base is None:
+            return plain
+        return self._base.read(name) if self._base._version(name) else self._base._inherited(name)
 
     def _plain(self, name: str) -> DataFrame | None:
         """A table that lies in the folder as plain Parquet, where the value dimensions share one table."""
         path = f"{self.root}/{name}.parquet"
         if name in SCHEMAS and self._files.exists(path):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            return self.spark.read.schema(SCHEMAS[name]).parquet(literal_path(path))
         for dimension in VALUE_DIMENSIONS:
             if name == dimension.table and (values := self._plain("value_dims")) is not None:
                 return values.where(F.col("dim_name") == dimension.name).drop("dim_name").toDF(*dimension.schema.names)
         return None
 
     def _value_dimensions_together(self) -> DataFrame:
-        parts = [
+        return union_all(
             self.read(dimension.table)
             .withColumnsRenamed({dimension.id_column: "value_id", dimension.value_column: "dim_value"})
             .withColumn("dim_name", F.lit(dimension.name))
             for dimension in VALUE_DIMENSIONS
             if self.exists(dimension.table)
-        ]
-        return reduce(DataFrame.unionByName, parts).select(*SCHEMAS["value_dims"].names)
+        ).select(*SCHEMAS["value_dims"].names)
+
+
+def _new_folder() -> str:
+    return f"write={uuid.uuid4()}"
 
 
-def _file_name(version: int) -> str:
-    return f"{version:010d}.json"
+def _within_table(path: str) -> str:
+    return path[path.rindex("/write=") + 1 :]
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("=")[2]
+def _with_partition(name: str, rows: DataFrame) -> DataFrame:
+    partitioning = PARTITIONING.get(name)
+    if partitioning is None or partitioning.column in rows.columns:
+        return rows
+    return rows.withColumn(partitioning.column, F.expr(partitioning.expression))
