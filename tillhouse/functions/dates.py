@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.missing import as_column, is_present
 
 # Month/day/year as the order feed writes it. There is no year 0.
-_FEED_DATE = r"\A *([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4}) *\z"
+_FEED_DATE = r"\A *[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4} *\z"
 
 
 def moment(value: date) -> Column:
@@ -49,8 +49,9 @@ def seconds_between(earlier: Column | str, later: Column | str) -> Column:
 def parse_feed_date(text: Column | str, strict: bool = False) -> Column:
     """The midnight of a real M/D/YYYY date, else null. With ``strict``, a text that is no date fails the job."""
     text = as_column(text)
-    year_first = F.when(text.rlike(_FEED_DATE), F.regexp_replace(text, _FEED_DATE, "$3-$1-$2"))
-    parsed = midnight_of(year_first.try_cast("date"))
+    year, month_and_day = F.substring_index(F.trim(text), "/", -1), F.substring_index(F.trim(text), "/", 2)
+    year_first = F.concat_ws("-", year, F.replace(month_and_day, F.lit("/"), F.lit("-")))
+    parsed = F.when(text.rlike(_FEED_DATE), midnight_of(year_first.try_cast("date")))
     if not strict:
         return parsed
     return F.coalesce(parsed, F.when(is_present(text), F.raise_error(F.concat(F.lit("not a M/D/YYYY date: "), text))))

@@ -1,4 +1,4 @@
-"""Read numbers from text, and compute with money so that a sum doesn't depend on the order of its rows."""
+"""Read numbers from text, and count and sum with 0 for nothing."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType
 
-from tillhouse.functions.missing import as_column, finite
+from tillhouse.functions.missing import as_column
 
 # Stricter than a cast, which would also take 1e5, 1d, Infinity and tabs.
 WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
@@ -25,16 +25,6 @@ def parse_as(text: Column, kind: DataType) -> Column:
     return text
 
 
-def cents(price: Column | str) -> Column:
-    """A price as an exact decimal rounded to cents, halves away from zero; null unless it is finite."""
-    return finite(price).cast("decimal(28,2)")
-
-
-def line_amount(quantity: Column | str, price: Column | str) -> Column:
-    """Quantity times unit price as an exact decimal that keeps fractions of a cent; null if either is unknown."""
-    return as_column(quantity) * finite(price).cast("decimal(28,6)")
-
-
 def or_zero(amount: Column | str) -> Column:
     """An amount or count, with 0 in place of null."""
     return F.coalesce(amount, F.lit(0))
@@ -46,15 +36,6 @@ def positive(quantity: Column | str) -> Column:
     return F.when(quantity > 0, quantity)
 
 
-def count_on_from(start: int, step: Column | str) -> Column:
-    """``start`` plus a positive ``step`` as decimal text. ``start`` may have more digits than any number type holds."""
-    width = 18
-    high, low = divmod(start, 10**width)
-    total = as_column(step).cast("long") + low
-    leading = F.when(total < 10**width, str(high)).otherwise(str(high + 1))
-    return F.ltrim(F.concat(leading, F.lpad((total % 10**width).cast("string"), width, "0")), F.lit("0"))
-
-
 def sum_if(condition: Column, amount: Column | str) -> Column:
     """The sum over the rows that meet the condition; 0 without any."""
     return or_zero(F.sum(F.when(condition, as_column(amount))))

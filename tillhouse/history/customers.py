@@ -12,15 +12,15 @@ from tillhouse.functions.dates import moment
 from tillhouse.functions.missing import nan_to_null
 from tillhouse.functions.numbers import sum_if
 from tillhouse.operators.intervals import with_version_at
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import max_before
 from tillhouse.operators.runs import runs
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.versions import is_current, validity
 from tillhouse.operators.winners import greatest_per_key
 from tillhouse.plans.staged import set_aside
 from tillhouse.schema import CUSTOMER
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse, open_target
+from tillhouse.sources.warehouse import Warehouse, open_source, open_target
 
 CUSTOMERS_WITHOUT_ID = "customer_dim_without_id"
 
@@ -28,13 +28,13 @@ CUSTOMERS_WITHOUT_ID = "customer_dim_without_id"
 def customer_dim_as_of(spark: SparkSession, source: str, time: datetime = HISTORY_TIME) -> DataFrame:
     """Show each customer as they stood at a past time. Where versions overlap, the one that started last counts."""
     is_valid = (F.col("start_date") <= moment(time)) & (F.isnull("end_date") | (F.col("end_date") > moment(time)))
-    valid = _identified(Warehouse(spark, source)).where(is_valid).select(*CUSTOMER.columns, "start_date")
+    valid = _identified(open_source(spark, source)).where(is_valid).select(*CUSTOMER.columns, "start_date")
     return greatest_per_key(valid, CUSTOMER.key, first_by=["start_date"], valid_rows=F.count("*"))
 
 
 def orders_with_customer_at_order_date(spark: SparkSession, source: str) -> DataFrame:
     """Attach to each order the name and email that its customer had on the order date."""
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     orders = warehouse.read("order_fact").select("order_fact_id", "order_id", "customer_id", "order_date")
     versions = warehouse.read("customer_dim").drop("customer_phone", "current_flag")
     return with_version_at(orders, versions, "customer_id", "order_date").select(
@@ -47,12 +47,14 @@ def orders_with_customer_at_order_date(spark: SparkSession, source: str) -> Data
 
 def customer_change_log(spark: SparkSession, source: str) -> DataFrame:
     """List which attribute of which customer changed when, from what to what."""
-    changes = [
-        F.struct(F.lit(name).alias("attribute"), F.col("previous")[name].alias("old_value"), F.col(name).alias("new_value"))
-        for name in CUSTOMER.attributes
-    ]
+
+    def change(name: str) -> Column:
+        old_value, new_value = F.col("previous")[name], F.col(name)
+        return F.struct(F.lit(name).alias("attribute"), old_value.alias("old_value"), new_value.alias("new_value"))
+
+    changes = map(change, CUSTOMER.attributes)
     return (
-        _real_versions(_identified(Warehouse(spark, source)))
+        _real_versions(_identified(open_source(spark, source)))
         .where(F.isnotnull("previous"))
         .select("customer_id", F.col("start_date").alias("changed_at"), F.inline(F.array(*changes)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
@@ -76,7 +78,7 @@ def customer_dim_compact(spark: SparkSession, source: str, target: str | None =
 
 def customer_dim_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     """Find the customers whose history is broken: no single current row, repeats, overlaps, gaps or wrong flags."""
-    rows = _identified(Warehouse(spark, source))
+    rows = _identified(open_source(spark, source))
     flaws = {
         "repeated_rows": F.sum(F.col("count") - 1),
         "flag_mismatches": sum_if(F.col("current_flag") != F.isnull("end_date"), "count"),
@@ -100,11 +102,11 @@ def _overlaps_and_gaps(rows: DataFrame) -> DataFrame:
     """Compare the start of each of a customer's distinct periods with the latest end among those before it."""
     periods = rows.where(F.isnull("end_date") | (F.col("end_date") > F.col("start_date")))
     periods = periods.select("customer_id", "start_date", "end_date").distinct().withColumn("end", _end())
-    reached = max_before(periods, CUSTOMER.key, ["start_date", "end"], "end", Scratch(rows.sparkSession))
+    ordered = max_before(periods, CUSTOMER.key, ["start_date", "end"], Scratch(rows.sparkSession), reached=F.col("end"))
     start = F.struct(F.lit(False).alias("is_open"), F.col("start_date").alias("end_date"))
-    return reached.groupBy("customer_id").agg(
-        F.count_if(start < F.col("max_before")).alias("overlap_count"),
-        F.count_if(start > F.col("max_before")).alias("gap_count"),
+    return ordered.groupBy("customer_id").agg(
+        F.count_if(start < F.col("reached")).alias("overlap_count"),
+        F.count_if(start > F.col("reached")).alias("gap_count"),
     )
 
 

@@ -15,7 +15,7 @@ from tillhouse.operators.winners import greatest_per_key
 from tillhouse.plans.staged import accepted
 from tillhouse.reports.lookups import product_prices
 from tillhouse.schema import DAY, INVENTORY, LOAD_TIME, ORDER, PRODUCT, Feed
-from tillhouse.sources.warehouse import Warehouse, open_target
+from tillhouse.sources.warehouse import Warehouse, open_source, open_target
 
 PRICE_HISTORY = "product_price_history"
 DAILY_STOCK = "inventory_daily_snapshot"
@@ -39,7 +39,7 @@ def product_price_history(spark: SparkSession, source: str, target: str | None =
 
 def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Count how orders move from one status to the next across loads, and how many hours that takes on average."""
-    stays = _runs_of(Warehouse(spark, source), ORDER, "order_status")
+    stays = _runs_of(open_source(spark, source), ORDER, "order_status")
     hours = seconds_between(LOAD_TIME, F.col("next")[LOAD_TIME]).cast("double") / 3600
     return (
         stays.where(F.isnotnull("next"))

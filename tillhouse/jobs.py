@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from importlib.resources import files
 
@@ -19,6 +20,19 @@ JOBS: dict[str, Job] = {
 
 
 def plain_sql(job: Job) -> str | None:
-    """The job's result with default options, stated in DuckDB's SQL without regard to scale; None if there is none."""
+    """The job's result with default options, stated in DuckDB's SQL without regard to scale; None if there is none.
+
+    It lies in the ``sql`` folder beside the job. A line ``-- include NAME`` stands for the subqueries that many
+    statements share, from ``plans/sql/shared``.
+    """
     statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    return _with_includes(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+
+
+def _with_includes(sql: str) -> str:
+    def shared(line: re.Match[str]) -> str:
+        subqueries = _with_includes((files(plans) / "sql" / "shared" / f"{line[1]}.sql").read_text(encoding="utf-8"))
+        are_last = sql.startswith("SELECT", line.end())
+        return subqueries.removesuffix(",\n") + "\n" if are_last else subqueries
+
+    return re.sub(r"^-- include (\w+)\n", shared, sql, flags=re.MULTILINE)

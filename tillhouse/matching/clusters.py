@@ -9,7 +9,7 @@ from tillhouse.functions.contacts import comparable_email, comparable_phone
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_source
 
 
 def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
@@ -17,7 +17,7 @@ def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
 
     Everyone with a contact is linked only to the least id that has it, so a widely shared contact makes few links.
     """
-    rows = Warehouse(spark, source).read("customer_dim").where(F.isnotnull("customer_id"))
+    rows = open_source(spark, source).read("customer_dim").where(F.isnotnull("customer_id"))
     contacts = (
         rows.withColumns({"email": comparable_email("customer_email"), "phone": comparable_phone("customer_phone")})
         .unpivot("customer_id", ["email", "phone"], "kind", "contact")

@@ -11,12 +11,12 @@ from tillhouse.operators.pairs import CHUNK_SIZE, expand, in_chunks, with_chunk_
 from tillhouse.operators.series import spread_out
 from tillhouse.operators.versions import is_current
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_source
 
 
 def similar_customer_names(spark: SparkSession, source: str) -> DataFrame:
     """Find all pairs of current customers whose names are equal or one typo apart, as candidates for merging."""
-    current = Warehouse(spark, source).read("customer_dim").where(is_current())
+    current = open_source(spark, source).read("customer_dim").where(is_current())
     names = current.select("customer_id", comparable_name("customer_name").alias("name")).dropna().distinct()
     return similar_pairs(names)
 

@@ -13,7 +13,7 @@ from tillhouse.functions.numbers import or_zero, sum_if
 from tillhouse.operators.joins import lookup
 from tillhouse.reports.lookups import order_dates, product_categories
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, open_source
 
 # Whole weeks, so that no weekday counts more often than another.
 _LEVEL_DAYS = 28
@@ -27,7 +27,7 @@ def demand_forecast(spark: SparkSession, source: str, holdout_day: date = HOLDOU
     A forecast is the shop's recent units per week, times the category's share of them, times the weekday's share. The
     shares move slowly and are noisy, so they are taken over longer periods than the level.
     """
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     sales = Scratch(spark).save(_daily_sales(warehouse, holdout_day, days))
     past = sales.where(F.col("day_no") < 0)
     weekday = F.pmod("day_no", F.lit(7))

@@ -14,7 +14,7 @@ from tillhouse.operators.series import count_up
 from tillhouse.operators.winners import first_per_key
 from tillhouse.reports.baskets import basket_lines, top_partners
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_source
 
 _PAIR = ["customer_id", "product_id"]
 
@@ -27,7 +27,7 @@ def product_recommendations(
     The model is nearest neighbours among products. Each product that a customer has votes for those most often ordered
     with it, by the share of its buyers that did so. Where the votes name too few, the most popular others fill the list.
     """
-    warehouse, scratch = Warehouse(spark, source), Scratch(spark)
+    warehouse, scratch = open_source(spark, source), Scratch(spark)
     orders = warehouse.read("order_fact", where=F.col("order_day") < holdout_day).select("order_id", "customer_id")
     bought = basket_lines(warehouse.read("order_items_fact"))
     bought = scratch.save(lookup(bought, orders.dropna().distinct(), "order_id", "inner"))
@@ -56,7 +56,7 @@ def _popular_fillers(purchases: DataFrame, voted: DataFrame, buyers: DataFrame,
     """
     served = voted.where(F.col("rank_no") == count).select("customer_id")
     wanting = lacking_key(purchases, served).groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
-    charts = number_rows(buyers, [F.desc("buyers"), "product_id"], "place", scratch)
+    charts = number_rows(buyers, "place", scratch, [F.desc("buyers"), "product_id"])
     tried = lookup(count_up(wanting, "depth", "place"), charts, "place", "inner")
     taken = lacking_key(purchases.union(voted.select(*_PAIR)), served)
     return lacking_key(tried, taken).select(*_PAIR, (-F.col("place")).alias("score"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import REPORT_DAY
 from tillhouse.reports.customers import recency_frequency_revenue
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_source
 
 
 def customer_segments(spark: SparkSession, source: str, day: date = REPORT_DAY, segments: int = 5) -> DataFrame:
@@ -20,7 +20,7 @@ def customer_segments(spark: SparkSession, source: str, day: date = REPORT_DAY,
 
     Frequency and revenue enter as logarithms, or a few very large accounts would each take a segment of their own.
     """
-    customers = Scratch(spark).save(recency_frequency_revenue(Warehouse(spark, source).read("order_fact"), day))
+    customers = Scratch(spark).save(recency_frequency_revenue(open_source(spark, source).read("order_fact"), day))
     axes = [F.col("recency_days"), F.log1p("order_count"), F.log1p(F.greatest("revenue", F.lit(0)))]
     scales = customers.agg(*[F.array(F.avg(axis), F.stddev_pop(axis)) for axis in axes]).first()
     scaled = [(axis - mean) / spread for axis, (mean, spread) in zip(axes, scales) if spread]

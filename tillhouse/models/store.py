@@ -9,12 +9,12 @@ from tillhouse.sources.warehouse import Warehouse
 
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
     """Make this the model of that name. Until it is written whole, readers get the one before."""
-    warehouse.publish(name, model.save)
+    warehouse.publish_files(name, model.save)
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
     """The model last saved under the name."""
-    folders = warehouse.files(name)
+    folders = warehouse.paths(name)
     if not folders:
         raise LookupError(f"there is no model {name} in {warehouse.root}")
     return PipelineModel.load(folders[0])

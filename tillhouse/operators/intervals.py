@@ -27,7 +27,8 @@ def with_version_at(
     with the latest start wins, then the one with the greatest further columns.
     """
     values = [name for name in versions.columns if name not in (key, "start_date", "end_date")]
-    versions = versions.where(F.isnotnull(key)).select(key, F.struct("start_date", *values, "end_date").alias("version"))
+    version = F.struct("start_date", *values, "end_date").alias("version")
+    versions = versions.where(F.isnotnull(key)).select(key, version)
     long_keys = versions.groupBy(key).count().where(F.col("count") > short_history).select(key)
     if long_keys.isEmpty():
         return _from_arrays(rows, versions, key, time)

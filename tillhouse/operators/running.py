@@ -7,7 +7,7 @@ run again after a failure must see the same slices.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from tillhouse.sources.scratch import Scratch
 Order = Sequence[Column | str]
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, scratch: Scratch) -> DataFrame:
-    """The rows with a gapless 64-bit number from 1, in the given order. Rows that tie share a slice."""
-    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def number_rows(rows: DataFrame, name: str, scratch: Scratch, order: Order = ()) -> DataFrame:
+    """The rows with a gapless 64-bit number from 1: in the given order, or without a shuffle in any order."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
     sliced = scratch.save(
         in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
@@ -31,28 +31,42 @@ def number_rows(rows: DataFrame, order: Order, name: str, scratch: Scratch) -> D
     return sliced.join(shifts, "_slice").select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
-def sum_before(rows: DataFrame, key: Sequence[str], order: Order, value: str, scratch: Scratch) -> DataFrame:
-    """The rows with ``sum_before``: the sum of ``value`` over the earlier rows of the (non-null) key, or 0."""
-    parts = _aggregate_before(rows, key, order, value, F.sum, scratch)
-    return parts.select(*rows.columns, (or_zero("_carried") + or_zero("_in_slice")).alias("sum_before"))
+def sum_before(rows: DataFrame, key: Sequence[str], order: Order, scratch: Scratch, **values: Column) -> DataFrame:
+    """The rows with, under its name, the sum of each value over the earlier rows of the (non-null) key, or 0."""
+    parts = _aggregate_before(rows, key, order, scratch, F.sum, values)
+    sums = [(or_zero(f"_carried.{name}") + or_zero(f"_in_slice.{name}")).alias(name) for name in values]
+    return parts.select(*rows.columns, *sums)
 
 
-def max_before(rows: DataFrame, key: Sequence[str], order: Order, value: str, scratch: Scratch) -> DataFrame:
-    """The rows with ``max_before``: the greatest ``value`` in the earlier rows of the (non-null) key, or null."""
-    parts = _aggregate_before(rows, key, order, value, F.max, scratch)
-    return parts.select(*rows.columns, F.greatest("_carried", "_in_slice").alias("max_before"))
+def max_before(rows: DataFrame, key: Sequence[str], order: Order, scratch: Scratch, **values: Column) -> DataFrame:
+    """The rows with, under its name, the greatest of each value in the earlier rows of the (non-null) key, or null."""
+    parts = _aggregate_before(rows, key, order, scratch, F.max, values)
+    greatest = [F.greatest(f"_carried.{name}", f"_in_slice.{name}").alias(name) for name in values]
+    return parts.select(*rows.columns, *greatest)
 
 
 def _aggregate_before(
-    rows: DataFrame, key: Sequence[str], order: Order, value: str, aggregate: Callable[[str], Column], scratch: Scratch
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Order,
+    scratch: Scratch,
+    aggregate: Callable[[Column], Column],
+    values: Mapping[str, Column],
 ) -> DataFrame:
+    def over(window: WindowSpec, values: Mapping[str, Column]) -> Column:
+        return F.struct(*[aggregate(value).over(window).alias(name) for name, value in values.items()])
+
     sliced = scratch.save(rows.repartitionByRange(*key, *order).withColumn("_slice", F.spark_partition_id()))
-    piece = [*key, "_slice"]
-    totals = sliced.groupBy(*piece).agg(aggregate(value).alias("total"))
-    carried = totals.select(*piece, aggregate("total").over(_earlier(key, ["_slice"])).alias("_carried"))
+    piece, earlier_slices = [*key, "_slice"], _earlier(key, ["_slice"])
+    totals = sliced.groupBy(*piece).agg(*[aggregate(value).alias(name) for name, value in values.items()])
+    carried = totals.select(
+        *piece,
+        over(earlier_slices, {name: F.col(name) for name in values}).alias("_carried"),
+        F.count("*").over(earlier_slices).alias("_earlier_slices"),
+    )
     # Only the first key of a slice can have begun in an earlier one, which leaves at most one row per slice.
-    carried = F.broadcast(carried.where(F.isnotnull("_carried")))
-    return sliced.withColumn("_in_slice", aggregate(value).over(_earlier(piece, order))).join(carried, piece, "left")
+    carried = F.broadcast(carried.where(F.col("_earlier_slices") > 0))
+    return sliced.withColumn("_in_slice", over(_earlier(piece, order), values)).join(carried, piece, "left")
 
 
 def _earlier(key: Sequence[str], order: Order) -> WindowSpec:

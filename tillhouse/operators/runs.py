@@ -9,19 +9,35 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_of
 
+# One task may order the whole history of a key if the data has no more distinct times than this.
+FEW_TIMES = 1_000_000
 
-def runs(rows: DataFrame, key: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+
+def runs(
+    rows: DataFrame, key: Sequence[str], time: str, values: Sequence[str], few_times: int = FEW_TIMES
+) -> DataFrame:
     """The first row of each run of consecutive rows with equal ``values``. Rows must be unique by key and time.
 
     Adds ``run_length``, and the structs ``previous`` and ``next`` with the time and values of the neighbouring runs.
-
-    No task holds the whole history of a key. Runs are first found within each hour. Only an hour's first run can
-    continue an earlier one, so only its first two runs and its last meet those of other hours in a second pass.
+    However hot a key was, it has at most one row per load here, so one window usually does. That is checked.
     """
+    rows = rows.withColumn("run_length", F.lit(1))
     run, value = F.struct(time, *values), F.struct(*values)
+    if rows.groupBy(time).count().count() > few_times:
+        return _by_hour(rows, key, time, run, value)
+    in_key = Window.partitionBy(*key).orderBy(time)
+    firsts = _absorb(rows, in_key, F.lag(value).over(in_key).eqNullSafe(value))
+    return firsts.withColumns({"previous": F.lag(run).over(in_key), "next": F.lead(run).over(in_key)})
+
 
+def _by_hour(rows: DataFrame, key: Sequence[str], time: str, run: Column, value: Column) -> DataFrame:
+    """The same, without any task holding the whole history of a key.
+
+    Runs are first found within each hour. Only an hour's first run can continue an earlier one, so only its first two
+    runs and its last meet those of other hours in a second pass.
+    """
     in_hour = Window.partitionBy(*key, "_hour").orderBy(time)
-    hourly = rows.withColumns({"_hour": hour_of(time), "run_length": F.lit(1)})
+    hourly = rows.withColumn("_hour", hour_of(time))
     hourly = _absorb(hourly, in_hour, F.lag(value).over(in_hour).eqNullSafe(value)).withColumns(
         {
             "previous": F.when(F.row_number().over(in_hour) > 2, F.lag(run).over(in_hour)),

@@ -5,35 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import or_zero
+from tillhouse.functions.money import from_cents
+from tillhouse.functions.numbers import or_zero, sum_if
 
 _FIGURES = ("row_count", "amount_count", "amount_sum")
 
 
-def summarize(rows: DataFrame, group: str) -> DataFrame:
-    """Per group, null being one: the number of rows, and the number and sum of their exact ``amount`` values."""
+def summarize(rows: DataFrame, group: str, sign: Column | None = None) -> DataFrame:
+    """Per group, null being one: the number of rows, and the number and sum of their ``amount`` values in cents.
+
+    A row whose ``sign`` is -1 is taken away instead of added.
+    """
+    sign = F.lit(1) if sign is None else sign
     return rows.groupBy(group).agg(
-        F.count("*").alias("row_count"),
-        F.count("amount").alias("amount_count"),
-        or_zero(F.sum("amount")).alias("amount_sum"),
+        F.sum(sign).alias("row_count"),
+        sum_if(F.isnotnull("amount"), sign).alias("amount_count"),
+        or_zero(F.sum(sign * F.col("amount"))).alias("amount_sum"),
     )
 
 
 def correction(removed: DataFrame, added: DataFrame, group: str) -> DataFrame:
     """What to add to a summary when some of its rows give way to others; one row per group that either has."""
-    taken_back = summarize(removed, group).withColumns({name: -F.col(name) for name in _FIGURES})
-    return _add_up(summarize(added, group).unionByName(taken_back), group)
+    entries = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
+    return summarize(entries, group, F.col("sign"))
 
 
 def corrected(summary: DataFrame, changes: DataFrame, group: str) -> DataFrame:
     """The summary after a ``correction``, without the groups that have no rows left."""
-    return _add_up(summary.unionByName(changes), group).where(F.col("row_count") > 0)
+    added_up = summary.unionByName(changes).groupBy(group).agg(*[F.sum(name).alias(name) for name in _FIGURES])
+    return added_up.where(F.col("row_count") > 0)
 
 
 def total_amount() -> Column:
-    """The sum of a summary row as a double; null if none of its rows has an amount."""
-    return F.when(F.col("amount_count") > 0, F.col("amount_sum").cast("double"))
-
-
-def _add_up(summaries: DataFrame, group: str) -> DataFrame:
-    return summaries.groupBy(group).agg(*[F.sum(name).alias(name) for name in _FIGURES])
+    """The sum of a summary row in the shop's currency; null if none of its rows has an amount."""
+    return F.when(F.col("amount_count") > 0, from_cents("amount_sum"))

@@ -1,33 +1,79 @@
-"""Update the rows of a table by key and add the missing ones.
-
-This is a left join and an anti join instead of one full join, which Spark can neither broadcast nor split. A small
-batch therefore doesn't shuffle the table at all, and a key that the table repeats very often doesn't stall a task.
-"""
+"""Update the rows of a table by key and add the missing ones. The changes have one row per key and no null key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import having_key, lacking_key, lookup, union_all
+from tillhouse.operators.joins import having_key, lookup, union_all
 
+# A batch of up to this many rows is looked up, which leaves Spark free to broadcast it.
+SMALL_BATCH = 250_000
+# A key with about this many stored rows or more is kept out of joins that can't be split.
+HOT_KEY_ROWS = 500_000
+
+_SAMPLED_ROWS_OF_HOT_KEY = 50
+_HOTTEST_KEYS = 1000
+
+
+def upsert(
+    stored: DataFrame,
+    changes: DataFrame,
+    key: Sequence[str],
+    newer_by: Sequence[str] = (),
+    small_batch: int = SMALL_BATCH,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """The table after the changes, which should be cheap to read again. Repeated stored rows stay repeated.
+
+    A small batch doesn't shuffle the table at all. A large one takes a single full join; Spark can't split a hot key
+    in that, so hot keys go the way of a small batch. ``newer_by`` is as for ``update``.
+    """
+
+    def looked_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return union_all([update(stored, changes, key, newer_by), unmatched(stored, changes, key)])
+
+    if changes.count() <= small_batch:
+        return looked_up(stored, changes)
+    is_hot = _has_hot_key(stored, key, hot_key_rows)
+    both = stored.where(~is_hot).join(_packed(changes.where(~is_hot), key), list(key), "full")
+    return looked_up(stored.where(is_hot), changes.where(is_hot)).unionByName(_applied(both, newer_by))
 
-def update(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All stored rows, each with the values of the one row of ``changes`` that has its key, nulls included."""
-    values = [name for name in changes.columns if name not in key]
-    matched = lookup(stored, changes.select(*key, F.struct(*values).alias("_change")), key)
-    change = F.col("_change")
-    updated = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in values}
-    return matched.withColumns(updated).drop("_change")
+
+def update(stored: DataFrame, changes: DataFrame, key: Sequence[str], newer_by: Sequence[str] = ()) -> DataFrame:
+    """All stored rows, each with the values of the change that has its key, nulls included.
+
+    If ``newer_by`` names columns, a change is taken only if it is greater in them than the stored row, nulls least.
+    """
+    return _applied(lookup(stored, _packed(changes, key), key), newer_by)
 
 
 def unmatched(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes whose key no stored row has."""
-    return lacking_key(changes, having_key(stored.select(*key), changes.select(*key)).distinct())
+    """The changes whose key no stored row has. Only the stored keys that do occur among them are gathered."""
+    known = having_key(stored.select(*key), changes.select(*key)).distinct()
+    return changes.join(known, list(key), "left_anti")
+
+
+def _packed(changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    return changes.select(*key, F.struct(*[name for name in changes.columns if name not in key]).alias("_change"))
+
+
+def _applied(joined: DataFrame, newer_by: Sequence[str]) -> DataFrame:
+    change = F.col("_change")
+    is_taken = change.isNotNull()
+    if newer_by:
+        is_taken &= F.struct(*[change[name].alias(name) for name in newer_by]) > F.struct(*newer_by)
+    names = joined.schema["_change"].dataType.names
+    values = {name: F.when(is_taken, change[name]).otherwise(F.col(name)) for name in names}
+    return joined.withColumns(values).drop("_change")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The table after the changes, of which there is one per key. Repeated stored rows stay repeated."""
-    return union_all([update(stored, changes, key), unmatched(stored, changes, key)])
+def _has_hot_key(rows: DataFrame, key: Sequence[str], hot_key_rows: int) -> Column:
+    """Judged from a sample. That only decides which of two exact ways a row takes."""
+    digest = F.xxhash64(*key)
+    fraction = min(_SAMPLED_ROWS_OF_HOT_KEY / hot_key_rows, 1.0)
+    counts = rows.select(digest.alias("digest")).sample(fraction, seed=0).groupBy("digest").count()
+    hottest = counts.where(F.col("count") >= hot_key_rows * fraction).orderBy(F.desc("count")).take(_HOTTEST_KEYS)
+    return digest.isin([row.digest for row in hottest])

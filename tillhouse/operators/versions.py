@@ -29,7 +29,8 @@ def validity(start: Column, end: Column | None = None) -> list[Column]:
 def versions_of(states: DataFrame, key: Sequence[str], time: str, attributes: Sequence[str]) -> DataFrame:
     """One version per run of equal states, each ending where the next starts. ``is_first`` marks a key's earliest."""
     period = validity(F.col(time), F.col("next")[time])
-    return runs(states, key, time, attributes).select(*key, *attributes, *period, F.isnull("previous").alias("is_first"))
+    is_first = F.isnull("previous").alias("is_first")
+    return runs(states, key, time, attributes).select(*key, *attributes, *period, is_first)
 
 
 def add_versions(dimension: DataFrame, versions: DataFrame, key: Sequence[str], attributes: Sequence[str]) -> DataFrame:

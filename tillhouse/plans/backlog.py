@@ -7,11 +7,12 @@ search the whole stored table however small the day is.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import day_of, midnight_of
+from tillhouse.functions.dates import day_of, midnight_of, moment
 from tillhouse.functions.numbers import sum_if
 from tillhouse.operators.joins import lacking_key, lookup, union_all
 from tillhouse.operators.upsert import unmatched
@@ -22,7 +23,7 @@ from tillhouse.plans.merges import merge_feed
 from tillhouse.plans.orders import fact_values, write_orders
 from tillhouse.plans.staged import accepted, has_key, quarantine, winners
 from tillhouse.plans.tables import create_missing
-from tillhouse.plans.values import append_values
+from tillhouse.plans.values import append_values, read_value_dims
 from tillhouse.schema import (
     CUSTOMER,
     DAY,
@@ -45,7 +46,13 @@ LOAD_LOG = "load_log"
 # The log entries of the days that are being applied. They move to the log when every table has taken them.
 LOAD_PLAN = "load_plan"
 _LOG_SCHEMA = columns(
-    load_day=DAY, feed=TEXT, staged_rows=WHOLE, rejected_rows=WHOLE, superseded_rows=WHOLE, new_keys=WHOLE, known_keys=WHOLE
+    load_day=DAY,
+    feed=TEXT,
+    staged_rows=WHOLE,
+    rejected_rows=WHOLE,
+    superseded_rows=WHOLE,
+    new_keys=WHOLE,
+    known_keys=WHOLE,
 )
 
 
@@ -111,17 +118,18 @@ def _apply_days(warehouse: Warehouse, staged: Staged, batch: Batch) -> None:
 
 def _merge_orders_as_loaded(warehouse: Warehouse, staged: Staged, batch: Batch) -> None:
     """Merge the orders, each resolved against the customers that were known on its own load day."""
-    append_values(warehouse, VALUE_DIMENSIONS, accepted(staged[ORDER], ORDER), midnight_of(LOAD_TIME), batch)
+    append = partial(append_values, warehouse, orders=accepted(staged[ORDER], ORDER), seen_at=midnight_of(LOAD_TIME))
+    side_by_side(warehouse.spark, [partial(append, dimension, batch=batch) for dimension in VALUE_DIMENSIONS])
     stored = warehouse.read(CUSTOMER.stored_table, before=batch).where(is_current())
     sightings = [
-        stored.select("customer_id", F.lit(date.min).alias("day")),
+        stored.select("customer_id", day_of(moment(date.min)).alias("day")),
         accepted(staged[CUSTOMER], CUSTOMER).select("customer_id", day_of(LOAD_TIME).alias("day")),
     ]
-    known = union_all(sightings).groupBy(F.col("customer_id").alias("order_customer_id")).agg(F.min("day").alias("since"))
+    known = union_all(sightings).groupBy("customer_id").agg(F.min("day")).toDF("order_customer_id", "since")
     orders = lookup(winners(staged[ORDER], ORDER), known, "order_customer_id").withColumn(
         "customer_id", F.when(F.col("since") <= day_of(LOAD_TIME), F.col("order_customer_id"))
     )
-    write_orders(warehouse, fact_values(orders, warehouse.read("value_dims")), batch)
+    write_orders(warehouse, fact_values(orders, read_value_dims(warehouse)), batch)
 
 
 def _days_per_feed(entries: DataFrame) -> dict[Feed, list[date]]:

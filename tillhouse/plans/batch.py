@@ -9,7 +9,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping
 from datetime import date, datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from tillhouse.operators.versions import is_current
 from tillhouse.plans.customers import batch_versions, current_names, write_versions
 from tillhouse.plans.merges import merge_feed
 from tillhouse.plans.orders import merge_orders
-from tillhouse.plans.staged import accepted, quarantine, winners
+from tillhouse.plans.staged import accepted, quarantine, refuse_conflicts, winners
 from tillhouse.plans.staging import stage_files
 from tillhouse.plans.tables import create_missing
 from tillhouse.plans.values import append_values
@@ -90,7 +89,7 @@ def apply_batch(
     dimensions = [
         retried(write_versions, warehouse, batch_versions(staged[CUSTOMER], batch_day), batch),
         retried(merge_feed, warehouse, PRODUCT, staged[PRODUCT], batch),
-        retried(append_values, warehouse, VALUE_DIMENSIONS, orders, moment(batch_day), batch),
+        *[retried(append_values, warehouse, values, orders, moment(batch_day), batch) for values in VALUE_DIMENSIONS],
     ]
     side_by_side(warehouse.spark, dimensions)
     if should_stop():
@@ -104,11 +103,21 @@ def apply_batch(
     side_by_side(warehouse.spark, facts)
 
 
-def run_batch(warehouse: Warehouse, raw_folder: str | None, run_time: datetime, strict_dates: bool = False) -> Batch:
+def run_batch(
+    warehouse: Warehouse,
+    raw_folder: str | None,
+    run_time: datetime,
+    strict_dates: bool = False,
+    strict_keys: bool = False,
+) -> Batch:
     """Stage the raw files and apply them. The run time names the batch: a second run with it changes nothing."""
     batch = Batch(f"run of {run_time}")
     retried(stage_files, warehouse, FEEDS, raw_folder, run_time, batch)()
-    apply_batch(warehouse, read_staged(warehouse), batch, run_time.date(), strict_dates)
+    staged = read_staged(warehouse)
+    if strict_keys:
+        for feed, rows in staged.items():
+            refuse_conflicts(rows, feed)
+    apply_batch(warehouse, staged, batch, run_time.date(), strict_dates)
     return batch
 
 
@@ -119,10 +128,15 @@ def warehouse_batch_run(
     raw_folder: str | None = None,
     run_time: datetime = RUN_TIME,
     strict_dates: bool = False,
+    strict_keys: bool = False,
 ) -> DataFrame:
-    """Clean and stage the raw files, update every dimension and fact, and return each table's control figures."""
+    """Clean and stage the raw files, update every dimension and fact, and return each table's control figures.
+
+    ``strict_keys`` refuses a batch that has different values for one key, and ``strict_dates`` fails its orders if a
+    payment or shipping date can't be read. Corrected files are a new batch and need a new ``run_time``.
+    """
     warehouse = open_target(spark, source, target)
-    batch = run_batch(warehouse, raw_folder, run_time, strict_dates)
+    batch = run_batch(warehouse, raw_folder, run_time, strict_dates, strict_keys)
     before = _control_figures({name: warehouse.read(name, before=batch) for name in WAREHOUSE_TABLES})
     after = _control_figures({name: warehouse.read(name) for name in WAREHOUSE_TABLES})
     return before.select("table_name", F.col("row_count").alias("rows_before")).join(
@@ -186,11 +200,14 @@ def apply_loads(warehouse: Warehouse, chosen: Column, should_stop: Callable[[],
 
 
 def _control_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
-    def total(name: str) -> Column:
+    """The ``row_count`` and the control ``total`` of each table, an empty one too, from one aggregation."""
+
+    def amount(name: str) -> Column:
         column = _CONTROL_COLUMNS.get(name)
-        return F.sum(finite(F.col(column).cast("double"))) if column else F.count_if(is_current()).cast("double")
+        return finite((F.col(column) if column else is_current()).cast("double")).alias("amount")
 
-    return union_all(
-        rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), total(name).alias("total"))
-        for name, rows in tables.items()
-    )
+    amounts = union_all(rows.select(F.lit(name).alias("table_name"), amount(name)) for name, rows in tables.items())
+    figures = amounts.groupBy("table_name").agg(F.count("*").alias("row_count"), F.sum("amount").alias("total"))
+    names = figures.sparkSession.tvf.explode(F.lit(list(tables))).toDF("table_name")
+    total = F.when(F.col("table_name").isin(*_CONTROL_COLUMNS), F.col("total")).otherwise(or_zero("total"))
+    return names.join(figures, "table_name", "left").withColumns({"row_count": or_zero("row_count"), "total": total})

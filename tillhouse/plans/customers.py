@@ -15,6 +15,7 @@ from tillhouse.operators.series import count_up
 from tillhouse.operators.versions import add_versions, is_current, validity, versions_of
 from tillhouse.operators.winners import greatest_per_key
 from tillhouse.plans.staged import accepted, quarantine, winners
+from tillhouse.plans.tables import create_missing
 from tillhouse.schema import CUSTOMER, LOAD_TIME
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Batch, Warehouse, open_target
@@ -28,7 +29,8 @@ def current_names(customer_dim: DataFrame) -> DataFrame:
 
 def batch_versions(staged: DataFrame, batch_day: date) -> DataFrame:
     """One new version per staged customer, starting on the batch day."""
-    return winners(staged, CUSTOMER).select(*CUSTOMER.columns, *validity(moment(batch_day)), F.lit(True).alias("is_first"))
+    versions = winners(staged, CUSTOMER).select(*CUSTOMER.columns, *validity(moment(batch_day)))
+    return versions.withColumn("is_first", F.lit(True))
 
 
 def daily_versions(staged: DataFrame) -> DataFrame:
@@ -57,7 +59,8 @@ def version_every_load(dimension: DataFrame, staged: DataFrame, batch_day: date)
     overwritten = [*CUSTOMER.attributes, "end_date", "current_flag"]
     stored = matched.withColumns({c: F.when(closes, F.col("closed")[c]).otherwise(F.col(c)) for c in overwritten})
 
-    closed_rows = dimension.groupBy("customer_id").agg(F.count_if(is_current() | ~F.col("current_flag")).alias("copies"))
+    ends_up_closed = is_current() | ~F.col("current_flag")
+    closed_rows = dimension.groupBy("customer_id").agg(F.count_if(ends_up_closed).alias("copies"))
     copies = count_up(lookup(latest, closed_rows, "customer_id").fillna({"copies": 1}), "copies", "copy_no")
     added = union_all([copies, staged.where(F.isnull("customer_id"))])
     return union_all([stored.drop("closed"), added.select(*CUSTOMER.columns, *validity(moment(batch_day)))])
@@ -84,12 +87,14 @@ def customer_dim_version_every_load(
 ) -> DataFrame:
     """Apply the staged customers under the legacy policy, to compare results while migrating. Not safe to repeat."""
     warehouse = open_target(spark, source, target)
+    create_missing(warehouse, [CUSTOMER.stored_table])
     dimension, staged = warehouse.read(CUSTOMER.stored_table), warehouse.read(CUSTOMER.staging_table)
     warehouse.replace(CUSTOMER.stored_table, version_every_load(dimension, staged, batch_day))
     return warehouse.read(CUSTOMER.stored_table)
 
 
 def _apply(warehouse: Warehouse, staged: DataFrame, versions: DataFrame) -> DataFrame:
+    create_missing(warehouse, [CUSTOMER.stored_table])
     steps = [partial(write_versions, warehouse, versions), partial(quarantine, warehouse, CUSTOMER, staged)]
     side_by_side(warehouse.spark, steps)
     return warehouse.read(CUSTOMER.stored_table)

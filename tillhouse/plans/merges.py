@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans.staged import quarantine, winners
+from tillhouse.plans.tables import create_missing
 from tillhouse.schema import INVENTORY, ORDER_ITEM, PRODUCT, Feed
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Batch, Warehouse, open_target
@@ -15,12 +16,8 @@ from tillhouse.sources.warehouse import Batch, Warehouse, open_target
 
 def merge_feed(warehouse: Warehouse, feed: Feed, staged: DataFrame, batch: Batch | None = None) -> None:
     """Overwrite the stored rows of each staged key by its winning row, and add the keys that are new."""
-    merge_winners(warehouse, winners(staged, feed), feed, batch)
-
-
-def merge_winners(warehouse: Warehouse, rows: DataFrame, feed: Feed, batch: Batch | None = None) -> None:
-    """Merge staged rows of which there is one per key."""
-    warehouse.merge(feed.stored_table, rows.select(*feed.columns), feed.key, partial(upsert, key=feed.key), batch)
+    changes = winners(staged, feed).select(*feed.columns)
+    warehouse.merge(feed.stored_table, changes, feed.key, partial(upsert, key=feed.key), batch)
 
 
 def product_dim_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -39,6 +36,7 @@ def inventory_fact_upsert(spark: SparkSession, source: str, target: str | None =
 
 
 def _merge_staged(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    create_missing(warehouse, [feed.stored_table])
     staged = warehouse.read(feed.staging_table)
     side_by_side(warehouse.spark, [partial(step, warehouse, feed, staged) for step in (merge_feed, quarantine)])
     return warehouse.read(feed.stored_table)

@@ -9,13 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, parse_feed_date
-from tillhouse.functions.numbers import count_on_from, or_zero, sum_if
+from tillhouse.functions.numbers import or_zero, sum_if
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.running import number_rows
 from tillhouse.operators.upsert import unmatched, update
 from tillhouse.operators.versions import is_current
 from tillhouse.plans.staged import quarantine, winners, with_nulls
-from tillhouse.plans.values import with_value_ids
+from tillhouse.plans.values import read_value_dims, with_value_ids
 from tillhouse.schema import (
     LOAD_TIME,
     ORDER,
@@ -27,7 +27,7 @@ from tillhouse.schema import (
 )
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Batch, Warehouse, open_target
+from tillhouse.sources.warehouse import Batch, Warehouse, open_source, open_target
 
 
 def typed_values(strict_dates: bool = False) -> list[Column]:
@@ -60,7 +60,7 @@ def merge_orders(
 ) -> None:
     """Resolve one staged row per order against the dimensions as they are now, and merge it into the order fact."""
     with_customer = with_current_customer(orders, warehouse.read("customer_dim"))
-    write_orders(warehouse, fact_values(with_customer, warehouse.read("value_dims"), strict_dates), batch)
+    write_orders(warehouse, fact_values(with_customer, read_value_dims(warehouse), strict_dates), batch)
 
 
 def write_orders(warehouse: Warehouse, resolved: DataFrame, batch: Batch | None = None) -> None:
@@ -68,10 +68,9 @@ def write_orders(warehouse: Warehouse, resolved: DataFrame, batch: Batch | None
     with Scratch(warehouse.spark) as scratch:
 
         def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            last_id = _greatest_id(warehouse.read(ORDER.stored_table))
-            new = number_rows(unmatched(stored, changes, ORDER.key), ORDER.key, "order_fact_id", scratch)
-            added = new.withColumn("order_fact_id", count_on_from(last_id, "order_fact_id"))
-            return union_all([update(stored, changes, ORDER.key), added])
+            new = number_rows(unmatched(stored, changes, ORDER.key), "order_fact_id", scratch)
+            new_id = (_greatest_id(warehouse.read(ORDER.stored_table)) + F.col("order_fact_id")).cast("string")
+            return union_all([update(stored, changes, ORDER.key), new.withColumn("order_fact_id", new_id)])
 
         warehouse.merge(ORDER.stored_table, resolved, ORDER.key, combine, batch)
 
@@ -79,7 +78,8 @@ def write_orders(warehouse: Warehouse, resolved: DataFrame, batch: Batch | None
 def day_movements(order_fact: DataFrame, orders: DataFrame) -> DataFrame:
     """Per order day that a merge of these staged orders, one row each, touches: the rows that stay, come and go."""
     stored = order_fact.select("order_id", day_of("order_date").alias("old_day"))
-    staged = orders.select("order_id", day_of(parse_feed_date("order_date")).alias("new_day"), F.lit(True).alias("staged"))
+    new_day = day_of(parse_feed_date("order_date"))
+    staged = orders.select("order_id", new_day.alias("new_day"), F.lit(True).alias("staged"))
     flows = lookup(stored, staged, "order_id").groupBy("old_day", "new_day", "staged").count()
     stays = F.col("old_day").eqNullSafe(F.col("new_day"))
 
@@ -93,7 +93,9 @@ def day_movements(order_fact: DataFrame, orders: DataFrame) -> DataFrame:
         entry("old_day", "rows_moved_out", F.col("staged") & ~stays),
     )
     inserted = unmatched(stored, staged, ORDER.key).groupBy(F.col("new_day").alias("order_day")).count()
-    ledger = union_all([flows.select(F.inline(F.array_compact(entries))), inserted.withColumn("figure", F.lit("rows_inserted"))])
+    ledger = union_all(
+        [flows.select(F.inline(F.array_compact(entries))), inserted.withColumn("figure", F.lit("rows_inserted"))]
+    )
     figures = ["rows_before", "rows_inserted", "rows_updated", "rows_moved_in", "rows_moved_out"]
     days = ledger.groupBy("order_day").agg(*[sum_if(F.col("figure") == name, "count").alias(name) for name in figures])
     rows_after = F.col("rows_before") + F.col("rows_inserted") + F.col("rows_moved_in") - F.col("rows_moved_out")
@@ -102,7 +104,7 @@ def day_movements(order_fact: DataFrame, orders: DataFrame) -> DataFrame:
 
 def resolve_staged_orders(spark: SparkSession, source: str) -> DataFrame:
     """Give every staged order row typed dates and the keys of all five dimensions, without multiplying rows."""
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     customers = (
         warehouse.read("customer_dim")
         .groupBy(F.col("customer_id").alias("order_customer_id"))
@@ -110,7 +112,7 @@ def resolve_staged_orders(spark: SparkSession, source: str) -> DataFrame:
     )
     orders = lookup(with_nulls(warehouse.read(ORDER.staging_table)), customers, "order_customer_id")
     dimensions = [*ORDER_FACT_DIMENSIONS, ORDER_STATUS]
-    return with_value_ids(orders, warehouse.read("value_dims"), dimensions).select(
+    return with_value_ids(orders, read_value_dims(warehouse), dimensions).select(
         "order_id",
         LOAD_TIME,
         F.when(F.col("is_current"), F.col("order_customer_id")).alias("customer_id"),
@@ -144,12 +146,10 @@ def _merge_staged(warehouse: Warehouse, strict_dates: bool = False) -> None:
     side_by_side(warehouse.spark, [merge, partial(quarantine, warehouse, ORDER, staged)])
 
 
-def _greatest_id(order_fact: DataFrame) -> int:
-    """The greatest stored id that is all digits, however long; 0 without any."""
-    digits = F.ltrim("order_fact_id", F.lit("0"))
-    numeric = order_fact.where(F.col("order_fact_id").rlike(r"\A[0-9]+\z")).select("order_fact_id")
-    greatest = numeric.orderBy(F.length(digits).desc(), digits.desc()).first()
-    return int(greatest.order_fact_id) if greatest else 0
+def _greatest_id(order_fact: DataFrame) -> Column:
+    """The numerically greatest stored id that is all digits; 0 without any."""
+    numeric = order_fact.where(F.col("order_fact_id").rlike(r"\A[0-9]+\z"))
+    return numeric.agg(or_zero(F.max(F.col("order_fact_id").try_cast("decimal(38,0)")))).scalar()
 
 
 def _id_columns(dimensions: Sequence[ValueDimension]) -> list[str]:

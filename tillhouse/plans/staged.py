@@ -16,6 +16,10 @@ from tillhouse.sources.warehouse import Batch, Warehouse
 INCOMPLETE_KEY = "incomplete key"
 
 
+class AmbiguousLoad(Exception):
+    """A load brings different values for one key, and the run was told not to choose among them."""
+
+
 def with_nulls(rows: DataFrame) -> DataFrame:
     """The rows with null in place of every ``nan`` text and every number that isn't finite."""
     cleaners = {TEXT: nan_to_null, PRICE: finite}
@@ -37,6 +41,26 @@ def winners(staged: DataFrame, feed: Feed) -> DataFrame:
     return greatest_per_key(accepted(staged, feed), feed.key, first_by=[LOAD_TIME])
 
 
+def key_conflicts(staged: DataFrame, feed: Feed) -> DataFrame:
+    """The keys that come with different values within one load of a feed."""
+    rows = accepted(staged, feed)
+    first_key, second_key, *_ = [*map(F.col, feed.key), F.lit("")]
+    group = [F.lit(feed.name).alias("feed"), LOAD_TIME, first_key.alias("first_key"), second_key.alias("second_key")]
+    return (
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy(*group)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))
+        .where(F.col("variant_count") > 1)
+    )
+
+
+def refuse_conflicts(staged: DataFrame, feed: Feed) -> None:
+    """Raise ``AmbiguousLoad`` if only the tie-break would decide what is stored for some key."""
+    if conflict := key_conflicts(staged, feed).first():
+        raise AmbiguousLoad(f"one load has different values for a key: {conflict.asDict()}")
+
+
 def quarantine_table(feed: Feed) -> str:
     return f"rejected_{feed.name}_rows"
 

@@ -39,7 +39,8 @@ def raw_records(warehouse: Warehouse, raw_folder: str | None) -> DataFrame:
 
 def save_parsed(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Decode the records once for all the writes that follow. Only rejected ones keep their raw text."""
-    return scratch.save(landing.parse(records).withColumn("record", F.when(F.isnotnull("reason"), F.col("record"))))
+    parsed = landing.parse(records).withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
+    return scratch.save(parsed, partition_by="feed")
 
 
 def quarantine_records(warehouse: Warehouse, parsed: DataFrame, batch: Batch | None = None) -> None:
@@ -100,7 +101,7 @@ def clean_raw_files(
     with _parsed_files(warehouse, FEEDS, raw_folder, run_time) as parsed:
         steps = [partial(clean_feed, warehouse, feed, parsed) for feed in FEEDS]
         side_by_side(spark, [*steps, partial(quarantine_records, warehouse, parsed.where(landing.is_malformed()))])
-    return union_all(read_cleaned_lines(warehouse, feed).select(F.lit(feed.name).alias("feed"), "line") for feed in FEEDS)
+    return union_all(read_cleaned_lines(warehouse, feed) for feed in FEEDS)
 
 
 def load_staging(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import union_all
 from tillhouse.schema import WAREHOUSE_TABLES
 from tillhouse.session import side_by_side
-from tillhouse.sources.warehouse import Warehouse, open_target
+from tillhouse.sources.warehouse import Warehouse, open_source, open_target
 
 # The product dimension is only needed to value stock; a batch run creates it when it first loads products.
 CORE_TABLES = tuple(name for name in WAREHOUSE_TABLES if name != "product_dim")
@@ -31,7 +31,7 @@ def ensure_warehouse_tables(
 
     A missing table is copied from the source if ``take_over`` names it, and is created empty otherwise.
     """
-    old, warehouse = Warehouse(spark, source), open_target(spark, None, target)
+    old, warehouse = open_source(spark, source), open_target(spark, None, target)
     copied = [name for name in take_over if old.exists(name) and not warehouse.exists(name)]
     side_by_side(spark, [partial(warehouse.replace, name, old.read(name)) for name in copied])
     created = create_missing(warehouse, CORE_TABLES)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,17 +11,26 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import BATCH_DAY
 from tillhouse.functions.dates import moment
 from tillhouse.functions.missing import is_present
-from tillhouse.operators.joins import lacking_key, lookup
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.versions import validity
-from tillhouse.schema import ORDER, ORDER_STATUS, PAYMENT_METHOD, SHIPPING_METHOD, SHIPPING_STATUS, ValueDimension
-from tillhouse.session import side_by_side
+from tillhouse.schema import (
+    ORDER,
+    ORDER_STATUS,
+    PAYMENT_METHOD,
+    SHIPPING_METHOD,
+    SHIPPING_STATUS,
+    VALUE_DIMENSIONS,
+    ValueDimension,
+)
 from tillhouse.sources.warehouse import Batch, Warehouse, open_target
 
 
-def new_values(stored: DataFrame, orders: DataFrame, dimension: ValueDimension, seen_at: Column) -> DataFrame:
+def new_values(
+    stored: DataFrame, orders: DataFrame, dimension: ValueDimension, seen_at: Column, random_ids: bool = False
+) -> DataFrame:
     """The dimension's rows for the values of staged orders that it lacks, each valid from when it was first seen.
 
-    An id is a digest of the value instead of a random token, so a task or a run that is repeated gives the same id.
+    An id starts with a digest of the value, so that every warehouse gives a value the same id; or with a random UUID.
     """
     value = F.col(dimension.value_column)
     seen = (
@@ -30,8 +38,8 @@ def new_values(stored: DataFrame, orders: DataFrame, dimension: ValueDimension,
         .groupBy(F.col(dimension.staged_column).alias(dimension.value_column))
         .agg(F.min(seen_at).alias("first_seen"))
     )
-    token = F.md5(F.concat_ws(":", F.lit(dimension.name), value))
-    return lacking_key(seen, stored.select(value)).select(
+    token = F.uuid() if random_ids else F.md5(F.concat_ws(":", F.lit(dimension.name), value))
+    return seen.join(stored, dimension.value_column, "left_anti").select(
         F.concat_ws(dimension.id_separator, token, value).alias(dimension.id_column),
         value,
         *validity(F.col("first_seen")),
@@ -39,27 +47,31 @@ def new_values(stored: DataFrame, orders: DataFrame, dimension: ValueDimension,
 
 
 def append_values(
-    warehouse: Warehouse,
-    dimensions: Sequence[ValueDimension],
-    orders: DataFrame,
-    seen_at: Column,
-    batch: Batch | None = None,
+    warehouse: Warehouse, dimension: ValueDimension, orders: DataFrame, seen_at: Column, batch: Batch
 ) -> None:
-    """Add the values that staged orders bring to each of the dimensions."""
-
-    def append(dimension: ValueDimension) -> None:
-        added = new_values(warehouse.read(dimension.table), orders, dimension, seen_at)
-        warehouse.append(dimension.table, added, batch)
-
-    side_by_side(warehouse.spark, [partial(append, dimension) for dimension in dimensions])
+    """Add the values that a batch of staged orders brings to the dimension."""
+    warehouse.append(dimension.table, new_values(warehouse.read(dimension.table), orders, dimension, seen_at), batch)
+
+
+def read_value_dims(warehouse: Warehouse) -> DataFrame:
+    """``value_id``, ``dim_name`` and ``dim_value`` of all four dimensions."""
+    if not any(warehouse.is_published(dimension.table) for dimension in VALUE_DIMENSIONS):
+        return warehouse.read("value_dims").select("value_id", "dim_name", "dim_value")
+    return union_all(
+        warehouse.read(dimension.table).select(
+            F.col(dimension.id_column).alias("value_id"),
+            F.lit(dimension.name).alias("dim_name"),
+            F.col(dimension.value_column).alias("dim_value"),
+        )
+        for dimension in VALUE_DIMENSIONS
+    )
 
 
 def with_value_ids(orders: DataFrame, value_dims: DataFrame, dimensions: Sequence[ValueDimension]) -> DataFrame:
     """Staged orders with the id of their value in each of the dimensions, null if it has none."""
     for dimension in dimensions:
-        ids = value_dims.where(F.col("dim_name") == dimension.name).select(
-            F.col("dim_value").alias(dimension.staged_column), F.col("value_id").alias(dimension.id_column)
-        )
+        own = value_dims.where(F.col("dim_name") == dimension.name)
+        ids = own.select("dim_value", "value_id").toDF(dimension.staged_column, dimension.id_column)
         orders = lookup(orders, ids, dimension.staged_column)
     return orders
 
@@ -67,39 +79,41 @@ def with_value_ids(orders: DataFrame, value_dims: DataFrame, dimensions: Sequenc
 def with_values(facts: DataFrame, value_dims: DataFrame, dimensions: Sequence[ValueDimension]) -> DataFrame:
     """Fact rows with the value behind each of their ids, in a column named after the dimension."""
     for dimension in dimensions:
-        values = value_dims.select(F.col("value_id").alias(dimension.id_column), F.col("dim_value").alias(dimension.name))
+        values = value_dims.select("value_id", "dim_value").toDF(dimension.id_column, dimension.name)
         facts = lookup(facts, values, dimension.id_column)
     return facts
 
 
-def _append_staged(warehouse: Warehouse, dimension: ValueDimension, batch_day: date) -> DataFrame:
-    append_values(warehouse, [dimension], warehouse.read(ORDER.staging_table), moment(batch_day))
-    return warehouse.read(dimension.table)
-
-
 def payment_method_dim_append(
-    spark: SparkSession, source: str, target: str | None = None, batch_day: date = BATCH_DAY
+    spark: SparkSession, source: str, target: str | None = None, batch_day: date = BATCH_DAY, random_ids: bool = False
 ) -> DataFrame:
-    """Add the payment methods that staged orders bring to their dimension, and return it."""
-    return _append_staged(open_target(spark, source, target), PAYMENT_METHOD, batch_day)
+    """Add the payment methods that staged orders bring to their dimension, each with a new id, and return it."""
+    return _append_staged(open_target(spark, source, target), PAYMENT_METHOD, batch_day, random_ids)
 
 
 def shipping_method_dim_append(
-    spark: SparkSession, source: str, target: str | None = None, batch_day: date = BATCH_DAY
+    spark: SparkSession, source: str, target: str | None = None, batch_day: date = BATCH_DAY, random_ids: bool = False
 ) -> DataFrame:
-    """Add the shipping methods that staged orders bring to their dimension, and return it."""
-    return _append_staged(open_target(spark, source, target), SHIPPING_METHOD, batch_day)
+    """Add the shipping methods that staged orders bring to their dimension, each with a new id, and return it."""
+    return _append_staged(open_target(spark, source, target), SHIPPING_METHOD, batch_day, random_ids)
 
 
 def order_status_dim_append(
-    spark: SparkSession, source: str, target: str | None = None, batch_day: date = BATCH_DAY
+    spark: SparkSession, source: str, target: str | None = None, batch_day: date = BATCH_DAY, random_ids: bool = False
 ) -> DataFrame:
-    """Add the order statuses that staged orders bring to their dimension, and return it."""
-    return _append_staged(open_target(spark, source, target), ORDER_STATUS, batch_day)
+    """Add the order statuses that staged orders bring to their dimension, each with a new id, and return it."""
+    return _append_staged(open_target(spark, source, target), ORDER_STATUS, batch_day, random_ids)
 
 
 def shipping_status_dim_append(
-    spark: SparkSession, source: str, target: str | None = None, batch_day: date = BATCH_DAY
+    spark: SparkSession, source: str, target: str | None = None, batch_day: date = BATCH_DAY, random_ids: bool = False
 ) -> DataFrame:
-    """Add the shipping statuses that staged orders bring to their dimension, and return it."""
-    return _append_staged(open_target(spark, source, target), SHIPPING_STATUS, batch_day)
+    """Add the shipping statuses that staged orders bring to their dimension, each with a new id, and return it."""
+    return _append_staged(open_target(spark, source, target), SHIPPING_STATUS, batch_day, random_ids)
+
+
+def _append_staged(warehouse: Warehouse, dimension: ValueDimension, batch_day: date, random_ids: bool) -> DataFrame:
+    warehouse.create(dimension.table, dimension.schema)
+    stored, orders = warehouse.read(dimension.table), warehouse.read(ORDER.staging_table)
+    warehouse.append(dimension.table, new_values(stored, orders, dimension, moment(batch_day), random_ids))
+    return warehouse.read(dimension.table)

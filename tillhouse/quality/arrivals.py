@@ -12,16 +12,17 @@ from tillhouse.operators.joins import lacking_key, lookup, union_all
 from tillhouse.operators.upsert import unmatched
 from tillhouse.plans.staged import has_key
 from tillhouse.schema import CUSTOMER, LOAD_TIME, ORDER
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_source
 
 
 def late_order_arrivals(spark: SparkSession, source: str, late_after_days: int = 7) -> DataFrame:
     """Measure per load day how long after their date new orders arrive: that far back reports can still change."""
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     order_day = day_of(parse_feed_date("order_date"))
     # The least of these is the order's first load day with the earliest date given on that day.
     sighting = F.struct(day_of(LOAD_TIME).alias("load_day"), order_day.isNull(), order_day.alias("order_day"))
-    firsts = warehouse.read(ORDER.staging_table).where(has_key(ORDER)).groupBy("order_id").agg(F.min(sighting).alias("first"))
+    orders = warehouse.read(ORDER.staging_table).where(has_key(ORDER))
+    firsts = orders.groupBy("order_id").agg(F.min(sighting).alias("first"))
     delay = days_between("first.order_day", "first.load_day")
     return (
         unmatched(warehouse.read(ORDER.stored_table), firsts, ORDER.key)
@@ -38,7 +39,7 @@ def late_order_arrivals(spark: SparkSession, source: str, late_after_days: int =
 
 def late_arriving_customers(spark: SparkSession, source: str) -> DataFrame:
     """Find the customers whose orders were loaded before their own record, and how many orders wait for their key."""
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     first_day = F.min(day_of(LOAD_TIME))
     orders = (
         warehouse.read(ORDER.staging_table)
@@ -72,7 +73,7 @@ def repair_drifted_customer_ids(spark: SparkSession, source: str) -> DataFrame:
 
     An id is repaired only if exactly one known id denotes the same number.
     """
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     tables = (CUSTOMER.stored_table, CUSTOMER.staging_table)
     known = union_all(warehouse.read(name).select(F.col("customer_id").alias("id")) for name in tables)
     used = warehouse.read(ORDER.staging_table).select(F.col("order_customer_id").alias("id"), F.lit(1).alias("use"))

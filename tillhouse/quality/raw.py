@@ -10,12 +10,12 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.staging import raw_records
 from tillhouse.schema import FEEDS
 from tillhouse.sources import landing
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_source
 
 
 def landing_file_audit(spark: SparkSession, source: str) -> DataFrame:
     """Check every uploaded file: its header, how many records it has, how many are bad, and whether it came before."""
-    files = Warehouse(spark, source).read("landing_files").drop("uploaded_at")
+    files = open_source(spark, source).read("landing_files").drop("uploaded_at")
     is_record = ~landing.is_header()
     expected_header = landing.by_feed(lambda feed: ",".join(feed.columns))
     counts = (
@@ -38,7 +38,7 @@ def landing_file_audit(spark: SparkSession, source: str) -> DataFrame:
 
 def infer_feed_column_types(spark: SparkSession, source: str, raw_folder: str | None = None) -> DataFrame:
     """Show which type a guessing reader would give each raw column, and how many leading zeros it would drop."""
-    parsed = landing.parse(raw_records(Warehouse(spark, source), raw_folder))
+    parsed = landing.parse(raw_records(open_source(spark, source), raw_folder))
     names = F.when(~landing.is_malformed(), landing.by_feed(lambda feed: F.lit(feed.columns)))
     values = parsed.select("feed", "fields", F.posexplode(names).alias("position", "column_name"))
     value = F.get("fields", "position")

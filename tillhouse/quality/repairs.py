@@ -25,9 +25,10 @@ def order_fact_renumber(spark: SparkSession, source: str, target: str | None = N
         "place_in_scan", F.monotonically_increasing_id()
     )
     order = [F.asc_nulls_last(name) for name in ("order_date", "order_id", "old_order_fact_id", "place_in_scan")]
-    numbered = number_rows(rows, order, "number", Scratch(spark)).withColumn("order_fact_id", F.col("number").cast("string"))
-    warehouse.replace("order_fact", numbered.select(*stored.columns))
-    return numbered.select("order_fact_id", "old_order_fact_id", "order_id", "order_date")
+    numbered = number_rows(rows, "number", Scratch(spark), order)
+    renumbered = numbered.withColumn("order_fact_id", F.col("number").cast("string"))
+    warehouse.replace("order_fact", renumbered.select(*stored.columns))
+    return renumbered.select("order_fact_id", "old_order_fact_id", "order_id", "order_date")
 
 
 def order_fact_deduplicate(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -42,14 +43,16 @@ def order_fact_deduplicate(spark: SparkSession, source: str, target: str | None
     surplus = keyed.groupBy("order_id").agg((F.count("*") - 1).alias("removed_rows"))
     repeated = scratch.save(surplus.where(F.col("removed_rows") > 0))
 
-    rivals = scratch.save(having_key(keyed, repeated.select("order_id")).withColumn("row", F.monotonically_increasing_id()))
+    rivals = having_key(keyed, repeated.select("order_id"))
+    rivals = scratch.save(rivals.withColumn("row", F.monotonically_increasing_id()))
     best_first = [*[F.desc(name) for name in stored.drop("order_fact_id", "order_id").columns], "order_fact_id", "row"]
     kept = first_per_key(rivals, ["order_id"], best_first, 1)
     removed = [
-        lacking_key(rivals, kept.select("row")).drop("row").withColumn("reason", F.lit("repeated order")),
+        rivals.join(kept.select("row"), "row", "left_anti").drop("row").withColumn("reason", F.lit("repeated order")),
         keyless.withColumn("reason", F.lit("no order id")),
     ]
     # The side table comes first, so that a failure in between loses no row.
     set_aside(warehouse, REMOVED_ORDER_ROWS, union_all(removed))
-    warehouse.replace("order_fact", lacking_key(keyed, repeated.select("order_id")).unionByName(kept.select(*stored.columns)))
+    unrivalled = lacking_key(keyed, repeated.select("order_id"))
+    warehouse.replace("order_fact", unrivalled.unionByName(kept.select(*stored.columns)))
     return lookup(warehouse.read("order_fact"), repeated, "order_id").fillna({"removed_rows": 0})

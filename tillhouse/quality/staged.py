@@ -11,8 +11,8 @@ from tillhouse.functions.missing import NAN_TEXT, is_present
 from tillhouse.functions.numbers import sum_if
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.plans.orders import typed_values
-from tillhouse.plans.staged import accepted, winners, with_nulls
-from tillhouse.plans.values import with_values
+from tillhouse.plans.staged import key_conflicts, winners, with_nulls
+from tillhouse.plans.values import read_value_dims, with_values
 from tillhouse.schema import (
     FEEDS,
     LOAD_TIME,
@@ -22,16 +22,15 @@ from tillhouse.schema import (
     PRICE,
     STRICT_ORDER_DATES,
     TEXT,
-    Feed,
 )
-from tillhouse.sources.warehouse import Warehouse, open_target
+from tillhouse.sources.warehouse import open_source, open_target
 
 DATE_VERDICTS = "order_date_verdicts"
 
 
 def staging_column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Profile every staged column per load day: nulls, ``nan`` placeholders, distinct values and the longest text."""
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     cells = union_all(
         warehouse.read(feed.staging_table).select(
             F.lit(feed.staging_table).alias("table_name"),
@@ -64,22 +63,9 @@ def _cell(field: StructField) -> Column:
     return F.struct(F.lit(field.name).alias("column_name"), is_text.alias("is_text"), value.cast(TEXT).alias("value"))
 
 
-def key_conflicts(staged: DataFrame, feed: Feed) -> DataFrame:
-    """The keys that come with different values within one load of a feed."""
-    rows = accepted(staged, feed)
-    first_key, second_key, *_ = [*map(F.col, feed.key), F.lit("")]
-    return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .groupBy(F.lit(feed.name).alias("feed"), LOAD_TIME, first_key.alias("first_key"), second_key.alias("second_key"))
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))
-        .where(F.col("variant_count") > 1)
-    )
-
-
 def staging_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
-    """Find the keys that come with different values within one load, where only the tie-break decides what is stored."""
-    warehouse = Warehouse(spark, source)
+    """Find the keys that come with different values within one load, so that a tie-break decides what is stored."""
+    warehouse = open_source(spark, source)
     return union_all(key_conflicts(warehouse.read(feed.staging_table), feed) for feed in FEEDS)
 
 
@@ -91,7 +77,8 @@ def order_date_strict_check(spark: SparkSession, source: str, target: str | None
     verdict = F.when(blocked, "failed").otherwise("passed")
     warehouse.replace(DATE_VERDICTS, staged.groupBy(LOAD_TIME).agg(verdict.alias("verdict")))
     texts = staged.unpivot(["order_id", LOAD_TIME], list(ORDER_DATES.values()), "column_name", "raw_text")
-    return texts.where(_is_bad_date("raw_text")).withColumn("blocks_load", F.col("column_name").isin(*STRICT_ORDER_DATES))
+    blocks_load = F.col("column_name").isin(*STRICT_ORDER_DATES)
+    return texts.where(_is_bad_date("raw_text")).withColumn("blocks_load", blocks_load)
 
 
 def _is_bad_date(text: str) -> Column:
@@ -100,7 +87,7 @@ def _is_bad_date(text: str) -> Column:
 
 def order_change_feed(spark: SparkSession, source: str) -> DataFrame:
     """Preview a batch: tell for each staged order whether it is new, changed or unchanged, and in which columns."""
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     staged = winners(warehouse.read(ORDER.staging_table), ORDER).select(
         "order_id",
         F.struct(
@@ -110,7 +97,7 @@ def order_change_feed(spark: SparkSession, source: str) -> DataFrame:
         ).alias("staged"),
     )
     matched = lookup(warehouse.read(ORDER.stored_table), staged, "order_id", "inner")
-    stored = with_nulls(with_values(matched, warehouse.read("value_dims"), ORDER_FACT_DIMENSIONS))
+    stored = with_nulls(with_values(matched, read_value_dims(warehouse), ORDER_FACT_DIMENSIONS))
     differing = [
         F.when(F.bool_or(~F.col(name).eqNullSafe(F.col("staged")[name])), name)
         for name in sorted(staged.schema["staged"].dataType.names)

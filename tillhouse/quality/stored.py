@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import finite
-from tillhouse.functions.numbers import cents, line_amount, or_zero, sum_if
+from tillhouse.functions.money import cents, from_cents, sum_of_lines
+from tillhouse.functions.numbers import or_zero, sum_if
 from tillhouse.operators.joins import union_all
 from tillhouse.schema import ORDER_FACT_DIMENSIONS
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, open_source
 
 # Per key column, the pairs of a referring table and the table that it refers to.
 RELATIONS = {
@@ -22,7 +23,7 @@ RELATIONS = {
 
 def referential_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
     """Count, for every relation in the warehouse, the fact rows whose key is null or leads nowhere."""
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     return union_all(_audit_key(warehouse, key, relations) for key, relations in RELATIONS.items())
 
 
@@ -47,24 +48,28 @@ def _audit_key(warehouse: Warehouse, key: str, relations: list[tuple[str, str]])
 
 def order_total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Find the orders whose total disagrees with their lines, orders without lines, and lines without an order."""
-    warehouse = Warehouse(spark, source)
-    amount = line_amount("order_quantity", "order_item_price")
+    warehouse = open_source(spark, source)
+    is_unpriced = F.isnull("order_quantity") | finite("order_item_price").isNull()
     orders = (
         warehouse.read("order_fact")
         .where(F.isnotnull("order_id"))
         .groupBy("order_id")
-        .agg(cents(F.max(finite("total_price"))).alias("order_total"), F.lit(True).alias("is_stored"))
+        .agg(F.max(cents("total_price")).alias("order_total"), F.lit(True).alias("is_stored"))
     )
     lines = (
         warehouse.read("order_items_fact")
         .where(F.isnotnull("order_id"))
         .groupBy("order_id")
-        .agg(F.round(F.sum(amount), 2).alias("line_total"), F.count("*").alias("lines"), F.count(amount).alias("priced"))
+        .agg(
+            sum_of_lines("order_quantity", "order_item_price").alias("line_total"),
+            F.count("*").alias("lines"),
+            F.bool_or(is_unpriced).alias("has_unpriced_line"),
+        )
     )
     finding = (
         F.when(F.isnull("is_stored"), "no_order")
         .when(F.isnull("lines"), "no_lines")
-        .when(F.isnull("order_total") | (F.col("priced") < F.col("lines")), "unpriced")
+        .when(F.isnull("order_total") | F.col("has_unpriced_line"), "unpriced")
         .when(F.col("order_total") != F.col("line_total"), "mismatch")
     )
     return (
@@ -73,8 +78,8 @@ def order_total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
         .select(
             "order_id",
             finding.alias("finding"),
-            F.col("order_total").cast("double"),
-            F.col("line_total").cast("double"),
+            from_cents("order_total").alias("order_total"),
+            from_cents("line_total").alias("line_total"),
             or_zero("lines").alias("line_count"),
         )
     )

@@ -11,6 +11,7 @@ from tillhouse.reports.customers import (
 from tillhouse.reports.estimates import approx_active_customers, approx_best_sellers, approx_order_value_quantiles
 from tillhouse.reports.marts import order_line_mart, revenue_per_customer_refresh
 from tillhouse.reports.products import (
+    inventory_value_by_location,
     product_abc_classes,
     stock_allocation,
     stock_cover_days,
@@ -30,6 +31,7 @@ __all__ = [
     "daily_revenue_trend",
     "delivery_lead_times",
     "frequent_product_sets",
+    "inventory_value_by_location",
     "order_line_mart",
     "orders_in_transit_per_day",
     "product_abc_classes",

@@ -14,7 +14,7 @@ from tillhouse.operators.joins import having_key, lookup, union_all
 from tillhouse.operators.pairs import CHUNK_SIZE, pairs_within, with_chunk_counts
 from tillhouse.operators.winners import first_per_key
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_source
 
 _MASK_BITS = 63
 # Two products that met only once say nothing about each other.
@@ -24,7 +24,7 @@ _MIN_PAIR_ORDERS = 2
 def products_bought_together(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
     """Rank for each product the products most often ordered with it, with confidence and lift."""
     scratch = Scratch(spark)
-    lines = scratch.save(basket_lines(Warehouse(spark, source).read("order_items_fact")))
+    lines = scratch.save(basket_lines(open_source(spark, source).read("order_items_fact")))
     holding = lines.groupBy("product_id").agg(F.count("*").alias("baskets"))
     partners = lookup(top_partners(lines, count), holding, "product_id")
     partners = lookup(partners, holding.toDF("other_product_id", "other_baskets"), "other_product_id")
@@ -38,7 +38,7 @@ def products_bought_together(spark: SparkSession, source: str, count: int = 5) -
 def frequent_product_sets(spark: SparkSession, source: str, min_orders: int = 10, max_size: int = 5) -> DataFrame:
     """Find all sets of products that are often ordered together, as candidates for bundles."""
     scratch = Scratch(spark)
-    lines = scratch.save(basket_lines(Warehouse(spark, source).read("order_items_fact")))
+    lines = scratch.save(basket_lines(open_source(spark, source).read("order_items_fact")))
     return frequent_sets(lines, min_orders, max_size, scratch).select(
         F.array_join("products", ",").alias("product_ids"), F.size("products").alias("set_size"), "order_count"
     )

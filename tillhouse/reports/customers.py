@@ -10,26 +10,27 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import REPORT_DAY
 from tillhouse.functions.dates import days_between, moment, month_of
 from tillhouse.functions.missing import finite
-from tillhouse.functions.numbers import cents, or_zero
+from tillhouse.functions.money import cents, from_cents
+from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import sum_before
 from tillhouse.operators.versions import is_current
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_source
 
 _SCORES = 5
 
 
 def revenue_per_customer(spark: SparkSession, source: str) -> DataFrame:
     """Sum the revenue of each customer, highest first."""
-    return _revenue(Warehouse(spark, source).read("order_fact")).orderBy(F.desc("total_revenue"))
+    return _revenue(open_source(spark, source).read("order_fact")).orderBy(F.desc("total_revenue"))
 
 
 def average_order_value_per_customer(spark: SparkSession, source: str) -> DataFrame:
     """Divide each customer's revenue by their number of orders, highest first."""
-    average = F.try_divide(F.sum(finite("total_price")), F.count("order_id"))
-    orders = Warehouse(spark, source).read("order_fact")
-    return orders.groupBy("customer_id").agg(average.alias("average_order_value")).orderBy(F.desc("average_order_value"))
+    average = F.try_divide(F.sum(finite("total_price")), F.count("order_id")).alias("average_order_value")
+    orders = open_source(spark, source).read("order_fact")
+    return orders.groupBy("customer_id").agg(average).orderBy(F.desc("average_order_value"))
 
 
 def customer_spend_with_names(spark: SparkSession, source: str, current_only: bool = False) -> DataFrame:
@@ -37,10 +38,11 @@ def customer_spend_with_names(spark: SparkSession, source: str, current_only: bo
 
     The column is called ``average_order_value`` for the sake of existing dashboards, but it has always held the total.
     """
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     versions = warehouse.read("customer_dim", where=is_current() if current_only else None)
     spend = _revenue(warehouse.read("order_fact")).withColumnRenamed("total_revenue", "average_order_value")
-    return lookup(versions.select("customer_id", "customer_name").distinct(), spend, "customer_id").orderBy("customer_id")
+    names = versions.select("customer_id", "customer_name").distinct()
+    return lookup(names, spend, "customer_id").orderBy("customer_id")
 
 
 def _revenue(order_fact: DataFrame) -> DataFrame:
@@ -55,7 +57,7 @@ def recency_frequency_revenue(order_fact: DataFrame, day: date) -> DataFrame:
         .agg(
             days_between(F.max("order_date"), moment(day)).alias("recency_days"),
             F.count("*").alias("order_count"),
-            or_zero(F.sum(cents("total_price"))).cast("double").alias("revenue"),
+            from_cents(or_zero(F.sum(cents("total_price")))).alias("revenue"),
         )
     )
 
@@ -63,18 +65,19 @@ def recency_frequency_revenue(order_fact: DataFrame, day: date) -> DataFrame:
 def customer_rfm_scores(spark: SparkSession, source: str, day: date = REPORT_DAY) -> DataFrame:
     """Score each customer from 1 to 5 on recency, frequency and revenue, by the exact share of customers they beat.
 
-    Only the distinct values are ranked. That gives the least value for each score, and customers are compared to these.
+    Only the distinct values are ranked. That gives the least value for each score, which customers are compared to.
     """
+    customers = Scratch(spark).save(recency_frequency_revenue(open_source(spark, source).read("order_fact"), day))
+    measures = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("order_count"),
+        "revenue_score": F.col("revenue"),
+    }
+    values = customers.withColumns(measures).unpivot([], list(measures), "measure", "value")
     with Scratch(spark) as scratch:
-        customers = Scratch(spark).save(recency_frequency_revenue(Warehouse(spark, source).read("order_fact"), day))
-        measures = {
-            "recency_score": -F.col("recency_days"),
-            "frequency_score": F.col("order_count"),
-            "revenue_score": F.col("revenue"),
-        }
-        values = customers.withColumns(measures).unpivot([], list(measures), "measure", "value")
-        ranked = sum_before(values.groupBy("measure", "value").count(), ["measure"], ["value"], "count", scratch)
-        score = F.expr(f"1 + {_SCORES} * sum_before div {customers.count()}").alias("score")
+        tally = values.groupBy("measure", "value").count()
+        ranked = sum_before(tally, ["measure"], ["value"], scratch, beaten=F.col("count"))
+        score = F.expr(f"1 + {_SCORES} * beaten div {customers.count()}").alias("score")
         thresholds = ranked.groupBy("measure", score).agg(F.min("value").alias("least")).collect()
 
     def score_of(measure: str) -> Column:
@@ -89,7 +92,7 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
 
     The windows see one row per month of a customer, and then one per month of a cohort.
     """
-    orders = Warehouse(spark, source).read("order_fact").where(F.isnotnull("customer_id") & F.isnotnull("order_date"))
+    orders = open_source(spark, source).read("order_fact").where(F.isnotnull("customer_id") & F.isnotnull("order_date"))
     activity = (
         orders.select("customer_id", month_of("order_date").alias("month"))
         .distinct()

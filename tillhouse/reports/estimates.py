@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,20 +11,22 @@ from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.missing import finite
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.series import every_day
-from tillhouse.plans.values import with_values
+from tillhouse.plans.values import read_value_dims, with_values
 from tillhouse.schema import PAYMENT_METHOD
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_source
 
 # 2**14 buckets give a standard error of 0.8%.
 _SKETCH_BITS = 14
 _PERCENTILES = (50, 90, 99)
 # An estimated quantile is off by at most this fraction of the rows: one in 2,000.
 _QUANTILE_ACCURACY = 2000
+# A frequent-items sketch with k counters is off by at most 2.7 / k of the rows.
+_COUNTERS_PER_SHARE = 12
 
 
 def approx_active_customers(spark: SparkSession, source: str, period_days: int = 30) -> DataFrame:
     """Estimate for every day how many distinct customers ordered in the trailing period, from one sketch per day."""
-    orders = Warehouse(spark, source).read("order_fact").where(F.isnotnull("customer_id") & F.isnotnull("order_date"))
+    orders = open_source(spark, source).read("order_fact").where(F.isnotnull("customer_id") & F.isnotnull("order_date"))
     # The sketch would skip an empty text, but not its hash.
     daily = orders.groupBy(day_of("order_date").alias("order_day")).agg(
         F.count("*").alias("orders"), F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS).alias("sketch")
@@ -37,11 +41,11 @@ def approx_active_customers(spark: SparkSession, source: str, period_days: int =
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of the order value per month and payment method."""
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     orders = warehouse.read("order_fact").where(F.isnotnull("order_date") & finite("total_price").isNotNull())
     quantiles = F.percentile_approx("total_price", [percent / 100 for percent in _PERCENTILES], _QUANTILE_ACCURACY)
     return (
-        with_values(orders, warehouse.read("value_dims"), [PAYMENT_METHOD])
+        with_values(orders, read_value_dims(warehouse), [PAYMENT_METHOD])
         .groupBy(month_of("order_date").alias("order_month"), "payment_method")
         .agg(F.count("*").alias("order_count"), F.map_from_arrays(F.lit(list(_PERCENTILES)), quantiles).alias("values"))
         .select("*", F.explode("values").alias("percentile", "order_value"))
@@ -50,13 +54,14 @@ def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_best_sellers(spark: SparkSession, source: str, share: float = 0.001) -> DataFrame:
-    """Find the products that hold more than a given share of all order lines.
+    """Find the products that hold more than a given share of all order lines, with estimated counts.
 
-    A frequent-items sketch names at most ``1 / share`` candidates and misses none. A second pass counts only these.
+    One pass fills a frequent-items sketch. It never counts too few, and too many by at most a quarter of the share.
     """
-    lines = Warehouse(spark, source).read("order_items_fact").select("product_id").dropna()
-    candidates = lines.freqItems(["product_id"], share).first()[0]
-    candidate = F.when(F.col("product_id").isin(candidates), F.col("product_id"))
-    counts = lines.groupBy(candidate.alias("product_id")).agg(F.count("*").alias("estimated_lines"))
-    with_total = counts.withColumn("total_lines", F.sum("estimated_lines").over(Window.partitionBy()))
-    return with_total.where(F.isnotnull("product_id") & (F.col("estimated_lines") > F.col("total_lines") * share))
+    lines = open_source(spark, source).read("order_items_fact").select("product_id").dropna()
+    top = F.expr(f"approx_top_k(product_id, {ceil(2 / share)}, {ceil(_COUNTERS_PER_SHARE / share)})")
+    return (
+        lines.agg(top.alias("top"), F.count("*").alias("total_lines"))
+        .select(F.inline("top").alias("product_id", "estimated_lines"), "total_lines")
+        .where(F.col("estimated_lines") > F.col("total_lines") * share)
+    )

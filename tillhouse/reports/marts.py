@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import finite
-from tillhouse.functions.numbers import cents, or_zero
+from tillhouse.functions.money import cents, from_cents
+from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import having_key, lookup
 from tillhouse.operators.summaries import corrected, correction, summarize
 from tillhouse.operators.upsert import upsert
@@ -16,7 +17,7 @@ from tillhouse.operators.winners import greatest_per_key
 from tillhouse.plans.customers import current_names
 from tillhouse.plans.orders import with_current_customer
 from tillhouse.plans.staged import winners
-from tillhouse.plans.values import with_values
+from tillhouse.plans.values import read_value_dims, with_values
 from tillhouse.schema import LOAD_TIME, ORDER, PAYMENT_METHOD
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Batch, open_target
@@ -26,13 +27,14 @@ REVENUE_SUMMARY = "revenue_per_customer_summary"
 
 
 def order_line_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write and return one wide table of order lines with their order, customer, payment method and product category."""
+    """Write and return one wide table of order lines with their order, customer, payment method and category."""
     warehouse = open_target(spark, source, target)
     order_rows = warehouse.read("order_fact").select("order_id", "order_date", "customer_id", "payment_method_id")
     # Customers and methods are joined to the orders, which are fewer than the lines.
-    orders = with_values(greatest_per_key(order_rows, ORDER.key), warehouse.read("value_dims"), [PAYMENT_METHOD])
+    orders = with_values(greatest_per_key(order_rows, ORDER.key), read_value_dims(warehouse), [PAYMENT_METHOD])
     orders = lookup(orders, current_names(warehouse.read("customer_dim")), "customer_id")
-    products = warehouse.read("product_dim").groupBy("product_id").agg(F.max("product_category").alias("product_category"))
+    category = F.max("product_category").alias("product_category")
+    products = warehouse.read("product_dim").groupBy("product_id").agg(category)
     lines = lookup(lookup(warehouse.read("order_items_fact"), products, "product_id"), orders, "order_id")
     mart = lines.select(
         "order_id",
@@ -64,7 +66,7 @@ def revenue_per_customer_refresh(spark: SparkSession, source: str, target: str |
     batch = Batch(f"loads up to {staged.agg(F.max(LOAD_TIME)).first()[0]}")
     resolved = with_current_customer(winners(staged, ORDER), warehouse.read("customer_dim"))
     orders = scratch.save(resolved.select("order_id", "customer_id", cents("order_total_price").alias("amount")))
-    replaced = having_key(stored, orders.select("order_id"))
+    replaced = scratch.save(having_key(stored, orders.select("order_id")))
     changes = scratch.save(correction(replaced, upsert(replaced, orders, ORDER.key), "customer_id"))
     warehouse.merge(REVENUE_SUMMARY, changes, ["customer_id"], partial(corrected, group="customer_id"), batch)
 
@@ -74,6 +76,6 @@ def revenue_per_customer_refresh(spark: SparkSession, source: str, target: str |
         "customer_id",
         orders_before.alias("orders_before"),
         (orders_before + F.col("row_count")).alias("orders_after"),
-        revenue_before.cast("double").alias("revenue_before"),
-        (revenue_before + F.col("amount_sum")).cast("double").alias("revenue_after"),
+        from_cents(revenue_before).alias("revenue_before"),
+        from_cents(revenue_before + F.col("amount_sum")).alias("revenue_after"),
     )

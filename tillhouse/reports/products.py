@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import REPORT_DAY
 from tillhouse.functions.dates import moment, month_of
 from tillhouse.functions.missing import finite
-from tillhouse.functions.numbers import line_amount, or_zero
+from tillhouse.functions.money import from_cents, sum_of_lines
+from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import having_key, lookup
-from tillhouse.operators.running import number_rows, sum_before
+from tillhouse.operators.running import sum_before
 from tillhouse.operators.winners import first_per_key
-from tillhouse.plans.values import with_values
+from tillhouse.plans.values import read_value_dims, with_values
 from tillhouse.reports.lookups import order_dates, product_categories, stock_on_hand
 from tillhouse.schema import SHIPPING_STATUS
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, open_source
 
 # A product is in the first class whose percentage of the revenue the better products haven't reached, else in C.
 _CLASS_LIMITS = {"A": 80, "B": 95}
@@ -26,7 +27,7 @@ _CLASS_LIMITS = {"A": 80, "B": 95}
 
 def top_products_per_category(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
     """Rank the products with the highest revenue in each category and month."""
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     sales = (
         lookup(_priced_lines(warehouse), order_dates(warehouse.read("order_fact")), "order_id", "inner")
         .groupBy(month_of("order_date").alias("order_month"), "product_id")
@@ -35,29 +36,44 @@ def top_products_per_category(spark: SparkSession, source: str, count: int = 5)
     categorized = lookup(sales, product_categories(warehouse.read("product_dim")), "product_id")
     group = ["order_month", "product_category"]
     best = first_per_key(categorized.fillna({"product_category": "unknown"}), group, _best_first(), count)
-    return best.select(*group, "rank_no", "product_id", "units", F.col("revenue").cast("double"))
+    return best.select(*group, "rank_no", "product_id", "units", from_cents("revenue").alias("revenue"))
 
 
 def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
     """Class products as A, B or C by their cumulative share of revenue."""
-    scratch = Scratch(spark)
-    earning = _priced_lines(Warehouse(spark, source)).groupBy("product_id").agg(_revenue()).where(F.col("revenue") > 0)
-    ranked = number_rows(earning, _best_first(), "rank_no", scratch)
-    total = F.lit(ranked.agg(or_zero(F.sum("revenue"))).first()[0])
-    before = F.col("sum_before")
-    classes = [F.when(before * 100 < total * limit, name) for name, limit in _CLASS_LIMITS.items()]
-    return sum_before(ranked, [], ["rank_no"], "revenue", scratch).select(
+    revenue, before = F.col("revenue"), F.col("revenue_before")
+    earning = _priced_lines(open_source(spark, source)).groupBy("product_id").agg(_revenue()).where(revenue > 0)
+    ranked = sum_before(earning, [], _best_first(), Scratch(spark), products_before=F.lit(1), revenue_before=revenue)
+    total = ranked.agg(F.sum(revenue)).scalar()
+    classes = [F.when(before * 100 < F.col("total") * limit, name) for name, limit in _CLASS_LIMITS.items()]
+    return ranked.withColumn("total", total).select(
         "product_id",
-        "rank_no",
-        F.col("revenue").cast("double"),
-        ((before + F.col("revenue")).cast("double") / total.cast("double")).alias("cumulative_share"),
+        (F.col("products_before") + 1).alias("rank_no"),
+        from_cents(revenue).alias("revenue"),
+        ((before + revenue) / F.col("total")).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
 
 
+def inventory_value_by_location(spark: SparkSession, source: str) -> DataFrame:
+    """Sum the value of the goods stored at each location, highest first. Stock of unknown products is left out.
+
+    Stock counts once for each row that its product has in the dimension. Their prices are added up before the join,
+    so a product that is repeated on both sides doesn't multiply rows.
+    """
+    warehouse = open_source(spark, source)
+    prices = warehouse.read("product_dim").groupBy("product_id").agg(F.sum(finite("product_price")).alias("price"))
+    return (
+        lookup(warehouse.read("inventory_fact"), prices, "product_id", "inner")
+        .groupBy("inventory_location_id")
+        .agg(F.sum(F.col("inventory_quantity") * F.col("price")).alias("total_inventory_value"))
+        .orderBy(F.desc("total_inventory_value"))
+    )
+
+
 def stock_cover_days(spark: SparkSession, source: str, day: date = REPORT_DAY, period_days: int = 28) -> DataFrame:
     """Tell for each product how many days its stock lasts at the rate at which it sold in the period before a day."""
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     earlier = warehouse.read("order_fact", where=F.col("order_day") < day)
     recent = order_dates(earlier).where(F.col("order_date") >= moment(day - timedelta(period_days)))
     sold = (
@@ -71,9 +87,9 @@ def stock_cover_days(spark: SparkSession, source: str, day: date = REPORT_DAY, p
 
 def stock_allocation(spark: SparkSession, source: str, pending_status: str = "Pending") -> DataFrame:
     """Share out the stock on hand among the orders that wait to be shipped, oldest first, and show what is short."""
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     pending = (
-        with_values(warehouse.read("order_fact"), warehouse.read("value_dims"), [SHIPPING_STATUS])
+        with_values(warehouse.read("order_fact"), read_value_dims(warehouse), [SHIPPING_STATUS])
         .where(F.col("shipping_status") == pending_status)
         .groupBy("order_id")
         .agg(F.min("order_date").alias("order_date"))
@@ -83,11 +99,11 @@ def stock_allocation(spark: SparkSession, source: str, pending_status: str = "Pe
         .groupBy("product_id", "order_date", "order_id")
         .agg(F.sum("order_quantity").alias("demand"))
     )
-    queue = sum_before(demands, ["product_id"], [F.asc_nulls_last("order_date"), "order_id"], "demand", Scratch(spark))
-    left = F.greatest(or_zero("on_hand") - F.col("sum_before"), F.lit(0))
-    allocated = F.least("demand", left)
+    demand, oldest_first = F.col("demand"), [F.asc_nulls_last("order_date"), "order_id"]
+    queue = sum_before(demands, ["product_id"], oldest_first, Scratch(spark), demand_before=demand)
+    allocated = F.least(demand, F.greatest(or_zero("on_hand") - F.col("demand_before"), F.lit(0)))
     return lookup(queue, stock_on_hand(warehouse.read("inventory_fact")), "product_id").select(
-        "order_id", "product_id", "demand", allocated.alias("allocated"), (F.col("demand") - allocated).alias("shortfall")
+        "order_id", "product_id", "demand", allocated.alias("allocated"), (demand - allocated).alias("shortfall")
     )
 
 
@@ -101,7 +117,7 @@ def _sold_lines(warehouse: Warehouse) -> DataFrame:
 
 
 def _revenue() -> Column:
-    return F.round(F.sum(line_amount("order_quantity", "order_item_price")), 2).alias("revenue")
+    return sum_of_lines("order_quantity", "order_item_price").alias("revenue")
 
 
 def _best_first() -> list[Column]:

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, month_of
 from tillhouse.functions.missing import finite
-from tillhouse.functions.numbers import cents, or_zero
+from tillhouse.functions.money import cents, from_cents
+from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.series import every_day
-from tillhouse.plans.values import with_values
+from tillhouse.plans.values import read_value_dims, with_values
 from tillhouse.schema import PAYMENT_METHOD, SHIPPING_METHOD
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_source
 
 
 def daily_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
     """Show the revenue of every calendar day with its trailing seven-day sum and its month-to-date sum."""
-    orders = Warehouse(spark, source).read("order_fact").where(F.isnotnull("order_date"))
+    orders = open_source(spark, source).read("order_fact").where(F.isnotnull("order_date"))
     daily = orders.groupBy(day_of("order_date").alias("order_day")).agg(
         F.count("*").alias("orders"), F.sum(cents("total_price")).alias("amount")
     )
@@ -26,9 +27,9 @@ def daily_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
     return every_day(daily, "order_day").select(
         "order_day",
         or_zero("orders").alias("order_count"),
-        revenue.cast("double").alias("revenue"),
-        F.sum(revenue).over(week).cast("double").alias("revenue_7d"),
-        F.sum(revenue).over(month).cast("double").alias("revenue_month_to_date"),
+        from_cents(revenue).alias("revenue"),
+        from_cents(F.sum(revenue).over(week)).alias("revenue_7d"),
+        from_cents(F.sum(revenue).over(month)).alias("revenue_month_to_date"),
     )
 
 
@@ -38,8 +39,8 @@ def revenue_cube(spark: SparkSession, source: str) -> DataFrame:
     ``rolled_up`` adds 4, 2 and 1 for each of the three that is summed over. Orders are summed per customer and cell
     before the cube makes eight rows of each.
     """
-    warehouse = Warehouse(spark, source)
-    orders = with_values(warehouse.read("order_fact"), warehouse.read("value_dims"), [PAYMENT_METHOD, SHIPPING_METHOD])
+    warehouse = open_source(spark, source)
+    orders = with_values(warehouse.read("order_fact"), read_value_dims(warehouse), [PAYMENT_METHOD, SHIPPING_METHOD])
     cell = ["order_month", "payment_method", "shipping_method"]
     return (
         orders.withColumn("order_month", month_of("order_date"))

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, days_between, month_of
-from tillhouse.functions.numbers import cents, or_zero, sum_if
+from tillhouse.functions.money import cents, from_cents
+from tillhouse.functions.numbers import or_zero, sum_if
 from tillhouse.operators.series import every_day
-from tillhouse.plans.values import with_values
+from tillhouse.plans.values import read_value_dims, with_values
 from tillhouse.schema import SHIPPING_METHOD
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import open_source
 
 
 def delivery_lead_times(spark: SparkSession, source: str) -> DataFrame:
@@ -18,18 +19,20 @@ def delivery_lead_times(spark: SparkSession, source: str) -> DataFrame:
 
     The percentiles are exact. They are read off a count per number of days, so orders are never sorted.
     """
-    warehouse = Warehouse(spark, source)
+    warehouse = open_source(spark, source)
     orders = warehouse.read("order_fact").where(F.isnotnull("order_date"))
     group, days = ["order_month", "shipping_method"], F.col("days")
     histogram = (
-        with_values(orders, warehouse.read("value_dims"), [SHIPPING_METHOD])
+        with_values(orders, read_value_dims(warehouse), [SHIPPING_METHOD])
         .withColumns({"order_month": month_of("order_date"), "days": days_between("order_date", "delivery_date")})
         .groupBy(*group, "days")
         .count()
     )
     delivered = F.sum(F.when(days >= 0, F.col("count")))
     in_group = Window.partitionBy(*group)
-    cumulated = histogram.withColumns({"so_far": delivered.over(in_group.orderBy(days)), "all": delivered.over(in_group)})
+    cumulated = histogram.withColumns(
+        {"so_far": delivered.over(in_group.orderBy(days)), "all": delivered.over(in_group)}
+    )
 
     def percentile(percent: int) -> Column:
         return F.min(F.when(F.col("so_far") * 100 >= F.col("all") * percent, days))
@@ -49,7 +52,7 @@ def orders_in_transit_per_day(spark: SparkSession, source: str) -> DataFrame:
 
     An order is added on the day it ships and taken away on the day it arrives, instead of being copied to each day.
     """
-    orders = Warehouse(spark, source).read("order_fact").where(F.isnotnull("shipping_date"))
+    orders = open_source(spark, source).read("order_fact").where(F.isnotnull("shipping_date"))
     trips = (
         orders.groupBy(day_of("shipping_date").alias("shipped_on"), day_of("delivery_date").alias("delivered_on"))
         .agg(F.count("*").alias("orders"), F.sum(cents("total_price")).alias("amount"))
@@ -63,7 +66,7 @@ def orders_in_transit_per_day(spark: SparkSession, source: str) -> DataFrame:
         .agg(
             sum_if(F.col("sign") > 0, "orders").alias("shipped"),
             sum_if(F.col("sign") < 0, "orders").alias("delivered"),
-            F.sum(F.when(F.col("sign") > 0, F.col("amount")).otherwise(-F.col("amount"))).alias("change"),
+            F.sum(F.col("sign") * F.col("amount")).alias("change"),
         )
     )
     so_far = Window.orderBy("report_day")
@@ -71,6 +74,6 @@ def orders_in_transit_per_day(spark: SparkSession, source: str) -> DataFrame:
         every_day(daily, "report_day")
         .fillna(0)
         .withColumn("in_transit", F.sum(F.col("shipped") - F.col("delivered")).over(so_far))
-        .withColumn("value_in_transit", F.sum("change").over(so_far).cast("double"))
+        .withColumn("value_in_transit", from_cents(F.sum("change").over(so_far)))
         .drop("change")
     )

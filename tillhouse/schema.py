@@ -192,7 +192,7 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Partitioning:
-    """Divides a table into folders by the value of an SQL expression over its columns."""
+    """Divides a table into folders by a date, given as an SQL expression over its columns."""
 
     column: str
     expression: str

@@ -1,4 +1,4 @@
-"""Start a Spark session for the warehouse jobs, and run independent jobs on it side by side."""
+"""Start and tune the Spark session of the warehouse jobs, and run independent steps on it side by side."""
 
 from __future__ import annotations
 
@@ -8,18 +8,26 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Hot keys in joins and hot days in writes are split by adaptive execution, so it has to stay on.
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
+# These affect speed only. A session that has a value of its own for one of them keeps it.
+TUNING = {
+    # Join by hashing instead of sorting once a shuffle has shown that every partition of one side is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A few megabytes are still worth several tasks when they are to be parsed or written to hundreds of days.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    # Rows take several times the room of their Parquet files, which matters when Spark decides to broadcast them.
+    "spark.sql.sources.fileCompressionFactor": "3",
+    # Streams drop no late row, so their state outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on whatever cluster ``spark-submit`` names."""
-    return SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    settings = {"spark.ui.enabled": "false", **(settings or {})}
+    return SparkSession.builder.appName("tillhouse").config(map=settings).getOrCreate()
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -28,10 +36,30 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # Small tables are done so quickly that building and compiling plans is most of the time.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Hadoop's default for local disks writes a checksum file beside every file.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     return build_session({**local, **(settings or {})})
 
 
+def tune(spark: SparkSession) -> None:
+    """Fill in the settings of ``TUNING`` that the session leaves open."""
+    # Left to itself, Spark starts a task for every single folder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
+    for name, value in {**TUNING, **listing}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks into which the session divides shuffled work."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> None:
     """Run steps that don't depend on each other at once; wait for all, then raise the first failure."""
     steps = list(steps)

@@ -26,7 +26,7 @@ _FORMAT = {
 
 def write_cleaned(warehouse: Warehouse, feed: Feed, texts: DataFrame, batch: Batch | None = None) -> None:
     """Make these rows, all text and with the staging table's column names, the feed's cleaned files."""
-    warehouse.publish(_name(feed), texts.write.options(**_FORMAT, quoteAll=True).csv, batch)
+    warehouse.publish_files(_name(feed), texts.write.options(**_FORMAT, quoteAll=True).csv, batch)
 
 
 def read_cleaned(warehouse: Warehouse, feed: Feed) -> DataFrame:
@@ -36,10 +36,10 @@ def read_cleaned(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 
 def read_cleaned_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """Each ``line`` of the feed's cleaned files, without the headers."""
+    """The ``feed`` with each ``line`` of its cleaned files, without the headers."""
     header = "|".join(f'"{name}"' for name in feed.staging_schema.names)
     lines = warehouse.spark.read.text(_paths(warehouse, feed), lineSep=_FORMAT["lineSep"]).toDF("line")
-    return lines.where(F.col("line") != header)
+    return lines.where(F.col("line") != header).select(F.lit(feed.name).alias("feed"), "line")
 
 
 def _name(feed: Feed) -> str:
@@ -47,4 +47,4 @@ def _name(feed: Feed) -> str:
 
 
 def _paths(warehouse: Warehouse, feed: Feed) -> list[str]:
-    return [literal_path(path) for path in warehouse.files(_name(feed))]
+    return [literal_path(path) for path in warehouse.paths(_name(feed))]

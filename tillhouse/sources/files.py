@@ -17,20 +17,14 @@ class Files:
     """Hadoop's client for the file system of ``root``, with the session's settings and credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self.path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self.system = self.path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, location: str) -> bool:
-        return self._system.exists(self._path(location))
-
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern, fetched from the JVM in one call however many they are."""
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.globStatus(self._path(pattern)))
-        return self._jvm.org.apache.commons.lang3.StringUtils.join(paths, "\n").splitlines()
+        return self.system.exists(self.path(location))
 
     def read_text(self, location: str) -> str:
-        stream = self._system.open(self._path(location))
+        stream = self.system.open(self.path(location))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -38,15 +32,12 @@ class Files:
 
     def create_text(self, location: str, text: str) -> None:
         """Make a small file appear whole or not at all; fail if it is there already."""
-        final = self._path(location)
-        draft = self._path(final.getParent(), f"_{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
+        final = self.path(location)
+        draft = self.path(final.getParent(), f"_{uuid.uuid4().hex}")
+        stream = self.system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
+        if self.system.exists(final) or not self.system.rename(draft, final):
             raise FileExistsError(f"{location} was written by someone else")
-
-    def remove(self, folder: str) -> None:
-        self._system.delete(self._path(folder), True)

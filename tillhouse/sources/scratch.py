@@ -11,7 +11,10 @@ from tillhouse.sources.files import Files, literal_path
 
 
 def new_shared_folder(spark: SparkSession) -> str:
-    """The path of a folder that nobody else uses, inside the one that ``spark.checkpoint.dir`` names."""
+    """The path of a folder that nobody else uses, inside the one that ``spark.checkpoint.dir`` names.
+
+    Only a session that runs on a single machine may leave that unset, and then gets a temporary folder.
+    """
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -31,16 +34,17 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = new_shared_folder(spark)
+        self._own_folder = new_shared_folder(spark)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        Files(self.spark, self._folder).remove(self._folder)
+        files = Files(self.spark, self._own_folder)
+        files.system.delete(files.path(self._own_folder), True)
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute the rows once and return them as read from storage, where Spark knows their true size."""
-        path = f"{self._folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        path = f"{self._own_folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(literal_path(path))

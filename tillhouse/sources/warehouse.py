@@ -1,12 +1,12 @@
 """A folder of Parquet tables that readers never see half written.
 
-Spark can't overwrite a path that it is reading, and a failed overwrite loses the table. So every write goes to
-a new folder, and only then does a small numbered commit file list the files that make up the table::
+Spark can't overwrite a path that it is reading, and an overwrite that fails loses the table. So every write goes to
+a new run folder, and only when it has succeeded does a small numbered listing name the paths that make up the table::
 
-    <root>/<table>/write=<id>/[<partition>=<value>/]part-*.parquet
-    <root>/<table>/_commits/0000000001.json
+    <root>/<table>/run=<id>/[<partition>=<value>/]part-*.parquet
+    <root>/<table>/_published/0000000001.json
 
-A commit also names the batches that the table has taken, which makes a write safe to repeat. Each table may have
+A listing also names the batches that the table has taken, which makes a write safe to repeat. Each table may have
 one writer at a time. Nothing is ever deleted; ``unused_files`` tells what may be.
 """
 
@@ -15,20 +15,21 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import having_key, union_all
-from tillhouse.schema import PARTITIONING, SCHEMAS, VALUE_DIMENSIONS
+from tillhouse.operators.joins import having_key
+from tillhouse.schema import DAY, PARTITIONING, SCHEMAS
+from tillhouse.session import tune
 from tillhouse.sources.files import Files, literal_path
+from tillhouse.sources.plain import no_rows, plain_path, read_plain
 from tillhouse.sources.scratch import Scratch, new_shared_folder
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Batch:
@@ -39,10 +40,10 @@ class Batch:
 
 
 @dataclass(frozen=True)
-class _Commit:
+class _Listing:
     version: int = 0
     schema: dict | None = None
-    files: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
 
     @property
@@ -53,9 +54,10 @@ class _Commit:
         return batch is not None and self.batches.get(batch.name, -1) >= batch.number
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+def open_source(spark: SparkSession, source: str) -> Warehouse:
+    """The warehouse that a job only reads."""
+    tune(spark)
+    return Warehouse(spark, source)
 
 
 def open_target(spark: SparkSession, source: str | None, target: str | None) -> Warehouse:
@@ -63,10 +65,9 @@ def open_target(spark: SparkSession, source: str | None, target: str | None) ->
 
     Without a ``target`` it is a new folder in the shared checkpoint folder: a trial run that changes nothing.
     """
-    base = Warehouse(spark, source) if source else None
-    if base and target and base.root == target.rstrip("/"):
-        return base
-    return Warehouse(spark, target or new_shared_folder(spark), base)
+    tune(spark)
+    is_elsewhere = source is not None and source.rstrip("/") != (target or "").rstrip("/")
+    return Warehouse(spark, target or new_shared_folder(spark), Warehouse(spark, source) if is_elsewhere else None)
 
 
 class Warehouse:
@@ -79,188 +80,175 @@ class Warehouse:
         self._files = Files(spark, root)
 
     def exists(self, name: str) -> bool:
-        return self._version(name) > 0 or self._inherited(name) is not None
+        return self._holder(name) is not None
+
+    def is_published(self, name: str) -> bool:
+        """Whether the table exists and was written by a job, as opposed to lying there as plain Parquet."""
+        holder = self._holder(name)
+        return holder is not None and holder._wrote(name)
 
     def took(self, name: str, batch: Batch | None) -> bool:
         """Whether the batch has been written to the table."""
-        return self._head(name).took(batch)
+        return self._latest(name).took(batch)
 
     def read(self, name: str, where: Column | None = None, before: Batch | None = None) -> DataFrame:
-        """The table as last committed, or as it was ``before`` it took a batch.
+        """The table as last published, or as it was ``before`` it took a batch.
 
         ``where`` may name the table's partition column, such as ``order_day``; other partitions aren't read then.
         """
-        commit = self._head(name)
-        while commit.took(before):
-            commit = self._commit_at(name, commit.version - 1)
-        if commit.version > 0:
-            rows, columns = self._scan(name, commit), commit.columns
-        elif (rows := self._inherited(name)) is not None:
+        listing = self._latest(name, before)
+        if listing.version > 0:
+            rows, columns = self._scan(name, listing), listing.columns
+        elif self._files.exists(plain_path(self.root, name)):
+            rows = read_plain(self.spark, self.root, name)
             columns = rows.columns
+        elif self._base is not None:
+            return self._base.read(name, where)
         else:
             raise LookupError(f"there is no table {name} in {self.root}")
-        return (rows if where is None else _with_partition(name, rows).where(where)).select(*columns)
+        return (rows if where is None else _with_partition(name, rows).where(where)).selectExpr(*columns)
+
+    def appended(self, name: str, batch: Batch) -> DataFrame:
+        """The rows that were appended to the table from this batch on."""
+        listing, earlier = self._latest(name), set(self._latest(name, batch).paths)
+        added = replace(listing, paths=[path for path in listing.paths if path not in earlier])
+        return self._scan(name, added).select(*listing.columns)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The rows of an input table as a stream: those that are there, then those of every file that is added."""
-        if not self.exists(name):
+        holder = self._holder(name)
+        if holder is None:
             raise LookupError(f"there is no table {name} in {self.root}")
         # A stream can't start from a single file, but it can from a pattern that matches one.
-        pattern = f"{name}/write=*" if self._version(name) > 0 else f"{{{name}.parquet}}"
+        pattern = f"{name}/run=*" if holder._wrote(name) else f"{{{name}.parquet}}"
         reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{literal_path(self.root)}/{pattern}", recursiveFileLookup=True)
+        return reader.parquet(f"{literal_path(holder.root)}/{pattern}", recursiveFileLookup=True)
 
-    def files(self, name: str) -> list[str]:
-        """The paths that make up the table now."""
-        return [f"{self.root}/{name}/{file}" for file in self._head(name).files]
+    def paths(self, name: str) -> list[str]:
+        """The folders and files under ``root`` that make up the table now."""
+        return [f"{self.root}/{name}/{path}" for path in self._latest(name).paths]
 
     def unused_files(self, name: str) -> list[str]:
         """Files of replaced and abandoned writes. They may go once no reader, writer or unfinished batch is left."""
-        used = set(self._head(name).files)
-        written = self._written(name, "write=*")
-        return [f"{self.root}/{name}/{file}" for file in written if not used & {file, file.split("/")[0]}]
+        if not self._wrote(name):
+            return []
+        used = set(self._latest(name).paths)
+        everything = self.spark.read.load(literal_path(f"{self.root}/{name}"), "binaryFile", recursiveFileLookup=True)
+        files = map(_within_table, everything.inputFiles())
+        return [f"{self.root}/{name}/{file}" for file in files if used.isdisjoint(_downwards(file))]
 
     def create(self, name: str, schema: StructType) -> bool:
         """Create the table empty unless it exists; tell whether it was created."""
         if self.exists(name):
             return False
-        self._commit(name, _Commit(schema=schema.toNullable().jsonValue()), None)
+        self._publish(name, _Listing(schema=schema.toNullable().jsonValue()), None)
         return True
 
     def adopt(self, name: str) -> None:
         """Store a table that so far is only read from plain Parquet or from ``base``."""
-        if self._version(name) == 0:
+        if not self._wrote(name):
             self.replace(name, self.read(name))
 
     def replace(self, name: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make the rows the whole table."""
-        head = self._head(name)
-        if not head.took(batch):
-            self._add(name, replace(head, schema=rows.schema.toNullable().jsonValue(), files=[]), rows, batch)
+        listing = self._latest(name)
+        if not listing.took(batch):
+            self._add(name, replace(listing, paths=[]), rows, batch)
 
     def append(self, name: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to the table, creating it if need be."""
-        head = self._head(name)
-        if head.version == 0:
-            inherited = self._inherited(name)
-            self.replace(name, rows if inherited is None else inherited.unionByName(rows), batch)
-        elif not head.took(batch):
-            self._add(name, head, rows, batch)
+        listing = self._latest(name)
+        if listing.version == 0:
+            self.replace(name, self.read(name).unionByName(rows) if self.exists(name) else rows, batch)
+        elif not listing.took(batch):
+            self._add(name, listing, rows.select(*listing.columns), batch)
+
+    def rewrite(
+        self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
+    ) -> None:
+        """Replace the files that hold one of the distinct ``keys`` by ``change`` of their rows; keep all others."""
+        listing = self._latest(name)
+        if listing.version == 0:
+            self.replace(name, change(self.read(name)), batch)
+        elif not listing.took(batch):
+            table = self._scan(name, listing)
+            touched = _files_holding(table, keys) if listing.paths else set()
+            stored = self._scan(name, replace(listing, paths=sorted(touched))).select(*listing.columns)
+            kept = _paths_without(listing.paths, map(_within_table, table.inputFiles()), touched)
+            self._add(name, replace(listing, paths=kept), change(stored), batch)
 
     def merge(
-        self, name: str, changes: DataFrame, key: Sequence[str], combine: Combine, batch: Batch | None = None
+        self,
+        name: str,
+        changes: DataFrame,
+        key: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        batch: Batch | None = None,
     ) -> None:
-        """Rewrite the files that hold a key of the changes as ``combine(their rows, changes)``; keep all others."""
-        head = self._head(name)
-        if head.took(batch):
-            return
-        with Scratch(self.spark) as scratch:
-            changes = scratch.save(changes)
-            if head.version == 0:
-                self.replace(name, combine(self.read(name), changes), batch)
-                return
-            touched = self._files_holding(name, head, changes.select(*key))
-            stored = self._scan(name, replace(head, files=sorted(touched))).select(*head.columns)
-            kept = replace(head, files=[file for file in head.files if file not in touched])
-            self._add(name, kept, combine(stored, changes), batch)
-
-    def publish(self, name: str, write: Callable[[str], object], batch: Batch | None = None) -> None:
+        """Compute the changes once, and ``rewrite`` the files with their keys as ``combine(stored rows, changes)``."""
+        if not self.took(name, batch):
+            with Scratch(self.spark) as scratch:
+                saved = scratch.save(changes)
+                self.rewrite(name, saved.select(*key).distinct(), lambda stored: combine(stored, saved), batch)
+
+    def publish_files(self, name: str, write: Callable[[str], object], batch: Batch | None = None) -> None:
         """Replace files that are no table, such as exports and models. ``write`` fills the folder it is given."""
-        head = self._head(name)
-        if not head.took(batch):
-            folder = _new_folder()
+        listing = self._latest(name)
+        if not listing.took(batch):
+            folder = _new_run_folder()
             write(f"{self.root}/{name}/{folder}")
-            self._commit(name, replace(head, files=[folder]), batch)
-
-    def _scan(self, name: str, commit: _Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        if not commit.files:
+            self._publish(name, replace(listing, paths=[folder]), batch)
+
+    def _holder(self, name: str) -> Warehouse | None:
+        if self._wrote(name) or self._files.exists(plain_path(self.root, name)):
+            return self
+        return self._base._holder(name) if self._base else None
+
+    def _scan(self, name: str, listing: _Listing) -> DataFrame:
+        schema = StructType.fromJson(listing.schema)
+        if name in PARTITIONING and PARTITIONING[name].column not in schema.names:
+            schema.add(PARTITIONING[name].column, DAY)
+        if not listing.paths:
             return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-        return reader.parquet(*[literal_path(f"{self.root}/{name}/{file}") for file in commit.files])
-
-    def _files_holding(self, name: str, commit: _Commit, keys: DataFrame) -> set[str]:
-        if not commit.files:
-            return set()
-        located = self._scan(name, commit).select(*keys.columns, "_metadata.file_path")
-        paths = having_key(located, keys, match_nulls=True).select("file_path").distinct().collect()
-        return {_within_table(path) for (path,) in paths}
-
-    def _add(self, name: str, commit: _Commit, rows: DataFrame, batch: Batch | None) -> None:
-        folder = _new_folder()
-        rows = rows.select(*commit.columns)
-        writer = rows.write
+        return reader.parquet(*[literal_path(f"{self.root}/{name}/{path}") for path in listing.paths])
+
+    def _add(self, name: str, listing: _Listing, rows: DataFrame, batch: Batch | None) -> None:
+        folder, writer = _new_run_folder(), rows.write
         if name in PARTITIONING:
             # Rebalancing gives a partition few files, yet splits one that is too large for a single task.
             column = PARTITIONING[name].column
             writer = _with_partition(name, rows).hint("rebalance", column).write.partitionBy(column)
         writer.parquet(f"{self.root}/{name}/{folder}")
-        self._commit(name, replace(commit, files=commit.files + self._written(name, folder)), batch)
-
-    def _written(self, name: str, folder: str) -> list[str]:
-        files = "*=*/part-*" if name in PARTITIONING else "part-*"
-        paths = self._files.matching(f"{literal_path(self.root)}/{name}/{folder}/{files}")
-        return [_within_table(path) for path in paths]
-
-    def _commit_path(self, name: str, version: int) -> str:
-        return f"{self.root}/{name}/_commits/{version:010d}.json"
+        schema = rows.schema.toNullable().jsonValue()
+        self._publish(name, replace(listing, schema=schema, paths=[*listing.paths, folder]), batch)
 
-    def _commit(self, name: str, commit: _Commit, batch: Batch | None) -> None:
-        batches = {**commit.batches, batch.name: batch.number} if batch else commit.batches
-        commit = replace(commit, version=commit.version + 1, batches=batches)
-        self._files.create_text(self._commit_path(name, commit.version), json.dumps(asdict(commit)))
-
-    def _version(self, name: str) -> int:
-        """The number of commits, found by bisection because a stream leaves too many to list."""
-
-        def is_missing(version: int) -> bool:
-            return not self._files.exists(self._commit_path(name, version))
+    def _publish(self, name: str, listing: _Listing, batch: Batch | None) -> None:
+        batches = {**listing.batches, batch.name: batch.number} if batch else listing.batches
+        listing = replace(listing, version=listing.version + 1, batches=batches)
+        self._files.create_text(self._listing_path(name, listing.version), json.dumps(asdict(listing)))
 
+    def _latest(self, name: str, before: Batch | None = None) -> _Listing:
+        # Bisection, because a stream leaves too many listings to go through.
         beyond = 1
-        while not is_missing(beyond):
+        while self._wrote(name, beyond):
             beyond *= 2
-        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
-
-    def _head(self, name: str) -> _Commit:
-        return self._commit_at(name, self._version(name))
-
-    def _commit_at(self, name: str, version: int) -> _Commit:
-        return _Commit(**json.loads(self._files.read_text(self._commit_path(name, version)))) if version else _Commit()
-
-    def _inherited(self, name: str) -> DataFrame | None:
-        if name == "value_dims" and any(self._version(dimension.table) for dimension in VALUE_DIMENSIONS):
-            return self._value_dimensions_together()
-        plain = self._plain(name)
-        if plain is not None or self._base is None:
-            return plain
-        return self._base.read(name) if self._base._version(name) else self._base._inherited(name)
-
-    def _plain(self, name: str) -> DataFrame | None:
-        """A table that lies in the folder as plain Parquet, where the value dimensions share one table."""
-        path = f"{self.root}/{name}.parquet"
-        if name in SCHEMAS and self._files.exists(path):
-            return self.spark.read.schema(SCHEMAS[name]).parquet(literal_path(path))
-        for dimension in VALUE_DIMENSIONS:
-            if name == dimension.table and (values := self._plain("value_dims")) is not None:
-                return values.where(F.col("dim_name") == dimension.name).drop("dim_name").toDF(*dimension.schema.names)
-        return None
-
-    def _value_dimensions_together(self) -> DataFrame:
-        return union_all(
-            self.read(dimension.table)
-            .withColumnsRenamed({dimension.id_column: "value_id", dimension.value_column: "dim_value"})
-            .withColumn("dim_name", F.lit(dimension.name))
-            for dimension in VALUE_DIMENSIONS
-            if self.exists(dimension.table)
-        ).select(*SCHEMAS["value_dims"].names)
-
-
-def _new_folder() -> str:
-    return f"write={uuid.uuid4()}"
+        first_missing = bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda no: not self._wrote(name, no))
+        for version in reversed(range(1, first_missing)):
+            listing = _Listing(**json.loads(self._files.read_text(self._listing_path(name, version))))
+            if not listing.took(before):
+                return listing
+        return _Listing()
 
+    def _wrote(self, name: str, version: int = 1) -> bool:
+        return self._files.exists(self._listing_path(name, version))
 
-def _within_table(path: str) -> str:
-    return path[path.rindex("/write=") + 1 :]
+    def _listing_path(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/_published/{version:010d}.json"
+
+
+def _new_run_folder() -> str:
+    return f"run={uuid.uuid4()}"
 
 
 def _with_partition(name: str, rows: DataFrame) -> DataFrame:
@@ -268,3 +256,25 @@ def _with_partition(name: str, rows: DataFrame) -> DataFrame:
     if partitioning is None or partitioning.column in rows.columns:
         return rows
     return rows.withColumn(partitioning.column, F.expr(partitioning.expression))
+
+
+def _files_holding(table: DataFrame, keys: DataFrame) -> set[str]:
+    """Reads only the key columns, and returns at most as many paths as Spark has listed for the scan."""
+    found = having_key(table.select(*keys.columns, "_metadata.file_path"), keys, match_nulls=True)
+    return {_within_table(path) for (path,) in found.select("file_path").distinct().collect()}
+
+
+def _paths_without(paths: Collection[str], files: Iterable[str], dropped: Collection[str]) -> list[str]:
+    """What is left of the paths, which hold these files, without the dropped ones. Intact folders stay one path."""
+    broken = {folder for path in [*paths, *dropped] for folder in _downwards(path)[:-1]}
+    kept = (file for file in files if file not in dropped)
+    return sorted({next(path for path in _downwards(file) if path not in broken) for file in kept})
+
+
+def _downwards(path: str) -> list[str]:
+    """``a``, ``a/b`` and ``a/b/c`` for ``a/b/c``."""
+    return list(accumulate(path.split("/"), "{}/{}".format))
+
+
+def _within_table(path: str) -> str:
+    return path[path.rindex("/run=") + 1 :]

@@ -7,15 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import having_key, lookup
-from tillhouse.plans.merges import merge_winners
+from tillhouse.operators.joins import having_key
+from tillhouse.operators.upsert import upsert
+from tillhouse.operators.winners import greatest_per_key
 from tillhouse.plans.orders import merge_orders
-from tillhouse.plans.staged import accepted, quarantine
+from tillhouse.plans.staged import quarantine, winners
 from tillhouse.plans.tables import create_missing
-from tillhouse.schema import LOAD_TIME, ORDER, ORDER_ITEM, Feed
-from tillhouse.sources.warehouse import Warehouse, open_target
-from tillhouse.streaming.runner import FILES_PER_BATCH, Arrival, Step, run_stream
-from tillhouse.streaming.state import contest
+from tillhouse.schema import LOAD_TIME, MOMENT, ORDER, ORDER_ITEM
+from tillhouse.sources.warehouse import Batch, open_source, open_target
+from tillhouse.streaming.runner import FILES_PER_BATCH, run_stream
+from tillhouse.streaming.state import log_of, remember
 
 _NOT_SET_BY_LOADS = ("order_fact_id", "shipping_address", "billing_address", "payment_status")
 
@@ -27,11 +28,24 @@ def stream_order_fact_upsert(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Resolve and merge order rows as they arrive, and return each streamed order as the fact now has it."""
+    """Resolve and merge order rows as they arrive, and return each streamed order as the fact now has it.
+
+    Ties are decided by the date texts as they came, which the fact doesn't keep. So the winning rows are logged.
+    """
     warehouse = open_target(spark, source, target)
-    streamed = _merge_stream(ORDER, Warehouse(spark, source), warehouse, files_per_batch, poll_seconds)
-    rows = having_key(warehouse.read(ORDER.stored_table), streamed.select(*ORDER.key)).drop(*_NOT_SET_BY_LOADS)
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("fact_rows"))
+
+    def merge(rows: DataFrame, batch: Batch) -> None:
+        new, earlier = remember(warehouse, ORDER.stored_table, winners(rows, ORDER), ORDER.key, batch)
+        merge_orders(warehouse, greatest_per_key(new.unionByName(earlier), ORDER.key, first_by=[LOAD_TIME]), batch)
+
+    create_missing(warehouse)
+    warehouse.create(log_of(ORDER.stored_table), ORDER.staging_schema)
+    orders = open_source(spark, source).stream(ORDER.staging_table, files_per_batch)
+    run_stream("order_upsert", orders, warehouse, [merge, partial(quarantine, warehouse, ORDER)], poll_seconds)
+
+    streamed = warehouse.read(log_of(ORDER.stored_table)).select(*ORDER.key)
+    facts = having_key(warehouse.read(ORDER.stored_table), streamed).drop(*_NOT_SET_BY_LOADS)
+    return facts.groupBy(*facts.columns).agg(F.count("*").alias("fact_rows"))
 
 
 def stream_order_items_upsert(
@@ -41,29 +55,24 @@ def stream_order_items_upsert(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Merge order lines as they arrive, and return the fact with the load time of every line that was streamed."""
+    """Merge order lines as they arrive, and return the fact.
+
+    The fact gains the column ``loaded_at``. That tells a late row from a newer one, so there is no other state.
+    """
     warehouse = open_target(spark, source, target)
-    streamed = _merge_stream(ORDER_ITEM, Warehouse(spark, source), warehouse, files_per_batch, poll_seconds)
-    load_times = streamed.select(*ORDER_ITEM.key, F.col(LOAD_TIME).alias("loaded_at"))
-    return lookup(warehouse.read(ORDER_ITEM.stored_table), load_times, ORDER_ITEM.key)
 
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return upsert(_with_load_time(stored), changes, ORDER_ITEM.key, newer_by=["loaded_at", *ORDER_ITEM.attributes])
 
-def _merge_stream(
-    feed: Feed, source: Warehouse, warehouse: Warehouse, files_per_batch: int, poll_seconds: int | None
-) -> DataFrame:
-    """Merge the feed's staged rows as a stream, and return the winning row of every key that it has brought."""
-    winners_table = f"streamed_{feed.name}_winners"
-    merge = merge_orders if feed == ORDER else partial(merge_winners, feed=feed)
-
-    def writes(arrival: Arrival) -> list[Step]:
-        latest = contest(arrival, winners_table, accepted(arrival.rows, feed), feed.key)
-        return [
-            partial(merge, warehouse, latest.winners, batch=arrival.batch),
-            partial(quarantine, warehouse, feed, arrival.rows, arrival.batch),
-            latest.store,
-        ]
+    def merge(rows: DataFrame, batch: Batch) -> None:
+        changes = winners(rows, ORDER_ITEM).withColumnRenamed(LOAD_TIME, "loaded_at")
+        warehouse.merge(ORDER_ITEM.stored_table, changes, ORDER_ITEM.key, combine, batch)
 
-    create_missing(warehouse)
-    warehouse.create(winners_table, feed.staging_schema)
-    run_stream(f"{feed.name}_upsert", source.stream(feed.staging_table, files_per_batch), warehouse, writes, poll_seconds)
-    return warehouse.read(winners_table)
+    create_missing(warehouse, [ORDER_ITEM.stored_table])
+    lines = open_source(spark, source).stream(ORDER_ITEM.staging_table, files_per_batch)
+    run_stream("order_item_upsert", lines, warehouse, [merge, partial(quarantine, warehouse, ORDER_ITEM)], poll_seconds)
+    return _with_load_time(warehouse.read(ORDER_ITEM.stored_table))
+
+
+def _with_load_time(lines: DataFrame) -> DataFrame:
+    return lines if "loaded_at" in lines.columns else lines.withColumn("loaded_at", F.lit(None).cast(MOMENT))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import hour_of
-from tillhouse.operators.upsert import unmatched
 from tillhouse.plans.staging import quarantine_records, save_parsed
 from tillhouse.schema import FEEDS, LOAD_TIME, MOMENT, TEXT, WHOLE, Feed, columns
+from tillhouse.session import side_by_side
 from tillhouse.sources import landing
-from tillhouse.sources.warehouse import Warehouse, open_target
-from tillhouse.streaming.runner import FILES_PER_BATCH, Arrival, Step, run_stream
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.warehouse import Batch, Warehouse, open_source, open_target
+from tillhouse.streaming.runner import FILES_PER_BATCH, run_stream
 
 INGESTED_FILES = "ingested_files"
 _INGESTED_SCHEMA = columns(file_id=WHOLE, feed=TEXT, uploaded_at=MOMENT, accepted_records=WHOLE, rejected_records=WHOLE)
@@ -26,33 +27,34 @@ def stream_landing_ingest(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Add each uploaded file to its staging table exactly once, and count files and records per feed and hour."""
+    """Add each uploaded file to its staging table exactly once, and count files and records per feed and hour.
+
+    Spark's state store keeps the ids that have been seen, so a file that is delivered again is skipped.
+    """
     warehouse = open_target(spark, None, target)
     warehouse.create(INGESTED_FILES, _INGESTED_SCHEMA)
-    files = Warehouse(spark, source).stream("landing_files", files_per_batch)
-    run_stream("landing_ingest", files, warehouse, _stage, poll_seconds)
-    return (
-        warehouse.read(INGESTED_FILES)
-        .groupBy("feed", hour_of("uploaded_at").alias("upload_hour"))
-        .agg(F.count("*").alias("files"), *[F.sum(name).alias(name) for name in ("accepted_records", "rejected_records")])
-    )
-
-
-def _stage(arrival: Arrival) -> list[Step]:
-    warehouse, batch = arrival.warehouse, arrival.batch
-    files = unmatched(warehouse.read(INGESTED_FILES, before=batch), arrival.rows, ["file_id"])
-    parsed = save_parsed(landing.records_of(files), arrival.scratch)
-    is_record = ~landing.is_header()
-    ingested = parsed.groupBy("file_id", "feed", "uploaded_at").agg(
-        F.count_if(is_record & F.isnull("reason")).alias("accepted_records"),
-        F.count_if(is_record & F.isnotnull("reason")).alias("rejected_records"),
-    )
-    records = parsed.where(is_record).withColumnRenamed("uploaded_at", LOAD_TIME)
-    return [
-        partial(warehouse.append, INGESTED_FILES, ingested, batch),
-        partial(quarantine_records, warehouse, records, batch),
-        *[partial(warehouse.append, feed.staging_table, _typed(records, feed), batch) for feed in FEEDS],
-    ]
+    files = open_source(spark, source).stream("landing_files", files_per_batch).dropDuplicates(["file_id"])
+    run_stream("landing_ingest", files, warehouse, [partial(_stage, warehouse)], poll_seconds)
+    records = [F.sum(name).alias(name) for name in ("accepted_records", "rejected_records")]
+    hourly = warehouse.read(INGESTED_FILES).groupBy("feed", hour_of("uploaded_at").alias("upload_hour"))
+    return hourly.agg(F.count("*").alias("files"), *records)
+
+
+def _stage(warehouse: Warehouse, files: DataFrame, batch: Batch) -> None:
+    with Scratch(warehouse.spark) as scratch:
+        parsed = save_parsed(landing.records_of(files), scratch)
+        is_record = ~landing.is_header()
+        ingested = parsed.groupBy("file_id", "feed", "uploaded_at").agg(
+            F.count_if(is_record & F.isnull("reason")).alias("accepted_records"),
+            F.count_if(is_record & F.isnotnull("reason")).alias("rejected_records"),
+        )
+        records = parsed.where(is_record).withColumnRenamed("uploaded_at", LOAD_TIME)
+        steps = [
+            partial(warehouse.append, INGESTED_FILES, ingested, batch),
+            partial(quarantine_records, warehouse, records, batch),
+            *[partial(warehouse.append, feed.staging_table, _typed(records, feed), batch) for feed in FEEDS],
+        ]
+        side_by_side(warehouse.spark, steps)
 
 
 def _typed(records: DataFrame, feed: Feed) -> DataFrame:

@@ -1,50 +1,34 @@
-"""Run a stream whose batches are written to several warehouse tables, each exactly once."""
+"""Run a stream whose batches are written to warehouse tables, each exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Batch, Warehouse
 
 FILES_PER_BATCH = 1000
 
-Step = Callable[[], object]
-
-
-@dataclass(frozen=True)
-class Arrival:
-    """The rows of one batch of a stream, the warehouse they are for, and scratch space that lasts for the batch."""
-
-    rows: DataFrame
-    warehouse: Warehouse
-    batch: Batch
-    scratch: Scratch
+Sink = Callable[[DataFrame, Batch], object]
 
 
 def run_stream(
-    name: str,
-    stream: DataFrame,
-    warehouse: Warehouse,
-    writes: Callable[[Arrival], Iterable[Step]],
-    poll_seconds: int | None = None,
+    name: str, stream: DataFrame, warehouse: Warehouse, sinks: Sequence[Sink], poll_seconds: int | None = None
 ) -> None:
-    """For each batch of the stream, run side by side the steps that ``writes`` gives for it.
+    """Hand each batch of the stream to the sinks, side by side. The stream's progress is kept in the warehouse.
 
     After a failure Spark hands over the last batch again under the same number, and tables that took it skip it. So a
-    step must read the tables that the batch changes as they were *before* it.
+    sink must read the tables that the batch changes as they were *before* it.
     """
     spark = warehouse.spark
 
     def write(rows: DataFrame, number: int) -> None:
         # A stream whose checkpoint is lost counts from 0 again, and has a new id.
         batch = Batch(f"{name} {spark.sparkContext.getLocalProperty('sql.streaming.queryId')}", number)
-        with Scratch(spark) as scratch:
-            side_by_side(spark, writes(Arrival(scratch.save(rows), warehouse, batch, scratch)))
+        side_by_side(spark, [partial(sink, rows, batch) for sink in sinks])
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)

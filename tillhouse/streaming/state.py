@@ -1,62 +1,50 @@
-"""What streams remember between batches. It lies in warehouse tables, where a late row can look back without limit.
+"""What streams remember between batches, so that a late row can look back without limit.
 
-A batch shuffles and rewrites only what belongs to its own keys.
+Each batch is reduced to its few deciding events and appended to a narrow log table. Unlike state that is gathered per
+key, that lets every task reduce a hot key on its own first. A batch recomputes results for its own keys only.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.joins import having_key, lacking_key
-from tillhouse.operators.winners import greatest_per_key
-from tillhouse.schema import LOAD_TIME
-from tillhouse.streaming.runner import Arrival, Step
-
-
-@dataclass(frozen=True)
-class Contest:
-    """For the keys of a batch: the rows that had won so far, those that win now, and the step that stores these."""
-
-    former: DataFrame
-    winners: DataFrame
-    store: Step
-
-
-def contest(arrival: Arrival, table: str, rows: DataFrame, key: Sequence[str]) -> Contest:
-    """Set new rows against the winners so far. The latest load wins, then the greatest columns, whenever it arrives."""
-    challengers = greatest_per_key(rows, key, first_by=[LOAD_TIME])
-    former = recall(arrival, table, challengers, key)
-    winners = arrival.scratch.save(greatest_per_key(challengers.unionByName(former), key, first_by=[LOAD_TIME]))
-    return Contest(former, winners, overwriting(arrival, table, winners.select(*key), winners))
-
-
-def rederiving(
-    arrival: Arrival, table: str, events: DataFrame, key: Sequence[str], derive: Callable[[DataFrame], DataFrame]
-) -> list[Step]:
-    """The steps that log new events and replace their keys' rows by ``derive`` of all events of those keys."""
-    log = f"{table}_events"
-    history = recall(arrival, log, events, key).unionByName(events)
-    return [
-        partial(arrival.warehouse.append, log, events, arrival.batch),
-        overwriting(arrival, table, events.select(*key).distinct(), derive(history)),
-    ]
-
-
-def recall(arrival: Arrival, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """What earlier batches stored for the keys of these rows, in a table of the same columns."""
-    arrival.warehouse.create(table, rows.schema)
-    return having_key(arrival.warehouse.read(table, before=arrival.batch), rows.select(*key).distinct())
-
-
-def overwriting(arrival: Arrival, table: str, keys: DataFrame, rows: DataFrame) -> Step:
-    """The step that puts the rows in the place of all that the table has for the distinct keys."""
-
-    def combine(stored: DataFrame, touched: DataFrame) -> DataFrame:
-        return lacking_key(stored, touched).unionByName(rows)
-
-    arrival.warehouse.create(table, rows.schema)
-    return partial(arrival.warehouse.merge, table, keys, keys.columns, combine, arrival.batch)
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.warehouse import Batch, Warehouse
+
+
+def log_of(table: str) -> str:
+    """The name of the log behind a table that a stream maintains."""
+    return f"{table}_events"
+
+
+def remember(
+    warehouse: Warehouse, table: str, events: DataFrame, key: Sequence[str], batch: Batch
+) -> tuple[DataFrame, DataFrame]:
+    """Log the events of a batch. Return them, and the events that earlier batches logged for the same keys."""
+    log = log_of(table)
+    warehouse.create(log, events.schema)
+    warehouse.append(log, events, batch)
+    new = warehouse.appended(log, batch)
+    return new, having_key(warehouse.read(log, before=batch), new.select(*key).distinct())
+
+
+def rederive(
+    warehouse: Warehouse,
+    table: str,
+    events: DataFrame,
+    key: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame],
+    batch: Batch,
+) -> None:
+    """Log the events, and replace the table's rows for their keys by ``derive`` of all events of those keys."""
+    new, earlier = remember(warehouse, table, events, key, batch)
+    with Scratch(warehouse.spark) as scratch:
+        overwrite(warehouse, table, new.select(*key).distinct(), derive(new.unionByName(scratch.save(earlier))), batch)
+
+
+def overwrite(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame, batch: Batch) -> None:
+    """Put the rows in the place of all that the table has for the distinct keys."""
+    warehouse.rewrite(table, keys, lambda stored: lacking_key(stored, keys).unionByName(rows), batch)

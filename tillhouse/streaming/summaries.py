@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of
-from tillhouse.functions.numbers import cents
+from tillhouse.functions.money import cents
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.summaries import corrected, correction, summarize, total_amount
+from tillhouse.operators.summaries import corrected, summarize, total_amount
+from tillhouse.operators.winners import greatest_per_key
 from tillhouse.plans.staged import accepted, winners
 from tillhouse.reports.lookups import product_prices
 from tillhouse.schema import INVENTORY, LOAD_TIME, MOMENT, ORDER
-from tillhouse.sources.warehouse import Warehouse, no_rows, open_target
-from tillhouse.streaming.runner import FILES_PER_BATCH, Arrival, Step, run_stream
-from tillhouse.streaming.state import contest, overwriting
+from tillhouse.sources.plain import no_rows
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.warehouse import Batch, Warehouse, open_source, open_target
+from tillhouse.streaming.runner import FILES_PER_BATCH, run_stream
+from tillhouse.streaming.state import log_of, overwrite, remember
 
 LIVE_REVENUE = "live_revenue_per_customer"
 LIVE_STOCK_VALUE = "live_inventory_value"
@@ -36,14 +39,15 @@ def stream_revenue_per_customer(
 
     def amounts(staged: DataFrame) -> DataFrame:
         customer, amount = F.col("order_customer_id").alias("customer_id"), cents("order_total_price").alias("amount")
-        return accepted(staged, ORDER).select("order_id", customer, amount, LOAD_TIME)
+        orders = accepted(staged, ORDER).select("order_id", customer, amount, LOAD_TIME)
+        return greatest_per_key(orders, ORDER.key, first_by=[LOAD_TIME])
 
-    def writes(arrival: Arrival) -> list[Step]:
-        return _correcting(arrival, LIVE_REVENUE, amounts(arrival.rows), ORDER.key, "customer_id")
+    def correct(rows: DataFrame, batch: Batch) -> None:
+        _correct(warehouse, LIVE_REVENUE, amounts(rows), ORDER.key, "customer_id", batch)
 
     _begin(warehouse, LIVE_REVENUE, amounts(no_rows(spark, ORDER.staging_schema)), "customer_id")
-    orders = Warehouse(spark, source).stream(ORDER.staging_table, files_per_batch)
-    run_stream("revenue_per_customer", orders, warehouse, writes, poll_seconds)
+    stream = open_source(spark, source).stream(ORDER.staging_table, files_per_batch)
+    run_stream("revenue_per_customer", stream, warehouse, [correct], poll_seconds)
     return warehouse.read(LIVE_REVENUE).select(
         "customer_id", F.col("row_count").alias("order_count"), total_amount().alias("total_revenue")
     )
@@ -56,21 +60,21 @@ def stream_inventory_value(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the stock value per location current, starting from the inventory fact. A count is priced when it arrives."""
+    """Keep the stock value per location current, starting from the inventory fact. A count is priced as it arrives."""
     warehouse = open_target(spark, source, target)
 
     def valued(counts: DataFrame) -> DataFrame:
         priced = lookup(winners(counts, INVENTORY), product_prices(warehouse.read("product_dim")), "product_id")
         return priced.select(*counts.columns, (F.col("inventory_quantity") * cents("product_price")).alias("amount"))
 
-    def writes(arrival: Arrival) -> list[Step]:
-        return _correcting(arrival, LIVE_STOCK_VALUE, valued(arrival.rows), INVENTORY.key, "inventory_location_id")
+    def correct(rows: DataFrame, batch: Batch) -> None:
+        _correct(warehouse, LIVE_STOCK_VALUE, valued(rows), INVENTORY.key, "inventory_location_id", batch)
 
     # Without a load time a stored row loses to every streamed one.
     stored = warehouse.read(INVENTORY.stored_table).withColumn(LOAD_TIME, F.lit(None).cast(MOMENT))
     _begin(warehouse, LIVE_STOCK_VALUE, valued(stored), "inventory_location_id")
-    counts = Warehouse(spark, source).stream(INVENTORY.staging_table, files_per_batch)
-    run_stream("inventory_value", counts, warehouse, writes, poll_seconds)
+    stream = open_source(spark, source).stream(INVENTORY.staging_table, files_per_batch)
+    run_stream("inventory_value", stream, warehouse, [correct], poll_seconds)
     return warehouse.read(LIVE_STOCK_VALUE).select(
         "inventory_location_id", F.col("row_count").alias("positions"), total_amount().alias("total_inventory_value")
     )
@@ -88,33 +92,39 @@ def stream_order_status_counts(
     Nothing is ever taken back here, so Spark's own state store keeps the counts and hands over those that changed.
     """
     warehouse = open_target(spark, None, target)
-    orders = accepted(Warehouse(spark, source).stream(ORDER.staging_table, files_per_batch), ORDER)
+    orders = accepted(open_source(spark, source).stream(ORDER.staging_table, files_per_batch), ORDER)
     group = ["load_day", "order_status"]
     sightings = orders.withColumn("load_day", day_of(LOAD_TIME)).fillna({"order_status": "unknown"})
-    counts = sightings.select(*group, "order_id").dropDuplicates().groupBy(*group).agg(F.count("*").alias("order_count"))
+    counts = sightings.select(*group, "order_id").distinct().groupBy(*group).agg(F.count("*").alias("order_count"))
 
-    def writes(arrival: Arrival) -> list[Step]:
-        return [overwriting(arrival, LIVE_STATUS_COUNTS, arrival.rows.select(*group), arrival.rows)]
+    def store(rows: DataFrame, batch: Batch) -> None:
+        # The state store only moves on if the rows are computed, even for a batch that the table has taken already.
+        with Scratch(spark) as scratch:
+            changed = scratch.save(rows)
+            overwrite(warehouse, LIVE_STATUS_COUNTS, changed.select(*group), changed, batch)
 
     warehouse.create(LIVE_STATUS_COUNTS, counts.schema)
-    run_stream("order_status_counts", counts, warehouse, writes, poll_seconds)
+    run_stream("order_status_counts", counts, warehouse, [store], poll_seconds)
     return warehouse.read(LIVE_STATUS_COUNTS)
 
 
 def _begin(warehouse: Warehouse, summary: str, rows: DataFrame, group: str) -> None:
-    """Unless the summary exists, start it and the table of what it counts from these rows."""
+    """Unless the summary exists, start it and its log from these rows, one per key."""
     if not warehouse.exists(summary):
-        warehouse.replace(_counted(summary), rows)
-        warehouse.replace(summary, summarize(warehouse.read(_counted(summary)), group))
-
-
-def _correcting(arrival: Arrival, summary: str, rows: DataFrame, key: Sequence[str], group: str) -> list[Step]:
-    """The steps that let the rows replace older ones of their keys, and correct the summary by the difference."""
-    latest = contest(arrival, _counted(summary), rows, key)
-    changes = correction(latest.former, latest.winners, group)
-    correct = partial(arrival.warehouse.merge, summary, changes, [group], partial(corrected, group=group), arrival.batch)
-    return [correct, latest.store]
-
-
-def _counted(summary: str) -> str:
-    return f"{summary}_rows"
+        warehouse.replace(log_of(summary), rows)
+        warehouse.replace(summary, summarize(warehouse.read(log_of(summary)), group))
+
+
+def _correct(warehouse: Warehouse, summary: str, rows: DataFrame, key: Sequence[str], group: str, batch: Batch) -> None:
+    """For each key of the rows, take the row that counted so far out of the summary and put the winning one in."""
+    new, earlier = remember(warehouse, summary, rows, key, batch)
+    rank = F.struct(LOAD_TIME, *new.drop(*key, LOAD_TIME).columns)
+    contests = (
+        new.withColumn("is_new", F.lit(True))
+        .unionByName(earlier.withColumn("is_new", F.lit(False)))
+        .groupBy(*key)
+        .agg(F.max(rank).alias("winner"), F.max(F.when(~F.col("is_new"), rank)).alias("former"))
+    )
+    entries = contests.select(F.stack(F.lit(2), "winner", F.lit(1), "former", F.lit(-1)).alias("row", "sign"))
+    changes = summarize(entries.where(F.isnotnull("row")).select("row.*", "sign"), group, F.col("sign"))
+    warehouse.merge(summary, changes, [group], partial(corrected, group=group), batch)

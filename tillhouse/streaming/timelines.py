@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import having_key, lookup, union_all
+from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.runs import runs
 from tillhouse.operators.upsert import unmatched
 from tillhouse.operators.versions import versions_of
@@ -26,18 +26,16 @@ from tillhouse.schema import (
     WHOLE,
     columns,
 )
-from tillhouse.sources.warehouse import Warehouse, open_target
-from tillhouse.streaming.runner import FILES_PER_BATCH, Arrival, Step, run_stream
-from tillhouse.streaming.state import overwriting, rederiving
+from tillhouse.sources.warehouse import Batch, open_source, open_target
+from tillhouse.streaming.runner import FILES_PER_BATCH, run_stream
+from tillhouse.streaming.state import rederive
 
 LIVE_CUSTOMERS = "live_customer_dim"
 STOCKOUT_ALERTS = "stockout_alerts"
 ORDER_MATCHES = "order_line_matches"
-_SEEN_LINES = f"{ORDER_MATCHES}_events"
 
 _ALERT_SCHEMA = columns(inventory_id=TEXT, product_id=TEXT, out_at=MOMENT, back_at=MOMENT, empty_counts=WHOLE)
 _MATCH_SCHEMA = columns(order_id=TEXT, first_loaded_at=MOMENT, matched_products=WHOLE, first_line_at=MOMENT)
-_LINE_SCHEMA = columns(order_id=TEXT, product_id=TEXT, **{LOAD_TIME: MOMENT})
 
 
 def stream_customer_scd2(
@@ -56,13 +54,12 @@ def stream_customer_scd2(
     def versions(history: DataFrame) -> DataFrame:
         return versions_of(states(history), CUSTOMER.key, LOAD_TIME, CUSTOMER.attributes).drop("is_first")
 
-    def writes(arrival: Arrival) -> list[Step]:
-        steps = rederiving(arrival, LIVE_CUSTOMERS, states(accepted(arrival.rows, CUSTOMER)), CUSTOMER.key, versions)
-        return [*steps, partial(quarantine, warehouse, CUSTOMER, arrival.rows, arrival.batch)]
+    def update(rows: DataFrame, batch: Batch) -> None:
+        rederive(warehouse, LIVE_CUSTOMERS, states(accepted(rows, CUSTOMER)), CUSTOMER.key, versions, batch)
 
     warehouse.create(LIVE_CUSTOMERS, WAREHOUSE_TABLES[CUSTOMER.stored_table])
-    customers = Warehouse(spark, source).stream(CUSTOMER.staging_table, files_per_batch)
-    run_stream("customer_versions", customers, warehouse, writes, poll_seconds)
+    stream = open_source(spark, source).stream(CUSTOMER.staging_table, files_per_batch)
+    run_stream("customer_versions", stream, warehouse, [update, partial(quarantine, warehouse, CUSTOMER)], poll_seconds)
     return warehouse.read(LIVE_CUSTOMERS)
 
 
@@ -84,13 +81,13 @@ def stream_stockout_alerts(
         stretches = runs(states, INVENTORY.key, LOAD_TIME, ["is_out"]).where("is_out")
         return stretches.select(*INVENTORY.key, LOAD_TIME, f"next.{LOAD_TIME}", "run_length").toDF(*_ALERT_SCHEMA.names)
 
-    def writes(arrival: Arrival) -> list[Step]:
-        counted = accepted(arrival.rows, INVENTORY).where(F.isnotnull("inventory_quantity"))
-        return rederiving(arrival, STOCKOUT_ALERTS, levels(counted), INVENTORY.key, outages)
+    def update(rows: DataFrame, batch: Batch) -> None:
+        counted = accepted(rows, INVENTORY).where(F.isnotnull("inventory_quantity"))
+        rederive(warehouse, STOCKOUT_ALERTS, levels(counted), INVENTORY.key, outages, batch)
 
     warehouse.create(STOCKOUT_ALERTS, _ALERT_SCHEMA)
-    counts = Warehouse(spark, source).stream(INVENTORY.staging_table, files_per_batch)
-    run_stream("stockout_alerts", counts, warehouse, writes, poll_seconds)
+    stream = open_source(spark, source).stream(INVENTORY.staging_table, files_per_batch)
+    run_stream("stockout_alerts", stream, warehouse, [update], poll_seconds)
     return warehouse.read(STOCKOUT_ALERTS)
 
 
@@ -102,37 +99,32 @@ def stream_orders_match_items(
     poll_seconds: int | None = None,
     within_hours: int = 72,
 ) -> DataFrame:
-    """Match new orders with the lines loaded close to their first load, to show the orders whose lines didn't come."""
-    warehouse, inputs = open_target(spark, source, target), Warehouse(spark, source)
-    warehouse.create(ORDER_MATCHES, _MATCH_SCHEMA)
-    warehouse.create(_SEEN_LINES, _LINE_SCHEMA)
+    """Match new orders with the lines loaded close to their first load, to show the orders whose lines didn't come.
+
+    Every order that a batch names is matched anew, because lines may lead and an earlier first load moves the period.
+    """
+    warehouse, inputs = open_target(spark, source, target), open_source(spark, source)
     # In the joint stream, an order is a row without a product.
-    events = union_all(
+    is_order = F.isnull("product_id")
+
+    def matches(history: DataFrame) -> DataFrame:
+        firsts = history.where(is_order).groupBy("order_id").agg(F.min(LOAD_TIME).alias("first_loaded_at"))
+        matched = (
+            lookup(history.where(~is_order), firsts, "order_id", "inner")
+            .where(F.abs(F.col(LOAD_TIME) - F.col("first_loaded_at")) <= F.lit(timedelta(hours=within_hours)))
+            .groupBy("order_id")
+            .agg(F.count_distinct("product_id").alias("matched_products"), F.min(LOAD_TIME).alias("first_line_at"))
+        )
+        new_orders = unmatched(warehouse.read(ORDER.stored_table), firsts, ORDER.key)
+        return new_orders.join(matched, "order_id", "left").fillna({"matched_products": 0})
+
+    def update(rows: DataFrame, batch: Batch) -> None:
+        rederive(warehouse, ORDER_MATCHES, rows.distinct(), ORDER.key, matches, batch)
+
+    warehouse.create(ORDER_MATCHES, _MATCH_SCHEMA)
+    stream = union_all(
         accepted(inputs.stream(feed.staging_table, files_per_batch), feed).select(*feed.key, LOAD_TIME)
         for feed in (ORDER_ITEM, ORDER)
     )
-    run_stream("order_line_matches", events, warehouse, partial(_matching, timedelta(hours=within_hours)), poll_seconds)
+    run_stream("order_line_matches", stream, warehouse, [update], poll_seconds)
     return warehouse.read(ORDER_MATCHES)
-
-
-def _matching(within: timedelta, arrival: Arrival) -> list[Step]:
-    """Match again every order that the batch names: an earlier first load moves its period, and lines may lead."""
-    warehouse, batch = arrival.warehouse, arrival.batch
-    lines = arrival.rows.where(F.isnotnull("product_id")).distinct()
-    first_load = F.min(F.when(F.isnull("product_id"), F.col(LOAD_TIME))).alias("first_loaded_at")
-    touched = arrival.rows.groupBy("order_id").agg(first_load)
-    new = unmatched(warehouse.read(ORDER.stored_table), touched.dropna(), ORDER.key)
-    known = having_key(warehouse.read(ORDER_MATCHES, before=batch), touched.select("order_id"))
-    orders = union_all([new, known]).groupBy("order_id").agg(F.min("first_loaded_at").alias("first_loaded_at"))
-    orders = arrival.scratch.save(orders)
-    matched = (
-        lookup(warehouse.read(_SEEN_LINES, before=batch).unionByName(lines), orders, "order_id", "inner")
-        .where(F.abs(F.col(LOAD_TIME) - F.col("first_loaded_at")) <= F.lit(within))
-        .groupBy("order_id")
-        .agg(F.count_distinct("product_id").alias("matched_products"), F.min(LOAD_TIME).alias("first_line_at"))
-    )
-    matches = lookup(orders, matched, "order_id").fillna({"matched_products": 0})
-    return [
-        overwriting(arrival, ORDER_MATCHES, orders.select("order_id"), matches),
-        partial(warehouse.append, _SEEN_LINES, lines, batch),
-    ]
