@@ -18,9 +18,9 @@ def comparable_name(name: Column | str) -> Column:
 
 
 def comparable_email(email: Column | str) -> Column:
-    """Lower case without outer spaces; null for placeholders."""
+    """Lower case without outer spaces; null for placeholders, such as a row of zeros."""
     tidy = F.lower(F.trim(email))
-    return F.when(~tidy.isin("", NAN_TEXT, PLACEHOLDER_EMAIL), tidy)
+    return F.when(tidy.rlike("[^0]") & ~tidy.isin(NAN_TEXT, PLACEHOLDER_EMAIL), tidy)
 
 
 def comparable_phone(phone: Column | str) -> Column:

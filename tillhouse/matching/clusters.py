@@ -12,17 +12,19 @@ from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_source
 
 
+def contacts_of(customers: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns to ``keep`` once for each usable ``contact`` of a row, whose ``kind`` is email or phone."""
+    contacts = {"email": comparable_email("customer_email"), "phone": comparable_phone("customer_phone")}
+    return customers.withColumns(contacts).unpivot(keep, list(contacts), "kind", "contact").dropna(subset="contact")
+
+
 def customer_identity_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Group the ids that belong to one person because they ever shared an email or phone, directly or through others.
 
     Everyone with a contact is linked only to the least id that has it, so a widely shared contact makes few links.
     """
     rows = open_source(spark, source).read("customer_dim").where(F.isnotnull("customer_id"))
-    contacts = (
-        rows.withColumns({"email": comparable_email("customer_email"), "phone": comparable_phone("customer_phone")})
-        .unpivot("customer_id", ["email", "phone"], "kind", "contact")
-        .dropna()
-    )
+    contacts = contacts_of(rows, ["customer_id"])
     shared = (
         contacts.groupBy("kind", "contact")
         .agg(F.min("customer_id").alias("least_id"), F.max("customer_id").alias("greatest_id"))

@@ -1,81 +1,46 @@
-"""Learn without labels which customers are the same person (Fellegi and Sunter, "A Theory for Record Linkage", 1969).
+"""Learn without labels which customers are one person (after Fellegi and Sunter, "A Theory for Record Linkage", 1969).
 
-A pair of customers has a *pattern*: the fields that both have filled, and those of them in which they agree. The model
-only needs the number of pairs per pattern. That follows from how many customers share their values in each subset of
-the fields, so every pair is accounted for, exactly, and none is ever listed.
+Customers who share an email or phone are a mixture of people who signed up twice and of strangers with, say, the same
+office number. The names of strangers agree only by chance. How much more often the names behind a contact agree tells
+how the mixture is made up, and so how likely a given pair is to be one person.
+
+The model only needs the number of pairs at each level of agreement. That follows from the sizes of groups, so every
+pair is accounted for and none is ever listed.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from dataclasses import dataclass
+from collections import defaultdict
 from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.contacts import comparable_email, comparable_name, comparable_phone
+from tillhouse.matching.clusters import contacts_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.operators.pairs import expand
 from tillhouse.plans.staged import has_key
 from tillhouse.schema import CUSTOMER, LOAD_TIME
 from tillhouse.session import side_by_side
+from tillhouse.sources.plain import literal_rows
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse, open_target
 
 MATCHES = "customer_matches"
 SURVIVORS = "customer_survivors"
-MATCH_WEIGHTS = "customer_match_weights"
+MATCH_PROBABILITIES = "customer_match_probabilities"
 
-# A name is compared in two parts, because a typo or a marriage leaves one of them intact.
-FIELDS = ("given_name", "family_name", "email", "phone")
-# A subset of the fields is a number with one bit per field.
-_SUBSETS = range(2 ** len(FIELDS))
-_COMPARABLE = {"customer_name": comparable_name, "customer_email": comparable_email, "customer_phone": comparable_phone}
+# How far two names agree. A typo or a marriage leaves one part intact.
+LEVELS = ("whole name", "given name", "family name", "nothing")
+# The first guess at how often the names of one person agree that far.
+_GUESS = np.array([0.6, 0.2, 0.15, 0.05])
 _FITTING_STEPS = 500
+_COMPARABLE = {"customer_name": comparable_name, "customer_email": comparable_email, "customer_phone": comparable_phone}
 
-# The fields that both customers have filled, and those in which they agree.
-Pattern = tuple[int, int]
-
-
-@dataclass(frozen=True)
-class MatchModel:
-    """The share of pairs that are one person, and how often each field agrees for one person and for two."""
-
-    match_share: float
-    agreement_if_same: np.ndarray
-    agreement_by_chance: np.ndarray
-
-    @classmethod
-    def fit(cls, pairs: Counter[Pattern]) -> MatchModel:
-        """Expectation maximization, starting from the guess that a tenth of the customers have a duplicate."""
-        counts = np.array(list(pairs.values()), dtype=float)
-        compared, agreed = _bits(list(pairs))
-
-        def agreement(weights: np.ndarray, prior: float) -> np.ndarray:
-            return (weights @ agreed + prior) / (weights @ compared + 1)
-
-        customers = np.sqrt(2 * counts.sum()) + 1
-        model = cls(0.2 / customers, np.full(len(FIELDS), 0.8), agreement(counts, prior=0.01))
-        for _ in range(_FITTING_STEPS):
-            same = counts * model.probabilities(list(pairs))
-            by_chance = agreement(counts - same, prior=0.01)
-            # Agreeing in one more field must never make a match less likely.
-            if_same = np.maximum(agreement(same, prior=0.8), by_chance)
-            model = cls((same.sum() + 0.01) / (counts.sum() + 1), if_same, by_chance)
-        return model
-
-    def probabilities(self, patterns: list[Pattern]) -> np.ndarray:
-        """For each pattern, the probability that a pair which shows it is one person."""
-        compared, agreed = _bits(patterns)
-
-        def likelihood(agreement: np.ndarray) -> np.ndarray:
-            return np.prod(np.where(agreed, agreement, 1 - agreement), axis=1, where=compared)
-
-        same = self.match_share * likelihood(self.agreement_if_same)
-        return same / (same + (1 - self.match_share) * likelihood(self.agreement_by_chance))
+# The kind of a shared contact, and the number of digits in the number of customers who have it.
+Evidence = tuple[str, int]
 
 
 def customer_match_model(
@@ -84,120 +49,123 @@ def customer_match_model(
     """Learn match probabilities from names, emails and phones, and merge duplicate customers into one record each.
 
     Returns every customer with the probability of their best match and with the surviving record: the person's oldest
-    id and their latest usable name, email and phone. The surviving records and the learned weights are written too.
+    id and their latest usable name, email and phone. The surviving records and the model are written too. Namesakes
+    who never shared a contact aren't merged.
     """
     warehouse = open_target(spark, source, target)
+    sightings = _sightings(warehouse)
     with Scratch(spark) as scratch:
-        profiles = scratch.save(_profiles(warehouse))
-        filed = _filed_by_subset(profiles)
-        groups = scratch.save(_groups(filed))
-        model = MatchModel.fit(count_patterns(groups))
-        offers = scratch.save(_offers(filed, groups, model))
-        links = offers.where(F.col("probability") >= min_probability).select("customer_id", "other_id")
+        names = _name_parts(sightings)
+        sharing = _by_level(scratch.save(_shared_contacts(names)))
+        groups = scratch.save(_groups(sharing))
+        everyone = _by_level(names.select("customer_id", "given", "family").distinct())
+        by_chance = _count_pairs(everyone.groupBy("level", "agreed").agg(F.count("*").alias("names")))[()]
+        model = fit(_count_pairs(groups, "kind", "digits"), by_chance)
+        rows = [(*evidence, *chance) for evidence in model for chance in zip(LEVELS, model[evidence].tolist())]
+        probabilities = literal_rows(spark, rows, "kind string, digits int, level string, probability double")
+
+        # All in a group match at least as well as its level says. So linking each to the least id connects the same
+        # people as linking all with all.
+        offers = lookup(sharing, groups.where("has_several_ids"), ["kind", "digits", "contact", "level", "agreed"])
+        offers = scratch.save(lookup(offers.dropna(subset="least_id"), probabilities, ["kind", "digits", "level"]))
+        links = offers.where(F.col("probability") >= min_probability).select("customer_id", "least_id")
         people = connected_components(links, scratch).toDF("customer_id", "person")
-        members = lookup(profiles, people, "customer_id").withColumn("person", F.coalesce("person", "customer_id"))
-        survivors = members.groupBy("person").agg(
-            F.min(F.struct("first_seen", "customer_id")).customer_id.alias("surviving_customer_id"),
-            F.count("*").alias("merged_customers"),
-            *[F.max(name).value.alias(name) for name in CUSTOMER.attributes],
-        )
+        members = lookup(_profiles(sightings), people, "customer_id")
+        members = scratch.save(members.withColumn("person", F.coalesce("person", "customer_id")))
+
+        survivors = _survivors(members)
         best = offers.groupBy("customer_id").agg(F.max("probability").alias("match_probability"))
-        scored = lookup(members.select("customer_id", "person"), best, "customer_id").fillna({"match_probability": 0})
+        scored = members.select("customer_id", "person").join(best, "customer_id", "left").fillna(0)
         tables = {
             MATCHES: lookup(scored, survivors, "person").drop("person"),
             SURVIVORS: survivors.drop("person"),
-            MATCH_WEIGHTS: _weights(spark, model),
+            MATCH_PROBABILITIES: probabilities,
         }
         side_by_side(spark, [partial(warehouse.replace, name, rows) for name, rows in tables.items()])
     return warehouse.read(MATCHES)
 
 
-def count_patterns(groups: DataFrame) -> Counter[Pattern]:
-    """The number of pairs of customers that show each pattern."""
-    kinds = expand(groups.select("subset", F.col("kinds").alias("members"), F.col("kinds").alias("others")))
-    partners = F.col("other.customers") - (F.col("member.filled") == F.col("other.filled")).cast("int")
-    ordered_pairs = F.sum(F.col("member.customers").cast("decimal(18,0)") * partners)
-    compared = F.col("member.filled").bitwiseAND(F.col("other.filled"))
-    pairs: Counter[Pattern] = Counter()
-    # A group counts the pairs that agree in at least its subset. Inclusion and exclusion makes that "exactly".
-    for both, subset, count in kinds.groupBy(compared, "subset").agg(ordered_pairs).collect():
-        for agreed in _SUBSETS:
-            if agreed & subset == agreed:
-                pairs[both, agreed] += (-1) ** (subset ^ agreed).bit_count() * (int(count) // 2)
-    return Counter(dict(sorted((+pairs).items())))
+def fit(pairs: dict[Evidence, np.ndarray], by_chance: np.ndarray) -> dict[Evidence, np.ndarray]:
+    """For each kind of evidence and level of agreement, the probability that such a pair is one person.
 
-
-def _profiles(warehouse: Warehouse) -> DataFrame:
-    """Per customer, when they were ``first_seen``, and the latest usable ``value`` of each attribute with its time."""
-    sightings = [
-        warehouse.read(CUSTOMER.stored_table).select(*CUSTOMER.columns, F.col("start_date").alias("seen_at")),
-        warehouse.read(CUSTOMER.staging_table).withColumnRenamed(LOAD_TIME, "seen_at"),
-    ]
-    latest = [
-        F.max(F.when(comparable(name).isNotNull(), F.struct("seen_at", F.col(name).alias("value")))).alias(name)
-        for name, comparable in _COMPARABLE.items()
-    ]
-    identified = union_all(sightings).where(has_key(CUSTOMER))
-    return identified.groupBy("customer_id").agg(F.min("seen_at").alias("first_seen"), *latest)
-
-
-def _filed_by_subset(profiles: DataFrame) -> DataFrame:
-    """Each customer once per ``subset`` of their ``filled`` fields, with their ``values`` in it."""
-    name = comparable_name("customer_name.value")
-    fields = F.array(
-        F.when(name.contains(" "), F.substring_index(name, " ", 1)),
-        F.substring_index(name, " ", -1),
-        comparable_email("customer_email.value"),
-        comparable_phone("customer_phone.value"),
-    )
-    values = [F.col("fields")[bit] for bit in range(len(FIELDS))]
-    filled = sum(value.isNotNull().cast("int") * 2**bit for bit, value in enumerate(values))
-    chosen = [F.when(F.getbit("subset", F.lit(bit)) == 1, value) for bit, value in enumerate(values)]
-    return (
-        profiles.select("customer_id", fields.alias("fields"))
-        .select("*", filled.alias("filled"), F.explode(F.lit(list(_SUBSETS))).alias("subset"))
-        .where(F.col("subset").bitwiseAND(F.col("filled")) == F.col("subset"))
-        .select("customer_id", "filled", "subset", F.concat_ws(" ", *chosen).alias("values"))
+    ``pairs`` counts the pairs that share a contact per level, and ``by_chance`` all pairs. Expectation maximization
+    finds the share of true matches behind each kind of evidence, and how well the names of one person agree.
+    """
+    counts = np.array(list(pairs.values())).reshape(-1, len(LEVELS))
+    if_strangers = (by_chance + 1) / (by_chance.sum() + len(LEVELS))
+    if_same, match_share = _GUESS, np.full((len(counts), 1), 0.5)
+    for _ in range(_FITTING_STEPS):
+        probability = match_share * if_same / (match_share * if_same + (1 - match_share) * if_strangers)
+        matches = counts * probability
+        if_same = (matches.sum(axis=0) + _GUESS) / (matches.sum() + 1)
+        match_share = (matches.sum(axis=1, keepdims=True) + 0.5) / (counts.sum(axis=1, keepdims=True) + 1)
+    return dict(zip(pairs, probability))
+
+
+def _sightings(warehouse: Warehouse) -> DataFrame:
+    stored = warehouse.read(CUSTOMER.stored_table).select(*CUSTOMER.columns, F.col("start_date").alias("seen_at"))
+    staged = warehouse.read(CUSTOMER.staging_table).withColumnRenamed(LOAD_TIME, "seen_at")
+    return union_all([stored, staged]).where(has_key(CUSTOMER))
+
+
+def _name_parts(sightings: DataFrame) -> DataFrame:
+    """The ``family`` name comes with the initial, which tells most members of a household apart."""
+    name = comparable_name("customer_name")
+    family = F.concat(F.substring(name, 1, 1), F.substring_index(name, " ", -1))
+    return sightings.withColumns({"given": F.substring_index(name, " ", 1), "family": family})
+
+
+def _shared_contacts(names: DataFrame) -> DataFrame:
+    """Each name under which a customer gave a contact that someone else gave too."""
+    contacts = contacts_of(names, ["customer_id", "given", "family"])
+    shared = (
+        contacts.groupBy("kind", "contact")
+        .agg(F.count_distinct("customer_id").alias("customers"))
+        .where(F.col("customers") > 1)
+        .select("kind", "contact", F.length(F.col("customers").cast("string")).alias("digits"))
     )
+    return lookup(contacts, shared, ["kind", "contact"], "inner").distinct()
 
 
-def _groups(filed: DataFrame) -> DataFrame:
-    """The values that several customers share, with one entry in ``kinds`` per set of fields that these have filled."""
-    kinds = filed.groupBy("subset", "values", "filled").agg(
-        F.count("*").alias("customers"), F.min("customer_id").alias("least_id")
-    )
-    groups = kinds.groupBy("subset", "values").agg(
-        F.collect_list(F.struct("filled", "customers", "least_id")).alias("kinds"), F.sum("customers").alias("size")
-    )
-    return groups.where(F.col("size") > 1).drop("size")
-
+def _by_level(names: DataFrame) -> DataFrame:
+    """Each row once per ``level``, with the part of its name that is ``agreed`` on at that level."""
+    parts = F.array(F.concat("given", F.lit(" "), "family"), "given", "family", F.lit(""))
+    levels = F.explode(F.map_from_arrays(F.lit(list(LEVELS)), parts)).alias("level", "agreed")
+    return names.select("*", levels).dropna(subset="agreed").drop("given", "family")
 
-def _offers(filed: DataFrame, groups: DataFrame, model: MatchModel) -> DataFrame:
-    """Each customer with the least id of each kind in their groups, and the least ``probability`` of such a match.
 
-    All customers of a kind match at least that well, so linking to one of them connects the same people as linking all.
-    """
-    table = F.lit(model.probabilities([(both, agreed) for both in _SUBSETS for agreed in _SUBSETS]))
-    met = lookup(filed.where(F.col("subset") > 0), groups, ["subset", "values"], "inner")
-    kind = F.col("kind")
-    pattern = F.col("filled").bitwiseAND(kind.filled) * len(_SUBSETS) + F.col("subset")
-    return (
-        met.withColumn("kind", F.explode("kinds"))
-        .where((kind.filled != F.col("filled")) | (kind.customers > 1))
-        .select("customer_id", kind.least_id.alias("other_id"), table[pattern].alias("probability"))
+def _groups(sharing: DataFrame) -> DataFrame:
+    return sharing.groupBy("kind", "digits", "contact", "level", "agreed").agg(
+        F.count("*").alias("names"),
+        F.min("customer_id").alias("least_id"),
+        (F.min("customer_id") != F.max("customer_id")).alias("has_several_ids"),
     )
 
 
-def _weights(spark: SparkSession, model: MatchModel) -> DataFrame:
-    def row(field: str, if_same: float, by_chance: float) -> Column:
-        return F.struct(*map(F.lit, (field, float(if_same), float(by_chance), float(model.match_share))))
+def _count_pairs(groups: DataFrame, *by: str) -> dict[tuple, np.ndarray]:
+    """The number of pairs of ``names`` that agree at exactly each level, a few numbers however many the groups."""
+    pairs = F.sum(F.col("names") * (F.col("names") - 1.0) / 2)
+    at_least = defaultdict(lambda: np.zeros(len(LEVELS)))
+    for *values, level, count in sorted(groups.groupBy(*by, "level").agg(pairs).collect()):
+        at_least[tuple(values)][LEVELS.index(level)] = count
+    for counts in at_least.values():
+        whole, given, family, everything = counts
+        counts[:] = whole, given - whole, family - whole, everything - given - family + whole
+    return at_least
+
 
-    rows = F.array(*map(row, FIELDS, model.agreement_if_same, model.agreement_by_chance))
-    return spark.tvf.inline(rows).toDF("field", "agreement_if_same", "agreement_by_chance", "match_share")
+def _profiles(sightings: DataFrame) -> DataFrame:
+    """Per customer, when they were ``first_seen``, and the latest usable ``value`` of each attribute with its time."""
+    latest = [
+        F.max(F.when(comparable(name).isNotNull(), F.struct("seen_at", F.col(name).alias("value")))).alias(name)
+        for name, comparable in _COMPARABLE.items()
+    ]
+    return sightings.groupBy("customer_id").agg(F.min("seen_at").alias("first_seen"), *latest)
 
 
-def _bits(patterns: list[Pattern]) -> tuple[np.ndarray, np.ndarray]:
-    """Two tables with a row per pattern and a column per field: whether it is compared, and whether it agrees."""
-    masks = np.array(patterns, dtype=int).reshape(-1, 2, 1)
-    bits = (masks >> np.arange(len(FIELDS))) % 2 == 1
-    return bits[:, 0], bits[:, 1]
+def _survivors(members: DataFrame) -> DataFrame:
+    return members.groupBy("person").agg(
+        F.min(F.struct("first_seen", "customer_id")).customer_id.alias("surviving_customer_id"),
+        F.count("*").alias("merged_customers"),
+        *[F.max(name).value.alias(name) for name in CUSTOMER.attributes],
+    )

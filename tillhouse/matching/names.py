@@ -28,33 +28,26 @@ def similar_pairs(names: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     name has in the result are written by many tasks.
     """
     bearers = in_chunks(with_chunk_counts(names, ["name"], chunk_size), ["name"], "customer_id")
-    bearers = Scratch(names.sparkSession).save(bearers.withColumn("digest", F.unhex(F.md5("name"))).drop("chunks"))
+    bearers = Scratch(names.sparkSession).save(bearers.withColumn("digest", F.xxhash64("name")).drop("chunks"))
     others = bearers.toDF("other_name", "other_chunk", "others", "other_digest")
-    candidates = _candidates(bearers.select("digest", "name").distinct())
+    candidates = _candidates(spread_out(bearers.select("digest", "name"), "digest").distinct())
     rows = spread_out(lookup(bearers, candidates, "digest", "inner"), "digest", "chunk")
-    tiles = lookup(rows, others, "other_digest", "inner").withColumn("distance", F.levenshtein("name", "other_name", 1))
-    pairs = expand(spread_out(tiles.where(F.col("distance") >= 0), "digest", "chunk", "other_digest", "other_chunk"))
-    return (
-        pairs.where(F.col("member") < F.col("other"))
-        .groupBy(F.col("member").alias("customer_id"), F.col("other").alias("other_customer_id"))
-        .agg(F.min("distance").alias("distance"))
-    )
+    tiles = lookup(rows, others, "other_digest", "inner").withColumn("distance", F.levenshtein("name", "other_name"))
+    pairs = expand(spread_out(tiles.where(F.col("distance") <= 1), "digest", "chunk", "other_digest", "other_chunk"))
+    nearest = pairs.groupBy("member", "other").agg(F.min("distance"))
+    return nearest.toDF("customer_id", "other_customer_id", "distance")
 
 
 def _candidates(names: DataFrame) -> DataFrame:
-    """Each name's digest with its own and with those of the names one typo away.
+    """Each name's digest with its own and with those of the names that may be one typo away.
 
-    A name is filed under every way to put a gap in place of a character or between two. Names that share such a
-    pattern differ only in what fills the gap, so a pattern has at most one name per character of the alphabet.
+    A name is filed under itself and under what is left of it without any one character. Names one typo apart share
+    such a remainder, and the names that can share one are limited by its length and the alphabet, not by the data.
     """
-    gaps = (
-        spread_out(names, "digest")
-        .withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("name"))))
-        .withColumn("width", F.explode(F.lit([0, 1])))
-        .where(F.col("kept") + F.col("width") <= F.length("name"))
-    )
-    pattern = F.xxhash64(F.left("name", "kept"), F.substr("name", F.col("kept") + F.col("width") + 1))
-    filed = gaps.select(pattern.alias("pattern"), "digest").repartition("pattern")
-    shared = filed.groupBy("pattern").agg(F.collect_list("digest").alias("members")).where(F.size("members") > 1)
-    near = expand(shared.withColumn("others", F.col("members"))).select("member", "other")
-    return near.union(names.select("digest", "digest")).distinct().toDF("digest", "other_digest")
+    gaps = names.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("name"))))
+    remainder = F.xxhash64(F.concat(F.left("name", "kept"), F.substr("name", F.col("kept") + 2)))
+    filed = gaps.select(remainder.alias("remainder"), "digest").repartition("remainder")
+    # Spark doesn't see that the rows have multiplied, and might broadcast them.
+    near = filed.join(filed.toDF("remainder", "other_digest").hint("merge"), "remainder").drop("remainder")
+    itself = names.select("digest", F.col("digest").alias("other_digest"))
+    return near.where(F.col("digest") != F.col("other_digest")).unionByName(itself).distinct()

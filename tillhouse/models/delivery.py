@@ -58,7 +58,7 @@ def score(model: PipelineModel, orders: DataFrame) -> DataFrame:
 
 
 def _traits() -> Column:
-    traits = {"shipping": "shipping_method_id", "payment": "payment_method_id", "weekday": F.weekday(day_of("order_date"))}
+    traits = {"shipping": "shipping_method_id", "payment": "payment_method_id", "day": F.weekday(day_of("order_date"))}
     return F.array(*[F.concat_ws("=", F.lit(name), value) for name, value in traits.items()])
 
 

@@ -12,33 +12,37 @@ from tillhouse.operators.joins import lacking_key, lookup, union_all
 from tillhouse.operators.running import number_rows
 from tillhouse.operators.series import count_up
 from tillhouse.operators.winners import first_per_key
-from tillhouse.reports.baskets import basket_lines, top_partners
+from tillhouse.reports.baskets import Baskets, top_partners
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_source
 
 _PAIR = ["customer_id", "product_id"]
+# Votes are whole numbers, so that their sums and with them the ranks don't depend on the order of the rows.
+_WHOLE_VOTE = 10**9
 
 
 def product_recommendations(
-    spark: SparkSession, source: str, holdout_day: date = HOLDOUT_DAY, count: int = 10, neighbours: int = 20
+    spark: SparkSession, source: str, holdout_day: date = HOLDOUT_DAY, count: int = 10, neighbours: int = 10
 ) -> DataFrame:
     """Rank for each customer the products they hadn't bought before a day and are most likely to buy.
 
     The model is nearest neighbours among products. Each product that a customer has votes for those most often ordered
-    with it, by the share of its buyers that did so. Where the votes name too few, the most popular others fill the list.
+    with it, by the share of its buyers that did so. Where the votes name too few, popular products fill the list.
     """
     warehouse, scratch = open_source(spark, source), Scratch(spark)
     orders = warehouse.read("order_fact", where=F.col("order_day") < holdout_day).select("order_id", "customer_id")
-    bought = basket_lines(warehouse.read("order_items_fact"))
-    bought = scratch.save(lookup(bought, orders.dropna().distinct(), "order_id", "inner"))
+    lines = warehouse.read("order_items_fact").select("order_id", "product_id").dropna().distinct()
+    bought = scratch.save(lookup(lines, orders.dropna().distinct(), "order_id", "inner"))
     purchases = scratch.save(bought.select(*_PAIR).distinct())
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    charts = number_rows(buyers, "place", scratch, [F.desc("buyers"), "product_id"])
 
-    partners = lookup(top_partners(basket_lines(bought), neighbours), buyers, "product_id")
-    ballots = partners.select("product_id", "other_product_id", (F.col("order_count") / F.col("buyers")).alias("vote"))
-    voted = scratch.save(_best(_scores(purchases, scratch.save(ballots)), count))
-    fillers = _popular_fillers(purchases, voted, buyers, count, scratch)
-    return _best(union_all([voted.drop("rank_no"), fillers]), count).select("customer_id", "rank_no", "product_id")
+    partners = top_partners(Baskets.of(bought, scratch), neighbours).join(charts, "product_id")
+    vote = F.ceil(F.col("order_count") / F.col("buyers") * _WHOLE_VOTE).alias("vote")
+    ballots = scratch.save(partners.select("product_id", "other_product_id", vote))
+    best_first = [F.desc("score"), "product_id"]
+    voted = scratch.save(first_per_key(_scores(purchases, ballots), ["customer_id"], best_first, count).drop("score"))
+    return voted.unionByName(_fillers(purchases, voted, charts, count)).select("customer_id", "rank_no", "product_id")
 
 
 def _scores(purchases: DataFrame, ballots: DataFrame) -> DataFrame:
@@ -49,18 +53,17 @@ def _scores(purchases: DataFrame, ballots: DataFrame) -> DataFrame:
     return scores.where(~F.col("is_owned")).drop("is_owned")
 
 
-def _popular_fillers(purchases: DataFrame, voted: DataFrame, buyers: DataFrame, count: int, scratch: Scratch) -> DataFrame:
-    """For customers with too few voted products, enough of the most popular others, scored below every vote.
+def _fillers(purchases: DataFrame, voted: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+    """For customers with too few voted products, the most popular others, ranked behind those.
 
     Someone who has n products lacks at least ``count`` of the n + ``count`` most popular, so only those are tried.
     """
     served = voted.where(F.col("rank_no") == count).select("customer_id")
-    wanting = lacking_key(purchases, served).groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
-    charts = number_rows(buyers, "place", scratch, [F.desc("buyers"), "product_id"])
-    tried = lookup(count_up(wanting, "depth", "place"), charts, "place", "inner")
-    taken = lacking_key(purchases.union(voted.select(*_PAIR)), served)
-    return lacking_key(tried, taken).select(*_PAIR, (-F.col("place")).alias("score"))
-
-
-def _best(scores: DataFrame, count: int) -> DataFrame:
-    return first_per_key(scores, ["customer_id"], [F.desc("score"), "product_id"], count)
+    taken = lacking_key(union_all([purchases, voted]), served)
+    wanting = taken.groupBy("customer_id").agg(
+        (F.count_if(F.isnull("rank_no")) + count).alias("depth"), F.count("rank_no").alias("voted")
+    )
+    tried = lookup(count_up(wanting, "depth", "place"), charts, "place", "inner").join(taken, _PAIR, "left_anti")
+    rank_no = (F.col("rank_no") + F.col("voted")).cast("int")
+    best = first_per_key(tried, ["customer_id"], ["place"], count)
+    return best.where(rank_no <= count).select(*_PAIR, rank_no.alias("rank_no"))

@@ -32,7 +32,7 @@ def repeat_purchase_model(
 
 
 def train(order_fact: DataFrame, cutoff: date) -> PipelineModel:
-    """Fit a logistic regression on the customers as they stood one horizon before the cutoff, whose outcome is known."""
+    """Fit a logistic regression on the customers of one horizon before the cutoff, whose outcome is known."""
     examples = _customers_at(order_fact, cutoff - timedelta(HORIZON_DAYS)).select(
         "features", F.col("ordered_again").cast("double").alias("label"), F.lit(1.0).alias("weight")
     )

@@ -1,7 +1,8 @@
-"""Connected components by alternating stars (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
+"""Connected components by contraction: hook every node to its least neighbour, and go on with the trees as nodes.
 
-The number of passes grows with the logarithm of a component's size, however long its chains are. A node's neighbours
-are only ever reduced to their least, never gathered, so a node may be linked to any share of the others.
+The number of passes grows with the logarithm of a component's size, however long its chains are, and components that
+are complete drop out. A node's neighbours are only ever reduced to their least, never gathered, so a node may be
+linked to any share of the others.
 """
 
 from __future__ import annotations
@@ -9,42 +10,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import having_key, lookup
 from tillhouse.sources.scratch import Scratch
 
+# Each pass over a forest makes its paths this many times shorter.
+_HOPS_PER_PASS = 4
+
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """``node`` and ``root``, the least node of its component, for every linked node that isn't that least one.
 
     ``links`` has two columns of non-null nodes; direction and repeats don't matter.
     """
-    ends = links.columns
-    downward = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = scratch.save(downward.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(edges):
-        edges = scratch.save(_small_star(_large_star(edges)))
-    return edges
-
-
-def _least_below(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Every node hands its greater neighbours over to its least one."""
-    joined = lookup(edges, _least_below(edges).withColumnRenamed("node", "root"), "root")
-    return joined.select("node", F.coalesce("least", "root").alias("root")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Every node keeps its least neighbour and hands its other lesser neighbours over to it."""
-    joined = lookup(edges, _least_below(edges), "node")
-    moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(moved.alias("node"), F.col("least").alias("root")).distinct()
-
-
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that points to a root has no other edge."""
-    ends = edges.unpivot([], ["node", "root"], "role", "end")
-    degrees = ends.groupBy("end").agg(F.count("*").alias("edges"), F.bool_or(F.col("role") == "node").alias("points"))
-    return degrees.where(F.col("points") & (F.col("edges") > 1)).isEmpty()
+    edges = scratch.save(_downward(links))
+    found = edges.limit(0)
+    while not edges.isEmpty():
+        roots = _flattened(edges.groupBy("node").agg(F.min("root").alias("root")), scratch)
+        found = _followed(found, "root", roots).unionByName(roots)
+        edges = scratch.save(_downward(_followed(_followed(edges, "node", roots), "root", roots)))
+    return found
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    return edges.where(F.col("node") != F.col("root"))
+
+
+def _flattened(parents: DataFrame, scratch: Scratch) -> DataFrame:
+    """The forest with every node pointing straight to the root of its tree."""
+    parents = scratch.save(parents)
+    while having_key(parents, parents.select(F.col("node").alias("root"))).count() > 0:
+        ancestors = parents
+        for _ in range(_HOPS_PER_PASS - 1):
+            ancestors = _followed(ancestors, "root", parents)
+        parents = scratch.save(ancestors)
+    return parents
+
+
+def _followed(edges: DataFrame, end: str, pointers: DataFrame) -> DataFrame:
+    """The edges with one of their ends moved to where it points, if it points anywhere."""
+    moved = lookup(edges, pointers.toDF(end, "_further"), end)
+    return moved.withColumn(end, F.coalesce("_further", end)).drop("_further")

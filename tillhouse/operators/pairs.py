@@ -21,23 +21,31 @@ def with_chunk_counts(rows: DataFrame, group: Sequence[str], chunk_size: int = C
 
 
 def in_chunks(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    """One row per ``chunk`` of a group, with its ``members``. The rows need the column ``chunks``."""
-    chunk = F.pmod(F.xxhash64(member), "chunks").alias("chunk")
-    return rows.groupBy(*group, "chunks", chunk).agg(F.collect_list(member).alias("members"))
+    """One row per ``chunk`` of a group, with its distinct ``members``.
+
+    The rows need the column ``chunks``, unless the caller has made sure that every group fits into one.
+    """
+    chunk = ["chunks", F.pmod(F.xxhash64(member), "chunks").alias("chunk")] if is_chunked(rows) else []
+    return rows.groupBy(*group, *chunk).agg(F.collect_set(member).alias("members"))
+
+
+def is_chunked(rows: DataFrame) -> bool:
+    """Whether some groups may be divided."""
+    return "chunks" in rows.columns
 
 
 def expand(tiles: DataFrame) -> DataFrame:
-    """For each row, every ``member`` of its array ``members`` with every ``other`` of its array ``others``."""
+    """For each row, every ``member`` of its array ``members`` with every greater ``other`` of its array ``others``."""
     members = tiles.withColumn("member", F.explode("members")).drop("members")
-    return members.withColumn("other", F.explode("others")).drop("others")
+    return members.withColumn("other", F.explode("others")).drop("others").where(F.col("member") < F.col("other"))
 
 
-def pairs_within(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    """Each ``member`` of a group with each greater ``other``. The rows need the column ``chunks``, which is kept."""
-    chunks = in_chunks(rows, group, member)
-    whole = chunks.where(F.col("chunks") == 1).withColumn("others", F.col("members"))
+def pairs_within(chunks: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Each ``member`` of a group with each greater ``other``, from the rows that ``in_chunks`` gives."""
+    tiles = chunks.withColumn("others", F.col("members"))
+    if not is_chunked(chunks):
+        return expand(tiles)
     divided = chunks.where(F.col("chunks") > 1)
     others = divided.select(*group, F.col("chunk").alias("other_chunk"), F.col("members").alias("others"))
-    tiles = spread_out(spread_out(divided, *group, "chunk").join(others, list(group)), *group, "chunk", "other_chunk")
-    pairs = expand(whole.unionByName(tiles.drop("other_chunk")).drop("chunk"))
-    return pairs.where(F.col("member") < F.col("other"))
+    crossed = spread_out(spread_out(divided, *group, "chunk").join(others, list(group)), *group, "chunk", "other_chunk")
+    return expand(tiles.where(F.col("chunks") == 1).unionByName(crossed.drop("other_chunk")).drop("chunk"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import as_column
+from tillhouse.operators.joins import having_key
 
 
 def greatest_per_key(
@@ -30,3 +31,20 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     """
     ranked = rows.withColumn("rank_no", F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
     return ranked.where(F.col("rank_no") <= count)
+
+
+def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys that have several rows, with their ``row_count`` and the ``variant_count`` of different rows.
+
+    Nearly every key comes once. Counting digests finds the others, and only their rows are compared in full.
+    """
+    digested = rows.withColumn("_digest", F.xxhash64(*key))
+    suspects = digested.groupBy("_digest").count().where(F.col("count") > 1).select("_digest")
+    return (
+        having_key(digested, suspects)
+        .groupBy(*rows.columns)
+        .count()
+        .groupBy(*key)
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))
+        .where(F.col("row_count") > 1)
+    )

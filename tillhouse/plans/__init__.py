@@ -13,7 +13,8 @@ from tillhouse.plans.staging import (
     load_staging_orders,
     load_staging_products,
 )
-from tillhouse.plans.tables import ensure_warehouse_tables
+from tillhouse.plans.statuses import order_status_fact_upsert
+from tillhouse.plans.tables import compact_tables, ensure_warehouse_tables
 from tillhouse.plans.values import (
     order_status_dim_append,
     payment_method_dim_append,
@@ -23,6 +24,7 @@ from tillhouse.plans.values import (
 
 __all__ = [
     "clean_raw_files",
+    "compact_tables",
     "customer_dim_history_replay",
     "customer_dim_scd2",
     "customer_dim_version_every_load",
@@ -37,6 +39,7 @@ __all__ = [
     "order_fact_upsert",
     "order_items_fact_upsert",
     "order_status_dim_append",
+    "order_status_fact_upsert",
     "payment_method_dim_append",
     "product_dim_upsert",
     "resolve_staged_orders",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import finite, is_present, nan_to_null
 from tillhouse.operators.joins import lacking_key
-from tillhouse.operators.winners import greatest_per_key
+from tillhouse.operators.winners import greatest_per_key, repeated_keys
 from tillhouse.schema import LOAD_TIME, PRICE, TEXT, Feed
 from tillhouse.sources.warehouse import Batch, Warehouse
 
@@ -43,16 +43,10 @@ def winners(staged: DataFrame, feed: Feed) -> DataFrame:
 
 def key_conflicts(staged: DataFrame, feed: Feed) -> DataFrame:
     """The keys that come with different values within one load of a feed."""
-    rows = accepted(staged, feed)
+    conflicts = repeated_keys(accepted(staged, feed), [LOAD_TIME, *feed.key]).where(F.col("variant_count") > 1)
     first_key, second_key, *_ = [*map(F.col, feed.key), F.lit("")]
-    group = [F.lit(feed.name).alias("feed"), LOAD_TIME, first_key.alias("first_key"), second_key.alias("second_key")]
-    return (
-        rows.groupBy(*rows.columns)
-        .count()
-        .groupBy(*group)
-        .agg(F.sum("count").alias("row_count"), F.count("*").alias("variant_count"))
-        .where(F.col("variant_count") > 1)
-    )
+    keys = [first_key.alias("first_key"), second_key.alias("second_key")]
+    return conflicts.select(F.lit(feed.name).alias("feed"), LOAD_TIME, *keys, "row_count", "variant_count")
 
 
 def refuse_conflicts(staged: DataFrame, feed: Feed) -> None:

@@ -1,4 +1,4 @@
-"""Set up the tables of a warehouse."""
+"""Set up the tables of a warehouse, and keep their files tidy."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import union_all
 from tillhouse.schema import WAREHOUSE_TABLES
 from tillhouse.session import side_by_side
+from tillhouse.sources.plain import literal_rows
 from tillhouse.sources.warehouse import Warehouse, open_source, open_target
 
 # The product dimension is only needed to value stock; a batch run creates it when it first loads products.
@@ -38,6 +39,18 @@ def ensure_warehouse_tables(
     return union_all(_describe(name, warehouse.read(name), name in created) for name in CORE_TABLES)
 
 
+def compact_tables(spark: SparkSession, source: str, tables: Sequence[str] = ()) -> DataFrame:
+    """Rewrite the named tables in place into few large files, and tell how many files each no longer uses.
+
+    Streams add small files with every batch. Stop a stream after a finished batch before compacting what it writes.
+    """
+    warehouse = open_target(spark, None, source)
+    for name in tables:
+        warehouse.replace(name, warehouse.read(name).hint("rebalance"))
+    unused = [(name, len(warehouse.unused_files(name))) for name in tables]
+    return literal_rows(spark, unused, "table_name string, unused_files bigint")
+
+
 def _describe(name: str, table: DataFrame, created: bool) -> DataFrame:
     columns = [
         F.struct(

@@ -47,9 +47,9 @@ def new_values(
 
 
 def append_values(
-    warehouse: Warehouse, dimension: ValueDimension, orders: DataFrame, seen_at: Column, batch: Batch
+    warehouse: Warehouse, dimension: ValueDimension, orders: DataFrame, seen_at: Column, batch: Batch | None = None
 ) -> None:
-    """Add the values that a batch of staged orders brings to the dimension."""
+    """Add the values that staged orders bring to the dimension."""
     warehouse.append(dimension.table, new_values(warehouse.read(dimension.table), orders, dimension, seen_at), batch)
 
 
@@ -64,6 +64,7 @@ def read_value_dims(warehouse: Warehouse) -> DataFrame:
             F.col(dimension.value_column).alias("dim_value"),
         )
         for dimension in VALUE_DIMENSIONS
+        if warehouse.exists(dimension.table)
     )
 
 

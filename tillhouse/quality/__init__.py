@@ -8,8 +8,9 @@ from tillhouse.quality.staged import (
     order_date_strict_check,
     staging_column_profile,
     staging_key_conflicts,
+    value_spelling_variants,
 )
-from tillhouse.quality.stored import order_total_reconciliation, referential_integrity_audit
+from tillhouse.quality.stored import order_total_reconciliation, referential_integrity_audit, stored_key_repeats
 
 __all__ = [
     "infer_feed_column_types",
@@ -25,4 +26,6 @@ __all__ = [
     "repair_drifted_customer_ids",
     "staging_column_profile",
     "staging_key_conflicts",
+    "stored_key_repeats",
+    "value_spelling_variants",
 ]

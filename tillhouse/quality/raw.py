@@ -10,6 +10,7 @@ from tillhouse.operators.joins import lookup
 from tillhouse.plans.staging import raw_records
 from tillhouse.schema import FEEDS
 from tillhouse.sources import landing
+from tillhouse.sources.plain import literal_rows
 from tillhouse.sources.warehouse import open_source
 
 
@@ -50,8 +51,8 @@ def infer_feed_column_types(spark: SparkSession, source: str, raw_folder: str |
         (F.count(value) - whole - decimal).alias("text_values"),
         F.count_if(value.rlike(LEADING_ZERO)).alias("leading_zero_values"),
     )
-    declared = [F.struct(F.lit(feed.name), F.lit(name)) for feed in FEEDS for name in feed.columns]
-    every_column = spark.tvf.inline(F.array(*declared)).toDF("feed", "column_name")
+    declared = [(feed.name, name) for feed in FEEDS for name in feed.columns]
+    every_column = literal_rows(spark, declared, "feed string, column_name string")
     guessed_type = (
         F.when((F.col("text_values") > 0) | (F.col("whole_values") + F.col("decimal_values") == 0), "string")
         .when(F.col("decimal_values") + F.col("missing_values") > 0, "double")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from tillhouse.functions.contacts import comparable_name
 from tillhouse.functions.dates import day_of, parse_feed_date
 from tillhouse.functions.missing import NAN_TEXT, is_present
 from tillhouse.functions.numbers import sum_if
@@ -22,6 +23,8 @@ from tillhouse.schema import (
     PRICE,
     STRICT_ORDER_DATES,
     TEXT,
+    VALUE_DIMENSIONS,
+    Feed,
 )
 from tillhouse.sources.warehouse import open_source, open_target
 
@@ -29,46 +32,70 @@ DATE_VERDICTS = "order_date_verdicts"
 
 
 def staging_column_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Profile every staged column per load day: nulls, ``nan`` placeholders, distinct values and the longest text."""
+    """Profile every staged column per load day: nulls, ``nan`` placeholders, distinct values and the longest text.
+
+    All columns share one aggregation. They go through it by number, and get their names back at the end.
+    """
     warehouse = open_source(spark, source)
-    cells = union_all(
-        warehouse.read(feed.staging_table).select(
-            F.lit(feed.staging_table).alias("table_name"),
-            day_of(LOAD_TIME).alias("load_day"),
-            F.inline(F.array(*map(_cell, feed.schema))),
-        )
-        for feed in FEEDS
-    )
-    value = F.col("value")
-    return (
-        cells.groupBy(*cells.columns)
-        .count()
-        .groupBy("table_name", "load_day", "column_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            sum_if(value.isNull(), "count").alias("null_count"),
-            sum_if(value == NAN_TEXT, "count").alias("nan_count"),
-            F.count_if(is_present(value)).alias("distinct_count"),
-            F.max(F.when(F.col("is_text") & is_present(value), F.length(value))).alias("max_length"),
-        )
+    names = [(feed.staging_table, name) for feed in FEEDS for name in feed.columns]
+
+    def cells_of(feed: Feed) -> DataFrame:
+        cells = [_cell(names.index((feed.staging_table, field.name)), field) for field in feed.schema]
+        return warehouse.read(feed.staging_table).select(day_of(LOAD_TIME).alias("load_day"), F.inline(F.array(*cells)))
+
+    text, is_null = F.col("text"), F.isnull("text") & F.isnull("price")
+    is_nan = text.eqNullSafe(NAN_TEXT) | F.isnan("price")
+    figures = {
+        "row_count": F.sum("count"),
+        "null_count": sum_if(is_null, "count"),
+        "nan_count": sum_if(is_nan, "count"),
+        "distinct_count": F.count_if(~is_null & ~is_nan),
+        "max_length": F.max(F.when(F.col("is_text") & ~is_nan, F.length(text))),
+    }
+    cells = union_all(map(cells_of, FEEDS))
+    values = cells.groupBy(*cells.columns).count()
+    profile = values.groupBy("load_day", "column_no").agg(*[figure.alias(name) for name, figure in figures.items()])
+    table_name, column_name = (F.lit(list(part))[F.col("column_no")] for part in zip(*names))
+    return profile.select(table_name.alias("table_name"), "load_day", column_name.alias("column_name"), *figures)
+
+
+def _cell(column_no: int, field: StructField) -> Column:
+    """A value as ``price`` if it is a double, else as ``text``."""
+    value, nothing = F.col(field.name), F.lit(None)
+    text, price = (nothing, value) if field.dataType == PRICE else (value, nothing)
+    return F.struct(
+        F.lit(column_no).alias("column_no"),
+        F.lit(field.dataType == TEXT).alias("is_text"),
+        text.cast(TEXT).alias("text"),
+        price.cast(PRICE).alias("price"),
     )
 
 
-def _cell(field: StructField) -> Column:
-    """A value as text in which equal numbers look alike: adding 0 turns -0.0 into 0.0."""
-    value = F.col(field.name)
-    if field.dataType == PRICE:
-        value = F.when(F.isnan(value), NAN_TEXT).otherwise((value + 0.0).cast(TEXT))
-    is_text = F.lit(field.dataType == TEXT)
-    return F.struct(F.lit(field.name).alias("column_name"), is_text.alias("is_text"), value.cast(TEXT).alias("value"))
-
-
 def staging_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Find the keys that come with different values within one load, so that a tie-break decides what is stored."""
     warehouse = open_source(spark, source)
     return union_all(key_conflicts(warehouse.read(feed.staging_table), feed) for feed in FEEDS)
 
 
+def value_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Find the methods and statuses that differ only in case or spaces, each of which gets a dimension row of its own.
+
+    The ``suggested_value`` for a group of them is a stored spelling if there is one, and then the most used one.
+    """
+    warehouse = open_source(spark, source)
+    named = [F.col(dimension.staged_column).alias(dimension.name) for dimension in VALUE_DIMENSIONS]
+    staged = warehouse.read(ORDER.staging_table).select(*named).unpivot([], None, "dim_name", "dim_value")
+    spellings = (
+        union_all([staged, read_value_dims(warehouse)])
+        .groupBy("dim_name", "dim_value")
+        .agg((F.count("value_id") > 0).alias("is_stored"), F.count_if(F.isnull("value_id")).alias("staged_rows"))
+        .withColumn("meaning", comparable_name("dim_value"))
+    )
+    best = F.max(F.struct("is_stored", "staged_rows", "dim_value")).dim_value.alias("suggested_value")
+    groups = spellings.groupBy("dim_name", "meaning").agg(best, F.count("*").alias("spellings"))
+    return lookup(spellings, groups.where(F.col("spellings") > 1), ["dim_name", "meaning"], "inner").drop("meaning")
+
+
 def order_date_strict_check(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """List the staged date texts that aren't dates, and write for each load whether a strict run would fail on it."""
     warehouse = open_target(spark, source, target)

@@ -9,7 +9,9 @@ from tillhouse.functions.missing import finite
 from tillhouse.functions.money import cents, from_cents, sum_of_lines
 from tillhouse.functions.numbers import or_zero, sum_if
 from tillhouse.operators.joins import union_all
-from tillhouse.schema import ORDER_FACT_DIMENSIONS
+from tillhouse.operators.versions import is_current
+from tillhouse.operators.winners import repeated_keys
+from tillhouse.schema import CUSTOMER, FEEDS, ORDER_FACT_DIMENSIONS, VALIDITY, Feed
 from tillhouse.sources.warehouse import Warehouse, open_source
 
 # Per key column, the pairs of a referring table and the table that it refers to.
@@ -46,6 +48,26 @@ def _audit_key(warehouse: Warehouse, key: str, relations: list[tuple[str, str]])
     return counts.agg(F.array(*[figures(*relation) for relation in relations]).alias("all")).select(F.inline("all"))
 
 
+def stored_key_repeats(spark: SparkSession, source: str) -> DataFrame:
+    """Count the keys that stored tables hold more than once, and that reports therefore count more than once.
+
+    ``conflicting_keys`` are those whose rows differ, so that someone has to choose. Of customers, current rows count.
+    """
+    warehouse = open_source(spark, source)
+
+    def repeats(feed: Feed) -> DataFrame:
+        stored = warehouse.read(feed.stored_table, where=is_current() if feed == CUSTOMER else None)
+        rows = stored.drop("order_fact_id", *VALIDITY.names).dropna(subset=feed.key)
+        return repeated_keys(rows, feed.key).agg(
+            F.lit(feed.stored_table).alias("table_name"),
+            F.count("*").alias("repeated_keys"),
+            or_zero(F.sum(F.col("row_count") - 1)).alias("surplus_rows"),
+            F.count_if(F.col("variant_count") > 1).alias("conflicting_keys"),
+        )
+
+    return union_all(map(repeats, FEEDS))
+
+
 def order_total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Find the orders whose total disagrees with their lines, orders without lines, and lines without an order."""
     warehouse = open_source(spark, source)

@@ -7,29 +7,79 @@ the number of giants that hold a set of products is the number of bits that thei
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import having_key, lookup, union_all
-from tillhouse.operators.pairs import CHUNK_SIZE, pairs_within, with_chunk_counts
+from tillhouse.operators.pairs import CHUNK_SIZE, in_chunks, is_chunked, pairs_within, with_chunk_counts
 from tillhouse.operators.winners import first_per_key
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_source
 
-_MASK_BITS = 63
+MASK_BITS = 63
 # Two products that met only once say nothing about each other.
 _MIN_PAIR_ORDERS = 2
 
 
+@dataclass(frozen=True)
+class Baskets:
+    """The ``ordinary`` baskets as arrays of bounded size, and the ``masks`` of the products in the ``giants``."""
+
+    ordinary: DataFrame
+    masks: DataFrame
+    giants: int
+
+    @classmethod
+    def of(cls, lines: DataFrame, scratch: Scratch, giants: int = MASK_BITS, chunk_size: int = CHUNK_SIZE) -> Baskets:
+        """Gather the lines by order. Of those too large for one array, that many are giants and the rest divided."""
+        lines = lines.select("order_id", "product_id").dropna()
+        oversized = lines.groupBy("order_id").count().where(F.col("count") > chunk_size)
+        largest = [row.order_id for row in oversized.orderBy(F.desc("count"), "order_id").take(giants + 1)]
+        giant_ids = largest[:giants]
+        is_giant = F.col("order_id").isin(giant_ids)
+        giant_no = F.array_position(F.lit(giant_ids).cast("array<string>"), F.col("order_id")).cast("int")
+        mask = F.bit_or(F.expr("shiftleft(1L, giant_no - 1)")).alias("mask")
+        masks = lines.where(is_giant).withColumn("giant_no", giant_no).groupBy("product_id").agg(mask)
+        others = lines.where(~is_giant)
+        if len(largest) > giants:
+            others = with_chunk_counts(others, ["order_id"], chunk_size)
+        return cls(scratch.save(in_chunks(others, ["order_id"], "product_id")), masks, len(giant_ids))
+
+    def count(self) -> int:
+        orders = self.ordinary.select("order_id")
+        return (orders.distinct() if is_chunked(self.ordinary) else orders).count() + self.giants
+
+    def per_product(self) -> DataFrame:
+        """Each ``product_id`` with the number of ``baskets`` that hold it."""
+        in_ordinary = self.ordinary.select(F.explode("members").alias("product_id"), F.lit(1).alias("baskets"))
+        in_giants = self.masks.select("product_id", F.bit_count("mask").alias("baskets"))
+        return in_ordinary.unionByName(in_giants).groupBy("product_id").agg(F.sum("baskets").alias("baskets"))
+
+    def plus_giants(self, sets: DataFrame, products: Sequence[str]) -> DataFrame:
+        """The sets of the products in those columns, with the giants that hold them added to ``order_count``."""
+        if not self.giants:
+            return sets
+        masked = sets
+        for product in products:
+            masked = lookup(masked, self.masks.toDF(product, f"{product}_mask"), product)
+        shared = reduce(lambda left, right: left.bitwiseAND(right), [F.col(f"{name}_mask") for name in products])
+        order_count = F.col("order_count") + or_zero(F.bit_count(shared))
+        return masked.withColumn("order_count", order_count).select(*sets.columns)
+
+
 def products_bought_together(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
     """Rank for each product the products most often ordered with it, with confidence and lift."""
-    scratch = Scratch(spark)
-    lines = scratch.save(basket_lines(open_source(spark, source).read("order_items_fact")))
-    holding = lines.groupBy("product_id").agg(F.count("*").alias("baskets"))
-    partners = lookup(top_partners(lines, count), holding, "product_id")
+    baskets = Baskets.of(open_source(spark, source).read("order_items_fact"), Scratch(spark))
+    holding = baskets.per_product()
+    partners = lookup(top_partners(baskets, count), holding, "product_id")
     partners = lookup(partners, holding.toDF("other_product_id", "other_baskets"), "other_product_id")
     confidence = F.col("order_count") / F.col("baskets")
-    lift = confidence * lines.agg(F.count_distinct("order_id")).scalar() / F.col("other_baskets")
+    lift = confidence * baskets.count() / F.col("other_baskets")
     return partners.select(
         "product_id", "rank_no", "other_product_id", "order_count", confidence.alias("confidence"), lift.alias("lift")
     )
@@ -37,32 +87,22 @@ def products_bought_together(spark: SparkSession, source: str, count: int = 5) -
 
 def frequent_product_sets(spark: SparkSession, source: str, min_orders: int = 10, max_size: int = 5) -> DataFrame:
     """Find all sets of products that are often ordered together, as candidates for bundles."""
-    scratch = Scratch(spark)
-    lines = scratch.save(basket_lines(open_source(spark, source).read("order_items_fact")))
-    return frequent_sets(lines, min_orders, max_size, scratch).select(
+    lines = open_source(spark, source).read("order_items_fact")
+    return frequent_sets(lines, min_orders, max_size, Scratch(spark)).select(
         F.array_join("products", ",").alias("product_ids"), F.size("products").alias("set_size"), "order_count"
     )
 
 
-def basket_lines(order_items: DataFrame) -> DataFrame:
-    """The distinct pairs of an order and a product."""
-    return order_items.select("order_id", "product_id").dropna().distinct()
-
-
-def top_partners(lines: DataFrame, count: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """For each product, the ``count`` others that share the most baskets with it, at least two, with ``order_count``."""
-    items, masks = _without_giants(lines, _MASK_BITS, chunk_size)
-    pairs = pairs_within(items, ["order_id"], "item").select("member", "other", F.lit(1).alias("baskets"))
-    if masks is not None:
-        pairs = pairs.unionByName(_best_pairs_in_giants(masks, count, chunk_size).withColumn("baskets", F.lit(0)))
-    counted = (
-        pairs.groupBy(F.col("member.product_id").alias("first"), F.col("other.product_id").alias("second"))
-        .agg((F.sum("baskets") + F.max(F.bit_count(_shared_mask()))).alias("order_count"))
-        .where(F.col("order_count") >= _MIN_PAIR_ORDERS)
-    )
-    both_ways = F.stack(F.lit(2), "first", "second", "second", "first").alias("product_id", "other_product_id")
+def top_partners(baskets: Baskets, count: int) -> DataFrame:
+    """For each product, the ``count`` others that share the most baskets with it (``order_count``), at least two."""
+    pairs = pairs_within(baskets.ordinary, ["order_id"]).select("member", "other", F.lit(1).alias("baskets"))
+    if baskets.giants >= _MIN_PAIR_ORDERS:
+        pairs = pairs.unionByName(_best_pairs_in_giants(baskets.masks, count).withColumn("baskets", F.lit(0)))
+    counted = pairs.groupBy("member", "other").agg(F.sum("baskets").alias("order_count"))
+    repeated = baskets.plus_giants(counted, ["member", "other"]).where(F.col("order_count") >= _MIN_PAIR_ORDERS)
+    both_ways = F.stack(F.lit(2), "member", "other", "other", "member").alias("product_id", "other_product_id")
     best_first = [F.desc("order_count"), "other_product_id"]
-    return first_per_key(counted.select(both_ways, "order_count"), ["product_id"], best_first, count)
+    return first_per_key(repeated.select(both_ways, "order_count"), ["product_id"], best_first, count)
 
 
 def frequent_sets(
@@ -73,43 +113,23 @@ def frequent_sets(
     Sets grow by one product at a time: two frequent sets in a basket that differ only in their last product make a
     candidate there. With fewer giants than ``min_orders``, every frequent set turns up in some other basket.
     """
-    frequent_products = lines.groupBy("product_id").count().where(F.col("count") >= min_orders).drop("count")
-    items, _ = _without_giants(having_key(lines, frequent_products), min(min_orders - 1, _MASK_BITS), chunk_size)
-    occurrences = items.withColumn("prefix", F.array().cast("array<string>"))
-    levels = []
+    common = lines.groupBy("product_id").count().where(F.col("count") >= min_orders).drop("count")
+    baskets = Baskets.of(having_key(lines, common), scratch, min(min_orders - 1, MASK_BITS), chunk_size)
+    endings, levels = baskets.ordinary, []
     for size in range(2, max_size + 1):
-        candidates = pairs_within(occurrences, ["order_id", "prefix"], "item").select(
-            "order_id",
-            "chunks",
-            F.array_append("prefix", F.col("member.product_id")).alias("prefix"),
-            "other.product_id",
-            _shared_mask().alias("mask"),
-        )
-        order_count = (F.count("*") + F.max(F.bit_count("mask"))).alias("order_count")
-        counted = candidates.groupBy("prefix", "product_id").agg(order_count)
-        levels.append(scratch.save(counted.where(F.col("order_count") >= min_orders)))
-        if size == max_size or levels[-1].isEmpty():
+        *stem, member, other = products = [f"product_{number}" for number in range(size)]
+        candidates = pairs_within(endings, ["order_id", *stem]).withColumnsRenamed({"member": member, "other": other})
+        counted = baskets.plus_giants(candidates.groupBy(*products).agg(F.count("*").alias("order_count")), products)
+        frequent = scratch.save(counted.where(F.col("order_count") >= min_orders))
+        levels.append(frequent.select(F.array(*products).alias("products"), "order_count"))
+        if size == max_size or frequent.isEmpty():
             break
-        survivors = having_key(candidates, levels[-1].drop("order_count"))
-        occurrences = scratch.save(survivors.select("order_id", "chunks", "prefix", _item()))
-    return union_all(levels).select(F.array_append("prefix", F.col("product_id")).alias("products"), "order_count")
-
-
-def _without_giants(lines: DataFrame, at_most: int, chunk_size: int) -> tuple[DataFrame, DataFrame | None]:
-    """The ``item`` rows of all baskets but the giants, ready to be paired, and the masks if there are giants."""
-    oversized = lines.groupBy("order_id").count().where(F.col("count") > chunk_size)
-    largest = [row.order_id for row in oversized.orderBy(F.desc("count"), "order_id").take(at_most + 1)]
-    if not largest:
-        return lines.withColumn("mask", F.lit(0)).select("order_id", F.lit(1).alias("chunks"), _item()), None
-    giant_no = F.array_position(F.lit(largest[:at_most]).cast("array<string>"), F.col("order_id"))
-    numbered = lines.withColumn("giant_no", giant_no.cast("int"))
-    bits = F.bit_or(F.expr("shiftleft(1L, giant_no - 1)"))
-    masks = numbered.where(F.col("giant_no") > 0).groupBy("product_id").agg(bits.alias("mask"))
-    others = with_chunk_counts(numbered.where(F.col("giant_no") == 0), ["order_id"], chunk_size)
-    return lookup(others, masks, "product_id").fillna({"mask": 0}).select("order_id", "chunks", _item()), masks
-
-
-def _best_pairs_in_giants(masks: DataFrame, count: int, chunk_size: int) -> DataFrame:
+        survivors = having_key(candidates, frequent.select(*products))
+        endings = scratch.save(in_chunks(survivors, ["order_id", *stem, member], other))
+    return union_all(levels)
+
+
+def _best_pairs_in_giants(masks: DataFrame, count: int) -> DataFrame:
     """For each product, its best partners if only the giants counted.
 
     A partner that meets it nowhere else and isn't among these can't be among the best overall. Products with the same
@@ -117,23 +137,16 @@ def _best_pairs_in_giants(masks: DataFrame, count: int, chunk_size: int) -> Data
     """
     eligible = masks.where(F.bit_count("mask") >= _MIN_PAIR_ORDERS)
     kinds = eligible.select("mask").distinct()
-    in_giant = kinds.withColumn("bit", F.explode(F.lit(list(range(_MASK_BITS))))).where(F.getbit("mask", "bit") == 1)
-    met = pairs_within(with_chunk_counts(in_giant, ["bit"], chunk_size), ["bit"], "mask").select("member", "other")
-    both_ways = met.distinct().select(F.stack(F.lit(2), "member", "other", "other", "member").alias("own_mask", "mask"))
-    kind_pairs = both_ways.unionByName(kinds.withColumn("own_mask", F.col("mask")))
+    in_giant = kinds.withColumn("bit", F.explode(F.lit(list(range(MASK_BITS))))).where(F.getbit("mask", "bit") == 1)
+    met = pairs_within(in_chunks(with_chunk_counts(in_giant, ["bit"]), ["bit"], "mask"), ["bit"])
+    both_ways = F.stack(F.lit(2), "member", "other", "other", "member").alias("own_mask", "mask")
+    kind_pairs = met.select("member", "other").distinct().select(both_ways).union(kinds.select("mask", "mask"))
     shared = F.bit_count(F.col("own_mask").bitwiseAND(F.col("mask")))
     # One more than asked for, because a product may be among the best partners of its own mask.
     least_products = first_per_key(eligible, ["mask"], ["product_id"], count + 1).drop("rank_no")
     offers = lookup(kind_pairs.where(shared >= _MIN_PAIR_ORDERS), least_products, "mask", "inner")
     best = first_per_key(offers, ["own_mask"], [shared.desc(), "product_id"], count + 1)
-    partners = best.select(F.col("own_mask").alias("mask"), _item().alias("partner"))
-    pairs = lookup(eligible, partners, "mask", "inner").where(F.col("product_id") != F.col("partner.product_id"))
-    return pairs.select(F.least(_item(), "partner").alias("member"), F.greatest(_item(), "partner").alias("other"))
-
-
-def _item() -> Column:
-    return F.struct("product_id", "mask").alias("item")
-
-
-def _shared_mask() -> Column:
-    return F.col("member.mask").bitwiseAND(F.col("other.mask"))
+    pairs = lookup(eligible, best.select("own_mask", "product_id").toDF("mask", "partner"), "mask", "inner")
+    return pairs.where(F.col("product_id") != F.col("partner")).select(
+        F.least("product_id", "partner").alias("member"), F.greatest("product_id", "partner").alias("other")
+    )

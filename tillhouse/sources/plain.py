@@ -1,7 +1,9 @@
-"""Tables that other systems deliver as ``<table>.parquet``, a file or a folder of files."""
+"""Tables that no job has written: those delivered as ``<table>.parquet``, a file or a folder, and constant ones."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -28,6 +30,12 @@ def read_plain(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(literal_path(plain_path(folder, name)))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A few constant rows as part of the plan. Unlike ``createDataFrame`` this starts no Python workers."""
+    structs = F.array(*[F.struct(*map(F.lit, row)) for row in rows])
+    return spark.tvf.inline(structs.cast(f"array<struct<{schema}>>"))
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)

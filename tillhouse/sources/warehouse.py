@@ -13,6 +13,7 @@ one writer at a time. Nothing is ever deleted; ``unused_files`` tells what may b
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Collection, Iterable, Sequence
@@ -30,6 +31,8 @@ from tillhouse.sources.files import Files, literal_path
 from tillhouse.sources.plain import no_rows, plain_path, read_plain
 from tillhouse.sources.scratch import Scratch, new_shared_folder
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -227,6 +230,7 @@ class Warehouse:
         batches = {**listing.batches, batch.name: batch.number} if batch else listing.batches
         listing = replace(listing, version=listing.version + 1, batches=batches)
         self._files.create_text(self._listing_path(name, listing.version), json.dumps(asdict(listing)))
+        log.info("published version %d of %s/%s", listing.version, self.root, name)
 
     def _latest(self, name: str, before: Batch | None = None) -> _Listing:
         # Bisection, because a stream leaves too many listings to go through.
