@@ -28,7 +28,8 @@ def test_two_daily_runs_from_raw_folders(spark, tmp_path, target, warehouse):
         (tmp_path / day).mkdir()
         for feed, records in files.items():
             (tmp_path / day / f"{feed}.csv").write_text(f"header\n{records}\n")
-        main(["warehouse_batch_run", target, "--target", target, "--raw-folder", str(tmp_path / day), "--run-time", day])
+        options = ["--target", target, "--raw-folder", str(tmp_path / day), "--run-time", day]
+        main(["warehouse_batch_run", target, *options])
     main(["revenue_per_customer", target, "--output", str(tmp_path / "revenue")])
 
     assert bag(spark.read.parquet(str(tmp_path / "revenue"))) == bag([("1", 13.0), ("2", 4.0)])

@@ -6,8 +6,9 @@ from random import Random
 
 import pytest
 
-from tests.support import bag, frame, rows_of, run_sql, write_tables
+from tests.support import bag, frame, run_sql, write_tables
 from tillhouse import matching
+from tillhouse.jobs import plain_sql
 from tillhouse.matching.names import similar_pairs
 
 
@@ -41,35 +42,9 @@ def test_every_typo_is_found_in_any_script(spark, chunk_size):
     assert bag(pairs) == bag(near_pairs(names))
 
 
-@pytest.mark.parametrize("shop", ["odd", "small_shop", "empty"])
-def test_similar_names_of_current_customers(spark, request, shop):
-    folder = request.getfixturevalue(shop)
-    current = """
-        SELECT customer_id, regexp_replace(trim(lower(customer_name), ' '), ' +', ' ', 'g') AS name FROM customer_dim
-        WHERE current_flag AND end_date IS NULL AND customer_id IS NOT NULL AND name NOT IN ('', 'nan')
-    """
-    assert bag(matching.similar_customer_names(spark, folder)) == bag(near_pairs(rows_of(run_sql(folder, current))))
-
-
-@pytest.mark.parametrize("shop", ["odd", "medium_shop", "empty"])
-def test_clusters_follow_chains_of_shared_contacts(spark, request, shop):
-    folder = request.getfixturevalue(shop)
-    reachable = """
-        WITH RECURSIVE known AS (FROM customer_dim WHERE customer_id IS NOT NULL),
-        contacts AS (
-            SELECT customer_id, 'email' AS kind, lower(trim(customer_email, ' ')) AS contact FROM known
-            UNION SELECT customer_id, 'phone', regexp_replace(customer_phone, '[^0-9]', '', 'g') FROM known
-        ),
-        links AS (
-            SELECT a.customer_id AS one, b.customer_id AS other FROM contacts a JOIN contacts b USING (kind, contact)
-            WHERE NOT regexp_full_match(contact, '0*|nan|none@example[.]com')
-        ),
-        reach(customer_id, one) AS (
-            SELECT customer_id, customer_id FROM known UNION SELECT customer_id, other FROM reach JOIN links USING (one)
-        )
-        SELECT customer_id, min(one), count(*) FROM reach GROUP BY ALL
-    """
-    assert bag(matching.customer_identity_clusters(spark, folder)) == bag(run_sql(folder, reachable))
+@pytest.mark.parametrize("job", [matching.similar_customer_names, matching.customer_identity_clusters])
+def test_a_shop_with_long_chains_and_names_in_many_scripts(spark, large_shop, job):
+    assert bag(job(spark, large_shop)) == bag(run_sql(large_shop, plain_sql(job)))
 
 
 def test_an_email_never_matches_a_phone_and_zeros_link_nobody(spark, tmp_path):

@@ -16,12 +16,6 @@ from tillhouse.models.store import load_model
 from tillhouse.reports import customer_rfm_scores
 from tillhouse.sources.warehouse import open_source
 
-PURCHASES = """
-    SELECT DISTINCT customer_id, product_id, order_date < '2024-04-01' AS is_early
-    FROM order_fact JOIN order_items_fact USING (order_id)
-    WHERE customer_id IS NOT NULL AND product_id IS NOT NULL AND order_date IS NOT NULL
-"""
-
 
 def without_orders_from(day, shop, folder):
     """A copy of the shop that ends before the day."""
@@ -33,7 +27,7 @@ def without_orders_from(day, shop, folder):
 
 def purchases(shop, early):
     bought = defaultdict(set)
-    for customer, product, is_early in rows_of(run_sql(shop, PURCHASES)):
+    for customer, product, is_early in rows_of(run_sql(shop, plain_sql(models.product_recommendations, "purchases"))):
         if is_early == early:
             bought[customer].add(product)
     return bought
@@ -75,10 +69,7 @@ def test_repeat_purchases_are_predicted_from_the_past_alone(spark, medium_shop,
 @pytest.mark.parametrize("shop", ["odd", "empty"])
 def test_every_early_customer_gets_a_probability_and_a_segment(spark, request, shop):
     folder = request.getfixturevalue(shop)
-    outcomes = """
-        SELECT customer_id, bool_or(order_date >= '2024-03-01' AND order_date < '2024-05-30')
-        FROM order_fact WHERE customer_id IS NOT NULL GROUP BY ALL HAVING min(order_date) < '2024-03-01'
-    """
+    outcomes = plain_sql(models.repeat_purchase_model, "repeat_purchases")
     scored = models.repeat_purchase_model(spark, folder).where("probability BETWEEN 0 AND 1")
     assert bag(scored.drop("probability")) == bag(run_sql(folder, outcomes))
     segmented = models.customer_segments(spark, folder).where("segment BETWEEN 0 AND 4")
@@ -87,8 +78,7 @@ def test_every_early_customer_gets_a_probability_and_a_segment(spark, request, s
 
 def test_delivery_days_beat_the_median(spark, medium_shop, target, warehouse):
     result = models.delivery_days_model(spark, medium_shop, target)
-    known = "delivery_date::DATE >= order_date::DATE AND delivery_date < '2024-04-01'"
-    usual = run_sql(medium_shop, f"SELECT median(delivery_date::DATE - order_date::DATE) FROM order_fact WHERE {known}")
+    usual = run_sql(medium_shop, plain_sql(models.delivery_days_model, "median_delivery_days"))
     delivered = result.dropna(subset="actual_days").toPandas()
     error = (delivered.predicted_days - delivered.actual_days).abs().mean()
     assert error <= 0.7 * (delivered.actual_days - rows_of(usual)[0][0]).abs().mean()
@@ -101,10 +91,7 @@ def test_delivery_days_beat_the_median(spark, medium_shop, target, warehouse):
 @pytest.mark.parametrize("shop", ["odd", "empty"])
 def test_every_later_order_gets_a_delivery_prediction(spark, request, shop):
     folder = request.getfixturevalue(shop)
-    later = """
-        SELECT order_fact_id, order_id, nullif(greatest(delivery_date::DATE - order_date::DATE, -1), -1)
-        FROM order_fact WHERE order_date >= '2024-04-01'
-    """
+    later = plain_sql(models.delivery_days_model, "actual_delivery_days")
     predicted = models.delivery_days_model(spark, folder).where("predicted_days BETWEEN 0 AND 1000")
     assert bag(predicted.drop("predicted_days")) == bag(run_sql(folder, later))
 
@@ -133,19 +120,7 @@ def test_everyone_is_offered_ten_new_products_or_all_that_are_left(spark, reques
 @pytest.mark.parametrize(("shop", "error_ratio"), [("large_shop", 0.9), ("medium_shop", 1.1), ("odd", None)])
 def test_demand_is_forecast_from_the_past_alone(spark, request, tmp_path, shop, error_ratio):
     folder = request.getfixturevalue(shop)
-    sold = """
-        WITH sales AS (
-            SELECT category, day, order_quantity AS units FROM order_items_fact
-            JOIN (SELECT order_id, min(order_date)::DATE AS day FROM order_fact GROUP BY ALL) USING (order_id)
-            JOIN (SELECT product_id, max(nullif(product_category, 'nan')) AS category FROM product_dim GROUP BY ALL)
-                USING (product_id)
-            WHERE units > 0 AND category IS NOT NULL
-        )
-        SELECT category, DATE '2024-04-01' + ahead::INT AS forecast_day,
-            coalesce(sum(units) FILTER (day = DATE '2024-04-01' + ahead::INT), 0)::BIGINT,
-            coalesce(sum(units) FILTER (day BETWEEN '2024-03-04' AND '2024-03-31'), 0) / 28
-        FROM sales, range(28) days(ahead) GROUP BY category, ahead HAVING min(day) < '2024-04-01'
-    """
+    sold = plain_sql(models.demand_forecast, "actual_and_recent_demand")
     result, recent_means = rows_of(models.demand_forecast(spark, folder)), rows_of(run_sql(folder, sold))
     assert bag(row[:3] for row in result if row[3] >= 0) == bag(row[:3] for row in recent_means)
     if error_ratio:

@@ -103,6 +103,15 @@ def test_cleaned_files_have_a_header_and_read_back(spark, tmp_path, target, ware
     assert headers == {'"customer_id"|"customer_name"|"customer_email"|"customer_phone"|"dw_created_date"'}
 
 
+def test_no_character_is_lost_on_the_way_through_cleaned_files(spark, tmp_path):
+    codes = [*range(0x100), 0x2028, 0xFEFF, 0xFFFF, 0x1F600]
+    values = [text for char in map(chr, codes) for text in (char, f"{char}x{char}{char}")]
+    escaped = ["".join(f"\\{char}" for char in value) for value in values]
+    source = uploaded(tmp_path, "customer", "\n".join(["header", *[f'{text},"{text}",,{text}' for text in escaped]]))
+    expected = [(value, value, None, value) for value in (value.replace("\n", " ") for value in values)]
+    assert bag(plans.load_staging_customers(spark, source).drop("dw_created_date")) == bag(expected)
+
+
 def test_a_load_replaces_the_last_and_quarantines_bad_records(spark, tmp_path, target, warehouse):
     plans.load_staging_inventory(spark, uploaded(tmp_path / "old", "inventory", "header\nS0,P0,9,L0"), target)
     source = uploaded(tmp_path / "new", "inventory", 'header\nS1,P1,3.0\nS2,P2,3.5,L2\nS3,P3,1,L3,more\nS4,"P4\n')

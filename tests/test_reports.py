@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import bag, frame, plan_of, rows_of, run_sql, write_tables
 from tillhouse import reports
+from tillhouse.jobs import plain_sql
 from tillhouse.reports.baskets import Baskets, frequent_sets, top_partners
 
 
@@ -37,25 +38,16 @@ def test_scans_read_only_what_they_need(spark, small_shop):
 @pytest.mark.parametrize("shop", ["odd", "medium_shop", "empty"])
 def test_active_customers_are_estimated_closely(spark, request, shop):
     folder = request.getfixturevalue(shop)
-    exact = """
-        WITH used AS (SELECT customer_id, order_date::DATE AS day FROM order_fact WHERE customer_id IS NOT NULL),
-        days AS (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS last_day FROM used)
-        SELECT last_day, count(customer_id), count(DISTINCT customer_id)
-        FROM days LEFT JOIN used ON day BETWEEN last_day - 29 AND last_day GROUP BY ALL ORDER BY ALL
-    """
     estimates = sorted(rows_of(reports.approx_active_customers(spark, folder)))
-    for (*day, estimate), (*expected_day, active) in zip(estimates, rows_of(run_sql(folder, exact)), strict=True):
+    exact = rows_of(run_sql(folder, plain_sql(reports.approx_active_customers, "exact_active_customers")))
+    for (*day, estimate), (*expected_day, active) in zip(estimates, exact, strict=True):
         assert day == expected_day and abs(estimate - active) <= 0.05 * active
 
 
 @pytest.mark.parametrize("shop", ["odd", "medium_shop", "empty"])
 def test_quantiles_are_prices_at_nearly_the_right_place(spark, request, shop):
     folder = request.getfixturevalue(shop)
-    exact = """
-        SELECT date_trunc('month', order_date)::DATE, dim_value, list(total_price ORDER BY total_price)
-        FROM order_fact LEFT JOIN value_dims ON value_id = payment_method_id
-        WHERE order_date IS NOT NULL AND isfinite(total_price) GROUP BY ALL
-    """
+    exact = plain_sql(reports.approx_order_value_quantiles, "sorted_order_values")
     groups = {(month, method): prices for month, method, prices in rows_of(run_sql(folder, exact))}
     estimates = rows_of(reports.approx_order_value_quantiles(spark, folder))
     assert bag(row[:3] for row in estimates) == bag((*group, percent) for group in groups for percent in (50, 90, 99))

@@ -4,11 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_shop import odd_shop
-from tests.support import bag, failing_to_publish, rows_of, run_sql, write_tables
+from tests.support import bag, failing_to_publish, plan_of, rows_of, run_sql, write_tables
 from tillhouse import plans, streaming
 from tillhouse.jobs import plain_sql
 from tillhouse.plans.staged import quarantine_table
 from tillhouse.schema import FEEDS, LOAD_TIME
+from tillhouse.sources.warehouse import open_source
+from tillhouse.streaming.runner import run_stream
 
 ARRIVING = ["landing_files", *(feed.staging_table for feed in FEEDS)]
 # Each stream with a table whose write is made to fail after others have taken the batch.
@@ -57,3 +59,10 @@ def test_ingested_files_are_staged_once_and_feed_other_streams(spark, odd, tmp_p
     assert bag(staged.drop(LOAD_TIME)) == bag(plans.load_staging_orders(spark, odd).drop(LOAD_TIME))
     copy = write_tables(tmp_path / "copy", {"stg_order_data": rows_of(staged)})
     assert bag(counts) == bag(run_sql(copy, plain_sql(streaming.stream_order_status_counts)))
+
+
+def test_hot_keys_can_be_split_within_a_batch(spark, odd, warehouse):
+    def check(rows, batch):
+        assert "AdaptiveSparkPlan" in plan_of(rows.distinct())
+
+    run_stream("check", open_source(spark, odd).stream("stg_order_data", 1), warehouse, [check])

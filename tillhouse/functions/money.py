@@ -19,6 +19,12 @@ def cents(price: Column | str) -> Column:
     return _nearest_whole(finite(price) * _CENTS_PER_UNIT)
 
 
+def total_of(price: Column | str, quantity: Column | int = 1) -> Column:
+    """The unrounded sum of the finite prices, null without any. It is exact as long as they are whole cents."""
+    whole_cents = F.rint(finite(price) * 100)
+    return F.sum(whole_cents * quantity) / 100 + F.sum((as_column(price) - whole_cents / 100) * quantity)
+
+
 def sum_of_lines(quantity: Column | str, price: Column | str) -> Column:
     """The sum of quantity times finite unit price, in cents. Fractions of a cent count until the sum is complete."""
     millionths = F.sum(as_column(quantity) * F.rint(finite(price) * 1e6))

@@ -40,14 +40,14 @@ def product_price_history(spark: SparkSession, source: str, target: str | None =
 def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
     """Count how orders move from one status to the next across loads, and how many hours that takes on average."""
     stays = _runs_of(open_source(spark, source), ORDER, "order_status")
-    hours = seconds_between(LOAD_TIME, F.col("next")[LOAD_TIME]).cast("double") / 3600
+    seconds = seconds_between(LOAD_TIME, F.col("next")[LOAD_TIME]).cast("double")
     return (
         stays.where(F.isnotnull("next"))
         .groupBy(F.col("order_status").alias("from_status"), F.col("next.order_status").alias("to_status"))
         .agg(
             F.count("*").alias("transitions"),
             F.count_distinct("order_id").alias("order_count"),
-            F.avg(hours).alias("mean_hours"),
+            (F.avg(seconds) / 3600).alias("mean_hours"),
         )
     )
 

@@ -7,12 +7,12 @@ WITH stays AS (
 ),
 steps AS (
     SELECT order_id, status AS from_status, lead(status) OVER by_time AS to_status,
-        epoch(lead(since) OVER by_time - since) / 3600 AS duration
+        epoch(lead(since) OVER by_time - since) AS duration
     FROM stays
     WINDOW by_time AS (PARTITION BY order_id ORDER BY since)
 )
 SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS order_count,
-    avg(duration) AS mean_hours
+    avg(duration) / 3600 AS mean_hours
 FROM steps
 WHERE to_status IS NOT NULL
 GROUP BY ALL

@@ -19,13 +19,13 @@ JOBS: dict[str, Job] = {
 }
 
 
-def plain_sql(job: Job) -> str | None:
+def plain_sql(job: Job, name: str | None = None) -> str | None:
     """The job's result with default options, stated in DuckDB's SQL without regard to scale; None if there is none.
 
-    It lies in the ``sql`` folder beside the job. A line ``-- include NAME`` stands for the subqueries that many
-    statements share, from ``plans/sql/shared``.
+    It lies in the ``sql`` folder beside the job, as do statements of another ``name`` that estimates and predictions
+    are measured against. A line ``-- include NAME`` stands for shared subqueries from ``plans/sql/shared``.
     """
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{name or job.__name__}.sql"
     return _with_includes(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 

@@ -11,27 +11,21 @@ from tillhouse.functions.numbers import or_zero, sum_if
 _FIGURES = ("row_count", "amount_count", "amount_sum")
 
 
-def summarize(rows: DataFrame, group: str, sign: Column | None = None) -> DataFrame:
+def summarize(rows: DataFrame, group: str, times: Column | None = None) -> DataFrame:
     """Per group, null being one: the number of rows, and the number and sum of their ``amount`` values in cents.
 
-    A row whose ``sign`` is -1 is taken away instead of added.
+    Each row counts that many ``times``. With -1 for the rows to take back, the result is a correction to a summary.
     """
-    sign = F.lit(1) if sign is None else sign
+    times = F.lit(1) if times is None else times
     return rows.groupBy(group).agg(
-        F.sum(sign).alias("row_count"),
-        sum_if(F.isnotnull("amount"), sign).alias("amount_count"),
-        or_zero(F.sum(sign * F.col("amount"))).alias("amount_sum"),
+        F.sum(times).alias("row_count"),
+        sum_if(F.isnotnull("amount"), times).alias("amount_count"),
+        or_zero(F.sum(times * F.col("amount"))).alias("amount_sum"),
     )
 
 
-def correction(removed: DataFrame, added: DataFrame, group: str) -> DataFrame:
-    """What to add to a summary when some of its rows give way to others; one row per group that either has."""
-    entries = added.withColumn("sign", F.lit(1)).unionByName(removed.withColumn("sign", F.lit(-1)))
-    return summarize(entries, group, F.col("sign"))
-
-
 def corrected(summary: DataFrame, changes: DataFrame, group: str) -> DataFrame:
-    """The summary after a ``correction``, without the groups that have no rows left."""
+    """The summary after a correction, without the groups that have no rows left."""
     added_up = summary.unionByName(changes).groupBy(group).agg(*[F.sum(name).alias(name) for name in _FIGURES])
     return added_up.where(F.col("row_count") > 0)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import DRILL_SPLIT_DAY, RUN_TIME
 from tillhouse.functions.dates import day_of, moment
-from tillhouse.functions.missing import finite
+from tillhouse.functions.money import total_of
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.versions import is_current
@@ -162,7 +162,7 @@ def warehouse_first_run(
         .agg(
             F.count("*").alias("order_count"),
             or_zero(F.sum("lines")).alias("line_count"),
-            F.sum("total_price").alias("total_revenue"),
+            total_of("total_price").alias("total_revenue"),
             F.min("order_date").alias("first_order_date"),
         )
     )
@@ -204,10 +204,10 @@ def _control_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def amount(name: str) -> Column:
         column = _CONTROL_COLUMNS.get(name)
-        return finite((F.col(column) if column else is_current()).cast("double")).alias("amount")
+        return (F.col(column) if column else is_current()).cast("double").alias("amount")
 
     amounts = union_all(rows.select(F.lit(name).alias("table_name"), amount(name)) for name, rows in tables.items())
-    figures = amounts.groupBy("table_name").agg(F.count("*").alias("row_count"), F.sum("amount").alias("total"))
+    figures = amounts.groupBy("table_name").agg(F.count("*").alias("row_count"), total_of("amount").alias("total"))
     names = figures.sparkSession.tvf.explode(F.lit(list(tables))).toDF("table_name")
     total = F.when(F.col("table_name").isin(*_CONTROL_COLUMNS), F.col("total")).otherwise(or_zero("total"))
     return names.join(figures, "table_name", "left").withColumns({"row_count": or_zero("row_count"), "total": total})

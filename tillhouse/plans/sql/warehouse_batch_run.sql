@@ -34,14 +34,16 @@ SELECT 'customer_dim' AS table_name, (SELECT count(*) FROM customer_dim) AS rows
     count(*) FILTER (current_flag AND end_date IS NULL)::DOUBLE AS total
 FROM customer_versions
 UNION ALL
-SELECT 'product_dim', (SELECT count(*) FROM product_dim), count(*), sum(product_price) FILTER (isfinite(product_price))
+SELECT 'product_dim', (SELECT count(*) FROM product_dim), count(*),
+    sum(try_cast(product_price AS DECIMAL(18, 6)))::DOUBLE
 FROM merged_products
 UNION ALL
-SELECT 'order_fact', (SELECT count(*) FROM order_fact), count(*), sum(total_price) FILTER (isfinite(total_price))
+SELECT 'order_fact', (SELECT count(*) FROM order_fact), count(*),
+    sum(try_cast(total_price AS DECIMAL(18, 6)))::DOUBLE
 FROM merged_orders
 UNION ALL
 SELECT 'order_items_fact', (SELECT count(*) FROM order_items_fact), count(*),
-    sum(order_item_price) FILTER (isfinite(order_item_price))
+    sum(try_cast(order_item_price AS DECIMAL(18, 6)))::DOUBLE
 FROM merged_items
 UNION ALL
 SELECT 'inventory_fact', (SELECT count(*) FROM inventory_fact), count(*), sum(inventory_quantity::DOUBLE)

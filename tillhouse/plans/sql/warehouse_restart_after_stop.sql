@@ -22,10 +22,10 @@ SELECT 'customer_dim' AS table_name, count(*) AS row_count,
     count(*) FILTER (current_flag AND end_date IS NULL)::DOUBLE AS total
 FROM customer_versions
 UNION ALL
-SELECT 'product_dim', count(*), sum(product_price) FILTER (isfinite(product_price)) FROM merged_products
+SELECT 'product_dim', count(*), sum(try_cast(product_price AS DECIMAL(18, 6)))::DOUBLE FROM merged_products
 UNION ALL
-SELECT 'order_fact', count(*), sum(total_price) FILTER (isfinite(total_price)) FROM merged_orders
+SELECT 'order_fact', count(*), sum(try_cast(total_price AS DECIMAL(18, 6)))::DOUBLE FROM merged_orders
 UNION ALL
-SELECT 'order_items_fact', count(*), sum(order_item_price) FILTER (isfinite(order_item_price)) FROM merged_items
+SELECT 'order_items_fact', count(*), sum(try_cast(order_item_price AS DECIMAL(18, 6)))::DOUBLE FROM merged_items
 UNION ALL
 SELECT 'inventory_fact', count(*), sum(inventory_quantity::DOUBLE) FROM merged_inventory

@@ -27,7 +27,7 @@ def order_fact_renumber(spark: SparkSession, source: str, target: str | None = N
     order = [F.asc_nulls_last(name) for name in ("order_date", "order_id", "old_order_fact_id", "place_in_scan")]
     numbered = number_rows(rows, "number", Scratch(spark), order)
     renumbered = numbered.withColumn("order_fact_id", F.col("number").cast("string"))
-    warehouse.replace("order_fact", renumbered.select(*stored.columns))
+    warehouse.replace("order_fact", renumbered.select(*stored.columns), in_order=True)
     return renumbered.select("order_fact_id", "old_order_fact_id", "order_id", "order_date")
 
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.defaults import REPORT_DAY
 from tillhouse.functions.dates import days_between, moment, month_of
-from tillhouse.functions.missing import finite
-from tillhouse.functions.money import cents, from_cents
+from tillhouse.functions.money import cents, from_cents, total_of
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.running import sum_before
@@ -28,7 +27,7 @@ def revenue_per_customer(spark: SparkSession, source: str) -> DataFrame:
 
 def average_order_value_per_customer(spark: SparkSession, source: str) -> DataFrame:
     """Divide each customer's revenue by their number of orders, highest first."""
-    average = F.try_divide(F.sum(finite("total_price")), F.count("order_id")).alias("average_order_value")
+    average = F.try_divide(total_of("total_price"), F.count("order_id")).alias("average_order_value")
     orders = open_source(spark, source).read("order_fact")
     return orders.groupBy("customer_id").agg(average).orderBy(F.desc("average_order_value"))
 
@@ -46,7 +45,7 @@ def customer_spend_with_names(spark: SparkSession, source: str, current_only: bo
 
 
 def _revenue(order_fact: DataFrame) -> DataFrame:
-    return order_fact.groupBy("customer_id").agg(F.sum(finite("total_price")).alias("total_revenue"))
+    return order_fact.groupBy("customer_id").agg(total_of("total_price").alias("total_revenue"))
 
 
 def recency_frequency_revenue(order_fact: DataFrame, day: date) -> DataFrame:

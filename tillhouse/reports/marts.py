@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.missing import finite
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.joins import having_key, lookup
-from tillhouse.operators.summaries import corrected, correction, summarize
-from tillhouse.operators.upsert import upsert
+from tillhouse.operators.joins import having_key, lookup, union_all
+from tillhouse.operators.summaries import corrected, summarize
 from tillhouse.operators.winners import greatest_per_key
 from tillhouse.plans.customers import current_names
 from tillhouse.plans.orders import with_current_customer
@@ -67,8 +66,12 @@ def revenue_per_customer_refresh(spark: SparkSession, source: str, target: str |
     resolved = with_current_customer(winners(staged, ORDER), warehouse.read("customer_dim"))
     orders = scratch.save(resolved.select("order_id", "customer_id", cents("order_total_price").alias("amount")))
     replaced = scratch.save(having_key(stored, orders.select("order_id")))
-    changes = scratch.save(correction(replaced, upsert(replaced, orders, ORDER.key), "customer_id"))
-    warehouse.merge(REVENUE_SUMMARY, changes, ["customer_id"], partial(corrected, group="customer_id"), batch)
+    # A staged order counts once for each stored row that it replaces, and once if it is new.
+    copies = replaced.groupBy("order_id").agg(F.count("*").alias("times"))
+    entries = [orders.join(copies, "order_id", "left").fillna({"times": 1}), replaced.withColumn("times", F.lit(-1))]
+    changes = scratch.save(summarize(union_all(entries), "customer_id", F.col("times")))
+    correct = partial(corrected, changes=changes, group="customer_id")
+    warehouse.rewrite(REVENUE_SUMMARY, changes.select("customer_id"), correct, batch)
 
     before = warehouse.read(REVENUE_SUMMARY, before=batch).select("customer_id", F.struct("*").alias("before"))
     orders_before, revenue_before = or_zero("before.row_count"), or_zero("before.amount_sum")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.defaults import REPORT_DAY
 from tillhouse.functions.dates import moment, month_of
 from tillhouse.functions.missing import finite
-from tillhouse.functions.money import from_cents, sum_of_lines
+from tillhouse.functions.money import from_cents, sum_of_lines, total_of
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import having_key, lookup
 from tillhouse.operators.running import sum_before
@@ -62,11 +62,11 @@ def inventory_value_by_location(spark: SparkSession, source: str) -> DataFrame:
     so a product that is repeated on both sides doesn't multiply rows.
     """
     warehouse = open_source(spark, source)
-    prices = warehouse.read("product_dim").groupBy("product_id").agg(F.sum(finite("product_price")).alias("price"))
+    prices = warehouse.read("product_dim").groupBy("product_id").agg(total_of("product_price").alias("price"))
     return (
         lookup(warehouse.read("inventory_fact"), prices, "product_id", "inner")
         .groupBy("inventory_location_id")
-        .agg(F.sum(F.col("inventory_quantity") * F.col("price")).alias("total_inventory_value"))
+        .agg(total_of("price", F.col("inventory_quantity")).alias("total_inventory_value"))
         .orderBy(F.desc("total_inventory_value"))
     )
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, month_of
-from tillhouse.functions.missing import finite
-from tillhouse.functions.money import cents, from_cents
+from tillhouse.functions.money import cents, from_cents, total_of
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.series import every_day
 from tillhouse.plans.values import read_value_dims, with_values
@@ -45,13 +44,13 @@ def revenue_cube(spark: SparkSession, source: str) -> DataFrame:
     return (
         orders.withColumn("order_month", month_of("order_date"))
         .groupBy(*cell, "customer_id")
-        .agg(F.count("*").alias("orders"), F.sum(finite("total_price")).alias("amount"))
+        .agg(F.count("*").alias("orders"), total_of("total_price").alias("amount"))
         .cube(*cell)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
             F.sum("orders").alias("order_count"),
             F.count_distinct("customer_id").alias("customer_count"),
-            F.sum("amount").alias("revenue"),
+            total_of("amount").alias("revenue"),
         )
         .select("rolled_up", *cell, "order_count", "customer_count", "revenue")
     )

@@ -7,7 +7,7 @@ WITH labelled AS (
 )
 SELECT grouping(order_month, payment_method, shipping_method)::INT AS rolled_up,
     order_month, payment_method, shipping_method, count(*) AS order_count,
-    count(DISTINCT customer_id) AS customer_count, sum(total_price) FILTER (isfinite(total_price)) AS revenue
+    count(DISTINCT customer_id) AS customer_count, sum(try_cast(total_price AS DECIMAL(18, 6)))::DOUBLE AS revenue
 FROM labelled
 GROUP BY CUBE (order_month, payment_method, shipping_method)
 HAVING count(*) > 0

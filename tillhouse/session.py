@@ -13,7 +13,7 @@ TUNING = {
     # Join by hashing instead of sorting once a shuffle has shown that every partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A few megabytes are still worth several tasks when they are to be parsed or written to hundreds of days.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Rows take several times the room of their Parquet files, which matters when Spark decides to broadcast them.
     "spark.sql.sources.fileCompressionFactor": "3",
     # Streams drop no late row, so their state outgrows the heap.

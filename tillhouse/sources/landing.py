@@ -36,7 +36,7 @@ def is_header() -> Column:
 
 def is_malformed() -> Column:
     """Whether a parsed record can't be told apart into its feed's columns."""
-    return F.isnotnull("reason") & (F.col("reason") != UNREADABLE_NUMBER)
+    return F.isnotnull("flaw")
 
 
 def is_short() -> Column:
@@ -46,12 +46,13 @@ def is_short() -> Column:
 
 def parse(records: DataFrame) -> DataFrame:
     """The records with their decoded ``fields`` and the ``reason`` why they can't be staged, null if they can."""
-    reason = (
-        F.when(has_open_quote(F.col("record")), OPEN_QUOTE)
-        .when(F.size("fields") > _column_count(), SURPLUS_FIELDS)
-        .when(by_feed(lambda feed: has_unreadable_number(feed, field_texts(feed))), UNREADABLE_NUMBER)
+    flaw = F.when(has_open_quote(F.col("record")), OPEN_QUOTE).when(F.size("fields") > _column_count(), SURPLUS_FIELDS)
+    unreadable = F.when(by_feed(lambda feed: has_unreadable_number(feed, field_texts(feed))), UNREADABLE_NUMBER)
+    return (
+        records.withColumn("fields", split_fields(F.col("record")))
+        .withColumn("flaw", flaw)
+        .withColumn("reason", F.coalesce("flaw", unreadable))
     )
-    return records.withColumn("fields", split_fields(F.col("record"))).withColumn("reason", reason)
 
 
 def field_texts(feed: Feed) -> dict[str, Column]:

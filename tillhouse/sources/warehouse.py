@@ -15,8 +15,9 @@ from __future__ import annotations
 import json
 import logging
 import uuid
+import zlib
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import accumulate
 
@@ -118,7 +119,10 @@ class Warehouse:
         return self._scan(name, added).select(*listing.columns)
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The rows of an input table as a stream: those that are there, then those of every file that is added."""
+        """The rows of an input table as a stream: those that are there, then those of every file that is added.
+
+        The rows of a write that was repeated come twice. The streams' results don't depend on repeats.
+        """
         holder = self._holder(name)
         if holder is None:
             raise LookupError(f"there is no table {name} in {self.root}")
@@ -152,11 +156,11 @@ class Warehouse:
         if not self._wrote(name):
             self.replace(name, self.read(name))
 
-    def replace(self, name: str, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make the rows the whole table."""
+    def replace(self, name: str, rows: DataFrame, batch: Batch | None = None, in_order: bool = False) -> None:
+        """Make the rows the whole table. Rows that are ``in_order`` of its partitions are written without a shuffle."""
         listing = self._latest(name)
         if not listing.took(batch):
-            self._add(name, replace(listing, paths=[]), rows, batch)
+            self._add(name, replace(listing, paths=[]), rows, batch, in_order)
 
     def append(self, name: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to the table, creating it if need be."""
@@ -175,9 +179,10 @@ class Warehouse:
             self.replace(name, change(self.read(name)), batch)
         elif not listing.took(batch):
             table = self._scan(name, listing)
-            touched = _files_holding(table, keys) if listing.paths else set()
+            files = [_within_table(file) for file in table.inputFiles()]
+            touched = _files_holding(table, files, keys)
             stored = self._scan(name, replace(listing, paths=sorted(touched))).select(*listing.columns)
-            kept = _paths_without(listing.paths, map(_within_table, table.inputFiles()), touched)
+            kept = _paths_without(listing.paths, files, touched)
             self._add(name, replace(listing, paths=kept), change(stored), batch)
 
     def merge(
@@ -216,12 +221,12 @@ class Warehouse:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*[literal_path(f"{self.root}/{name}/{path}") for path in listing.paths])
 
-    def _add(self, name: str, listing: _Listing, rows: DataFrame, batch: Batch | None) -> None:
+    def _add(self, name: str, listing: _Listing, rows: DataFrame, batch: Batch | None, in_order: bool = False) -> None:
         folder, writer = _new_run_folder(), rows.write
         if name in PARTITIONING:
+            column, dated = PARTITIONING[name].column, _with_partition(name, rows)
             # Rebalancing gives a partition few files, yet splits one that is too large for a single task.
-            column = PARTITIONING[name].column
-            writer = _with_partition(name, rows).hint("rebalance", column).write.partitionBy(column)
+            writer = (dated if in_order else dated.hint("rebalance", column)).write.partitionBy(column)
         writer.parquet(f"{self.root}/{name}/{folder}")
         schema = rows.schema.toNullable().jsonValue()
         self._publish(name, replace(listing, schema=schema, paths=[*listing.paths, folder]), batch)
@@ -262,13 +267,17 @@ def _with_partition(name: str, rows: DataFrame) -> DataFrame:
     return rows.withColumn(partitioning.column, F.expr(partitioning.expression))
 
 
-def _files_holding(table: DataFrame, keys: DataFrame) -> set[str]:
-    """Reads only the key columns, and returns at most as many paths as Spark has listed for the scan."""
-    found = having_key(table.select(*keys.columns, "_metadata.file_path"), keys, match_nulls=True)
-    return {_within_table(path) for (path,) in found.select("file_path").distinct().collect()}
+def _files_holding(table: DataFrame, files: Collection[str], keys: DataFrame) -> set[str]:
+    """Reads only the key columns. A row carries a checksum instead of its long path; a clash just adds a file."""
+    if not files:
+        return set()
+    path = F.concat(F.lit("run="), F.substring_index("_metadata.file_path", "/run=", -1))
+    found = having_key(table.select(*keys.columns, F.crc32(path.cast("binary")).alias("_file")), keys, match_nulls=True)
+    checksums = {checksum for (checksum,) in found.select("_file").distinct().collect()}
+    return {file for file in files if zlib.crc32(file.encode()) in checksums}
 
 
-def _paths_without(paths: Collection[str], files: Iterable[str], dropped: Collection[str]) -> list[str]:
+def _paths_without(paths: Collection[str], files: Collection[str], dropped: Collection[str]) -> list[str]:
     """What is left of the paths, which hold these files, without the dropped ones. Intact folders stay one path."""
     broken = {folder for path in [*paths, *dropped] for folder in _downwards(path)[:-1]}
     kept = (file for file in files if file not in dropped)
