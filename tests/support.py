@@ -31,7 +31,9 @@ def write_tables(folder, tables):
     for name, rows in tables.items():
         table = Path(folder, f"{name}.parquet")
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(rows, SCHEMAS[name]), table / f"part-{len(list(table.iterdir()))}.parquet")
+        # A stream that is running must not see the file before it is whole.
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), table / "_draft")
+        (table / "_draft").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
     return str(folder)
 
 

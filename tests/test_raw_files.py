@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_shop import odd_shop
-from tests.support import bag, frame, rows_of, write_tables
+from tests.support import bag, frame, rows_of, settings, write_tables
 from tillhouse import plans
 from tillhouse.functions.delimited import has_open_quote, split_fields, split_records
 from tillhouse.schema import CUSTOMER
@@ -64,13 +64,14 @@ def test_a_very_long_field_is_kept_whole(spark):
     assert files.select(F.transform(split_records(F.col("content")), decoded)).first()[0] == read_slowly(content)
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 3, 1000])
-def test_a_file_in_a_folder_may_be_cut_at_any_line(spark, tmp_path, lines_per_chunk):
+@pytest.mark.parametrize(("lines_per_chunk", "bytes_per_task"), [(1, "1m"), (3, "1m"), (1000, "1m"), (1000, "40")])
+def test_a_file_in_a_folder_may_be_cut_at_any_line(spark, tmp_path, lines_per_chunk, bytes_per_task):
     contents = [f"file {number}\n{content}\n" for number, content in enumerate(scrambled(120, 60))]
     (tmp_path / "order").mkdir()
     for number, content in enumerate(contents):
         (tmp_path / "order" / f"{number}.csv").write_bytes(content.encode())
-    records = read_raw_folder(spark, str(tmp_path), lines_per_chunk)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": bytes_per_task, "spark.sql.files.openCostInBytes": "0"}):
+        records = read_raw_folder(spark, str(tmp_path), lines_per_chunk)
     files = {}
     for file_id, record_no, fields in rows_of(records.select("file_id", "record_no", decoded(F.col("record")))):
         assert files.setdefault(file_id, {}).setdefault(record_no, fields) is fields

@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from tests.odd_shop import STORED_VALUES, odd_shop
 from tests.support import bag, frame, plan_of, rows_of, run_sql, write_tables
 from tillhouse import reports
 from tillhouse.jobs import plain_sql
@@ -28,6 +29,13 @@ def test_customers_come_by_id_and_can_be_narrowed_to_current_names(spark, odd):
     assert bag(narrowed.drop("average_order_value")) == bag(run_sql(odd, current))
 
 
+def test_tables_can_be_asked_in_sql(spark, odd):
+    statement = "SELECT payment_method, count(*) FROM order_fact JOIN payment_method_dim USING (payment_method_id)"
+    methods = Counter(row[6] for row in odd_shop()["order_fact"])
+    expected = [(value, methods[f"payment_method_{value}"]) for value in STORED_VALUES]
+    assert bag(reports.ad_hoc_query(spark, odd, f"{statement} GROUP BY ALL")) == bag(expected)
+
+
 def test_scans_read_only_what_they_need(spark, small_shop):
     revenue = plan_of(reports.revenue_per_customer(spark, small_shop))
     assert "ReadSchema: struct<customer_id:string,total_price:double>" in revenue and "partial_sum" in revenue

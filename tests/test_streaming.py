@@ -1,9 +1,12 @@
 """A stream's result doesn't depend on the order of arrival, on batch boundaries, or on failures in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.odd_shop import odd_shop
+from tests.odd_shop import LOADS, odd_shop
 from tests.support import bag, failing_to_publish, plan_of, rows_of, run_sql, write_tables
 from tillhouse import plans, streaming
 from tillhouse.jobs import plain_sql
@@ -61,6 +64,27 @@ def test_ingested_files_are_staged_once_and_feed_other_streams(spark, odd, tmp_p
     assert bag(counts) == bag(run_sql(copy, plain_sql(streaming.stream_order_status_counts)))
 
 
+def test_a_polling_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path, target, warehouse):
+    def deliver(quantity, load):
+        return write_tables(tmp_path, {"stg_inventory_data": [("S1", "P1", quantity, "L1", load)]})
+
+    def wait_for(alert):
+        deadline = time.monotonic() + 120
+        while not (warehouse.exists("stockout_alerts") and rows_of(warehouse.read("stockout_alerts")) == [alert]):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.3)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(streaming.stream_stockout_alerts, spark, deliver(0, LOADS[0]), target, poll_seconds=1)
+        try:
+            wait_for(("S1", "P1", LOADS[0], None, 1))
+            deliver(5, LOADS[1])
+            wait_for(("S1", "P1", LOADS[0], LOADS[1], 1))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_hot_keys_can_be_split_within_a_batch(spark, odd, warehouse):
     def check(rows, batch):
         assert "AdaptiveSparkPlan" in plan_of(rows.distinct())

@@ -33,7 +33,11 @@ def customer_dim_as_of(spark: SparkSession, source: str, time: datetime = HISTOR
 
 
 def orders_with_customer_at_order_date(spark: SparkSession, source: str) -> DataFrame:
-    """Attach to each order the name and email that its customer had on the order date."""
+    """Attach to each order the name and email that its customer had on the order date.
+
+    Every order row comes back once. Of overlapping versions the one that started last counts, and an order that falls
+    into none gets nulls.
+    """
     warehouse = open_source(spark, source)
     orders = warehouse.read("order_fact").select("order_fact_id", "order_id", "customer_id", "order_date")
     versions = warehouse.read("customer_dim").drop("customer_phone", "current_flag")
@@ -46,7 +50,11 @@ def orders_with_customer_at_order_date(spark: SparkSession, source: str) -> Data
 
 
 def customer_change_log(spark: SparkSession, source: str) -> DataFrame:
-    """List which attribute of which customer changed when, from what to what."""
+    """List which attribute of which customer changed when, from what to what.
+
+    Each version is compared with the one that started before it, whatever their flags and gaps. A change of case or
+    spaces is a change.
+    """
 
     def change(name: str) -> Column:
         old_value, new_value = F.col("previous")[name], F.col(name)
@@ -62,7 +70,11 @@ def customer_change_log(spark: SparkSession, source: str) -> DataFrame:
 
 
 def customer_dim_compact(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Repair the customer history: drop repeats and versions that change nothing, and close gaps and overlaps."""
+    """Repair the customer history: drop repeats and versions that change nothing, and close gaps and overlaps.
+
+    Each version then ends where the next starts, and only an open last one is current. Rows without a customer id go to
+    a side table.
+    """
     warehouse = open_target(spark, source, target)
     rows = _identified(warehouse)
     last_rows = greatest_per_key(
@@ -77,7 +89,10 @@ def customer_dim_compact(spark: SparkSession, source: str, target: str | None =
 
 
 def customer_dim_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Find the customers whose history is broken: no single current row, repeats, overlaps, gaps or wrong flags."""
+    """Find the customers whose history is broken: no single current row, repeats, overlaps, gaps or wrong flags.
+
+    Each kind of flaw is counted in a column of its own. Periods without length neither overlap nor fill a gap.
+    """
     rows = _identified(open_source(spark, source))
     flaws = {
         "repeated_rows": F.sum(F.col("count") - 1),

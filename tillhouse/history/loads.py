@@ -22,7 +22,10 @@ DAILY_STOCK = "inventory_daily_snapshot"
 
 
 def product_price_history(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Turn the staged product loads into price versions, each with its period and the price before it."""
+    """Turn the staged product loads into price versions, each with its period and the price before it.
+
+    Rows without a usable price are skipped. The price before a product's first version is the one in the dimension.
+    """
     warehouse = open_target(spark, source, target)
     versions = _runs_of(warehouse, PRODUCT, "product_price")
     stored = product_prices(warehouse.read("product_dim")).withColumnRenamed("product_price", "stored_price")
@@ -38,7 +41,10 @@ def product_price_history(spark: SparkSession, source: str, target: str | None =
 
 
 def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
-    """Count how orders move from one status to the next across loads, and how many hours that takes on average."""
+    """Count how orders move from one status to the next across loads, and how many hours that takes on average.
+
+    A status lasts from the first load that has it to the first load that has another. Steps backwards count too.
+    """
     stays = _runs_of(open_source(spark, source), ORDER, "order_status")
     seconds = seconds_between(LOAD_TIME, F.col("next")[LOAD_TIME]).cast("double")
     return (
@@ -60,7 +66,10 @@ def _runs_of(warehouse: Warehouse, feed: Feed, column: str) -> DataFrame:
 
 
 def inventory_daily_snapshot(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write and return the stock per location at the end of every day that the staged counts span."""
+    """Write and return the stock per location at the end of every day that the staged counts span.
+
+    A position is one product on one shelf. It starts from its stored row, and is empty at a quantity of 0 or less.
+    """
     warehouse = open_target(spark, source, target)
     staged = warehouse.read(INVENTORY.staging_table)
     first_day, last_day = staged.agg(F.min(day_of(LOAD_TIME)), F.max(day_of(LOAD_TIME))).first()

@@ -37,6 +37,8 @@ LEVELS = ("whole name", "given name", "family name", "nothing")
 # The first guess at how often the names of one person agree that far.
 _GUESS = np.array([0.6, 0.2, 0.15, 0.05])
 _FITTING_STEPS = 500
+# Customers who share a contact and agree in a part of their names.
+_GROUP = ("kind", "digits", "contact", "level", "agreed")
 _COMPARABLE = {"customer_name": comparable_name, "customer_email": comparable_email, "customer_phone": comparable_phone}
 
 # The kind of a shared contact, and the number of digits in the number of customers who have it.
@@ -58,16 +60,8 @@ def customer_match_model(
         names = _name_parts(sightings)
         sharing = _by_level(scratch.save(_shared_contacts(names)))
         groups = scratch.save(_groups(sharing))
-        everyone = _by_level(names.select("customer_id", "given", "family").distinct())
-        by_chance = _count_pairs(everyone.groupBy("level", "agreed").agg(F.count("*").alias("names")))[()]
-        model = fit(_count_pairs(groups, "kind", "digits"), by_chance)
-        rows = [(*evidence, *chance) for evidence in model for chance in zip(LEVELS, model[evidence].tolist())]
-        probabilities = literal_rows(spark, rows, "kind string, digits int, level string, probability double")
-
-        # All in a group match at least as well as its level says. So linking each to the least id connects the same
-        # people as linking all with all.
-        offers = lookup(sharing, groups.where("has_several_ids"), ["kind", "digits", "contact", "level", "agreed"])
-        offers = scratch.save(lookup(offers.dropna(subset="least_id"), probabilities, ["kind", "digits", "level"]))
+        probabilities = _learn(names, groups)
+        offers = scratch.save(_offers(sharing, groups, probabilities))
         links = offers.where(F.col("probability") >= min_probability).select("customer_id", "least_id")
         people = connected_components(links, scratch).toDF("customer_id", "person")
         members = lookup(_profiles(sightings), people, "customer_id")
@@ -135,13 +129,31 @@ def _by_level(names: DataFrame) -> DataFrame:
 
 
 def _groups(sharing: DataFrame) -> DataFrame:
-    return sharing.groupBy("kind", "digits", "contact", "level", "agreed").agg(
+    return sharing.groupBy(*_GROUP).agg(
         F.count("*").alias("names"),
         F.min("customer_id").alias("least_id"),
         (F.min("customer_id") != F.max("customer_id")).alias("has_several_ids"),
     )
 
 
+def _learn(names: DataFrame, groups: DataFrame) -> DataFrame:
+    """The fitted model as a table of a few rows."""
+    everyone = _by_level(names.select("customer_id", "given", "family").distinct())
+    by_chance = _count_pairs(everyone.groupBy("level", "agreed").agg(F.count("*").alias("names")))[()]
+    model = fit(_count_pairs(groups, "kind", "digits"), by_chance)
+    rows = [(*evidence, *chance) for evidence in model for chance in zip(LEVELS, model[evidence].tolist())]
+    return literal_rows(names.sparkSession, rows, "kind string, digits int, level string, probability double")
+
+
+def _offers(sharing: DataFrame, groups: DataFrame, probabilities: DataFrame) -> DataFrame:
+    """Each customer with the ``least_id`` of each of their groups and the ``probability`` of a match within it.
+
+    All in a group match at least that well, so linking each to one of them connects the same people as linking all.
+    """
+    met = lookup(sharing, groups.where("has_several_ids"), _GROUP, "inner")
+    return lookup(met, probabilities, ["kind", "digits", "level"]).select("customer_id", "least_id", "probability")
+
+
 def _count_pairs(groups: DataFrame, *by: str) -> dict[tuple, np.ndarray]:
     """The number of pairs of ``names`` that agree at exactly each level, a few numbers however many the groups."""
     pairs = F.sum(F.col("names") * (F.col("names") - 1.0) / 2)

@@ -15,7 +15,11 @@ from tillhouse.sources.warehouse import open_source
 
 
 def similar_customer_names(spark: SparkSession, source: str) -> DataFrame:
-    """Find all pairs of current customers whose names are equal or one typo apart, as candidates for merging."""
+    """Find all pairs of current customers whose names are equal or one typo apart, as candidates for merging.
+
+    Case and extra spaces don't count, accents do. Each pair comes once, the lesser id first, with the ``distance`` 0 or
+    1.
+    """
     current = open_source(spark, source).read("customer_dim").where(is_current())
     names = current.select("customer_id", comparable_name("customer_name").alias("name")).dropna().distinct()
     return similar_pairs(names)

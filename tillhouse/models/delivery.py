@@ -22,7 +22,10 @@ MODEL = "delivery_days_model"
 def delivery_days_model(
     spark: SparkSession, source: str, target: str | None = None, holdout_day: date = HOLDOUT_DAY
 ) -> DataFrame:
-    """Learn lead times from the deliveries before a day, and set the prediction against the fact for later orders."""
+    """Learn lead times from the deliveries before a day, and set the prediction against the fact for later orders.
+
+    ``actual_days`` is null while an order is undelivered. The model is saved, for ``score`` to use on new orders.
+    """
     warehouse = open_target(spark, source, target)
     model = train(warehouse.read("order_fact", where=F.col("delivery_date") < moment(holdout_day)))
     save_model(warehouse, MODEL, model)

@@ -23,7 +23,11 @@ HORIZON_DAYS = 90
 def repeat_purchase_model(
     spark: SparkSession, source: str, target: str | None = None, cutoff: date = REPEAT_CUTOFF_DAY
 ) -> DataFrame:
-    """Learn how likely each customer is to order within 90 days from the cutoff, and show whether they did."""
+    """Learn how likely each customer is to order within 90 days from the cutoff, and show whether they did.
+
+    Only the dates of orders before the cutoff go into the probability. The model is saved, for ``score`` to use on
+    later days.
+    """
     warehouse = open_target(spark, source, target)
     orders = warehouse.read("order_fact")
     model = train(orders, cutoff)

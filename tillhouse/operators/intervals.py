@@ -9,7 +9,7 @@ from tillhouse.functions.dates import day_of, midnight_of, seconds_between
 from tillhouse.operators.joins import having_key, lacking_key, lookup
 from tillhouse.sources.scratch import Scratch
 
-# A key with up to this many versions carries them along as an array.
+# Up to this many versions of a key are gathered in an array and tried one by one.
 SHORT_HISTORY = 64
 
 # A time is numbered by its day in the upper bits and its microsecond of the day in the lower ones.
@@ -39,12 +39,23 @@ def with_version_at(
 
 
 def _from_arrays(rows: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
-    def is_valid(version: Column) -> Column:
-        return (version.start_date <= F.col(time)) & (version.end_date.isNull() | (version.end_date > F.col(time)))
+    """Cut each short history into periods that don't overlap, each with its winner, so that a row matches only one."""
+    since, until, history = F.col("_since"), F.col("_until"), F.col("history")
 
-    histories = versions.groupBy(key).agg(F.collect_list("version").alias("_history"))
-    best = F.array_max(F.filter("_history", is_valid))
-    return lookup(rows, histories, key).withColumn("version", best).drop("_history")
+    def is_valid(version: Column) -> Column:
+        return (version.start_date <= since) & (version.end_date.isNull() | (version.end_date > since))
+
+    periods = (
+        versions.groupBy(key)
+        .agg(F.collect_list("version").alias("history"))
+        .withColumn("cuts", F.sort_array(F.array_compact(F.array_union(history.start_date, history.end_date))))
+        .select("*", F.posexplode("cuts").alias("cut_no", "_since"))
+        .withColumn("_until", F.get("cuts", F.col("cut_no") + 1))
+        .withColumn("version", F.array_max(F.filter(history, is_valid)))
+        .select(key, since, until, "version")
+    )
+    within = [since <= F.col(time), until.isNull() | (until > F.col(time))]
+    return lookup(rows, periods, key, only_if=within).drop("_since", "_until")
 
 
 def _from_blocks(times: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:

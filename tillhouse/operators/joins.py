@@ -11,19 +11,24 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str | Sequence[str], how: str = "left", match_nulls: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    key: str | Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    only_if: Sequence[Column] = (),
 ) -> DataFrame:
-    """The rows with the other columns of ``table``, matched on the ``key`` columns that both have."""
+    """The rows with the other columns of ``table``, matched on the ``key`` columns that both have and ``only_if``."""
     renamed = {name: f"_sought_{name}" for name in ([key] if isinstance(key, str) else key)}
     if not match_nulls:
         table = table.where(reduce(lambda left, right: left & right, [F.isnotnull(name) for name in renamed]))
-    same_key = [F.col(name).eqNullSafe(F.col(sought)) for name, sought in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    same_key = [F.equal_null(name, sought) for name, sought in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), [*same_key, *only_if], how).drop(*renamed.values())
 
 
 def having_key(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> DataFrame:

@@ -78,7 +78,11 @@ def log_entries(staged: DataFrame, stored: DataFrame, feed: Feed) -> DataFrame:
 
 
 def warehouse_backlog_catch_up(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply the staged load days that the log doesn't list yet, in date order, and return the log."""
+    """Apply the staged load days that the log doesn't list yet, in date order, and return the log.
+
+    The log has one row per load day and feed, and divides its staged rows into rejected ones, those superseded by
+    another row of that day, and one for each new and each known key.
+    """
     warehouse = open_target(spark, source, target)
     create_missing(warehouse)
     warehouse.create(LOAD_LOG, _LOG_SCHEMA)

@@ -151,7 +151,11 @@ def warehouse_first_run(
     raw_folder: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Build a warehouse from raw files alone, and report each customer's orders and revenue from the new tables."""
+    """Build a warehouse from raw files alone, and report each customer's orders and revenue from the new tables.
+
+    Tables that the source may already have are ignored. Orders whose customer isn't in the files come under a null
+    customer.
+    """
     warehouse = open_target(spark, source, target)
     create_missing(Warehouse(spark, warehouse.root))
     run_batch(warehouse, raw_folder, run_time)

@@ -69,14 +69,21 @@ def version_every_load(dimension: DataFrame, staged: DataFrame, batch_day: date)
 def customer_dim_scd2(
     spark: SparkSession, source: str, target: str | None = None, batch_day: date = BATCH_DAY
 ) -> DataFrame:
-    """Apply the staged customers as one batch: close the versions that changed, open new ones, keep the history."""
+    """Apply the staged customers as one batch: close the versions that changed, open new ones, keep the history.
+
+    A customer who comes unchanged or not at all keeps their rows, so the batch is safe to repeat. Returns the whole
+    dimension.
+    """
     warehouse = open_target(spark, source, target)
     staged = warehouse.read(CUSTOMER.staging_table)
     return _apply(warehouse, staged, batch_versions(staged, batch_day))
 
 
 def customer_dim_history_replay(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Apply many staged customer loads as if day by day, keeping every version in between, in a single pass."""
+    """Apply many staged customer loads as if day by day, keeping every version in between, in a single pass.
+
+    Versions start and end at the midnight of their load day. A change that is later undone gives two new versions.
+    """
     warehouse = open_target(spark, source, target)
     staged = warehouse.read(CUSTOMER.staging_table)
     return _apply(warehouse, staged, daily_versions(staged))

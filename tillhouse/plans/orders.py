@@ -104,7 +104,11 @@ def day_movements(order_fact: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def resolve_staged_orders(spark: SparkSession, source: str) -> DataFrame:
-    """Give every staged order row typed dates and the keys of all five dimensions, without multiplying rows."""
+    """Give every staged order row typed dates and the keys of all five dimensions, without multiplying rows.
+
+    Whatever can't be resolved is null. ``customer_versions`` tells how many rows a plain join to the customer dimension
+    would have made of the order.
+    """
     warehouse = open_source(spark, source)
     customers = (
         warehouse.read("customer_dim")
@@ -126,7 +130,11 @@ def resolve_staged_orders(spark: SparkSession, source: str) -> DataFrame:
 def order_fact_upsert(
     spark: SparkSession, source: str, target: str | None = None, strict_dates: bool = False
 ) -> DataFrame:
-    """Merge the staged orders into the order fact, updating known orders and adding new ones, and return it."""
+    """Merge the staged orders into the order fact, updating known orders and adding new ones, and return it.
+
+    Stored rows keep their ``order_fact_id``, addresses and payment status. New orders get ids that count on without
+    gaps from the greatest stored one.
+    """
     warehouse = open_target(spark, source, target)
     create_missing(warehouse)
     _merge_staged(warehouse, strict_dates)
@@ -134,7 +142,10 @@ def order_fact_upsert(
 
 
 def order_fact_partition_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Merge the staged orders into the days of the order fact that they touch, and tell what happened to each day."""
+    """Merge the staged orders into the days of the order fact that they touch, and tell what happened to each day.
+
+    An order whose date changes moves out of one day and into another. Undated orders form one day of their own.
+    """
     warehouse = open_target(spark, source, target)
     create_missing(warehouse)
     warehouse.adopt(ORDER.stored_table)

@@ -16,7 +16,10 @@ from tillhouse.sources.warehouse import open_source
 
 
 def late_order_arrivals(spark: SparkSession, source: str, late_after_days: int = 7) -> DataFrame:
-    """Measure per load day how long after their date new orders arrive: that far back reports can still change."""
+    """Measure per load day how long after their date new orders arrive: that far back reports can still change.
+
+    An order that the fact lacks counts once, on its first load day and with the earliest date given on that day.
+    """
     warehouse = open_source(spark, source)
     order_day = day_of(parse_feed_date("order_date"))
     # The least of these is the order's first load day with the earliest date given on that day.
@@ -38,7 +41,10 @@ def late_order_arrivals(spark: SparkSession, source: str, late_after_days: int =
 
 
 def late_arriving_customers(spark: SparkSession, source: str) -> DataFrame:
-    """Find the customers whose orders were loaded before their own record, and how many orders wait for their key."""
+    """Find the customers whose orders were loaded before their own record, and how many orders wait for their key.
+
+    A record that comes on the same load day is in time. If it never came, ``customer_day`` and ``wait_days`` are null.
+    """
     warehouse = open_source(spark, source)
     first_day = F.min(day_of(LOAD_TIME))
     orders = (

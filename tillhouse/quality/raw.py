@@ -15,7 +15,10 @@ from tillhouse.sources.warehouse import open_source
 
 
 def landing_file_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Check every uploaded file: its header, how many records it has, how many are bad, and whether it came before."""
+    """Check every uploaded file: its header, how many records it has, how many are bad, and whether it came before.
+
+    ``duplicate_of`` is the first file of the same feed with the same content, unless there are no records in it.
+    """
     files = open_source(spark, source).read("landing_files").drop("uploaded_at")
     is_record = ~landing.is_header()
     expected_header = landing.by_feed(lambda feed: ",".join(feed.columns))
@@ -38,7 +41,11 @@ def landing_file_audit(spark: SparkSession, source: str) -> DataFrame:
 
 
 def infer_feed_column_types(spark: SparkSession, source: str, raw_folder: str | None = None) -> DataFrame:
-    """Show which type a guessing reader would give each raw column, and how many leading zeros it would drop."""
+    """Show which type a guessing reader would give each raw column, and how many leading zeros it would drop.
+
+    One text value makes a column a string, and one missing value turns whole numbers into doubles. That is how the id
+    ``1234`` becomes ``1234.0`` in one file and stops joining.
+    """
     parsed = landing.parse(raw_records(open_source(spark, source), raw_folder))
     names = F.when(~landing.is_malformed(), landing.by_feed(lambda feed: F.lit(feed.columns)))
     values = parsed.select("feed", "fields", F.posexplode(names).alias("position", "column_name"))

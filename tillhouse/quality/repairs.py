@@ -17,7 +17,10 @@ REMOVED_ORDER_ROWS = "order_fact_removed"
 
 
 def order_fact_renumber(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Give the order fact unique, gapless ids in the order of its dates, and return each new id with the old one."""
+    """Give the order fact unique, gapless ids in the order of its dates, and return each new id with the old one.
+
+    Within a date the order id and then the old id decide. Nulls come last.
+    """
     warehouse = open_target(spark, source, target)
     stored = warehouse.read("order_fact")
     # A row's place in the scan lets even a great many equal rows be divided among slices.

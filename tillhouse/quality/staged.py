@@ -97,7 +97,10 @@ def value_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
 
 
 def order_date_strict_check(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """List the staged date texts that aren't dates, and write for each load whether a strict run would fail on it."""
+    """List the staged date texts that aren't dates, and write for each load whether a strict run would fail on it.
+
+    Missing dates pass. Only a bad payment or shipping date ``blocks_load``.
+    """
     warehouse = open_target(spark, source, target)
     staged = warehouse.read(ORDER.staging_table)
     blocked = F.bool_or(F.greatest(*map(_is_bad_date, STRICT_ORDER_DATES)))
@@ -113,7 +116,11 @@ def _is_bad_date(text: str) -> Column:
 
 
 def order_change_feed(spark: SparkSession, source: str) -> DataFrame:
-    """Preview a batch: tell for each staged order whether it is new, changed or unchanged, and in which columns."""
+    """Preview a batch: tell for each staged order whether it is new, changed or unchanged, and in which columns.
+
+    The order's winning row is compared with all its stored rows, methods and statuses by value and not by id. Nothing
+    is written.
+    """
     warehouse = open_source(spark, source)
     staged = winners(warehouse.read(ORDER.staging_table), ORDER).select(
         "order_id",

@@ -24,7 +24,10 @@ RELATIONS = {
 
 
 def referential_integrity_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Count, for every relation in the warehouse, the fact rows whose key is null or leads nowhere."""
+    """Count, for every relation in the warehouse, the fact rows whose key is null or leads nowhere.
+
+    ``orphan_keys`` are the distinct keys among the ``orphan_rows``. Any version of a customer counts as known.
+    """
     warehouse = open_source(spark, source)
     return union_all(_audit_key(warehouse, key, relations) for key, relations in RELATIONS.items())
 
@@ -69,7 +72,11 @@ def stored_key_repeats(spark: SparkSession, source: str) -> DataFrame:
 
 
 def order_total_reconciliation(spark: SparkSession, source: str) -> DataFrame:
-    """Find the orders whose total disagrees with their lines, orders without lines, and lines without an order."""
+    """Find the orders whose total disagrees with their lines, orders without lines, and lines without an order.
+
+    Totals are compared in cents. An order is ``unpriced`` if its total or the amount of any line is unknown. Orders
+    that agree are left out.
+    """
     warehouse = open_source(spark, source)
     is_unpriced = F.isnull("order_quantity") | finite("order_item_price").isNull()
     orders = (

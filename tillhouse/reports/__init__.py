@@ -1,5 +1,6 @@
 """What analysts ask of the stored tables."""
 
+from tillhouse.reports.ad_hoc import ad_hoc_query
 from tillhouse.reports.baskets import frequent_product_sets, products_bought_together
 from tillhouse.reports.customers import (
     average_order_value_per_customer,
@@ -21,6 +22,7 @@ from tillhouse.reports.revenue import daily_revenue_trend, revenue_cube
 from tillhouse.reports.shipping import delivery_lead_times, orders_in_transit_per_day
 
 __all__ = [
+    "ad_hoc_query",
     "approx_active_customers",
     "approx_best_sellers",
     "approx_order_value_quantiles",

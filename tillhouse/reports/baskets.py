@@ -73,7 +73,11 @@ class Baskets:
 
 
 def products_bought_together(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
-    """Rank for each product the products most often ordered with it, with confidence and lift."""
+    """Rank for each product the products most often ordered with it, with confidence and lift.
+
+    ``confidence`` is the share of the product's baskets that hold the other one too, and ``lift`` is how many times
+    more that is than chance.
+    """
     baskets = Baskets.of(open_source(spark, source).read("order_items_fact"), Scratch(spark))
     holding = baskets.per_product()
     partners = lookup(top_partners(baskets, count), holding, "product_id")
@@ -86,7 +90,10 @@ def products_bought_together(spark: SparkSession, source: str, count: int = 5) -
 
 
 def frequent_product_sets(spark: SparkSession, source: str, min_orders: int = 10, max_size: int = 5) -> DataFrame:
-    """Find all sets of products that are often ordered together, as candidates for bundles."""
+    """Find all sets of products that are often ordered together, as candidates for bundles.
+
+    A set counts if at least ``min_orders`` baskets hold it. The sets inside a larger one are listed too.
+    """
     lines = open_source(spark, source).read("order_items_fact")
     return frequent_sets(lines, min_orders, max_size, Scratch(spark)).select(
         F.array_join("products", ",").alias("product_ids"), F.size("products").alias("set_size"), "order_count"

@@ -21,12 +21,18 @@ _SCORES = 5
 
 
 def revenue_per_customer(spark: SparkSession, source: str) -> DataFrame:
-    """Sum the revenue of each customer, highest first."""
+    """Sum the revenue of each customer, highest first.
+
+    Every stored row counts, whatever its status. Orders without a customer form one group.
+    """
     return _revenue(open_source(spark, source).read("order_fact")).orderBy(F.desc("total_revenue"))
 
 
 def average_order_value_per_customer(spark: SparkSession, source: str) -> DataFrame:
-    """Divide each customer's revenue by their number of orders, highest first."""
+    """Divide each customer's revenue by their number of orders, highest first.
+
+    An order without a usable price still counts as an order. Without any price or any order id the result is null.
+    """
     average = F.try_divide(total_of("total_price"), F.count("order_id")).alias("average_order_value")
     orders = open_source(spark, source).read("order_fact")
     return orders.groupBy("customer_id").agg(average).orderBy(F.desc("average_order_value"))

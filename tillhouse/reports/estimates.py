@@ -40,7 +40,10 @@ def approx_active_customers(spark: SparkSession, source: str, period_days: int =
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of the order value per month and payment method."""
+    """Estimate the median, 90th and 99th percentile of the order value per month and payment method.
+
+    Each estimate is a price that occurs in the group, and ``order_count`` is exact.
+    """
     warehouse = open_source(spark, source)
     orders = warehouse.read("order_fact").where(F.isnotnull("order_date") & finite("total_price").isNotNull())
     quantiles = F.percentile_approx("total_price", [percent / 100 for percent in _PERCENTILES], _QUANTILE_ACCURACY)

@@ -26,7 +26,11 @@ REVENUE_SUMMARY = "revenue_per_customer_summary"
 
 
 def order_line_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Write and return one wide table of order lines with their order, customer, payment method and category."""
+    """Write and return one wide table of order lines with their order, customer, payment method and category.
+
+    Every line comes once: where another table repeats a key, its greatest row is taken, and what isn't found is null.
+    The table is stored by order month.
+    """
     warehouse = open_target(spark, source, target)
     order_rows = warehouse.read("order_fact").select("order_id", "order_date", "customer_id", "payment_method_id")
     # Customers and methods are joined to the orders, which are fewer than the lines.

@@ -26,7 +26,11 @@ _CLASS_LIMITS = {"A": 80, "B": 95}
 
 
 def top_products_per_category(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
-    """Rank the products with the highest revenue in each category and month."""
+    """Rank the products with the highest revenue in each category and month.
+
+    A line belongs to the month of its order's earliest date. Products without a category compete under ``unknown``, and
+    ties go to the lesser id.
+    """
     warehouse = open_source(spark, source)
     sales = (
         lookup(_priced_lines(warehouse), order_dates(warehouse.read("order_fact")), "order_id", "inner")
@@ -40,7 +44,11 @@ def top_products_per_category(spark: SparkSession, source: str, count: int = 5)
 
 
 def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
-    """Class products as A, B or C by their cumulative share of revenue."""
+    """Class products as A, B or C by their cumulative share of revenue.
+
+    The best products up to 80% of the revenue are A, and up to 95% B; the one that crosses a limit is still inside.
+    Products that earned nothing are left out.
+    """
     revenue, before = F.col("revenue"), F.col("revenue_before")
     earning = _priced_lines(open_source(spark, source)).groupBy("product_id").agg(_revenue()).where(revenue > 0)
     ranked = sum_before(earning, [], _best_first(), Scratch(spark), products_before=F.lit(1), revenue_before=revenue)
@@ -72,7 +80,10 @@ def inventory_value_by_location(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stock_cover_days(spark: SparkSession, source: str, day: date = REPORT_DAY, period_days: int = 28) -> DataFrame:
-    """Tell for each product how many days its stock lasts at the rate at which it sold in the period before a day."""
+    """Tell for each product how many days its stock lasts at the rate at which it sold in the period before a day.
+
+    ``cover_days`` is 0 for a product that sells but has no stock, and null for one that didn't sell.
+    """
     warehouse = open_source(spark, source)
     earlier = warehouse.read("order_fact", where=F.col("order_day") < day)
     recent = order_dates(earlier).where(F.col("order_date") >= moment(day - timedelta(period_days)))
@@ -86,7 +97,10 @@ def stock_cover_days(spark: SparkSession, source: str, day: date = REPORT_DAY, p
 
 
 def stock_allocation(spark: SparkSession, source: str, pending_status: str = "Pending") -> DataFrame:
-    """Share out the stock on hand among the orders that wait to be shipped, oldest first, and show what is short."""
+    """Share out the stock on hand among the orders that wait to be shipped, oldest first, and show what is short.
+
+    Each order takes as much of a product as is left at all locations together. Undated orders are served last.
+    """
     warehouse = open_source(spark, source)
     pending = (
         with_values(warehouse.read("order_fact"), read_value_dims(warehouse), [SHIPPING_STATUS])

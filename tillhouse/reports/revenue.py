@@ -15,7 +15,10 @@ from tillhouse.sources.warehouse import open_source
 
 
 def daily_revenue_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Show the revenue of every calendar day with its trailing seven-day sum and its month-to-date sum."""
+    """Show the revenue of every calendar day with its trailing seven-day sum and its month-to-date sum.
+
+    Days without orders are listed with zeros, and undated orders are left out.
+    """
     orders = open_source(spark, source).read("order_fact").where(F.isnotnull("order_date"))
     daily = orders.groupBy(day_of("order_date").alias("order_day")).agg(
         F.count("*").alias("orders"), F.sum(cents("total_price")).alias("amount")

@@ -12,6 +12,9 @@ from pyspark.sql import SparkSession
 TUNING = {
     # Join by hashing instead of sorting once a shuffle has shown that every partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The rows of a hot key compress well, so their partition looks smaller than the work in it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # A few megabytes are still worth several tasks when they are to be parsed or written to hundreds of days.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Rows take several times the room of their Parquet files, which matters when Spark decides to broadcast them.

@@ -34,7 +34,10 @@ def stream_revenue_per_customer(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the revenue per customer current. A corrected order is taken back, also from another customer."""
+    """Keep the revenue per customer current. A corrected order is taken back, also from another customer.
+
+    Each order counts once, by its latest row, and under the customer id as staged.
+    """
     warehouse = open_target(spark, None, target)
 
     def amounts(staged: DataFrame) -> DataFrame:
@@ -60,7 +63,10 @@ def stream_inventory_value(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Keep the stock value per location current, starting from the inventory fact. A count is priced as it arrives."""
+    """Keep the stock value per location current, starting from the inventory fact. A count is priced as it arrives.
+
+    Each product on a shelf counts once, by its latest count and at that count's location.
+    """
     warehouse = open_target(spark, source, target)
 
     def valued(counts: DataFrame) -> DataFrame:

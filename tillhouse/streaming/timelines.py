@@ -45,7 +45,11 @@ def stream_customer_scd2(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Build a versioned customer dimension from a stream. A late row may split a version or move its start."""
+    """Build a versioned customer dimension from a stream. A late row may split a version or move its start.
+
+    Versions start at the exact load time of the first row with their values, and each customer has exactly one current
+    row.
+    """
     warehouse = open_target(spark, None, target)
 
     def states(rows: DataFrame) -> DataFrame:
@@ -70,7 +74,11 @@ def stream_stockout_alerts(
     files_per_batch: int = FILES_PER_BATCH,
     poll_seconds: int | None = None,
 ) -> DataFrame:
-    """Raise one alert each time a product runs out on a shelf, and close it when stock returns."""
+    """Raise one alert each time a product runs out on a shelf, and close it when stock returns.
+
+    An outage is a run of counts of 0 or less. ``back_at`` is null while it lasts, and a late count may extend, split or
+    end it.
+    """
     warehouse = open_target(spark, None, target)
 
     def levels(counts: DataFrame) -> DataFrame:
