@@ -59,6 +59,7 @@ def bag(table):
     def steady(value):
         if not isinstance(value, float):
             return value
+        # The odd offset keeps values with few digits away from the border between two results.
         return "NaN" if math.isnan(value) else round(value + math.pi * 1e-7, 6)
 
     return Counter(tuple(map(steady, row)) for row in rows_of(table))

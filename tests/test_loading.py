@@ -11,7 +11,7 @@ from tests.support import bag, failing_to_publish, rows_of, run_sql, write_table
 from tillhouse import history, plans, quality, reports, streaming
 from tillhouse.functions.dates import day_of
 from tillhouse.jobs import plain_sql
-from tillhouse.plans.batch import RunStopped, apply_loads
+from tillhouse.plans.batch import BatchOvertaken, RunStopped, apply_loads
 from tillhouse.plans.staged import AmbiguousLoad, quarantine_table
 from tillhouse.schema import CUSTOMER, FEEDS, INVENTORY, LOAD_TIME, ORDER, ORDER_ITEM, PRODUCT, WAREHOUSE_TABLES
 from tillhouse.sources.warehouse import open_target
@@ -68,6 +68,15 @@ def test_strict_keys_refuse_an_ambiguous_batch(spark, odd, target, warehouse):
     assert not any(map(warehouse.exists, WAREHOUSE_TABLES))
 
 
+def test_an_unfinished_batch_never_applies_the_rows_of_a_later_load(spark, odd, target, warehouse):
+    with failing_to_publish("customer_dim", "customer_dim"), pytest.raises(OSError):
+        plans.warehouse_batch_run(spark, odd, target)
+    plans.load_staging_orders(spark, odd, target, run_time=datetime(2024, 7, 2))
+    with pytest.raises(BatchOvertaken):
+        plans.warehouse_batch_run(spark, odd, target)
+    assert not warehouse.exists("order_fact")
+
+
 @pytest.mark.parametrize("random_ids", [False, True])
 def test_a_value_keeps_its_id(spark, odd, target, random_ids):
     first = rows_of(plans.payment_method_dim_append(spark, odd, target, random_ids=random_ids))

@@ -46,15 +46,21 @@ def _is_plain(text: Column) -> Column:
 
 
 def _decode(field: Column) -> Column:
-    inside = F.regexp_replace(F.regexp_extract(field, _QUOTED_PARTS, 1), r'(?s)\\(.)|"(")', "$1$2")
-    after = _unescape(F.regexp_extract(field, _QUOTED_PARTS, 2))
+    """The last case alone would do for every quoted field. Those before it are the common ones, and much faster."""
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    quoted, after = (F.regexp_extract(field, _QUOTED_PARTS, part) for part in (1, 2))
     return (
         F.when(_is_plain(field), field)
-        .when(field.rlike(r'\A"[^"\\]*+"\z'), F.btrim(field, F.lit('"')))
-        .when(field.startswith('"'), F.concat(inside, after))
-        .otherwise(_unescape(field))
+        .when(~field.startswith('"'), _unescape(field))
+        .when(field.endswith('"') & _is_plain(inside), inside)
+        .when(field.rlike(rf'(?s)\A"{_INSIDE_QUOTES}"\z'), _unescape_quoted(inside))
+        .otherwise(F.concat(_unescape_quoted(quoted), _unescape(after)))
     )
 
 
+def _unescape_quoted(text: Column) -> Column:
+    return F.regexp_replace(text, r'(?s)[\\"](.)', "$1")
+
+
 def _unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")

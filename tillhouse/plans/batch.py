@@ -1,6 +1,6 @@
 """Bring the whole warehouse up to date with one batch.
 
-Each step writes one table, and the table's commit names the batch. So the commits are the record of which steps have
+Each step writes one table, and the table's listing names the batch. So the listings are the record of which steps have
 finished: a batch that is retried, resumed or submitted again does just the steps that are left.
 """
 
@@ -22,7 +22,7 @@ from tillhouse.operators.versions import is_current
 from tillhouse.plans.customers import batch_versions, current_names, write_versions
 from tillhouse.plans.merges import merge_feed
 from tillhouse.plans.orders import merge_orders
-from tillhouse.plans.staged import accepted, quarantine, refuse_conflicts, winners
+from tillhouse.plans.staged import accepted, quarantine, quarantine_table, refuse_conflicts, winners
 from tillhouse.plans.staging import stage_files
 from tillhouse.plans.tables import create_missing
 from tillhouse.plans.values import append_values
@@ -58,7 +58,17 @@ class RunStopped(Exception):
     """A batch was asked to stop before it finished. Submitting it again does the rest."""
 
 
+class BatchOvertaken(Exception):
+    """An unfinished batch can't be resumed, because the staging tables no longer hold its rows."""
+
+
+def is_applied(warehouse: Warehouse, batch: Batch) -> bool:
+    """Whether every dimension, fact and quarantine table has taken the batch."""
+    return all(warehouse.took(name, batch) for name in [*WAREHOUSE_TABLES, *map(quarantine_table, FEEDS)])
+
+
 def read_staged(warehouse: Warehouse) -> Staged:
+    """The staging table of each feed."""
     return {feed: warehouse.read(feed.staging_table) for feed in FEEDS}
 
 
@@ -84,6 +94,9 @@ def apply_batch(
     should_stop: Callable[[], bool] = lambda: False,
 ) -> None:
     """Apply staged rows to all dimensions and then to all facts, unless ``should_stop`` says so in between."""
+    if is_applied(warehouse, batch):
+        log.info("all tables have already taken the batch '%s'", batch.name)
+        return
     create_missing(warehouse)
     orders = accepted(staged[ORDER], ORDER)
     dimensions = [
@@ -113,6 +126,8 @@ def run_batch(
     """Stage the raw files and apply them. The run time names the batch: a second run with it changes nothing."""
     batch = Batch(f"run of {run_time}")
     retried(stage_files, warehouse, FEEDS, raw_folder, run_time, batch)()
+    if not (all(warehouse.took_last(feed.staging_table, batch) for feed in FEEDS) or is_applied(warehouse, batch)):
+        raise BatchOvertaken(f"other rows were staged after the {batch.name}; submit its files under a new run time")
     staged = read_staged(warehouse)
     if strict_keys:
         for feed, rows in staged.items():

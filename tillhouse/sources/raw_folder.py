@@ -18,6 +18,8 @@ from tillhouse.sources.files import literal_path
 from tillhouse.sources.scratch import Scratch
 
 LINES_PER_CHUNK = 10_000
+# Spark reads up to a whole row group at once, and here one row is about a megabyte.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
 # A file belongs to the feed that its folder or its own name names: order/june.csv or Order.csv.
 _FEED_NAMES = "|".join(feed.name for feed in FEEDS)
@@ -31,24 +33,12 @@ def read_raw_folder(spark: SparkSession, folder: str, lines_per_chunk: int = LIN
 
     ``file_id`` is the ``xxhash64`` of the file's URI. A last line without a line end is read as if it had one.
     """
-    chunks = Scratch(spark).save(_with_outcomes(_chunks(spark, folder, lines_per_chunk)))
+    chunks = Scratch(spark).save(_with_outcomes(_chunks(spark, folder, lines_per_chunk)), **_SMALL_ROW_GROUPS)
     placed = chunks.select("file_id", "feed", "chunk", "text").join(_beginnings(chunks), ["file_id", "chunk"])
-    pieces = placed.select("*", F.posexplode(_pieces(F.col("prefix"))).alias("position", "piece"))
-    goes_on = (F.col("position") == 0) & (F.col("prefix") != "")
-    pieces = pieces.select(
-        "file_id",
-        "feed",
-        (F.col("first_record_no") + F.col("position")).alias("record_no"),
-        F.when(goes_on, F.substr("piece", F.lit(2))).otherwise(F.col("piece")).alias("record"),
-        "chunk",
-        (goes_on | F.col("piece").endswith("\n")).alias("is_part"),
-    )
-    joined_up = (
-        pieces.where("is_part")
-        .groupBy("file_id", "feed", "record_no")
-        .agg(_concatenated("chunk", "record").alias("record"))
-    )
-    return pieces.where(~F.col("is_part")).drop("chunk", "is_part").unionByName(joined_up)
+    whole = _cut_up(placed).where(~F.col("is_part")).drop("chunk", "is_part")
+    parts = _cut_up(placed.where((F.col("prefix") != "") | F.col("goes_beyond"))).where("is_part")
+    joined_up = parts.groupBy("file_id", "feed", "record_no").agg(_concatenated("chunk", "record").alias("record"))
+    return whole.unionByName(joined_up)
 
 
 def _chunks(spark: SparkSession, folder: str, lines_per_chunk: int) -> DataFrame:
@@ -86,7 +76,7 @@ def _with_outcomes(chunks: DataFrame) -> DataFrame:
 
 
 def _beginnings(chunks: DataFrame) -> DataFrame:
-    """Per chunk, the ``prefix`` that says how it really begins and the number of the record it begins in."""
+    """Per chunk, the ``prefix`` that says how it begins, in which record, and whether its last one ``goes_beyond``."""
     in_file = Window.partitionBy("file_id").orderBy("chunk")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     outcomes = F.col("outcomes")
@@ -102,7 +92,24 @@ def _beginnings(chunks: DataFrame) -> DataFrame:
         chunks.withColumn("unquoted", F.when(F.lag("ends_escaped").over(in_file), _IN_FIELD).otherwise(""))
         .withColumn("flipped", flipped)
         .withColumn("prefix", F.when(in_quotes, _IN_QUOTES).otherwise(F.col("unquoted")))
-        .select("file_id", "chunk", "prefix", (begun_earlier - continued).alias("first_record_no"))
+        .withColumn("goes_beyond", F.lead("prefix", default="").over(in_file) != "")
+        .withColumn("last_position", outcomes[F.col("prefix")].pieces - 1)
+        .withColumn("first_record_no", begun_earlier - continued)
+        .select("file_id", "chunk", "prefix", "goes_beyond", "last_position", "first_record_no")
+    )
+
+
+def _cut_up(placed: DataFrame) -> DataFrame:
+    """One row per record of each chunk; it ``is_part`` if the rest of it lies in another chunk."""
+    is_tail = (F.col("position") == 0) & (F.col("prefix") != "")
+    is_head = (F.col("position") == F.col("last_position")) & F.col("goes_beyond")
+    return placed.select("*", F.posexplode(_pieces(F.col("prefix"))).alias("position", "piece")).select(
+        "file_id",
+        "feed",
+        (F.col("first_record_no") + F.col("position")).alias("record_no"),
+        F.when(is_tail, F.substr("piece", F.lit(2))).otherwise(F.col("piece")).alias("record"),
+        "chunk",
+        (is_tail | is_head).alias("is_part"),
     )
 
 

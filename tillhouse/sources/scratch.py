@@ -43,8 +43,8 @@ class Scratch:
         files = Files(self.spark, self._own_folder)
         files.system.delete(files.path(self._own_folder), True)
 
-    def save(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def save(self, rows: DataFrame, partition_by: str | None = None, **options: object) -> DataFrame:
         """Compute the rows once and return them as read from storage, where Spark knows their true size."""
         path = f"{self._own_folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.options(**options).parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(literal_path(path))

@@ -95,6 +95,10 @@ class Warehouse:
         """Whether the batch has been written to the table."""
         return self._latest(name).took(batch)
 
+    def took_last(self, name: str, batch: Batch) -> bool:
+        """Whether the batch has been written to the table, and nothing since."""
+        return self._latest(name).version == self._latest(name, batch).version + 1
+
     def read(self, name: str, where: Column | None = None, before: Batch | None = None) -> DataFrame:
         """The table as last published, or as it was ``before`` it took a batch.
 
