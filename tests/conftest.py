@@ -13,11 +13,13 @@ from tillhouse.sources.warehouse import open_target
 def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
         "spark.sql.shuffle.partitions": "3",
         # A zone in which some midnights don't exist. No result may depend on it.
         "spark.sql.session.timeZone": "America/Santiago",
     }
-    session = local_session(4, settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns what DuckDB computes from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import bag, plan_of, run_sql
@@ -8,13 +10,25 @@ from tillhouse.jobs import JOBS, plain_sql
 STATED = [name for name, job in JOBS.items() if plain_sql(job)]
 
 
+@pytest.fixture(scope="module", params=["odd", "small_shop", "empty"])
+def runs(spark, request):
+    """The selected jobs on one shop. On so few rows a job mostly waits, so several run at once."""
+    folder = request.getfixturevalue(request.param)
+
+    def run(job):
+        result = job(spark, folder)
+        return result.toArrow(), run_sql(folder, plain_sql(job)), plan_of(result)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {case["name"]: pool.submit(run, JOBS[case["name"]]) for case in selected if case["runs"] == request.param}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("shop", ["odd", "small_shop", "empty"])
-def test_job_equals_its_statement(spark, request, shop, name):
-    folder = request.getfixturevalue(shop)
-    result = JOBS[name](spark, folder)
-    actual, expected = result.toArrow(), run_sql(folder, plain_sql(JOBS[name]))
+def test_job_equals_its_statement(runs, name):
+    actual, expected, plan = runs[name].result()
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert bag(actual) == bag(expected)
-    assert not [step for step in ("CartesianProduct", "NestedLoop", "EvalPython") if step in plan_of(result)]
+    assert not [step for step in ("CartesianProduct", "NestedLoop", "EvalPython") if step in plan]

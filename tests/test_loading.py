@@ -167,6 +167,23 @@ def test_renumbering_changes_only_the_ids(spark, odd, target, warehouse):
     assert sorted(int(row[0]) for row in written) == list(range(1, len(stored) + 1))
 
 
+def test_late_and_drifted_customers_are_filled_in(spark, tmp_path, target, warehouse):
+    named = {"late": "8", "drifted": "7.0", "fine": "7", "unknown": "9"}
+    staged = {
+        "stg_order_data": [(*order, *[None] * 9, LOADS[0]) for order in named.items()],
+        "stg_customer_data": [("8", None, None, None, LOADS[2])],
+    }
+    source = write_tables(tmp_path, {**staged, "customer_dim": [("7", None, None, None, LOADS[0], None, True)]})
+    merged = plans.order_fact_upsert(spark, source, target)
+    plans.customer_dim_scd2(spark, source, target)
+    filled = quality.order_fact_backfill_customers(spark, source, target)
+    assert bag(filled) == bag([("late", "8", "8", 1), ("drifted", "7.0", "7", 1)])
+    assert quality.order_fact_backfill_customers(spark, source, target).isEmpty()
+    stored = warehouse.read("order_fact")
+    assert dict(rows_of(stored.select("order_id", "customer_id"))) == named | {"drifted": "7", "unknown": None}
+    assert bag(stored.drop("customer_id")) == bag(merged.drop("customer_id"))
+
+
 def test_compacting_customers_twice_changes_nothing_more(spark, odd, target, warehouse):
     compacted = bag(history.customer_dim_compact(spark, odd, target))
     assert bag(history.customer_dim_compact(spark, odd, target)) == compacted

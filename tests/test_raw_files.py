@@ -65,13 +65,13 @@ def test_a_very_long_field_is_kept_whole(spark):
 
 
 @pytest.mark.parametrize(("lines_per_chunk", "bytes_per_task"), [(1, "1m"), (3, "1m"), (1000, "1m"), (1000, "40")])
-def test_a_file_in_a_folder_may_be_cut_at_any_line(spark, tmp_path, lines_per_chunk, bytes_per_task):
+def test_a_file_in_a_folder_may_be_cut_at_any_line(spark, scratch, tmp_path, lines_per_chunk, bytes_per_task):
     contents = [f"file {number}\n{content}\n" for number, content in enumerate(scrambled(120, 60))]
     (tmp_path / "order").mkdir()
     for number, content in enumerate(contents):
         (tmp_path / "order" / f"{number}.csv").write_bytes(content.encode())
     with settings(spark, {"spark.sql.files.maxPartitionBytes": bytes_per_task, "spark.sql.files.openCostInBytes": "0"}):
-        records = read_raw_folder(spark, str(tmp_path), lines_per_chunk)
+        records = read_raw_folder(str(tmp_path), scratch, lines_per_chunk)
     files = {}
     for file_id, record_no, fields in rows_of(records.select("file_id", "record_no", decoded(F.col("record")))):
         assert files.setdefault(file_id, {}).setdefault(record_no, fields) is fields
@@ -80,12 +80,13 @@ def test_a_file_in_a_folder_may_be_cut_at_any_line(spark, tmp_path, lines_per_ch
         assert found[f"file {number}"] == dict(enumerate(read_slowly(content))), repr(content)
 
 
-def test_a_folder_is_cleaned_like_the_same_files_in_a_table(spark, tmp_path, odd):
+def test_a_folder_is_cleaned_like_the_same_files_in_a_table(spark, tmp_path, odd, caplog):
     for file_id, feed, _, content in odd_shop()["landing_files"]:
         path = tmp_path / (f"{feed}/{file_id}.csv" if file_id % 2 else f"{file_id}/{feed.title()}.csv")
         path.parent.mkdir(exist_ok=True)
         path.write_bytes(content.encode())
     assert bag(plans.clean_raw_files(spark, odd, raw_folder=str(tmp_path))) == bag(plans.clean_raw_files(spark, odd))
+    assert "named after no feed" in caplog.text
 
 
 def uploaded(folder, feed, content):

@@ -31,6 +31,7 @@ _BATCH_DATES = ("run_time", "batch_day")
 
 
 def build_parser() -> ArgumentParser:
+    """One command per job, described by the job's docstring."""
     parser = ArgumentParser(prog="tillhouse", description="Build, maintain and query the warehouse of an online shop.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
@@ -46,6 +47,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the named job, and show the start of its result or write all of it."""
     parser = build_parser()
     options = {name: value for name, value in vars(parser.parse_args(arguments)).items() if value is not None}
     job, output, cores = JOBS[options.pop("job")], options.pop("output", None), options.pop("local", None)

@@ -19,10 +19,12 @@ def moment(value: date) -> Column:
 
 
 def day_of(time: Column | str) -> Column:
+    """The calendar day, as a date."""
     return as_column(time).cast("date")
 
 
 def midnight_of(time: Column | str) -> Column:
+    """The start of the day, as a time."""
     return day_of(time).cast("timestamp_ntz")
 
 

@@ -56,6 +56,7 @@ def refuse_conflicts(staged: DataFrame, feed: Feed) -> None:
 
 
 def quarantine_table(feed: Feed) -> str:
+    """The name of the table that holds the feed's rejected staged rows."""
     return f"rejected_{feed.name}_rows"
 
 

@@ -28,10 +28,10 @@ from tillhouse.sources.warehouse import Batch, Warehouse, open_target
 REJECTED_RECORDS = "rejected_records"
 
 
-def raw_records(warehouse: Warehouse, raw_folder: str | None) -> DataFrame:
+def raw_records(warehouse: Warehouse, raw_folder: str | None, scratch: Scratch) -> DataFrame:
     """The records of the raw files, without their headers."""
     if raw_folder:
-        records = read_raw_folder(warehouse.spark, raw_folder)
+        records = read_raw_folder(raw_folder, scratch)
     else:
         records = landing.records_of(warehouse.read("landing_files").drop("uploaded_at"))
     return records.where(~landing.is_header())
@@ -81,8 +81,8 @@ def stage_files(
 def _parsed_files(
     warehouse: Warehouse, feeds: Sequence[Feed], raw_folder: str | None, run_time: datetime
 ) -> Iterator[DataFrame]:
-    records = raw_records(warehouse, raw_folder).where(F.col("feed").isin([feed.name for feed in feeds]))
     with Scratch(warehouse.spark) as scratch:
+        records = raw_records(warehouse, raw_folder, scratch).where(F.col("feed").isin([feed.name for feed in feeds]))
         yield save_parsed(records, scratch).withColumn(LOAD_TIME, moment(run_time))
 
 

@@ -2,7 +2,7 @@
 
 from tillhouse.quality.arrivals import late_arriving_customers, late_order_arrivals, repair_drifted_customer_ids
 from tillhouse.quality.raw import infer_feed_column_types, landing_file_audit
-from tillhouse.quality.repairs import order_fact_deduplicate, order_fact_renumber
+from tillhouse.quality.repairs import order_fact_backfill_customers, order_fact_deduplicate, order_fact_renumber
 from tillhouse.quality.staged import (
     order_change_feed,
     order_date_strict_check,
@@ -19,6 +19,7 @@ __all__ = [
     "late_order_arrivals",
     "order_change_feed",
     "order_date_strict_check",
+    "order_fact_backfill_customers",
     "order_fact_deduplicate",
     "order_fact_renumber",
     "order_total_reconciliation",

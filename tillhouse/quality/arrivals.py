@@ -12,7 +12,7 @@ from tillhouse.operators.joins import lacking_key, lookup, union_all
 from tillhouse.operators.upsert import unmatched
 from tillhouse.plans.staged import has_key
 from tillhouse.schema import CUSTOMER, LOAD_TIME, ORDER
-from tillhouse.sources.warehouse import open_source
+from tillhouse.sources.warehouse import Warehouse, open_source
 
 
 def late_order_arrivals(spark: SparkSession, source: str, late_after_days: int = 7) -> DataFrame:
@@ -79,7 +79,11 @@ def repair_drifted_customer_ids(spark: SparkSession, source: str) -> DataFrame:
 
     An id is repaired only if exactly one known id denotes the same number.
     """
-    warehouse = open_source(spark, source)
+    return drifted_ids(open_source(spark, source))
+
+
+def drifted_ids(warehouse: Warehouse) -> DataFrame:
+    """Each unknown ``order_customer_id`` of the staged orders, with the ``repaired_customer_id`` if there is one."""
     tables = (CUSTOMER.stored_table, CUSTOMER.staging_table)
     known = union_all(warehouse.read(name).select(F.col("customer_id").alias("id")) for name in tables)
     used = warehouse.read(ORDER.staging_table).select(F.col("order_customer_id").alias("id"), F.lit(1).alias("use"))

@@ -11,6 +11,7 @@ from tillhouse.plans.staging import raw_records
 from tillhouse.schema import FEEDS
 from tillhouse.sources import landing
 from tillhouse.sources.plain import literal_rows
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_source
 
 
@@ -46,7 +47,7 @@ def infer_feed_column_types(spark: SparkSession, source: str, raw_folder: str |
     One text value makes a column a string, and one missing value turns whole numbers into doubles. That is how the id
     ``1234`` becomes ``1234.0`` in one file and stops joining.
     """
-    parsed = landing.parse(raw_records(open_source(spark, source), raw_folder))
+    parsed = landing.parse(raw_records(open_source(spark, source), raw_folder, Scratch(spark)))
     names = F.when(~landing.is_malformed(), landing.by_feed(lambda feed: F.lit(feed.columns)))
     values = parsed.select("feed", "fields", F.posexplode(names).alias("position", "column_name"))
     value = F.get("fields", "position")

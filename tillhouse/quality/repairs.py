@@ -1,4 +1,4 @@
-"""Repair an order fact that was filled by loads that appended every order again and restarted their row numbers."""
+"""Repair what earlier loads left in the order fact: repeated orders, repeated row ids and missing customers."""
 
 from __future__ import annotations
 
@@ -9,7 +9,10 @@ from tillhouse.functions.missing import finite
 from tillhouse.operators.joins import having_key, lacking_key, lookup, union_all
 from tillhouse.operators.running import number_rows
 from tillhouse.operators.winners import first_per_key
-from tillhouse.plans.staged import set_aside
+from tillhouse.plans.orders import with_current_customer
+from tillhouse.plans.staged import set_aside, winners
+from tillhouse.quality.arrivals import drifted_ids
+from tillhouse.schema import ORDER
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_target
 
@@ -59,3 +62,30 @@ def order_fact_deduplicate(spark: SparkSession, source: str, target: str | None
     unrivalled = lacking_key(keyed, repeated.select("order_id"))
     warehouse.replace("order_fact", unrivalled.unionByName(kept.select(*stored.columns)))
     return lookup(warehouse.read("order_fact"), repeated, "order_id").fillna({"removed_rows": 0})
+
+
+def order_fact_backfill_customers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Give stored orders that lack a customer the one that their latest staged row names, and list those orders.
+
+    An order is stored without customer if it came before the customer did, or named them by a drifted id such as
+    ``1234.0``. The customer must have a current version by now. Keys that are filled and all other columns stay.
+    """
+    warehouse = open_target(spark, source, target)
+    lacking = warehouse.read("order_fact").where(F.isnull("customer_id"))
+    named = (
+        winners(warehouse.read(ORDER.staging_table), ORDER)
+        .select("order_id", "order_customer_id", F.col("order_customer_id").alias("staged_customer_id"))
+        .join(lacking.groupBy("order_id").agg(F.count("*").alias("filled_rows")), "order_id")
+    )
+    meant = lookup(named, drifted_ids(warehouse), "order_customer_id").withColumn(
+        "order_customer_id", F.coalesce("repaired_customer_id", "order_customer_id")
+    )
+    resolved = with_current_customer(meant, warehouse.read("customer_dim")).where(F.isnotnull("customer_id"))
+    found = Scratch(spark).save(resolved.select("order_id", "staged_customer_id", "customer_id", "filled_rows"))
+
+    def fill(stored: DataFrame) -> DataFrame:
+        matched = lookup(stored, found.select("order_id", F.col("customer_id").alias("found_id")), "order_id")
+        return matched.withColumn("customer_id", F.coalesce("customer_id", "found_id")).drop("found_id")
+
+    warehouse.rewrite("order_fact", found.select("order_id"), fill)
+    return found

@@ -51,6 +51,7 @@ class Baskets:
         return cls(scratch.save(in_chunks(others, ["order_id"], "product_id")), masks, len(giant_ids))
 
     def count(self) -> int:
+        """The number of all baskets."""
         orders = self.ordinary.select("order_id")
         return (orders.distinct() if is_chunked(self.ordinary) else orders).count() + self.giants
 

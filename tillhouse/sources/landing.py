@@ -31,6 +31,7 @@ def records_of(files: DataFrame) -> DataFrame:
 
 
 def is_header() -> Column:
+    """Whether a record is the first of its file."""
     return F.col("record_no") == 0
 
 
@@ -45,7 +46,10 @@ def is_short() -> Column:
 
 
 def parse(records: DataFrame) -> DataFrame:
-    """The records with their decoded ``fields`` and the ``reason`` why they can't be staged, null if they can."""
+    """The records with their decoded ``fields`` and the ``reason`` why they can't be staged, null if they can.
+
+    ``flaw`` is the same reason if the record is malformed, and null if only a number in it is unreadable.
+    """
     flaw = F.when(has_open_quote(F.col("record")), OPEN_QUOTE).when(F.size("fields") > _column_count(), SURPLUS_FIELDS)
     unreadable = F.when(by_feed(lambda feed: has_unreadable_number(feed, field_texts(feed))), UNREADABLE_NUMBER)
     return (

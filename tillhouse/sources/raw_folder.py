@@ -8,6 +8,9 @@ into records at once, and the few records that cross a border are joined up.
 
 from __future__ import annotations
 
+import logging
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,23 +20,25 @@ from tillhouse.schema import FEEDS
 from tillhouse.sources.files import literal_path
 from tillhouse.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
 LINES_PER_CHUNK = 10_000
 # Spark reads up to a whole row group at once, and here one row is about a megabyte.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
 # A file belongs to the feed that its folder or its own name names: order/june.csv or Order.csv.
 _FEED_NAMES = "|".join(feed.name for feed in FEEDS)
-_FEED_IN_PATH = rf"/({_FEED_NAMES})(/[^/]+|\.csv[^/]*)\z"
+_FEED_IN_PATH = rf"/({_FEED_NAMES})(/[^/]+|\.csv[^/]*)$"
 # Put before a chunk, these make its first line go on with a quoted or an unquoted field.
 _IN_QUOTES, _IN_FIELD = '"', "x"
 
 
-def read_raw_folder(spark: SparkSession, folder: str, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+def read_raw_folder(folder: str, scratch: Scratch, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """``file_id``, ``feed``, ``record_no`` and ``record``, as ``landing.records_of`` gives them.
 
     ``file_id`` is the ``xxhash64`` of the file's URI. A last line without a line end is read as if it had one.
     """
-    chunks = Scratch(spark).save(_with_outcomes(_chunks(spark, folder, lines_per_chunk)), **_SMALL_ROW_GROUPS)
+    chunks = scratch.save(_with_outcomes(_chunks(scratch.spark, folder, lines_per_chunk)), **_SMALL_ROW_GROUPS)
     placed = chunks.select("file_id", "feed", "chunk", "text").join(_beginnings(chunks), ["file_id", "chunk"])
     whole = _cut_up(placed).where(~F.col("is_part")).drop("chunk", "is_part")
     parts = _cut_up(placed.where((F.col("prefix") != "") | F.col("goes_beyond"))).where("is_part")
@@ -42,7 +47,10 @@ def read_raw_folder(spark: SparkSession, folder: str, lines_per_chunk: int = LIN
 
 
 def _chunks(spark: SparkSession, folder: str, lines_per_chunk: int) -> DataFrame:
-    lines = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True).select(
+    text = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True)
+    if strays := [path for path in text.inputFiles() if not re.search(_FEED_IN_PATH, path.lower())]:
+        log.warning("skipping %d files that are named after no feed, such as %s", len(strays), strays[0])
+    lines = text.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.regexp_extract(F.lower("_metadata.file_path"), _FEED_IN_PATH, 1).alias("feed"),
         "_metadata.file_block_start",

@@ -84,6 +84,7 @@ class Warehouse:
         self._files = Files(spark, root)
 
     def exists(self, name: str) -> bool:
+        """Whether ``read`` would find the table."""
         return self._holder(name) is not None
 
     def is_published(self, name: str) -> bool:
