@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, plan_of, rows_of
+from tillhouse.operators.joins import lacking_key
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans import compact_tables
 from tillhouse.sources.scratch import Scratch, new_shared_folder
@@ -36,6 +37,12 @@ def test_a_missing_table_is_named(warehouse):
         warehouse.read("order_fact")
 
 
+def test_joins_with_an_empty_table_are_planned_away(spark, warehouse):
+    warehouse.create("numbers", spark.range(0).schema)
+    empty, rows = warehouse.read("numbers"), spark.range(3)
+    assert "Join" not in plan_of(lacking_key(empty, rows).union(lacking_key(rows, empty)))
+
+
 def test_a_write_that_fails_leaves_the_table_as_it_was(spark, warehouse):
     warehouse.replace("numbers", spark.range(3))
     failing = spark.range(0, 100, 1, 4).where(F.assert_true(F.col("id") < 99).isNull())

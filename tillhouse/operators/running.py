@@ -7,6 +7,7 @@ run again after a failure must see the same slices.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -24,11 +25,16 @@ def number_rows(rows: DataFrame, name: str, scratch: Scratch, order: Order = ())
     sliced = scratch.save(
         in_order.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    slices = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
-    shift = or_zero(F.sum("rows").over(_earlier([], ["_slice"]))) - F.col("first_place") + 1
-    # One row per slice.
-    shifts = F.broadcast(slices.select("_slice", shift.alias("_shift")))
-    return sliced.join(shifts, "_slice").select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
+    # One row per task that saved a slice.
+    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_place")).collect())
+    shifts, numbered = {}, 0
+    for slice_no, size, first_place in slices:
+        shifts[slice_no] = numbered + 1 - first_place
+        numbered += size
+    # As JSON the list reaches the JVM in one call instead of one per element.
+    by_slice = json.dumps([shifts.get(slice_no) for slice_no in range(max(shifts, default=0) + 1)])
+    shift = F.from_json(F.lit(by_slice), "array<bigint>")[F.col("_slice")]
+    return sliced.select(*rows.columns, (F.col("_place") + shift).alias(name))
 
 
 def sum_before(rows: DataFrame, key: Sequence[str], order: Order, scratch: Scratch, **values: Column) -> DataFrame:

@@ -38,4 +38,5 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(schema.toNullable()).alias("row")).select("row.*").limit(0)
+    nulls = spark.sql("VALUES (0)").select(F.lit(None).cast(schema.toNullable()).alias("row"))
+    return nulls.select("row.*").where(F.lit(False))

@@ -178,7 +178,7 @@ class Warehouse:
     def rewrite(
         self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
-        """Replace the files that hold one of the distinct ``keys`` by ``change`` of their rows; keep all others."""
+        """Replace the files that hold one of the ``keys`` by ``change`` of their rows; keep all others."""
         listing = self._latest(name)
         if listing.version == 0:
             self.replace(name, change(self.read(name)), batch)
@@ -202,7 +202,7 @@ class Warehouse:
         if not self.took(name, batch):
             with Scratch(self.spark) as scratch:
                 saved = scratch.save(changes)
-                self.rewrite(name, saved.select(*key).distinct(), lambda stored: combine(stored, saved), batch)
+                self.rewrite(name, saved.select(*key), lambda stored: combine(stored, saved), batch)
 
     def publish_files(self, name: str, write: Callable[[str], object], batch: Batch | None = None) -> None:
         """Replace files that are no table, such as exports and models. ``write`` fills the folder it is given."""
