@@ -1,13 +1,15 @@
 """The models beat simple baselines on a period that they haven't seen, and cope with odd and missing rows."""
 
 from collections import Counter, defaultdict
+from datetime import datetime
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, rows_of, run_sql
+from tests.support import bag, rows_of, run_sql, write_tables
 from tillhouse import models
 from tillhouse.defaults import HOLDOUT_DAY, REPEAT_CUTOFF_DAY
 from tillhouse.jobs import plain_sql
@@ -107,7 +109,19 @@ def test_recommendations_beat_the_charts_without_looking_ahead(spark, medium_sho
     assert bag(models.product_recommendations(spark, past)) == bag(result)
 
 
-@pytest.mark.parametrize("shop", ["odd", "small_shop", "empty"])
+@pytest.fixture
+def shop_with_giants(tmp_path):
+    """Three orders of hundreds of products each, stored under many customers, beside ordinary ones."""
+    random = Random(1)
+    baskets = [range(280), range(30, 315), range(20, 320), *[random.sample(range(260, 318), 4) for _ in range(150)]]
+    buyers = [range(30), range(20, 45), [0, 70], *[[random.randrange(10, 60)] for _ in range(150)]]
+    day = datetime(2024, 1, 1)
+    orders = [("1", f"SO{no}", str(buyer), 1.0, day, *[None] * 9) for no, row in enumerate(buyers) for buyer in row]
+    lines = [(f"SO{no}", f"P{product}", 1, 1.0) for no, basket in enumerate(baskets) for product in basket]
+    return write_tables(tmp_path, {"order_fact": orders, "order_items_fact": lines})
+
+
+@pytest.mark.parametrize("shop", ["odd", "small_shop", "shop_with_giants", "empty"])
 def test_everyone_is_offered_ten_new_products_or_all_that_are_left(spark, request, shop):
     folder = request.getfixturevalue(shop)
     owned, result = purchases(folder, early=True), rows_of(models.product_recommendations(spark, folder))

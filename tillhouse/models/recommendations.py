@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import HOLDOUT_DAY
-from tillhouse.operators.joins import lacking_key, lookup, union_all
-from tillhouse.operators.running import number_rows
+from tillhouse.functions.numbers import or_zero
+from tillhouse.operators.joins import having_key, lacking_key, lookup, union_all
+from tillhouse.operators.running import number_rows, sum_before
 from tillhouse.operators.series import count_up
 from tillhouse.operators.winners import first_per_key
-from tillhouse.reports.baskets import Baskets, top_partners
+from tillhouse.reports.baskets import Baskets, giant_masks, top_partners
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_source
 
@@ -28,21 +30,39 @@ def product_recommendations(
 
     The model is nearest neighbours among products. Each product that a customer has votes for those most often ordered
     with it, by the share of its buyers that did so. Where the votes name too few, popular products fill the list.
+
+    A giant basket says nothing about taste, and its order id may be stored under many customers. So its products
+    aren't listed for each of them; the masks of the giants only keep them from being recommended.
     """
     warehouse, scratch = open_source(spark, source), Scratch(spark)
-    orders = warehouse.read("order_fact", where=F.col("order_day") < holdout_day).select("order_id", "customer_id")
-    lines = warehouse.read("order_items_fact").select("order_id", "product_id").dropna().distinct()
-    bought = scratch.save(lookup(lines, orders.dropna().distinct(), "order_id", "inner"))
-    purchases = scratch.save(bought.select(*_PAIR).distinct())
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    charts = number_rows(buyers, "place", scratch, [F.desc("buyers"), "product_id"])
+    early = warehouse.read("order_fact", where=F.col("order_day") < holdout_day)
+    orders = early.select("order_id", "customer_id").dropna().distinct()
+    lines = having_key(warehouse.read("order_items_fact"), orders.select("order_id").distinct())
+    baskets = Baskets.of(scratch.save(lines.select("order_id", "product_id")), scratch)
+    in_giants = giant_masks(orders, "customer_id", baskets.giants).toDF("customer_id", "own_mask")
+    bought = lookup(orders, baskets.ordinary, "order_id", "inner")
+    purchases = scratch.save(bought.select("customer_id", F.explode("members").alias("product_id")).distinct())
+
+    charts = _charts(purchases, baskets.masks, scratch)
+    scores = _scores(purchases, scratch.save(_ballots(baskets, charts, neighbours)))
+    scores = lookup(lookup(scores, in_giants, "customer_id"), baskets.masks, "product_id").where(_shares_no_giant())
+    voted = first_per_key(scores, ["customer_id"], [F.desc("score"), "product_id"], count)
+    voted = scratch.save(voted.select("customer_id", "rank_no", "product_id"))
+    return voted.unionByName(_fillers(union_all([purchases, in_giants]), voted, charts, count, scratch))
+
+
+def _charts(purchases: DataFrame, masks: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every product with its ``buyers``, its ``mask``, and its ``place`` by popularity."""
+    products = union_all([purchases, masks]).groupBy("product_id")
+    counted = products.agg(F.count("customer_id").alias("buyers"), F.max("mask").alias("mask"))
+    return number_rows(counted, "place", scratch, [F.desc("buyers"), "product_id"])
+
 
-    partners = top_partners(Baskets.of(bought, scratch), neighbours).join(charts, "product_id")
-    vote = F.ceil(F.col("order_count") / F.col("buyers") * _WHOLE_VOTE).alias("vote")
-    ballots = scratch.save(partners.select("product_id", "other_product_id", vote))
-    best_first = [F.desc("score"), "product_id"]
-    voted = scratch.save(first_per_key(_scores(purchases, ballots), ["customer_id"], best_first, count).drop("score"))
-    return voted.unionByName(_fillers(purchases, voted, charts, count)).select("customer_id", "rank_no", "product_id")
+def _ballots(baskets: Baskets, charts: DataFrame, neighbours: int) -> DataFrame:
+    """The ``vote`` of each product for each of its neighbours."""
+    partners = top_partners(replace(baskets, giants=[]), neighbours).join(charts, "product_id")
+    vote = F.ceil(F.col("order_count") / F.col("buyers") * _WHOLE_VOTE)
+    return partners.select("product_id", "other_product_id", vote.alias("vote"))
 
 
 def _scores(purchases: DataFrame, ballots: DataFrame) -> DataFrame:
@@ -53,17 +73,36 @@ def _scores(purchases: DataFrame, ballots: DataFrame) -> DataFrame:
     return scores.where(~F.col("is_owned")).drop("is_owned")
 
 
-def _fillers(purchases: DataFrame, voted: DataFrame, charts: DataFrame, count: int) -> DataFrame:
+def _fillers(owned: DataFrame, voted: DataFrame, charts: DataFrame, count: int, scratch: Scratch) -> DataFrame:
     """For customers with too few voted products, the most popular others, ranked behind those.
 
     Someone who has n products lacks at least ``count`` of the n + ``count`` most popular, so only those are tried.
     """
     served = voted.where(F.col("rank_no") == count).select("customer_id")
-    taken = lacking_key(union_all([purchases, voted]), served)
+    taken = lacking_key(union_all([owned, voted]), served)
     wanting = taken.groupBy("customer_id").agg(
-        (F.count_if(F.isnull("rank_no")) + count).alias("depth"), F.count("rank_no").alias("voted")
+        (F.count("product_id") - F.count("rank_no") + count).alias("depth"),
+        F.count("rank_no").alias("voted"),
+        or_zero(F.max("own_mask")).alias("own_mask"),
     )
-    tried = lookup(count_up(wanting, "depth", "place"), charts, "place", "inner").join(taken, _PAIR, "left_anti")
+    open_charts = _charts_outside_giants(charts, wanting, scratch)
+    tried = lookup(count_up(wanting, "depth", "place"), open_charts, ["own_mask", "place"], "inner")
+    best = first_per_key(tried.join(taken, _PAIR, "left_anti"), ["customer_id"], ["place"], count)
     rank_no = (F.col("rank_no") + F.col("voted")).cast("int")
-    best = first_per_key(tried, ["customer_id"], ["place"], count)
     return best.where(rank_no <= count).select(*_PAIR, rank_no.alias("rank_no"))
+
+
+def _charts_outside_giants(charts: DataFrame, wanting: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``own_mask``, the charts without the products of those giants, as deep as its customers need them."""
+    whole = charts.select(F.lit(0).cast("long").alias("own_mask"), "place", "product_id")
+    masked = charts.where(F.isnotnull("mask")).count()
+    if not masked:
+        return whole
+    needs = wanting.where(F.col("own_mask") != 0).groupBy("own_mask").agg((F.max("depth") + masked).alias("depth"))
+    left = lookup(count_up(needs, "depth", "place"), charts, "place", "inner").where(_shares_no_giant())
+    renumbered = sum_before(left, ["own_mask"], ["place"], scratch, ahead=F.lit(1))
+    return whole.union(renumbered.select("own_mask", F.col("ahead") + 1, "product_id"))
+
+
+def _shares_no_giant() -> Column:
+    return or_zero(F.col("own_mask").bitwiseAND(F.col("mask"))) == 0

@@ -32,7 +32,7 @@ class Baskets:
 
     ordinary: DataFrame
     masks: DataFrame
-    giants: int
+    giants: list[str]
 
     @classmethod
     def of(cls, lines: DataFrame, scratch: Scratch, giants: int = MASK_BITS, chunk_size: int = CHUNK_SIZE) -> Baskets:
@@ -41,19 +41,16 @@ class Baskets:
         oversized = lines.groupBy("order_id").count().where(F.col("count") > chunk_size)
         largest = [row.order_id for row in oversized.orderBy(F.desc("count"), "order_id").take(giants + 1)]
         giant_ids = largest[:giants]
-        is_giant = F.col("order_id").isin(giant_ids)
-        giant_no = F.array_position(F.lit(giant_ids).cast("array<string>"), F.col("order_id")).cast("int")
-        mask = F.bit_or(F.expr("shiftleft(1L, giant_no - 1)")).alias("mask")
-        masks = lines.where(is_giant).withColumn("giant_no", giant_no).groupBy("product_id").agg(mask)
-        others = lines.where(~is_giant)
+        others = lines.where(~F.col("order_id").isin(giant_ids))
         if len(largest) > giants:
             others = with_chunk_counts(others, ["order_id"], chunk_size)
-        return cls(scratch.save(in_chunks(others, ["order_id"], "product_id")), masks, len(giant_ids))
+        ordinary = scratch.save(in_chunks(others, ["order_id"], "product_id"))
+        return cls(ordinary, giant_masks(lines, "product_id", giant_ids), giant_ids)
 
     def count(self) -> int:
         """The number of all baskets."""
         orders = self.ordinary.select("order_id")
-        return (orders.distinct() if is_chunked(self.ordinary) else orders).count() + self.giants
+        return (orders.distinct() if is_chunked(self.ordinary) else orders).count() + len(self.giants)
 
     def per_product(self) -> DataFrame:
         """Each ``product_id`` with the number of ``baskets`` that hold it."""
@@ -73,6 +70,13 @@ class Baskets:
         return masked.withColumn("order_count", order_count).select(*sets.columns)
 
 
+def giant_masks(rows: DataFrame, column: str, giants: list[str]) -> DataFrame:
+    """Each value of the column that comes with a giant ``order_id``, and the ``mask`` of all those giants."""
+    giant_no = F.array_position(F.lit(giants).cast("array<string>"), F.col("order_id")).cast("int")
+    mask = F.bit_or(F.expr("shiftleft(1L, giant_no - 1)")).alias("mask")
+    return rows.where(F.col("order_id").isin(giants)).withColumn("giant_no", giant_no).groupBy(column).agg(mask)
+
+
 def products_bought_together(spark: SparkSession, source: str, count: int = 5) -> DataFrame:
     """Rank for each product the products most often ordered with it, with confidence and lift.
 
@@ -104,7 +108,7 @@ def frequent_product_sets(spark: SparkSession, source: str, min_orders: int = 10
 def top_partners(baskets: Baskets, count: int) -> DataFrame:
     """For each product, the ``count`` others that share the most baskets with it (``order_count``), at least two."""
     pairs = pairs_within(baskets.ordinary, ["order_id"]).select("member", "other", F.lit(1).alias("baskets"))
-    if baskets.giants >= _MIN_PAIR_ORDERS:
+    if len(baskets.giants) >= _MIN_PAIR_ORDERS:
         pairs = pairs.unionByName(_best_pairs_in_giants(baskets.masks, count).withColumn("baskets", F.lit(0)))
     counted = pairs.groupBy("member", "other").agg(F.sum("baskets").alias("order_count"))
     repeated = baskets.plus_giants(counted, ["member", "other"]).where(F.col("order_count") >= _MIN_PAIR_ORDERS)
