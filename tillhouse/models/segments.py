@@ -19,6 +19,7 @@ def customer_segments(spark: SparkSession, source: str, day: date = REPORT_DAY,
     """Learn customer segments by k-means on recency, frequency and revenue.
 
     Frequency and revenue enter as logarithms, or a few very large accounts would each take a segment of their own.
+    The numbers of the segments mean nothing, and the borders may shift when the data is divided into other tasks.
     """
     customers = Scratch(spark).save(recency_frequency_revenue(open_source(spark, source).read("order_fact"), day))
     axes = [F.col("recency_days"), F.log1p("order_count"), F.log1p(F.greatest("revenue", F.lit(0)))]

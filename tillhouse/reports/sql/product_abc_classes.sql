@@ -7,7 +7,8 @@ ranked AS (
     WHERE earned > 0
     WINDOW best_first AS (ORDER BY earned DESC, product_id)
 )
-SELECT product_id, rank_no, earned::DOUBLE AS revenue, so_far::DOUBLE / total::DOUBLE AS cumulative_share,
+SELECT product_id, rank_no, earned::DOUBLE AS revenue,
+    (so_far * 100)::DOUBLE / (total * 100)::DOUBLE AS cumulative_share,
     CASE WHEN so_far - earned < total * 0.8 THEN 'A' WHEN so_far - earned < total * 0.95 THEN 'B' ELSE 'C' END
         AS abc_class
 FROM ranked
