@@ -105,6 +105,17 @@ def test_running_totals_carry_a_hot_key_across_slices(spark, scratch):
     assert peaks == bag((*row, max(values, default=None)) for row, values in zip(rows, earlier))
 
 
+def test_numbers_and_totals_stay_the_same_after_shuffle_outputs_are_lost(spark, scratch):
+    with settings(spark, MANY_SLICES):
+        numbered = number_rows(with_a_hot_third(spark).distinct(), "number", scratch)
+        result = sum_before(numbered, ["key"], ["value"], scratch, total=F.col("number"))
+        before = bag(result.collect())
+        # This is what Spark does when it loses an executor.
+        environment = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert bag(result.collect()) == before
+
+
 @pytest.mark.parametrize("short_history", [0, 12, 1000])
 def test_version_at_a_time(spark, short_history):
     random = Random(4)
