@@ -15,7 +15,7 @@ from tillhouse.operators.pairs import in_chunks, pairs_within, with_chunk_counts
 from tillhouse.operators.running import max_before, number_rows, sum_before
 from tillhouse.operators.runs import runs
 from tillhouse.operators.series import count_up
-from tillhouse.operators.upsert import upsert
+from tillhouse.operators.upsert import unmatched, upsert
 
 START = datetime(2024, 1, 1)
 MANY_SLICES = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -24,6 +24,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "40",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
 
@@ -66,6 +67,11 @@ def test_a_large_upsert_gives_no_task_the_whole_hot_key(spark):
     assert max(rows for _, rows, _ in per_task) < 10_000
 
 
+def test_a_small_batch_filters_the_stored_keys_before_they_are_shuffled(spark):
+    plan = plan_of(unmatched(with_a_hot_third(spark), spark.range(5).toDF("key"), ["key"]))
+    assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
+
+
 @pytest.mark.parametrize("few_times", [0, 10_000])
 def test_runs(spark, few_times):
     random = Random(2)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import having_key, lookup, union_all
+from tillhouse.operators.joins import lookup, union_all
 
 # A batch of up to this many rows is looked up, which leaves Spark free to broadcast it.
 SMALL_BATCH = 250_000
@@ -51,8 +51,11 @@ def update(stored: DataFrame, changes: DataFrame, key: Sequence[str], newer_by:
 
 
 def unmatched(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The changes whose key no stored row has. Only the stored keys that do occur among them are gathered."""
-    known = having_key(stored.select(*key), changes.select(*key)).distinct()
+    """The changes whose key no stored row has.
+
+    Every task reduces a hot stored key before the shuffle. If the changes are few, Spark filters by them even earlier.
+    """
+    known = stored.select(*key).distinct().join(changes.select(*key), list(key), "left_semi")
     return changes.join(known, list(key), "left_anti")
 
 
