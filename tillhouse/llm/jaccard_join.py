@@ -114,12 +114,12 @@ def _ratio(threshold: float) -> Fraction:
 def _shingle_sets(docs: DataFrame, words: int, ratio: Fraction, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The members of ``SimilarPairs``, and the sets of the representatives that have a shared shingle in the prefix."""
     texts = with_row_keys(texts_of(docs), scratch)
-    shingles = find_shared_keys(texts, lambda some: _shingle_hashes(some, words), scratch)
+    ordered = "row_key long, n_shared long, shingles array<long>, bitmap array<long>, digest binary"
+    shingles = find_shared_keys(texts, lambda some: _shingle_hashes(some, words), _rare_first, ordered, scratch)
     sizes = shingles.sizes.distinct().withColumnRenamed("n_keys", "size")
 
     # Shingles that no other document has come first in the order, so only their number matters.
-    ordered = "row_key long, n_shared long, shingles array<long>, bitmap array<long>, digest binary"
-    shared = scratch.save(shingles.shared.mapInArrow(_rare_first, ordered)).join(sizes, "row_key")
+    shared = scratch.save(shingles.shared).join(sizes, "row_key")
     least_overlap = F.expr(f"(size * {ratio.numerator} + {ratio.denominator - 1}) div {ratio.denominator}")
     sets = shared.withColumn("prefix_length", F.col("n_shared") - least_overlap + 1).where(F.col("prefix_length") > 0)
 
@@ -147,27 +147,26 @@ def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray
     return hashes[arrays.ranges(starts[:-1], counts)], counts
 
 
-def _rare_first(batches: Batches) -> Iterator[pa.RecordBatch]:
+def _rare_first(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Put each shingle's frequency, on a logarithmic scale, above its hash, so that sorting the numbers orders them."""
-    for batch in batches:
-        lengths = batch["keys"].value_lengths().to_numpy().astype(np.int64)
-        hashes = (arrays.scrambled(batch["keys"].flatten().to_numpy()) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
-        commonness = np.minimum(8 * np.log2(batch["frequencies"].flatten().to_numpy()), 255).astype(np.int64)
-        shingles, lengths = arrays.sorted_sets(commonness << _HASH_BITS | hashes, lengths)
-
-        # Each shingle flips one bit, so two bitmaps differ in no more bits than their sets do in shingles.
-        bitmaps = np.zeros(len(lengths) * _BITMAP_WORDS, np.int64)
-        word = arrays.owners(lengths) * _BITMAP_WORDS + (shingles >> 6) % _BITMAP_WORDS
-        np.bitwise_xor.at(bitmaps, word, 1 << (shingles & 63))
-        yield pa.record_batch(
-            {
-                "row_key": batch["row_key"],
-                "n_shared": lengths,
-                "shingles": arrays.lists(shingles, lengths),
-                "bitmap": arrays.lists(bitmaps, np.full(len(lengths), _BITMAP_WORDS)),
-                "digest": [xxhash.xxh3_128_digest(part) for part in np.split(shingles, np.cumsum(lengths)[:-1])],
-            }
-        )
+    lengths = batch["keys"].value_lengths().to_numpy().astype(np.int64)
+    hashes = (arrays.scrambled(batch["keys"].flatten().to_numpy()) >> np.uint64(64 - _HASH_BITS)).view(np.int64)
+    commonness = np.minimum(8 * np.log2(batch["frequencies"].flatten().to_numpy()), 255).astype(np.int64)
+    shingles, lengths = arrays.sorted_sets(commonness << _HASH_BITS | hashes, lengths)
+
+    # Each shingle flips one bit, so two bitmaps differ in no more bits than their sets do in shingles.
+    bitmaps = np.zeros(len(lengths) * _BITMAP_WORDS, np.int64)
+    word = arrays.owners(lengths) * _BITMAP_WORDS + (shingles >> 6) % _BITMAP_WORDS
+    np.bitwise_xor.at(bitmaps, word, 1 << (shingles & 63))
+    return pa.record_batch(
+        {
+            "row_key": batch["row_key"],
+            "n_shared": lengths,
+            "shingles": arrays.lists(shingles, lengths),
+            "bitmap": arrays.lists(bitmaps, np.full(len(lengths), _BITMAP_WORDS)),
+            "digest": [xxhash.xxh3_128_digest(part) for part in np.split(shingles, np.cumsum(lengths)[:-1])],
+        }
+    )
 
 
 def _with_root(rows: DataFrame, node: str, forest: DataFrame, name: str) -> DataFrame:

@@ -94,8 +94,14 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     with CorpusScratch(docs.sparkSession) as scratch:
         long_enough = texts_of(docs).where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_length))
         texts = with_row_keys(long_enough, scratch)
-        anchors = find_shared_keys(texts, lambda some: _anchors_by_text(some, min_length), scratch)
-        suspects = texts.join(scratch.save(anchors.shared.select("row_key", "keys")), "row_key")
+        anchors = find_shared_keys(
+            texts,
+            lambda some: _anchors_by_text(some, min_length),
+            lambda shared: shared.drop_columns("frequencies"),
+            "row_key long, keys array<long>",
+            scratch,
+        )
+        suspects = texts.join(scratch.save(anchors.shared), "row_key")
         regions = scratch.save(
             suspects.withColumn("text_hash", text_hash()).mapInArrow(
                 lambda rows: _shared_regions(rows, min_length),

@@ -17,6 +17,9 @@ from tillhouse.sources.scratch import Scratch
 
 # Gives the 64-bit keys of some texts, one text after another, and how many each text has. Keys may repeat.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+# Turns ``row_key``, its shared ``keys`` and their ``frequencies`` into the rows that the caller wants. As a step of its
+# own that would take a second Python worker in every task.
+Finish = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 # A key is hot if this many documents have it, counting the chunks of text in which several do.
 HOT_DOCUMENTS = 512
@@ -34,13 +37,13 @@ class SharedKeys(NamedTuple):
 
     # ``row_key`` and ``n_keys``, its number of distinct keys, for every input row.
     sizes: DataFrame
-    # ``row_key``, its shared ``keys`` and their ``frequencies`` in rows, for the rows that share any. Not saved yet.
+    # What ``finish`` makes of the rows that share any key. Not saved yet.
     shared: DataFrame
     # The hot keys. Their frequency is a lower bound, but the same in every row.
     hot: pa.Array
 
 
-def find_shared_keys(texts: DataFrame, keys_of: KeysOf, scratch: Scratch) -> SharedKeys:
+def find_shared_keys(texts: DataFrame, keys_of: KeysOf, finish: Finish, schema: str, scratch: Scratch) -> SharedKeys:
     """Count in how many rows of ``texts`` (``row_key``, ``text``) each key occurs, and tell the rows that share it.
 
     A first pass finds the hot keys. They are known to be shared, so their records are salted and never meet.
@@ -61,8 +64,7 @@ def find_shared_keys(texts: DataFrame, keys_of: KeysOf, scratch: Scratch) -> Sha
 
     records = texts.mapInArrow(lambda rows: pack(_records(rows, keys_of, hot_keys), by_key), PACKED)
     counted = map_buckets(records, by_key, count_keys, PACKED)
-    schema = "row_key long, keys array<long>, frequencies array<long>"
-    shared = map_buckets(counted, by_row, lambda buckets: map(_per_row, buckets), schema)
+    shared = map_buckets(counted, by_row, lambda buckets: (finish(_per_row(bucket)) for bucket in buckets), schema)
     return SharedKeys(sizes, shared, hot_keys)
 
 
