@@ -32,6 +32,7 @@ LOCATIONS = [None, "nan", "L1", "l1", "L1 ", "L2"]
 CATEGORIES = [None, "nan", "Lamps", "lamps", "unknown"]
 STORED_VALUES = ["nan", "Pending", "Card"]
 VALUES = [*STORED_VALUES, None, "pending", "Card ", "New", ""]
+STATUSES = [None, "nan", " NaN", " ", "Delivered", "Pending", "Cancelled", " cancelled ", "RETURNED", "Refunded"]
 DATE_TEXTS = [None, "nan", "6/3/2024", "06/03/2024", " 5/20/2024 ", "9/3/2023", "02/29/2024"]
 BAD_DATE_TEXTS = ["", "TBD", "02/30/2024", "2024-06-03", "06/03/24", "6/3/2024 10:00", "1/1/0000", "6/3/2024\n"]
 LOADS = _times("2024-06-01 06:00", "2024-06-01 18:00:07", "2024-06-04 06:00", "2024-06-15", "2024-06-17 23:59:59")
@@ -77,6 +78,9 @@ def odd_shop(seed=1):
         "order_fact": rows(120, ids, *stored_order, texts, texts, texts),
         "order_items_fact": rows(600, ORDERS, PRODUCTS, QUANTITIES, PRICES),
         "inventory_fact": rows(50, SHELVES, PRODUCTS, QUANTITIES, LOCATIONS),
+        "order_archive": [
+            (number, *row) for number, row in enumerate(rows(120, ORDERS, CUSTOMERS, STATUSES, STARTS[-2:] + LOADS))
+        ],
     }
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.odd_shop import odd_shop
 from tillhouse.schema import SCHEMAS
 from tillhouse.sources.files import Files
 
@@ -37,11 +38,28 @@ def write_tables(folder, tables):
     return str(folder)
 
 
+def shop_of(folder, **tables):
+    """Write tables that are each given as the names of some columns and then rows of those. All else is null."""
+
+    def whole_rows(name, columns, *rows):
+        return [tuple(map(dict(zip(columns.split(), row, strict=True)).get, SCHEMAS[name].names)) for row in rows]
+
+    absent = {name: [] for name in odd_shop() if not Path(folder, f"{name}.parquet").exists()}
+    return write_tables(folder, absent | {name: whole_rows(name, *table) for name, table in tables.items()})
+
+
+def export(folder, **files):
+    """A folder of raw files with these records."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, records in files.items():
+        (folder / f"{name}.csv").write_text(f"header\n{records}\n")
+    return str(folder)
+
+
 def run_sql(folder, sql):
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            if (path := Path(folder, f"{name}.parquet")).exists():
-                database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return database.sql(sql).to_arrow_table()
 
 

@@ -45,6 +45,8 @@ class Feed:
     key: tuple[str, ...]
     staging_table: str
     stored_table: str
+    # The last columns, if a file has them only when its header says so.
+    optional: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -186,6 +188,9 @@ SCHEMAS = {
     **WAREHOUSE_TABLES,
     **{feed.staging_table: feed.staging_schema for feed in FEEDS},
     "landing_files": columns(file_id=WHOLE, feed=TEXT, uploaded_at=MOMENT, content=TEXT),
+    "order_archive": columns(
+        archive_id=WHOLE, order_id=TEXT, order_customer_id=TEXT, order_status=TEXT, **{LOAD_TIME: MOMENT}
+    ),
     "value_dims": joined(columns(value_id=TEXT, dim_name=TEXT, dim_value=TEXT), VALIDITY),
 }
 
