@@ -69,6 +69,17 @@ def test_fractions_of_a_cent_count_until_lines_are_summed(spark):
     assert lines.agg(sum_of_lines("quantity", "price")).first()[0] == 2
 
 
+def test_sums_of_lines_are_exact_however_fine_or_large(spark):
+    def total(*lines):
+        rows = frame(spark, lines, "quantity bigint, price double")
+        return {rows.repartition(parts).agg(sum_of_lines("quantity", "price")).first()[0] for parts in (1, 7)}
+
+    assert total((30_000, 1 / 3)) == {1_000_000}
+    assert total((10**12, 1.23456789e-7)) == {12_345_679}
+    assert total((10**9, 99_999_999.99), *[(1, 0.015)] * 101, (-(10**9), 99_999_999.98)) == {10**9 + 152}
+    assert total((3, 1e17), (1, 0.01)) == {3 * 10**19 + 1}
+
+
 def test_an_hour_that_the_session_zone_skips_is_kept(spark):
     assert_maps(spark, hour_of, {datetime(2023, 9, 3, 0, 30): datetime(2023, 9, 3)}, "timestamp_ntz")
 

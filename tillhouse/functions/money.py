@@ -1,6 +1,7 @@
 """Compute with money in whole cents, so that a sum doesn't depend on the order of its rows.
 
-64-bit integers are as exact as decimals here, and Spark sums them about five times as fast.
+A price stands for the shortest decimal that gives its double. Amounts of cents are decimals, which hold any price
+below 10 ** 26; a greater one counts as infinite.
 """
 
 from __future__ import annotations
@@ -10,31 +11,39 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import as_column, finite
 
+_CENTS = "decimal(28,0)"
 # A price like 1.005 is stored a hair below the half that it stands for. The last bits of this factor lift it over.
 _CENTS_PER_UNIT = 100 * (1 + 2**-51)
+# Prices below this are rounded as doubles, which is many times faster than converting them to decimals.
+_EVERYDAY_PRICE = 1e9
 
 
 def cents(price: Column | str) -> Column:
     """A price in whole cents, halves away from zero; null unless it is finite."""
-    return _nearest_whole(finite(price) * _CENTS_PER_UNIT)
+    price = as_column(price)
+    rounded = (price * _CENTS_PER_UNIT + F.signum(price) * 0.5).cast("long")
+    converted = price.try_cast("decimal(28,2)") * 100
+    return F.when(F.abs(price) < _EVERYDAY_PRICE, rounded.cast(_CENTS)).otherwise(converted.cast(_CENTS))
 
 
 def total_of(price: Column | str, quantity: Column | int = 1) -> Column:
-    """The unrounded sum of the finite prices, null without any. It is exact as long as they are whole cents."""
+    """The unrounded sum of the finite prices as a double, null without any.
+
+    Whole cents are added apart from the rest, so their sum is exact up to 2 ** 53 of them.
+    """
     whole_cents = F.rint(finite(price) * 100)
     return F.sum(whole_cents * quantity) / 100 + F.sum((as_column(price) - whole_cents / 100) * quantity)
 
 
 def sum_of_lines(quantity: Column | str, price: Column | str) -> Column:
     """The sum of quantity times finite unit price, in cents. Fractions of a cent count until the sum is complete."""
-    millionths = F.sum(as_column(quantity) * F.rint(finite(price) * 1e6))
-    return _nearest_whole(millionths / 1e4)
+    quantity, price = as_column(quantity), as_column(price)
+    beyond_cents = price.try_cast("decimal(34,19)") * 100 - cents(price).try_cast("decimal(17,0)")
+    fraction = F.when(F.rint(price * 100) / 100 != price, beyond_cents.cast("decimal(17,17)"))
+    total = F.sum(quantity * cents(price)) + F.coalesce(F.sum(quantity * fraction), F.lit(0))
+    return F.round(total).cast("decimal(38,0)")
 
 
 def from_cents(amount: Column | str) -> Column:
     """An amount of cents as a double in the shop's currency."""
     return as_column(amount).cast("double") / 100
-
-
-def _nearest_whole(number: Column) -> Column:
-    return (number + F.signum(number) * 0.5).cast("long")

@@ -37,7 +37,7 @@ def top_products_per_category(spark: SparkSession, source: str, count: int = 5)
         .groupBy(month_of("order_date").alias("order_month"), "product_id")
         .agg(F.sum("order_quantity").alias("units"), _revenue())
     )
-    categorized = lookup(sales, product_categories(warehouse.read("product_dim")), "product_id")
+    categorized = sales.join(product_categories(warehouse.read("product_dim")), "product_id", "left")
     group = ["order_month", "product_category"]
     best = first_per_key(categorized.fillna({"product_category": "unknown"}), group, _best_first(), count)
     return best.select(*group, "rank_no", "product_id", "units", from_cents("revenue").alias("revenue"))
@@ -58,7 +58,7 @@ def product_abc_classes(spark: SparkSession, source: str) -> DataFrame:
         "product_id",
         (F.col("products_before") + 1).alias("rank_no"),
         from_cents(revenue).alias("revenue"),
-        ((before + revenue) / F.col("total")).alias("cumulative_share"),
+        ((before + revenue).cast("double") / F.col("total")).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
 
