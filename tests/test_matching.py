@@ -83,3 +83,8 @@ def test_the_match_model_returns_every_customer_once(spark, request, shop):
     everyone = "SELECT DISTINCT customer_id FROM (FROM customer_dim UNION ALL BY NAME FROM stg_customer_data)"
     matches = matching.customer_match_model(spark, folder).where("match_probability BETWEEN 0 AND 1")
     assert bag(matches.select("customer_id")) == bag(run_sql(folder, f"{everyone} WHERE customer_id <> 'nan'"))
+
+
+def test_a_long_run_of_one_letter_is_an_ordinary_name(spark):
+    names = [("1", "a" * 20_000), ("2", "a" * 19_999), ("3", "a" * 19_997)]
+    assert bag(similar_pairs(frame(spark, names, "customer_id string, name string"))) == bag([("1", "2", 1)])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.contacts import comparable_name
@@ -36,22 +36,56 @@ def similar_pairs(names: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     others = bearers.toDF("other_name", "other_chunk", "others", "other_digest")
     candidates = _candidates(spread_out(bearers.select("digest", "name"), "digest").distinct())
     rows = spread_out(lookup(bearers, candidates, "digest", "inner"), "digest", "chunk")
-    tiles = lookup(rows, others, "other_digest", "inner").withColumn("distance", F.levenshtein("name", "other_name"))
-    pairs = expand(spread_out(tiles.where(F.col("distance") <= 1), "digest", "chunk", "other_digest", "other_chunk"))
+    distance = (F.col("name") != F.col("other_name")).cast("int")
+    tiles = lookup(rows, others, "other_digest", "inner").where(_within_one_typo()).withColumn("distance", distance)
+    pairs = expand(spread_out(tiles, "digest", "chunk", "other_digest", "other_chunk"))
     nearest = pairs.groupBy("member", "other").agg(F.min("distance"))
     return nearest.toDF("customer_id", "other_customer_id", "distance")
 
 
+def _within_one_typo() -> Column:
+    """Whether two names agree again right after their first difference. Spark's ``levenshtein`` is quadratic."""
+
+    def agree_after(at: Column) -> Column:
+        ours, theirs = F.substr("name", at + 1), F.substr("other_name", at + 1)
+        return (ours == theirs) | (ours == F.substr("other_name", at)) | (F.substr("name", at) == theirs)
+
+    same = F.zip_with(F.split("name", ""), F.split("other_name", ""), lambda ours, theirs: F.equal_null(ours, theirs))
+    return (F.col("name") == F.col("other_name")) | F.exists(F.array(F.array_position(same, False)), agree_after)
+
+
 def _candidates(names: DataFrame) -> DataFrame:
     """Each name's digest with its own and with those of the names that may be one typo away.
 
     A name is filed under itself and under what is left of it without any one character. Names one typo apart share
     such a remainder, and the names that can share one are limited by its length and the alphabet, not by the data.
     """
-    gaps = names.withColumn("kept", F.explode(F.sequence(F.lit(0), F.length("name"))))
-    remainder = F.xxhash64(F.concat(F.left("name", "kept"), F.substr("name", F.col("kept") + 2)))
-    filed = gaps.select(remainder.alias("remainder"), "digest").repartition("remainder")
+    # Every letter of a run leaves the same remainder.
+    filed = _remainders(names).repartition("remainder").distinct()
     # Spark doesn't see that the rows have multiplied, and might broadcast them.
     near = filed.join(filed.toDF("remainder", "other_digest").hint("merge"), "remainder").drop("remainder")
     itself = names.select("digest", F.col("digest").alias("other_digest"))
     return near.where(F.col("digest") != F.col("other_digest")).unionByName(itself).distinct()
+
+
+def _remainders(names: DataFrame) -> DataFrame:
+    """Each ``digest`` with a hash of its name, and of what is left of it without each character in turn.
+
+    The hash combines a text's length and its runs of three characters. A deletion changes only the runs around it, so
+    all remainders of a name take time in proportion to its length.
+    """
+
+    def run(place: Column, *steps: int) -> Column:
+        return F.xxhash64(*[F.col("letters")[place + step] for step in steps])
+
+    margin, length, gap = F.lit(["", ""]), F.col("length"), F.col("gap")
+    spelled = names.withColumns({"letters": F.concat(margin, F.split("name", ""), margin), "length": F.length("name")})
+    starts, nothing = F.sequence(F.lit(0), length + 1), F.lit(0).cast("long")
+    whole = F.aggregate(starts, nothing, lambda bits, start: bits.bitwiseXOR(run(start, 0, 1, 2)))
+    hashed, shortened = spelled.withColumn("whole", whole), F.col("whole")
+    for steps in [(-2, -1, 0), (-1, 0, 1), (0, 1, 2), (-2, -1, 1), (-1, 1, 2)]:
+        shortened = shortened.bitwiseXOR(run(gap, *steps))
+    # The gap 1 lies in the margin and leaves the name whole.
+    remainder = F.when(gap == 1, F.xxhash64("whole", length)).otherwise(F.xxhash64(shortened, length - 1))
+    gaps = hashed.withColumn("gap", F.explode(F.sequence(F.lit(1), length + 1)))
+    return gaps.select(remainder.alias("remainder"), "digest")
