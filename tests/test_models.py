@@ -1,5 +1,6 @@
 """The models beat simple baselines on a period that they haven't seen, and cope with odd and missing rows."""
 
+import math
 from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
@@ -9,7 +10,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, rows_of, run_sql, write_tables
+from tests.support import bag, rows_of, run_sql, shop_of, write_tables
 from tillhouse import models
 from tillhouse.defaults import HOLDOUT_DAY, REPEAT_CUTOFF_DAY
 from tillhouse.jobs import plain_sql
@@ -131,6 +132,38 @@ def test_everyone_is_offered_ten_new_products_or_all_that_are_left(spark, reques
     assert len({(customer, product) for customer, _, product in result if product in left[customer]}) == len(result)
 
 
+@pytest.mark.parametrize("shop", ["shop_with_giants", "small_shop"])
+def test_every_purchase_votes_whatever_the_size_of_its_order(spark, request, shop):
+    folder = request.getfixturevalue(shop)
+    early = f"SELECT order_id FROM order_fact WHERE order_date < '{HOLDOUT_DAY}' AND customer_id IS NOT NULL"
+    lines = f"FROM order_items_fact WHERE product_id IS NOT NULL AND order_id IN ({early})"
+    shared, owned = defaultdict(Counter), purchases(folder, early=True)
+    for (basket,) in rows_of(run_sql(folder, f"SELECT list(DISTINCT product_id) {lines} GROUP BY order_id")):
+        for product in basket:
+            shared[product].update(other for other in basket if other != product)
+    nearest = {p: sorted((-n, other) for other, n in others.items() if n >= 2)[:10] for p, others in shared.items()}
+    buyers, expected = Counter(product for products in owned.values() for product in products), []
+    for customer, products in owned.items():
+        votes = Counter()
+        for product in products:
+            votes.update({other: math.ceil(-count / buyers[product] * 10**9) for count, other in nearest[product]})
+        best = sorted(buyers.keys() - products, key=lambda p: (-votes[p], 0 if votes[p] else -buyers[p], p))
+        expected += [(customer, rank, product) for rank, product in enumerate(best[:10], start=1)]
+    assert bag(models.product_recommendations(spark, folder)) == bag(expected)
+
+
+def test_repeated_lines_change_no_recommendation(spark, tmp_path):
+    baskets = {"1": "AZ" * 200, "2": "AZ", "3": "A", "4": "B", "5": "B", "6": "B"}
+    source = shop_of(
+        tmp_path,
+        order_fact=["order_id customer_id order_date", *[(key, key, datetime(2024, 1, 1)) for key in baskets]],
+        order_items_fact=["order_id product_id", *[(key, product) for key in baskets for product in baskets[key]]],
+    )
+    assert bag(models.product_recommendations(spark, source).where("customer_id = '3'")) == bag(
+        [("3", 1, "Z"), ("3", 2, "B")]
+    )
+
+
 @pytest.mark.parametrize(("shop", "error_ratio"), [("large_shop", 0.9), ("medium_shop", 1.1), ("odd", None)])
 def test_demand_is_forecast_from_the_past_alone(spark, request, tmp_path, shop, error_ratio):
     folder = request.getfixturevalue(shop)

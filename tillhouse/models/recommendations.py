@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,7 @@ from tillhouse.operators.joins import having_key, lacking_key, lookup, union_all
 from tillhouse.operators.running import number_rows, sum_before
 from tillhouse.operators.series import count_up
 from tillhouse.operators.winners import first_per_key
-from tillhouse.reports.baskets import Baskets, giant_masks, top_partners
+from tillhouse.reports.baskets import Baskets, giant_masks, is_first_shared_giant, top_partners, with_each_giant
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_source
 
@@ -31,48 +30,83 @@ def product_recommendations(
     The model is nearest neighbours among products. Each product that a customer has votes for those most often ordered
     with it, by the share of its buyers that did so. Where the votes name too few, popular products fill the list.
 
-    A giant basket says nothing about taste, and its order id may be stored under many customers. So its products
-    aren't listed for each of them; the masks of the giants only keep them from being recommended.
+    Every purchase counts alike. A giant basket may be stored under many customers, so its products aren't listed for
+    each of them: customers with the same giants form a group, whose buyers and votes are counted once for all.
     """
     warehouse, scratch = open_source(spark, source), Scratch(spark)
     early = warehouse.read("order_fact", where=F.col("order_day") < holdout_day)
     orders = early.select("order_id", "customer_id").dropna().distinct()
     lines = having_key(warehouse.read("order_items_fact"), orders.select("order_id").distinct())
     baskets = Baskets.of(scratch.save(lines.select("order_id", "product_id")), scratch)
-    in_giants = giant_masks(orders, "customer_id", baskets.giants).toDF("customer_id", "own_mask")
-    bought = lookup(orders, baskets.ordinary, "order_id", "inner")
-    purchases = scratch.save(bought.select("customer_id", F.explode("members").alias("product_id")).distinct())
+    members = giant_masks(orders, "customer_id", baskets.giants).toDF("customer_id", "own_mask")
+
+    def outside_own_giants(pairs: DataFrame) -> DataFrame:
+        return lookup(lookup(pairs, members, "customer_id"), baskets.masks, "product_id").where(_shares_no_giant())
 
-    charts = _charts(purchases, baskets.masks, scratch)
-    scores = _scores(purchases, scratch.save(_ballots(baskets, charts, neighbours)))
-    scores = lookup(lookup(scores, in_giants, "customer_id"), baskets.masks, "product_id").where(_shares_no_giant())
+    bought = lookup(orders, baskets.ordinary, "order_id", "inner")
+    bought = bought.select("customer_id", F.explode("members").alias("product_id")).distinct()
+    purchases = scratch.save(outside_own_giants(bought).select(*_PAIR))
+    group_purchases = _group_purchases(members, baskets.masks)
+    charts = _charts(purchases, group_purchases, scratch)
+    ballots = scratch.save(_ballots(baskets, charts, neighbours))
+
+    if baskets.giants:
+        group_scores = _ranked(_scores(group_purchases, ballots, "own_mask"), scratch)
+        nominees = _nominees(members, purchases, group_scores, count)
+        scores = outside_own_giants(_scores(purchases, ballots, "customer_id", nominees))
+        scores = lookup(scores, group_scores, ["own_mask", "product_id"])
+        scores = scores.withColumn("score", F.col("score") + or_zero("group_score"))
+    else:
+        scores = _scores(purchases, ballots, "customer_id")
     voted = first_per_key(scores, ["customer_id"], [F.desc("score"), "product_id"], count)
     voted = scratch.save(voted.select("customer_id", "rank_no", "product_id"))
-    return voted.unionByName(_fillers(union_all([purchases, in_giants]), voted, charts, count, scratch))
+    return voted.unionByName(_fillers(union_all([purchases, members]), voted, charts, count, scratch))
+
+
+def _group_purchases(members: DataFrame, masks: DataFrame) -> DataFrame:
+    """Each group's ``own_mask`` and number of ``buyers`` with each product, and its ``mask``, that its giants hold."""
+    groups = with_each_giant(members.groupBy("own_mask").agg(F.count("*").alias("buyers")), "own_mask")
+    once = is_first_shared_giant(F.col("own_mask").bitwiseAND(F.col("mask")))
+    return lookup(with_each_giant(masks, "mask"), groups, "bit", "inner", only_if=[once]).drop("bit")
 
 
-def _charts(purchases: DataFrame, masks: DataFrame, scratch: Scratch) -> DataFrame:
+def _charts(purchases: DataFrame, group_purchases: DataFrame, scratch: Scratch) -> DataFrame:
     """Every product with its ``buyers``, its ``mask``, and its ``place`` by popularity."""
-    products = union_all([purchases, masks]).groupBy("product_id")
-    counted = products.agg(F.count("customer_id").alias("buyers"), F.max("mask").alias("mask"))
+    products = union_all([purchases.withColumn("buyers", F.lit(1)), group_purchases]).groupBy("product_id")
+    counted = products.agg(F.sum("buyers").alias("buyers"), F.max("mask").alias("mask"))
     return number_rows(counted, "place", scratch, [F.desc("buyers"), "product_id"])
 
 
 def _ballots(baskets: Baskets, charts: DataFrame, neighbours: int) -> DataFrame:
     """The ``vote`` of each product for each of its neighbours."""
-    partners = top_partners(replace(baskets, giants=[]), neighbours).join(charts, "product_id")
+    partners = top_partners(baskets, neighbours).join(charts, "product_id")
     vote = F.ceil(F.col("order_count") / F.col("buyers") * _WHOLE_VOTE)
     return partners.select("product_id", "other_product_id", vote.alias("vote"))
 
 
-def _scores(purchases: DataFrame, ballots: DataFrame) -> DataFrame:
-    """The sum of the votes for each product that a customer doesn't have."""
+def _scores(purchases: DataFrame, ballots: DataFrame, owner: str, *more_votes: DataFrame) -> DataFrame:
+    """The sum of the votes for each product that the ``owner``, a customer or a group, doesn't have."""
     votes = lookup(purchases, ballots, "product_id", "inner").withColumn("product_id", F.col("other_product_id"))
-    tally = union_all([votes, purchases]).groupBy(*_PAIR)
+    tally = union_all([votes, purchases, *more_votes]).groupBy(owner, "product_id")
     scores = tally.agg(F.sum("vote").alias("score"), F.bool_or(F.isnull("vote")).alias("is_owned"))
     return scores.where(~F.col("is_owned")).drop("is_owned")
 
 
+def _ranked(scores: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each product's ``group_score``, and its ``place`` among those of the group."""
+    ranked = sum_before(scores, ["own_mask"], [F.desc("score"), "product_id"], scratch, ahead=F.lit(1))
+    place = (F.col("ahead") + 1).alias("place")
+    return ranked.select("own_mask", "product_id", F.col("score").alias("group_score"), place)
+
+
+def _nominees(members: DataFrame, purchases: DataFrame, group_scores: DataFrame, count: int) -> DataFrame:
+    """Empty votes of each member for as many of the group's best products as could make the member's own list."""
+    owned = purchases.groupBy("customer_id").count()
+    depths = members.join(owned, "customer_id", "left").withColumn("depth", or_zero("count") + count)
+    best = lookup(count_up(depths, "depth", "place"), group_scores, ["own_mask", "place"], "inner")
+    return best.select(*_PAIR, F.lit(0).alias("vote"))
+
+
 def _fillers(owned: DataFrame, voted: DataFrame, charts: DataFrame, count: int, scratch: Scratch) -> DataFrame:
     """For customers with too few voted products, the most popular others, ranked behind those.
 

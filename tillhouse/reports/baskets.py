@@ -1,8 +1,11 @@
 """Which products are ordered together. All counts are exact, and every basket counts.
 
-The pairs in a basket grow with the square of its size, and one order id may hold a large share of all lines. So the
-largest baskets, the giants, are never paired up. Each gets one bit, each product a mask of the giants it is in, and
-the number of giants that hold a set of products is the number of bits that their masks share.
+The pairs in a basket grow with the square of its size, and one order id may hold a large share of all lines.
+
+For best partners, the 63 largest baskets are *giants*. Each gets one bit, each product a mask of the giants it is in,
+and the giants that hold two products are the bits that their masks share. Distinct masks are compared in tiles, and
+only each one's best few leave a task. For frequent sets, each product skips its largest baskets when candidates are
+made. What is left of large baskets is paired in tiles, which spreads the work but doesn't make it less than quadratic.
 """
 
 from __future__ import annotations
@@ -11,11 +14,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.joins import having_key, lookup, union_all
+from tillhouse.operators.joins import having_key, lacking_key, lookup, union_all
 from tillhouse.operators.pairs import CHUNK_SIZE, in_chunks, is_chunked, pairs_within, with_chunk_counts
 from tillhouse.operators.winners import first_per_key
 from tillhouse.sources.scratch import Scratch
@@ -38,8 +41,7 @@ class Baskets:
     def of(cls, lines: DataFrame, scratch: Scratch, giants: int = MASK_BITS, chunk_size: int = CHUNK_SIZE) -> Baskets:
         """Gather the lines by order. Of those too large for one array, that many are giants and the rest divided."""
         lines = lines.select("order_id", "product_id").dropna()
-        oversized = lines.groupBy("order_id").count().where(F.col("count") > chunk_size)
-        largest = [row.order_id for row in oversized.orderBy(F.desc("count"), "order_id").take(giants + 1)]
+        largest = [row.order_id for row in _oversized(lines, chunk_size).orderBy(*_largest_first()).take(giants + 1)]
         giant_ids = largest[:giants]
         others = lines.where(~F.col("order_id").isin(giant_ids))
         if len(largest) > giants:
@@ -70,6 +72,17 @@ class Baskets:
         return masked.withColumn("order_count", order_count).select(*sets.columns)
 
 
+def with_each_giant(rows: DataFrame, mask: str) -> DataFrame:
+    """Each row once for every ``bit`` that is set in its mask."""
+    bits = F.sequence(F.lit(0), F.lit(MASK_BITS - 1))
+    return rows.withColumn("bit", F.explode(bits)).where(F.getbit(mask, "bit") == 1)
+
+
+def is_first_shared_giant(shared: Column) -> Column:
+    """Whether the row's ``bit`` is the lowest one of those that two masks share. So they meet only once."""
+    return shared.bitwiseAND(F.expr("shiftleft(1L, bit) - 1")) == 0
+
+
 def giant_masks(rows: DataFrame, column: str, giants: list[str]) -> DataFrame:
     """Each value of the column that comes with a giant ``order_id``, and the ``mask`` of all those giants."""
     giant_no = F.array_position(F.lit(giants).cast("array<string>"), F.col("order_id")).cast("int")
@@ -123,15 +136,26 @@ def frequent_sets(
     """The sorted arrays of two to ``max_size`` ``products`` that are in at least ``min_orders`` baskets.
 
     Sets grow by one product at a time: two frequent sets in a basket that differ only in their last product make a
-    candidate there. With fewer giants than ``min_orders``, every frequent set turns up in some other basket.
+    candidate there. Each product skips up to ``min_orders - 1`` of its largest oversized baskets. A frequent set still
+    turns up in the smallest of its own, and the skipped ones are counted afterwards.
     """
+    lines = lines.select("order_id", "product_id").dropna()
     common = lines.groupBy("product_id").count().where(F.col("count") >= min_orders).drop("count")
-    baskets = Baskets.of(having_key(lines, common), scratch, min(min_orders - 1, MASK_BITS), chunk_size)
-    endings, levels = baskets.ordinary, []
+    lines = having_key(lines, common)
+    oversized = scratch.save(_oversized(lines, chunk_size))
+    if has_oversized := not oversized.isEmpty():
+        in_large = scratch.save(lookup(lines, oversized, "order_id", "inner").distinct())
+        skipped = first_per_key(in_large, ["product_id"], _largest_first(), min_orders - 1)
+        skipped = scratch.save(skipped.select(*lines.columns))
+        lines = with_chunk_counts(lacking_key(lines.distinct(), skipped), ["order_id"], chunk_size)
+
+    endings, levels = scratch.save(in_chunks(lines, ["order_id"], "product_id")), []
     for size in range(2, max_size + 1):
         *stem, member, other = products = [f"product_{number}" for number in range(size)]
         candidates = pairs_within(endings, ["order_id", *stem]).withColumnsRenamed({"member": member, "other": other})
-        counted = baskets.plus_giants(candidates.groupBy(*products).agg(F.count("*").alias("order_count")), products)
+        counted = candidates.groupBy(*products).agg(F.count("*").alias("order_count"))
+        if has_oversized:
+            counted = _plus_skipped(scratch.save(counted), products, skipped, in_large)
         frequent = scratch.save(counted.where(F.col("order_count") >= min_orders))
         levels.append(frequent.select(F.array(*products).alias("products"), "order_count"))
         if size == max_size or frequent.isEmpty():
@@ -141,6 +165,31 @@ def frequent_sets(
     return union_all(levels)
 
 
+def _oversized(lines: DataFrame, chunk_size: int) -> DataFrame:
+    """The orders with more distinct products than one array should hold, and their ``size``."""
+    long = lines.groupBy("order_id").count().where(F.col("count") > chunk_size).select("order_id")
+    sizes = having_key(lines, long).groupBy("order_id").agg(F.count_distinct("product_id").alias("size"))
+    return sizes.where(F.col("size") > chunk_size)
+
+
+def _largest_first() -> list[Column]:
+    return [F.desc("size"), F.asc("order_id")]
+
+
+def _plus_skipped(sets: DataFrame, products: Sequence[str], skipped: DataFrame, in_large: DataFrame) -> DataFrame:
+    """The sets, with the baskets added to ``order_count`` that hold all their products although one skipped them."""
+    per_product = skipped.groupBy("product_id").agg(F.collect_list("order_id"))
+    missed = sets
+    for product in products:
+        missed = lookup(missed, per_product.toDF(product, f"{product}_skipped"), product, "inner")
+    orders = F.array_distinct(F.concat(*[f"{product}_skipped" for product in products]))
+    missed = missed.select(*products, F.explode(orders).alias("order_id"))
+    for product in products:
+        missed = having_key(missed, in_large.select("order_id", F.col("product_id").alias(product)))
+    both = sets.union(missed.select(*products, F.lit(1)))
+    return both.groupBy(*products).agg(F.sum("order_count").alias("order_count"))
+
+
 def _best_pairs_in_giants(masks: DataFrame, count: int) -> DataFrame:
     """For each product, its best partners if only the giants counted.
 
@@ -148,16 +197,21 @@ def _best_pairs_in_giants(masks: DataFrame, count: int) -> DataFrame:
     mask have the same best partners, so masks are compared with each other instead of products.
     """
     eligible = masks.where(F.bit_count("mask") >= _MIN_PAIR_ORDERS)
-    kinds = eligible.select("mask").distinct()
-    in_giant = kinds.withColumn("bit", F.explode(F.lit(list(range(MASK_BITS))))).where(F.getbit("mask", "bit") == 1)
-    met = pairs_within(in_chunks(with_chunk_counts(in_giant, ["bit"]), ["bit"], "mask"), ["bit"])
-    both_ways = F.stack(F.lit(2), "member", "other", "other", "member").alias("own_mask", "mask")
-    kind_pairs = met.select("member", "other").distinct().select(both_ways).union(kinds.select("mask", "mask"))
-    shared = F.bit_count(F.col("own_mask").bitwiseAND(F.col("mask")))
     # One more than asked for, because a product may be among the best partners of its own mask.
-    least_products = first_per_key(eligible, ["mask"], ["product_id"], count + 1).drop("rank_no")
-    offers = lookup(kind_pairs.where(shared >= _MIN_PAIR_ORDERS), least_products, "mask", "inner")
-    best = first_per_key(offers, ["own_mask"], [shared.desc(), "product_id"], count + 1)
+    least_products = Scratch(masks.sparkSession).save(first_per_key(eligible, ["mask"], ["product_id"], count + 1))
+    kinds = least_products.where(F.col("rank_no") == 1).select(F.struct("mask", "product_id").alias("kind"))
+    in_giant = with_each_giant(kinds, "kind.mask")
+    met = pairs_within(in_chunks(with_chunk_counts(in_giant, ["bit"]), ["bit"], "kind"), ["bit"])
+    common = F.col("member.mask").bitwiseAND(F.col("other.mask"))
+    met = met.where(is_first_shared_giant(common) & (F.bit_count(common) >= _MIN_PAIR_ORDERS))
+    ends = ["member.mask", "other.mask", "other.product_id", "other.mask", "member.mask", "member.product_id"]
+    both_ways = met.select(F.stack(F.lit(2), *ends).alias("own_mask", "mask", "product_id"))
+    kind_pairs = both_ways.union(kinds.select(F.col("kind.mask").alias("own_mask"), "kind.*"))
+
+    # The best products come from the masks whose least products are best, and each task keeps only those.
+    best_first = [F.bit_count(F.col("own_mask").bitwiseAND(F.col("mask"))).desc(), "product_id"]
+    best_kinds = first_per_key(kind_pairs, ["own_mask"], best_first, count + 1).select("own_mask", "mask")
+    best = first_per_key(lookup(best_kinds, least_products, "mask", "inner"), ["own_mask"], best_first, count + 1)
     pairs = lookup(eligible, best.select("own_mask", "product_id").toDF("mask", "partner"), "mask", "inner")
     return pairs.where(F.col("product_id") != F.col("partner")).select(
         F.least("product_id", "partner").alias("member"), F.greatest("product_id", "partner").alias("other")
