@@ -5,15 +5,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.odd_shop import LOADS, odd_shop
-from tests.support import bag, failing_to_publish, plan_of, rows_of, run_sql, write_tables
+from tests.support import bag, export, failing_to_publish, plan_of, rows_of, run_sql, settings, shop_of, write_tables
 from tillhouse import plans, streaming
 from tillhouse.jobs import plain_sql
 from tillhouse.plans.staged import quarantine_table
 from tillhouse.schema import FEEDS, LOAD_TIME
-from tillhouse.sources.warehouse import open_source
-from tillhouse.streaming.runner import run_stream
+from tillhouse.sources.scratch import Scratch
+from tillhouse.sources.warehouse import Batch, open_source
+from tillhouse.streaming.runner import Inputs, run_stream
+from tillhouse.streaming.state import log_of, remembering
 
 ARRIVING = ["landing_files", *(feed.staging_table for feed in FEEDS)]
 # Each stream with a table whose write is made to fail after others have taken the batch.
@@ -89,4 +92,75 @@ def test_hot_keys_can_be_split_within_a_batch(spark, odd, warehouse):
     def check(rows, batch):
         assert "AdaptiveSparkPlan" in plan_of(rows.distinct())
 
-    run_stream("check", open_source(spark, odd).stream("stg_order_data", 1), warehouse, [check])
+    run_stream("check", Inputs(open_source(spark, odd), ["stg_order_data"]), warehouse, [check])
+
+
+def test_a_stream_reads_only_published_rows_and_each_once(spark, tmp_path, target, warehouse):
+    def load(records, day):
+        plans.load_staging_customers(spark, target, target, export(tmp_path / str(day), customer=records), LOADS[day])
+
+    def streamed():
+        return sorted(rows_of(streaming.stream_customer_scd2(spark, target, target).select("customer_id")))
+
+    load("ok", 0)
+    with failing_to_publish("stg_customer_data"), pytest.raises(OSError):
+        load("ghost\n,keyless", 1)
+    assert streamed() == [("ok",)]
+    load("retried\n,keyless", 2)
+    load("next\n,nameless", 3)
+    plans.compact_tables(spark, target, ["stg_customer_data"])
+    assert streamed() == [("next",), ("ok",), ("retried",)]
+    assert bag(warehouse.read("rejected_customer_rows").select("customer_name")) == bag([("keyless",), ("nameless",)])
+
+
+def test_a_polling_stream_follows_the_writes_of_other_jobs(spark, tmp_path, target, warehouse):
+    def load(customer):
+        plans.load_staging_customers(spark, target, target, export(tmp_path / customer, customer=customer))
+
+    def note(rows, batch):
+        seen.extend(row.customer_id for row in rows.collect())
+        if seen == ["first"]:
+            load("second")
+        else:
+            raise RuntimeError("made-up failure that ends the stream")
+
+    seen = []
+    load("first")
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        run_stream("follow", Inputs(warehouse, ["stg_customer_data"]), warehouse, [note], poll_seconds=1)
+    assert seen == ["first", "second"]
+
+
+def test_a_batch_of_one_key_reads_little_of_a_long_history(spark, warehouse, monkeypatch):
+    def earlier(number, keys):
+        events = keys.withColumn("batch", F.lit(number))
+        with remembering(warehouse, "table", events, ["id"], lambda rows: rows, Batch("test", number)) as (_, logged):
+            return sorted(rows_of(logged))
+
+    def rows_scanned(rows):
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            rows.collect()
+        leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+        return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+    earlier(0, spark.range(1_000_000).repartition(3, "id"))
+    for number in range(1, 7):
+        earlier(number, spark.range(500_000, 500_002))
+        assert len(warehouse.paths(log_of("table"))) <= 4
+
+    saved, save = [], Scratch.save
+    monkeypatch.setattr(Scratch, "save", lambda scratch, rows: saved.append(rows_scanned(rows)) or save(scratch, rows))
+    assert earlier(7, spark.range(500_000, 500_001)) == [(500_000, number) for number in range(7)]
+    assert sum(saved) < 30_000 and len(warehouse.paths(log_of("table"))) == 2
+
+
+def test_a_batch_of_one_order_rewrites_one_file_of_the_lines(spark, tmp_path, target, warehouse):
+    def deliver(*lines):
+        source = shop_of(tmp_path, stg_order_item_data=[f"order_id product_id {LOAD_TIME}", *lines])
+        return set(streaming.stream_order_items_upsert(spark, source, target).inputFiles())
+
+    many_files = {"spark.sql.shuffle.partitions": "10", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_files):
+        before = deliver(*[(f"SO{order:04}", f"P{n}", LOADS[0]) for order in range(1000) for n in range(20)])
+    after = deliver(*[("SO0000", f"P{n}", LOADS[1]) for n in range(20)])
+    assert (len(before), len(before - after)) == (10, 1)

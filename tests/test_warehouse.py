@@ -64,7 +64,9 @@ def test_a_batch_is_taken_once(spark, warehouse):
         warehouse.append("numbers", spark.range(number, number + 1, 1, 1), Batch("stream", number))
     assert numbers(warehouse.read("numbers")) == [0, 1, 2, 3, 4]
     assert numbers(warehouse.read("numbers", before=Batch("stream", 3))) == [0, 1, 2]
-    assert numbers(warehouse.appended("numbers", Batch("stream", 3))) == [3, 4]
+    for _ in range(2):
+        warehouse.fold("numbers", lambda newest: newest.select((F.col("id") * 10).alias("id")), Batch("fold"), keep=3)
+    assert numbers(warehouse.read("numbers")) == [0, 1, 2, 30, 40]
 
 
 def test_of_two_writers_at_once_the_slower_fails(spark, warehouse):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Context, Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType
@@ -14,6 +16,7 @@ DECIMAL_NUMBER = r"\A *[+-]?[0-9]+\.[0-9]+ *\z"
 LEADING_ZERO = r"\A *[+-]?0[0-9]+(\.[0-9]+)? *\z"
 _PRICE = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 _QUANTITY = r"\A *([+-]?[0-9]+)(\.0+)? *\z"
+_LONG_DIGITS = 18
 
 
 def parse_as(text: Column, kind: DataType) -> Column:
@@ -25,6 +28,20 @@ def parse_as(text: Column, kind: DataType) -> Column:
     return text
 
 
+def plus_digits(digits: str, number: int) -> str:
+    """The sum of a whole number that is written with any number of digits and an ordinary one."""
+    return str(Context(prec=len(digits) + _LONG_DIGITS + 1).add(Decimal(digits), number))
+
+
+def counted_on(digits: str, number: Column) -> Column:
+    """``plus_digits`` for a column of numbers. Only the last digits are added per row; the rest is one of two texts."""
+    head, tail = digits[:-_LONG_DIGITS], number + int(digits[-_LONG_DIGITS:])
+    if not head:
+        return tail.cast("string")
+    carried = F.when(tail >= 10**_LONG_DIGITS, plus_digits(head, 1)).otherwise(head)
+    return F.concat(carried, F.lpad((tail % 10**_LONG_DIGITS).cast("string"), _LONG_DIGITS, "0"))
+
+
 def or_zero(amount: Column | str) -> Column:
     """An amount or count, with 0 in place of null."""
     return F.coalesce(amount, F.lit(0))

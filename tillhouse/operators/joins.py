@@ -41,6 +41,17 @@ def lacking_key(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) ->
     return lookup(rows, keys, keys.columns, "left_anti", match_nulls)
 
 
+def within_key_ranges(keys: DataFrame, ranges: int = 16) -> Column:
+    """A filter that every row with one of the keys passes: their first column lies in one of a few ranges.
+
+    Unlike a join it reaches the Parquet scan, which in a table sorted by that key skips the rest unread.
+    """
+    key = F.col(keys.columns[0])
+    slices = keys.select(key).distinct().repartitionByRange(ranges, key).withColumn("_slice", F.spark_partition_id())
+    bounds = slices.groupBy("_slice").agg(F.min(key), F.max(key)).dropna().collect()
+    return reduce(lambda left, right: left | right, [key.between(low, high) for _, low, high in bounds], key.isNull())
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -16,8 +16,13 @@ from tillhouse.sources.warehouse import Batch, Warehouse, open_target
 
 def merge_feed(warehouse: Warehouse, feed: Feed, staged: DataFrame, batch: Batch | None = None) -> None:
     """Overwrite the stored rows of each staged key by its winning row, and add the keys that are new."""
-    changes = winners(staged, feed).select(*feed.columns)
-    warehouse.merge(feed.stored_table, changes, feed.key, partial(upsert, key=feed.key), batch)
+
+    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        merged = upsert(stored, changes, feed.key)
+        # Loads change the lines of few, mostly recent orders. In key order those lie in few files.
+        return merged.orderBy(*feed.key) if feed is ORDER_ITEM else merged
+
+    warehouse.merge(feed.stored_table, winners(staged, feed).select(*feed.columns), feed.key, combine, batch)
 
 
 def product_dim_upsert(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, parse_feed_date
-from tillhouse.functions.numbers import or_zero, sum_if
+from tillhouse.functions.numbers import counted_on, or_zero, plus_digits, sum_if
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.running import number_rows
 from tillhouse.operators.upsert import unmatched, update
 from tillhouse.operators.versions import is_current
-from tillhouse.plans.staged import quarantine, winners, with_nulls
+from tillhouse.plans.staged import quarantine, set_aside, winners, with_nulls
 from tillhouse.plans.tables import create_missing
 from tillhouse.plans.values import read_value_dims, with_value_ids
 from tillhouse.schema import (
@@ -30,6 +30,9 @@ from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Batch, Warehouse, open_source, open_target
 
+UNRESOLVED_CUSTOMERS = "unresolved_order_customers"
+_AS_STAGED = ("order_customer_id", LOAD_TIME)
+
 
 def typed_values(strict_dates: bool = False) -> list[Column]:
     """The price and the four dates of a staged order under the fact's names.
@@ -50,30 +53,47 @@ def with_current_customer(orders: DataFrame, customer_dim: DataFrame) -> DataFra
 
 
 def fact_values(orders: DataFrame, value_dims: DataFrame, strict_dates: bool = False) -> DataFrame:
-    """What staged orders that already have their ``customer_id`` set in the order fact."""
+    """What staged orders that already have their ``customer_id`` set in the order fact, and whom they name."""
     return with_value_ids(orders, value_dims, ORDER_FACT_DIMENSIONS).select(
-        "order_id", "customer_id", *typed_values(strict_dates), *_id_columns(ORDER_FACT_DIMENSIONS)
+        "order_id", "customer_id", *typed_values(strict_dates), *_id_columns(ORDER_FACT_DIMENSIONS), *_AS_STAGED
     )
 
 
 def merge_orders(
-    warehouse: Warehouse, orders: DataFrame, batch: Batch | None = None, strict_dates: bool = False
-) -> None:
-    """Resolve one staged row per order against the dimensions as they are now, and merge it into the order fact."""
+    warehouse: Warehouse,
+    orders: DataFrame,
+    batch: Batch | None = None,
+    strict_dates: bool = False,
+    last_id: str | None = None,
+) -> str | None:
+    """Resolve one staged row per order against the dimensions as they are now, and ``write_orders``."""
     with_customer = with_current_customer(orders, warehouse.read("customer_dim"))
-    write_orders(warehouse, fact_values(with_customer, read_value_dims(warehouse), strict_dates), batch)
+    return write_orders(warehouse, fact_values(with_customer, read_value_dims(warehouse), strict_dates), batch, last_id)
+
 
+def write_orders(
+    warehouse: Warehouse, resolved: DataFrame, batch: Batch | None = None, last_id: str | None = None
+) -> str | None:
+    """Update the known orders and add the others, whose ids count on from the greatest stored one.
 
-def write_orders(warehouse: Warehouse, resolved: DataFrame, batch: Batch | None = None) -> None:
-    """Update the known orders and add the others, whose ids count on from the greatest stored one."""
+    Returns the greatest id afterwards, if it had to be found. A writer that passes it on as ``last_id`` spares its next
+    batch that search. Orders without a known customer are noted in ``UNRESOLVED_CUSTOMERS``, to be filled in later.
+    """
     with Scratch(warehouse.spark) as scratch:
 
-        def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        def combine(stored: DataFrame, saved: DataFrame) -> DataFrame:
+            nonlocal last_id
+            unresolved = saved.where(F.isnull("customer_id")).select("order_id", *_AS_STAGED)
+            set_aside(warehouse, UNRESOLVED_CUSTOMERS, unresolved, batch)
+
+            changes, stored_id = saved.drop(*_AS_STAGED), last_id or _greatest_id(warehouse.read(ORDER.stored_table))
             new = number_rows(unmatched(stored, changes, ORDER.key), "order_fact_id", scratch)
-            new_id = (_greatest_id(warehouse.read(ORDER.stored_table)) + F.col("order_fact_id")).cast("string")
-            return union_all([update(stored, changes, ORDER.key), new.withColumn("order_fact_id", new_id)])
+            last_id = plus_digits(stored_id, new.count())
+            new = new.withColumn("order_fact_id", counted_on(stored_id, F.col("order_fact_id")))
+            return union_all([update(stored, changes, ORDER.key), new])
 
         warehouse.merge(ORDER.stored_table, resolved, ORDER.key, combine, batch)
+    return last_id
 
 
 def day_movements(order_fact: DataFrame, orders: DataFrame) -> DataFrame:
@@ -160,10 +180,11 @@ def _merge_staged(warehouse: Warehouse, strict_dates: bool = False) -> None:
     side_by_side(warehouse.spark, [merge, partial(quarantine, warehouse, ORDER, staged)])
 
 
-def _greatest_id(order_fact: DataFrame) -> Column:
-    """The numerically greatest stored id that is all digits; 0 without any."""
+def _greatest_id(order_fact: DataFrame) -> str:
+    """The numerically greatest stored id that is all digits, however long, without leading zeros; 0 without any."""
     numeric = order_fact.where(F.col("order_fact_id").rlike(r"\A[0-9]+\z"))
-    return numeric.agg(or_zero(F.max(F.col("order_fact_id").try_cast("decimal(38,0)")))).scalar()
+    digits = F.ltrim("order_fact_id", F.lit("0"))
+    return numeric.agg(F.max(F.struct(F.length(digits), digits.alias("digits")))["digits"]).first()[0] or "0"
 
 
 def _id_columns(dimensions: Sequence[ValueDimension]) -> list[str]:

@@ -43,10 +43,11 @@ def compact_tables(spark: SparkSession, source: str, tables: Sequence[str] = ())
     """Rewrite the named tables in place into few large files, and tell how many files each no longer uses.
 
     Streams add small files with every batch. Stop a stream after a finished batch before compacting what it writes.
+    Rows are sorted by their first columns, where tables have their keys. Streams don't read them again.
     """
     warehouse = open_target(spark, None, source)
     for name in tables:
-        warehouse.replace(name, warehouse.read(name).hint("rebalance"))
+        warehouse.fold(name, lambda rows: rows.orderBy(*rows.columns[:2]))
     unused = [(name, len(warehouse.unused_files(name))) for name in tables]
     return literal_rows(spark, unused, "table_name string, unused_files bigint")
 

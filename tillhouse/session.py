@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These affect speed only. A session that has a value of its own for one of them keeps it.
+# These affect speed only. A value that ``spark-submit`` or the caller gives for one of them wins.
 TUNING = {
     # Join by hashing instead of sorting once a shuffle has shown that every partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
@@ -28,9 +28,13 @@ TUNING = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session on whatever cluster ``spark-submit`` names."""
+    """A session on whatever cluster ``spark-submit`` names, with ``TUNING`` filled in."""
     settings = {"spark.ui.enabled": "false", **(settings or {})}
-    return SparkSession.builder.appName("tillhouse").config(map=settings).getOrCreate()
+    spark = SparkSession.builder.appName("tillhouse").config(map=settings).getOrCreate()
+    for name, value in TUNING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,6 +43,8 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
+        # Left to itself, Spark starts a task for every single folder that it lists.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         # Small tables are done so quickly that building and compiling plans is most of the time.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
@@ -49,15 +55,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return build_session({**local, **(settings or {})})
 
 
-def tune(spark: SparkSession) -> None:
-    """Fill in the settings of ``TUNING`` that the session leaves open."""
-    # Left to itself, Spark starts a task for every single folder that it lists.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(spark))}
-    for name, value in {**TUNING, **listing}.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def task_count(spark: SparkSession) -> int:
     """The number of tasks into which the session divides shuffled work."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -23,6 +23,17 @@ class Files:
     def exists(self, location: str) -> bool:
         return self.system.exists(self.path(location))
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths within the folder that match a glob pattern, relative to it."""
+        found = self.system.globStatus(self.path(f"{literal_path(folder)}/{pattern}")) or []
+        return ["/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :]) for status in found]
+
+    def move(self, location: str, destination: str) -> None:
+        """Rename a file or folder; fail if the destination is there already."""
+        self.system.mkdirs(self.path(destination).getParent())
+        if self.exists(destination) or not self.system.rename(self.path(location), self.path(destination)):
+            raise FileExistsError(f"{destination} was written by someone else")
+
     def read_text(self, location: str) -> str:
         stream = self.system.open(self.path(location))
         try:
@@ -32,12 +43,10 @@ class Files:
 
     def create_text(self, location: str, text: str) -> None:
         """Make a small file appear whole or not at all; fail if it is there already."""
-        final = self.path(location)
-        draft = self.path(final.getParent(), f"_{uuid.uuid4().hex}")
+        draft = self.path(self.path(location).getParent(), f"_{uuid.uuid4().hex}")
         stream = self.system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.system.exists(final) or not self.system.rename(draft, final):
-            raise FileExistsError(f"{location} was written by someone else")
+        self.move(draft.toString(), location)

@@ -29,22 +29,25 @@ class Scratch:
     """Saves intermediate results as Parquet, which cuts their lineage and survives the loss of executors.
 
     In a ``with`` block it removes the folder it made when the block ends. A job that returns a DataFrame
-    built on saved rows uses it without one, and the rows stay as Spark's own checkpoints do.
+    built on saved rows uses it without one, and the folder goes when the application ends.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._own_folder = new_shared_folder(spark)
+        self._files = Files(spark, self._own_folder)
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *failure: object) -> None:
-        files = Files(self.spark, self._own_folder)
-        files.system.delete(files.path(self._own_folder), True)
+        folder = self._files.path(self._own_folder)
+        self._files.system.delete(folder, True)
+        self._files.system.cancelDeleteOnExit(folder)
 
     def save(self, rows: DataFrame, partition_by: str | None = None, **options: object) -> DataFrame:
         """Compute the rows once and return them as read from storage, where Spark knows their true size."""
         path = f"{self._own_folder}/{uuid.uuid4().hex}"
         rows.write.options(**options).parquet(path, partitionBy=partition_by)
+        self._files.system.deleteOnExit(self._files.path(self._own_folder))
         return self.spark.read.schema(rows.schema).parquet(literal_path(path))

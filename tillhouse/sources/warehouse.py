@@ -25,15 +25,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import having_key
-from tillhouse.schema import DAY, PARTITIONING, SCHEMAS
-from tillhouse.session import tune
+from tillhouse.operators.joins import having_key, within_key_ranges
+from tillhouse.schema import DAY, FEEDS, PARTITIONING, SCHEMAS
 from tillhouse.sources.files import Files, literal_path
 from tillhouse.sources.plain import no_rows, plain_path, read_plain
 from tillhouse.sources.scratch import Scratch, new_shared_folder
 
 log = logging.getLogger(__name__)
 
+_STREAMED = {feed.staging_table for feed in FEEDS}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -49,6 +50,8 @@ class _Listing:
     schema: dict | None = None
     paths: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    # The run folders that brought a staging table new rows, whether or not they are still part of it.
+    deliveries: list[str] = field(default_factory=list)
 
     @property
     def columns(self) -> list[str]:
@@ -60,7 +63,6 @@ class _Listing:
 
 def open_source(spark: SparkSession, source: str) -> Warehouse:
     """The warehouse that a job only reads."""
-    tune(spark)
     return Warehouse(spark, source)
 
 
@@ -69,7 +71,6 @@ def open_target(spark: SparkSession, source: str | None, target: str | None) ->
 
     Without a ``target`` it is a new folder in the shared checkpoint folder: a trial run that changes nothing.
     """
-    tune(spark)
     is_elsewhere = source is not None and source.rstrip("/") != (target or "").rstrip("/")
     return Warehouse(spark, target or new_shared_folder(spark), Warehouse(spark, source) if is_elsewhere else None)
 
@@ -87,6 +88,13 @@ class Warehouse:
         """Whether ``read`` would find the table."""
         return self._holder(name) is not None
 
+    def tables(self) -> list[str]:
+        """The names of all tables that ``read`` would find, whichever job wrote them."""
+        delivered = [path.removesuffix(".parquet") for path in self._files.matching(self.root, "*.parquet")]
+        written = [path.split("/")[0] for path in self._files.matching(self.root, "*/_published")]
+        own = {*delivered, *filter(self.exists, SCHEMAS), *(name for name in written if self._latest(name).schema)}
+        return sorted(own.union(self._base.tables() if self._base else ()))
+
     def is_published(self, name: str) -> bool:
         """Whether the table exists and was written by a job, as opposed to lying there as plain Parquet."""
         holder = self._holder(name)
@@ -96,6 +104,10 @@ class Warehouse:
         """Whether the batch has been written to the table."""
         return self._latest(name).took(batch)
 
+    def next_batch(self, name: str, batch_name: str) -> Batch:
+        """The batch of that name which follows the last one that the table took."""
+        return Batch(batch_name, self._latest(name).batches.get(batch_name, -1) + 1)
+
     def took_last(self, name: str, batch: Batch) -> bool:
         """Whether the batch has been written to the table, and nothing since."""
         return self._latest(name).version == self._latest(name, batch).version + 1
@@ -117,24 +129,18 @@ class Warehouse:
             raise LookupError(f"there is no table {name} in {self.root}")
         return (rows if where is None else _with_partition(name, rows).where(where)).selectExpr(*columns)
 
-    def appended(self, name: str, batch: Batch) -> DataFrame:
-        """The rows that were appended to the table from this batch on."""
-        listing, earlier = self._latest(name), set(self._latest(name, batch).paths)
-        added = replace(listing, paths=[path for path in listing.paths if path not in earlier])
-        return self._scan(name, added).select(*listing.columns)
+    def arrivals(self, name: str) -> str:
+        """A pattern for the files in which an input table's rows arrived, each row once.
 
-    def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The rows of an input table as a stream: those that are there, then those of every file that is added.
-
-        The rows of a write that was repeated come twice. The streams' results don't depend on repeats.
+        Of a table that jobs write, it matches the writes that are published by now, but none that only moved rows.
         """
         holder = self._holder(name)
         if holder is None:
             raise LookupError(f"there is no table {name} in {self.root}")
         # A stream can't start from a single file, but it can from a pattern that matches one.
-        pattern = f"{name}/run=*" if holder._wrote(name) else f"{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(f"{literal_path(holder.root)}/{pattern}", recursiveFileLookup=True)
+        deliveries = ",".join(holder._latest(name).deliveries) or "none"
+        pattern = f"{name}/{{{deliveries}}}" if holder._wrote(name) else f"{{{name}.parquet}}"
+        return f"{literal_path(holder.root)}/{pattern}"
 
     def paths(self, name: str) -> list[str]:
         """The folders and files under ``root`` that make up the table now."""
@@ -165,7 +171,7 @@ class Warehouse:
         """Make the rows the whole table. Rows that are ``in_order`` of its partitions are written without a shuffle."""
         listing = self._latest(name)
         if not listing.took(batch):
-            self._add(name, replace(listing, paths=[]), rows, batch, in_order)
+            self._add(name, replace(listing, paths=[]), rows, batch, in_order, are_new=True)
 
     def append(self, name: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to the table, creating it if need be."""
@@ -173,7 +179,17 @@ class Warehouse:
         if listing.version == 0:
             self.replace(name, self.read(name).unionByName(rows) if self.exists(name) else rows, batch)
         elif not listing.took(batch):
-            self._add(name, listing, rows.select(*listing.columns), batch)
+            self._add(name, listing, rows.select(*listing.columns), batch, are_new=True)
+
+    def fold(
+        self, name: str, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None, keep: int = 0
+    ) -> None:
+        """Replace all but the table's ``keep`` oldest appends by ``change`` of their rows."""
+        self.adopt(name)
+        listing = self._latest(name)
+        if not listing.took(batch):
+            newest = self._scan(name, replace(listing, paths=listing.paths[keep:])).select(*listing.columns)
+            self._add(name, replace(listing, paths=listing.paths[:keep]), change(newest), batch)
 
     def rewrite(
         self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
@@ -226,13 +242,23 @@ class Warehouse:
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
         return reader.parquet(*[literal_path(f"{self.root}/{name}/{path}") for path in listing.paths])
 
-    def _add(self, name: str, listing: _Listing, rows: DataFrame, batch: Batch | None, in_order: bool = False) -> None:
+    def _add(
+        self,
+        name: str,
+        listing: _Listing,
+        rows: DataFrame,
+        batch: Batch | None,
+        in_order: bool = False,
+        are_new: bool = False,
+    ) -> None:
         folder, writer = _new_run_folder(), rows.write
         if name in PARTITIONING:
             column, dated = PARTITIONING[name].column, _with_partition(name, rows)
             # Rebalancing gives a partition few files, yet splits one that is too large for a single task.
             writer = (dated if in_order else dated.hint("rebalance", column)).write.partitionBy(column)
         writer.parquet(f"{self.root}/{name}/{folder}")
+        if are_new and name in _STREAMED:
+            listing = replace(listing, deliveries=[*listing.deliveries, folder])
         schema = rows.schema.toNullable().jsonValue()
         self._publish(name, replace(listing, schema=schema, paths=[*listing.paths, folder]), batch)
 
@@ -277,7 +303,8 @@ def _files_holding(table: DataFrame, files: Collection[str], keys: DataFrame) ->
     if not files:
         return set()
     path = F.concat(F.lit("run="), F.substring_index("_metadata.file_path", "/run=", -1))
-    found = having_key(table.select(*keys.columns, F.crc32(path.cast("binary")).alias("_file")), keys, match_nulls=True)
+    near = table.where(within_key_ranges(keys)).select(*keys.columns, F.crc32(path.cast("binary")).alias("_file"))
+    found = having_key(near, keys, match_nulls=True)
     checksums = {checksum for (checksum,) in found.select("_file").distinct().collect()}
     return {file for file in files if zlib.crc32(file.encode()) in checksums}
 

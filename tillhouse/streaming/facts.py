@@ -7,16 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import having_key
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.upsert import upsert
 from tillhouse.operators.winners import greatest_per_key
 from tillhouse.plans.orders import merge_orders
-from tillhouse.plans.staged import quarantine, winners
+from tillhouse.plans.staged import accepted, quarantine, winners
 from tillhouse.plans.tables import create_missing
 from tillhouse.schema import LOAD_TIME, MOMENT, ORDER, ORDER_ITEM
 from tillhouse.sources.warehouse import Batch, open_source, open_target
-from tillhouse.streaming.runner import FILES_PER_BATCH, run_stream
-from tillhouse.streaming.state import log_of, remember
+from tillhouse.streaming.runner import FILES_PER_BATCH, Inputs, run_stream
+from tillhouse.streaming.state import log_of, remembering
 
 _NOT_SET_BY_LOADS = ("order_fact_id", "shipping_address", "billing_address", "payment_status")
 
@@ -32,20 +32,23 @@ def stream_order_fact_upsert(
 
     Ties are decided by the date texts as they came, which the fact doesn't keep. So the winning rows are logged.
     """
-    warehouse = open_target(spark, source, target)
+    warehouse, last_id = open_target(spark, source, target), None
+    latest = partial(greatest_per_key, key=ORDER.key, first_by=[LOAD_TIME])
 
     def merge(rows: DataFrame, batch: Batch) -> None:
-        new, earlier = remember(warehouse, ORDER.stored_table, winners(rows, ORDER), ORDER.key, batch)
-        merge_orders(warehouse, greatest_per_key(new.unionByName(earlier), ORDER.key, first_by=[LOAD_TIME]), batch)
+        nonlocal last_id
+        with remembering(warehouse, ORDER.stored_table, accepted(rows, ORDER), ORDER.key, latest, batch) as events:
+            last_id = merge_orders(warehouse, latest(union_all(events)), batch, last_id=last_id)
 
     create_missing(warehouse)
     warehouse.create(log_of(ORDER.stored_table), ORDER.staging_schema)
-    orders = open_source(spark, source).stream(ORDER.staging_table, files_per_batch)
+    orders = Inputs(open_source(spark, source), [ORDER.staging_table], files_per_batch)
     run_stream("order_upsert", orders, warehouse, [merge, partial(quarantine, warehouse, ORDER)], poll_seconds)
 
-    streamed = warehouse.read(log_of(ORDER.stored_table)).select(*ORDER.key)
-    facts = having_key(warehouse.read(ORDER.stored_table), streamed).drop(*_NOT_SET_BY_LOADS)
-    return facts.groupBy(*facts.columns).agg(F.count("*").alias("fact_rows"))
+    streamed = warehouse.read(log_of(ORDER.stored_table)).select(*ORDER.key).distinct()
+    facts = warehouse.read(ORDER.stored_table).drop(*_NOT_SET_BY_LOADS)
+    # Spark would move a semi join ahead of the aggregation, which is what reduces a hot order to one row.
+    return facts.groupBy(*facts.columns).agg(F.count("*").alias("fact_rows")).join(streamed, list(ORDER.key))
 
 
 def stream_order_items_upsert(
@@ -58,18 +61,20 @@ def stream_order_items_upsert(
     """Merge order lines as they arrive, and return the fact.
 
     The fact gains the column ``loaded_at``. That tells a late row from a newer one, so there is no other state.
+    The fact is kept in key order, so a batch reads and rewrites only the files in whose range its orders lie.
     """
     warehouse = open_target(spark, source, target)
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return upsert(_with_load_time(stored), changes, ORDER_ITEM.key, newer_by=["loaded_at", *ORDER_ITEM.attributes])
+        newer_by = ["loaded_at", *ORDER_ITEM.attributes]
+        return upsert(_with_load_time(stored), changes, ORDER_ITEM.key, newer_by).orderBy(*ORDER_ITEM.key)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         changes = winners(rows, ORDER_ITEM).withColumnRenamed(LOAD_TIME, "loaded_at")
         warehouse.merge(ORDER_ITEM.stored_table, changes, ORDER_ITEM.key, combine, batch)
 
     create_missing(warehouse, [ORDER_ITEM.stored_table])
-    lines = open_source(spark, source).stream(ORDER_ITEM.staging_table, files_per_batch)
+    lines = Inputs(open_source(spark, source), [ORDER_ITEM.staging_table], files_per_batch)
     run_stream("order_item_upsert", lines, warehouse, [merge, partial(quarantine, warehouse, ORDER_ITEM)], poll_seconds)
     return _with_load_time(warehouse.read(ORDER_ITEM.stored_table))
 

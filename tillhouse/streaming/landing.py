@@ -14,7 +14,7 @@ from tillhouse.session import side_by_side
 from tillhouse.sources import landing
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Batch, Warehouse, open_source, open_target
-from tillhouse.streaming.runner import FILES_PER_BATCH, run_stream
+from tillhouse.streaming.runner import FILES_PER_BATCH, Inputs, run_stream
 
 INGESTED_FILES = "ingested_files"
 _INGESTED_SCHEMA = columns(file_id=WHOLE, feed=TEXT, uploaded_at=MOMENT, accepted_records=WHOLE, rejected_records=WHOLE)
@@ -33,13 +33,17 @@ def stream_landing_ingest(
     """
     warehouse = open_target(spark, None, target)
     warehouse.create(INGESTED_FILES, _INGESTED_SCHEMA)
-    files = open_source(spark, source).stream("landing_files", files_per_batch).dropDuplicates(["file_id"])
+    files = Inputs(open_source(spark, source), ["landing_files"], files_per_batch, _first_deliveries)
     run_stream("landing_ingest", files, warehouse, [partial(_stage, warehouse)], poll_seconds)
     records = [F.sum(name).alias(name) for name in ("accepted_records", "rejected_records")]
     hourly = warehouse.read(INGESTED_FILES).groupBy("feed", hour_of("uploaded_at").alias("upload_hour"))
     return hourly.agg(F.count("*").alias("files"), *records)
 
 
+def _first_deliveries(files: DataFrame) -> DataFrame:
+    return files.dropDuplicates(["file_id"])
+
+
 def _stage(warehouse: Warehouse, files: DataFrame, batch: Batch) -> None:
     with Scratch(warehouse.spark) as scratch:
         parsed = save_parsed(landing.records_of(files), scratch)

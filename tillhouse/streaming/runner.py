@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.schema import SCHEMAS
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Batch, Warehouse
 
@@ -15,13 +17,38 @@ FILES_PER_BATCH = 1000
 Sink = Callable[[DataFrame, Batch], object]
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """The ``tables`` that a stream reads. ``prepare`` is given a stream of each, and makes one stream of them."""
+
+    source: Warehouse
+    tables: Sequence[str]
+    files_per_batch: int = FILES_PER_BATCH
+    prepare: Callable[..., DataFrame] = lambda rows: rows
+
+    def patterns(self) -> list[str]:
+        """Where the rows of each table lie as of now."""
+        return [self.source.arrivals(name) for name in self.tables]
+
+    def stream(self, patterns: Sequence[str]) -> DataFrame:
+        """The rows of the files that match now, then those of every file that comes to match."""
+
+        def rows(name: str, pattern: str) -> DataFrame:
+            reader = self.source.spark.readStream.schema(SCHEMAS[name])
+            return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(pattern, recursiveFileLookup=True)
+
+        return self.prepare(*map(rows, self.tables, patterns))
+
+
 def run_stream(
-    name: str, stream: DataFrame, warehouse: Warehouse, sinks: Sequence[Sink], poll_seconds: int | None = None
+    name: str, inputs: Inputs, warehouse: Warehouse, sinks: Sequence[Sink], poll_seconds: int | None = None
 ) -> None:
     """Hand each batch of the stream to the sinks, side by side. The stream's progress is kept in the warehouse.
 
     After a failure Spark hands over the last batch again under the same number, and tables that took it skip it. So a
     sink must read the tables that the batch changes as they were *before* it.
+
+    A stream is only shown the writes that are published. One that polls is resumed whenever there are more.
     """
     spark = warehouse.spark
 
@@ -31,9 +58,16 @@ def run_stream(
         side_by_side(spark, [partial(sink, rows, batch) for sink in sinks])
 
     trigger = {"availableNow": True} if poll_seconds is None else {"processingTime": f"{poll_seconds} seconds"}
-    writer = stream.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    while True:
+        patterns = inputs.patterns()
+        writer = inputs.stream(patterns).writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
+        query = writer.start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
+        try:
+            while query.awaitTermination(poll_seconds) is False:
+                if inputs.patterns() != patterns:
+                    query.processAllAvailable()
+                    break
+            else:
+                return
+        finally:
+            query.stop()

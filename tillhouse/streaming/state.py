@@ -1,34 +1,51 @@
 """What streams remember between batches, so that a late row can look back without limit.
 
-Each batch is reduced to its few deciding events and appended to a narrow log table. Unlike state that is gathered per
-key, that lets every task reduce a hot key on its own first. A batch recomputes results for its own keys only.
+Each batch is reduced to its few deciding events and added to a narrow log table. Unlike state that is gathered per
+key, that lets every task reduce a hot key on its own first. A batch recomputes results for its own keys only. The log
+and the results are sorted by key, so the scan skips the parts that hold none of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import having_key, lacking_key
+from tillhouse.operators.joins import having_key, lacking_key, within_key_ranges
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Batch, Warehouse
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 def log_of(table: str) -> str:
     """The name of the log behind a table that a stream maintains."""
     return f"{table}_events"
 
 
-def remember(
-    warehouse: Warehouse, table: str, events: DataFrame, key: Sequence[str], batch: Batch
-) -> tuple[DataFrame, DataFrame]:
-    """Log the events of a batch. Return them, and the events that earlier batches logged for the same keys."""
+@contextmanager
+def remembering(
+    warehouse: Warehouse, table: str, events: DataFrame, key: Sequence[str], reduce: Transform, batch: Batch
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Log the events of a batch. Give them, and the events that earlier batches logged for the same keys.
+
+    ``reduce`` drops the events that can't matter any more. The log's appends are folded together like the digits of
+    the batch's number in binary, so after n batches it has at most log n parts, and no event was copied more often.
+    """
     log = log_of(table)
-    warehouse.create(log, events.schema)
-    warehouse.append(log, events, batch)
-    new = warehouse.appended(log, batch)
-    return new, having_key(warehouse.read(log, before=batch), new.select(*key).distinct())
+    with Scratch(warehouse.spark) as scratch:
+        new = scratch.save(reduce(events))
+
+        def with_new(newest: DataFrame) -> DataFrame:
+            return _in_key_order(reduce(newest.unionByName(new)) if newest.inputFiles() else new, key)
+
+        warehouse.create(log, new.schema)
+        warehouse.fold(log, with_new, batch, keep=(batch.number + 1).bit_count())
+        keys, logged = new.select(*key), warehouse.read(log, before=batch)
+        if logged.inputFiles():
+            logged = scratch.save(having_key(logged.where(within_key_ranges(keys)), keys.distinct()))
+        yield new, logged
 
 
 def rederive(
@@ -36,15 +53,24 @@ def rederive(
     table: str,
     events: DataFrame,
     key: Sequence[str],
-    derive: Callable[[DataFrame], DataFrame],
+    reduce: Transform,
+    derive: Transform,
     batch: Batch,
 ) -> None:
-    """Log the events, and replace the table's rows for their keys by ``derive`` of all events of those keys."""
-    new, earlier = remember(warehouse, table, events, key, batch)
-    with Scratch(warehouse.spark) as scratch:
-        overwrite(warehouse, table, new.select(*key).distinct(), derive(new.unionByName(scratch.save(earlier))), batch)
+    """Log the events, and replace the table's rows for their keys by ``derive`` of all reduced events of those keys."""
+    with remembering(warehouse, table, events, key, reduce, batch) as (new, earlier):
+        overwrite(warehouse, table, new.select(*key).distinct(), derive(reduce(new.unionByName(earlier))), batch)
 
 
 def overwrite(warehouse: Warehouse, table: str, keys: DataFrame, rows: DataFrame, batch: Batch) -> None:
     """Put the rows in the place of all that the table has for the distinct keys."""
-    warehouse.rewrite(table, keys, lambda stored: lacking_key(stored, keys).unionByName(rows), batch)
+
+    def change(stored: DataFrame) -> DataFrame:
+        return _in_key_order(lacking_key(stored, keys).unionByName(rows), keys.columns)
+
+    warehouse.rewrite(table, keys, change, batch)
+
+
+def _in_key_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    # The other columns let the rows of a hot key be divided among tasks.
+    return rows.orderBy(*key, *rows.drop(*key).columns)

@@ -19,8 +19,8 @@ from tillhouse.schema import INVENTORY, LOAD_TIME, MOMENT, ORDER
 from tillhouse.sources.plain import no_rows
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Batch, Warehouse, open_source, open_target
-from tillhouse.streaming.runner import FILES_PER_BATCH, run_stream
-from tillhouse.streaming.state import log_of, overwrite, remember
+from tillhouse.streaming.runner import FILES_PER_BATCH, Inputs, run_stream
+from tillhouse.streaming.state import log_of, overwrite, remembering
 
 LIVE_REVENUE = "live_revenue_per_customer"
 LIVE_STOCK_VALUE = "live_inventory_value"
@@ -42,14 +42,13 @@ def stream_revenue_per_customer(
 
     def amounts(staged: DataFrame) -> DataFrame:
         customer, amount = F.col("order_customer_id").alias("customer_id"), cents("order_total_price").alias("amount")
-        orders = accepted(staged, ORDER).select("order_id", customer, amount, LOAD_TIME)
-        return greatest_per_key(orders, ORDER.key, first_by=[LOAD_TIME])
+        return accepted(staged, ORDER).select("order_id", customer, amount, LOAD_TIME)
 
     def correct(rows: DataFrame, batch: Batch) -> None:
         _correct(warehouse, LIVE_REVENUE, amounts(rows), ORDER.key, "customer_id", batch)
 
-    _begin(warehouse, LIVE_REVENUE, amounts(no_rows(spark, ORDER.staging_schema)), "customer_id")
-    stream = open_source(spark, source).stream(ORDER.staging_table, files_per_batch)
+    _begin(warehouse, LIVE_REVENUE, amounts(no_rows(spark, ORDER.staging_schema)), ORDER.key, "customer_id")
+    stream = Inputs(open_source(spark, source), [ORDER.staging_table], files_per_batch)
     run_stream("revenue_per_customer", stream, warehouse, [correct], poll_seconds)
     return warehouse.read(LIVE_REVENUE).select(
         "customer_id", F.col("row_count").alias("order_count"), total_amount().alias("total_revenue")
@@ -78,8 +77,8 @@ def stream_inventory_value(
 
     # Without a load time a stored row loses to every streamed one.
     stored = warehouse.read(INVENTORY.stored_table).withColumn(LOAD_TIME, F.lit(None).cast(MOMENT))
-    _begin(warehouse, LIVE_STOCK_VALUE, valued(stored), "inventory_location_id")
-    stream = open_source(spark, source).stream(INVENTORY.staging_table, files_per_batch)
+    _begin(warehouse, LIVE_STOCK_VALUE, valued(stored), INVENTORY.key, "inventory_location_id")
+    stream = Inputs(open_source(spark, source), [INVENTORY.staging_table], files_per_batch)
     run_stream("inventory_value", stream, warehouse, [correct], poll_seconds)
     return warehouse.read(LIVE_STOCK_VALUE).select(
         "inventory_location_id", F.col("row_count").alias("positions"), total_amount().alias("total_inventory_value")
@@ -98,10 +97,11 @@ def stream_order_status_counts(
     Nothing is ever taken back here, so Spark's own state store keeps the counts and hands over those that changed.
     """
     warehouse = open_target(spark, None, target)
-    orders = accepted(open_source(spark, source).stream(ORDER.staging_table, files_per_batch), ORDER)
     group = ["load_day", "order_status"]
-    sightings = orders.withColumn("load_day", day_of(LOAD_TIME)).fillna({"order_status": "unknown"})
-    counts = sightings.select(*group, "order_id").distinct().groupBy(*group).agg(F.count("*").alias("order_count"))
+
+    def counts(orders: DataFrame) -> DataFrame:
+        dated = accepted(orders, ORDER).withColumn("load_day", day_of(LOAD_TIME)).fillna({"order_status": "unknown"})
+        return dated.select(*group, "order_id").distinct().groupBy(*group).agg(F.count("*").alias("order_count"))
 
     def store(rows: DataFrame, batch: Batch) -> None:
         # The state store only moves on if the rows are computed, even for a batch that the table has taken already.
@@ -109,28 +109,30 @@ def stream_order_status_counts(
             changed = scratch.save(rows)
             overwrite(warehouse, LIVE_STATUS_COUNTS, changed.select(*group), changed, batch)
 
-    warehouse.create(LIVE_STATUS_COUNTS, counts.schema)
-    run_stream("order_status_counts", counts, warehouse, [store], poll_seconds)
+    warehouse.create(LIVE_STATUS_COUNTS, counts(no_rows(spark, ORDER.staging_schema)).schema)
+    stream = Inputs(open_source(spark, source), [ORDER.staging_table], files_per_batch, counts)
+    run_stream("order_status_counts", stream, warehouse, [store], poll_seconds)
     return warehouse.read(LIVE_STATUS_COUNTS)
 
 
-def _begin(warehouse: Warehouse, summary: str, rows: DataFrame, group: str) -> None:
+def _begin(warehouse: Warehouse, summary: str, rows: DataFrame, key: Sequence[str], group: str) -> None:
     """Unless the summary exists, start it and its log from these rows, one per key."""
     if not warehouse.exists(summary):
-        warehouse.replace(log_of(summary), rows)
+        warehouse.replace(log_of(summary), rows.orderBy(*key))
         warehouse.replace(summary, summarize(warehouse.read(log_of(summary)), group))
 
 
 def _correct(warehouse: Warehouse, summary: str, rows: DataFrame, key: Sequence[str], group: str, batch: Batch) -> None:
     """For each key of the rows, take the row that counted so far out of the summary and put the winning one in."""
-    new, earlier = remember(warehouse, summary, rows, key, batch)
-    rank = F.struct(LOAD_TIME, *new.drop(*key, LOAD_TIME).columns)
-    contests = (
-        new.withColumn("is_new", F.lit(True))
-        .unionByName(earlier.withColumn("is_new", F.lit(False)))
-        .groupBy(*key)
-        .agg(F.max(rank).alias("winner"), F.max(F.when(~F.col("is_new"), rank)).alias("former"))
-    )
-    entries = contests.select(F.stack(F.lit(2), "winner", F.lit(1), "former", F.lit(-1)).alias("row", "sign"))
-    changes = summarize(entries.where(F.isnotnull("row")).select("row.*", "sign"), group, F.col("sign"))
-    warehouse.merge(summary, changes, [group], partial(corrected, group=group), batch)
+    latest = partial(greatest_per_key, key=key, first_by=[LOAD_TIME])
+    rank = F.struct(LOAD_TIME, *rows.drop(*key, LOAD_TIME).columns)
+    with remembering(warehouse, summary, rows, key, latest, batch) as (new, earlier):
+        contests = (
+            new.withColumn("is_new", F.lit(True))
+            .unionByName(earlier.withColumn("is_new", F.lit(False)))
+            .groupBy(*key)
+            .agg(F.max(rank).alias("winner"), F.max(F.when(~F.col("is_new"), rank)).alias("former"))
+        )
+        entries = contests.select(F.stack(F.lit(2), "winner", F.lit(1), "former", F.lit(-1)).alias("row", "sign"))
+        changes = summarize(entries.where(F.isnotnull("row")).select("row.*", "sign"), group, F.col("sign"))
+        warehouse.merge(summary, changes, [group], lambda *both: corrected(*both, group).orderBy(group), batch)

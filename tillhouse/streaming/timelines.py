@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import lookup, union_all, within_key_ranges
 from tillhouse.operators.runs import runs
 from tillhouse.operators.upsert import unmatched
 from tillhouse.operators.versions import versions_of
@@ -27,7 +27,7 @@ from tillhouse.schema import (
     columns,
 )
 from tillhouse.sources.warehouse import Batch, open_source, open_target
-from tillhouse.streaming.runner import FILES_PER_BATCH, run_stream
+from tillhouse.streaming.runner import FILES_PER_BATCH, Inputs, run_stream
 from tillhouse.streaming.state import rederive
 
 LIVE_CUSTOMERS = "live_customer_dim"
@@ -56,13 +56,13 @@ def stream_customer_scd2(
         return greatest_per_key(rows, [*CUSTOMER.key, LOAD_TIME])
 
     def versions(history: DataFrame) -> DataFrame:
-        return versions_of(states(history), CUSTOMER.key, LOAD_TIME, CUSTOMER.attributes).drop("is_first")
+        return versions_of(history, CUSTOMER.key, LOAD_TIME, CUSTOMER.attributes).drop("is_first")
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        rederive(warehouse, LIVE_CUSTOMERS, states(accepted(rows, CUSTOMER)), CUSTOMER.key, versions, batch)
+        rederive(warehouse, LIVE_CUSTOMERS, accepted(rows, CUSTOMER), CUSTOMER.key, states, versions, batch)
 
     warehouse.create(LIVE_CUSTOMERS, WAREHOUSE_TABLES[CUSTOMER.stored_table])
-    stream = open_source(spark, source).stream(CUSTOMER.staging_table, files_per_batch)
+    stream = Inputs(open_source(spark, source), [CUSTOMER.staging_table], files_per_batch)
     run_stream("customer_versions", stream, warehouse, [update, partial(quarantine, warehouse, CUSTOMER)], poll_seconds)
     return warehouse.read(LIVE_CUSTOMERS)
 
@@ -85,16 +85,16 @@ def stream_stockout_alerts(
         return counts.groupBy(*INVENTORY.key, LOAD_TIME).agg(F.max("inventory_quantity").alias("inventory_quantity"))
 
     def outages(history: DataFrame) -> DataFrame:
-        states = levels(history).withColumn("is_out", F.col("inventory_quantity") <= 0)
+        states = history.withColumn("is_out", F.col("inventory_quantity") <= 0)
         stretches = runs(states, INVENTORY.key, LOAD_TIME, ["is_out"]).where("is_out")
         return stretches.select(*INVENTORY.key, LOAD_TIME, f"next.{LOAD_TIME}", "run_length").toDF(*_ALERT_SCHEMA.names)
 
     def update(rows: DataFrame, batch: Batch) -> None:
         counted = accepted(rows, INVENTORY).where(F.isnotnull("inventory_quantity"))
-        rederive(warehouse, STOCKOUT_ALERTS, levels(counted), INVENTORY.key, outages, batch)
+        rederive(warehouse, STOCKOUT_ALERTS, counted, INVENTORY.key, levels, outages, batch)
 
     warehouse.create(STOCKOUT_ALERTS, _ALERT_SCHEMA)
-    stream = open_source(spark, source).stream(INVENTORY.staging_table, files_per_batch)
+    stream = Inputs(open_source(spark, source), [INVENTORY.staging_table], files_per_batch)
     run_stream("stockout_alerts", stream, warehouse, [update], poll_seconds)
     return warehouse.read(STOCKOUT_ALERTS)
 
@@ -111,10 +111,13 @@ def stream_orders_match_items(
 
     Every order that a batch names is matched anew, because lines may lead and an earlier first load moves the period.
     """
-    warehouse, inputs = open_target(spark, source, target), open_source(spark, source)
+    warehouse, feeds = open_target(spark, source, target), (ORDER_ITEM, ORDER)
     # In the joint stream, an order is a row without a product.
     is_order = F.isnull("product_id")
 
+    def joint(*streams: DataFrame) -> DataFrame:
+        return union_all(accepted(rows, feed).select(*feed.key, LOAD_TIME) for rows, feed in zip(streams, feeds))
+
     def matches(history: DataFrame) -> DataFrame:
         firsts = history.where(is_order).groupBy("order_id").agg(F.min(LOAD_TIME).alias("first_loaded_at"))
         matched = (
@@ -123,16 +126,13 @@ def stream_orders_match_items(
             .groupBy("order_id")
             .agg(F.count_distinct("product_id").alias("matched_products"), F.min(LOAD_TIME).alias("first_line_at"))
         )
-        new_orders = unmatched(warehouse.read(ORDER.stored_table), firsts, ORDER.key)
-        return new_orders.join(matched, "order_id", "left").fillna({"matched_products": 0})
+        stored = warehouse.read(ORDER.stored_table, where=within_key_ranges(firsts))
+        return unmatched(stored, firsts, ORDER.key).join(matched, "order_id", "left").fillna({"matched_products": 0})
 
     def update(rows: DataFrame, batch: Batch) -> None:
-        rederive(warehouse, ORDER_MATCHES, rows.distinct(), ORDER.key, matches, batch)
+        rederive(warehouse, ORDER_MATCHES, rows, ORDER.key, lambda events: events.distinct(), matches, batch)
 
     warehouse.create(ORDER_MATCHES, _MATCH_SCHEMA)
-    stream = union_all(
-        accepted(inputs.stream(feed.staging_table, files_per_batch), feed).select(*feed.key, LOAD_TIME)
-        for feed in (ORDER_ITEM, ORDER)
-    )
+    stream = Inputs(open_source(spark, source), [feed.staging_table for feed in feeds], files_per_batch, joint)
     run_stream("order_line_matches", stream, warehouse, [update], poll_seconds)
     return warehouse.read(ORDER_MATCHES)
