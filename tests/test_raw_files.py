@@ -1,5 +1,7 @@
 """Raw files are read as a reader that goes character by character reads them. The broken files are made up."""
 
+import json
+import shutil
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -7,14 +9,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+import tillhouse
 from tests.odd_shop import odd_shop
-from tests.support import bag, frame, rows_of, settings, write_tables
+from tests.support import bag, export, frame, rows_of, settings, write_tables
 from tillhouse import plans
 from tillhouse.functions.delimited import has_open_quote, split_fields, split_records
 from tillhouse.schema import CUSTOMER
 from tillhouse.sources import landing
 from tillhouse.sources.cleaned import read_cleaned
-from tillhouse.sources.raw_folder import read_raw_folder
+from tillhouse.sources.raw_folder import UnknownFeed, read_raw_folder
+from tillhouse.sources.schema_files import BadSchemaFile
 
 
 def read_slowly(content):
@@ -80,13 +84,59 @@ def test_a_file_in_a_folder_may_be_cut_at_any_line(spark, scratch, tmp_path, lin
         assert found[f"file {number}"] == dict(enumerate(read_slowly(content))), repr(content)
 
 
-def test_a_folder_is_cleaned_like_the_same_files_in_a_table(spark, tmp_path, odd, caplog):
+def test_a_folder_is_cleaned_like_the_same_files_in_a_table(spark, tmp_path, odd):
     for file_id, feed, _, content in odd_shop()["landing_files"]:
-        path = tmp_path / (f"{feed}/{file_id}.csv" if file_id % 2 else f"{file_id}/{feed.title()}.csv")
-        path.parent.mkdir(exist_ok=True)
-        path.write_bytes(content.encode())
+        if feed != "unknown":
+            path = tmp_path / (f"{feed}/{file_id}.csv" if file_id % 2 else f"{file_id}/{feed.title()}.csv")
+            path.parent.mkdir(exist_ok=True)
+            path.write_bytes(content.encode())
     assert bag(plans.clean_raw_files(spark, odd, raw_folder=str(tmp_path))) == bag(plans.clean_raw_files(spark, odd))
-    assert "named after no feed" in caplog.text
+
+
+def test_files_load_from_any_depth_and_one_of_no_feed_fails_the_run(spark, tmp_path, target, warehouse):
+    folder = tmp_path / "order" / "new exports"
+    export(folder / "customer", x="1")
+    export(folder / "customer" / "2024-07-01", a="2")
+    export(folder / "2024", customer_20240701="3", Customers="4", order_items="SO1,P1")
+    staged = plans.load_staging_customers(spark, target, target, str(folder))
+    assert bag(staged.select("customer_id")) == bag("1234")
+    assert plans.load_staging_orders(spark, target, target, str(folder)).isEmpty()
+
+    with pytest.raises(UnknownFeed, match="customer_notes.csv"):
+        plans.load_staging_customers(spark, target, target, export(folder, customer_notes="5"))
+    assert bag(warehouse.read("stg_customer_data")) == bag(staged)
+
+
+def test_an_export_gains_a_column_by_its_schema_file(spark, tmp_path, target, warehouse):
+    schemas = shutil.copytree(Path(tillhouse.__file__).with_name("feeds"), tmp_path / "schemas")
+    declared = json.loads((schemas / "inventory.json").read_text())
+    (schemas / "inventory.json").write_text(json.dumps([*declared, {"name": "kg", "type": "double", "optional": True}]))
+    raw = tmp_path / "raw" / "inventory"
+    raw.mkdir(parents=True)
+    (raw / "old.csv").write_text("a,b,c,d\nS1,P1,1,L1\nS2,P2,2,L2,web\n")
+    (raw / "new.csv").write_text("a,b,c,d,channel\nS3,P3,3,L3,web\nS4,P4,4,L4,web,9\n")
+    (raw / "newer.csv").write_text("a,b,c,d,channel,kg\nS5,P5,3.0,L5,app,0.5\nS6,P6,6,L6,app,heavy\n")
+
+    def ingest():
+        return plans.ingest_feeds_by_schema_files(spark, target, target, str(raw.parent), str(schemas))
+
+    ingest()
+    profile = ingest().where("feed = 'inventory' AND column_no IN (3, 5, 6)").drop("feed", "cleaned_path")
+    expected = [("inventory_quantity", 3, "bigint", 3, 3, 3, 2), ("channel", 5, "string", 3, 3, 2, 2)]
+    assert bag(profile) == bag([*expected, ("kg", 6, "double", 3, 3, 1, 1)])
+    staged = [("S1", "P1", 1, "L1", None, None), ("S3", "P3", 3, "L3", "web", None), ("S5", "P5", 3, "L5", "app", 0.5)]
+    assert bag(warehouse.read("stg_inventory_data").drop("dw_created_date")) == bag(staged)
+    assert warehouse.read("rejected_records").count() == 3
+    cleaned = spark.read.csv(f"{target}/processed_Inventory.csv", sep="|", header=True)
+    assert (cleaned.columns[-3:], cleaned.count()) == (["channel", "kg", "dw_created_date"], 4)
+    assert bag(plans.inventory_fact_upsert(spark, target, target)) == bag(row[:4] for row in staged)
+
+    before = warehouse.paths("stg_inventory_data")
+    (schemas / "inventory.json").write_text("[{")
+    for folder in (schemas, tmp_path):
+        with pytest.raises(BadSchemaFile):
+            plans.ingest_feeds_by_schema_files(spark, target, target, str(raw.parent), str(folder))
+    assert warehouse.paths("stg_inventory_data") == before
 
 
 def uploaded(folder, feed, content):

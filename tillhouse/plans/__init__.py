@@ -3,6 +3,7 @@
 from tillhouse.plans.backlog import warehouse_backlog_catch_up
 from tillhouse.plans.batch import warehouse_batch_run, warehouse_first_run, warehouse_restart_after_stop
 from tillhouse.plans.customers import customer_dim_history_replay, customer_dim_scd2, customer_dim_version_every_load
+from tillhouse.plans.ingest import ingest_feeds_by_schema_files
 from tillhouse.plans.merges import inventory_fact_upsert, order_items_fact_upsert, product_dim_upsert
 from tillhouse.plans.orders import order_fact_partition_refresh, order_fact_upsert, resolve_staged_orders
 from tillhouse.plans.staging import (
@@ -29,6 +30,7 @@ __all__ = [
     "customer_dim_scd2",
     "customer_dim_version_every_load",
     "ensure_warehouse_tables",
+    "ingest_feeds_by_schema_files",
     "inventory_fact_upsert",
     "load_staging_customers",
     "load_staging_inventory",

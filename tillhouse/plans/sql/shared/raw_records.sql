@@ -60,7 +60,7 @@ raw_records AS (
         (fields[price_at] IS NOT NULL AND price IS NULL)
         OR (fields[quantity_at] IS NOT NULL AND quantity IS NULL) AS has_bad_number
     FROM (
-        SELECT file_id, feed, names, line, fields, price_at, quantity_at,
+        SELECT file_id, feed, names, line, fields, price_at, quantity_at, is_open, field_count,
             line_no = min(line_no) OVER (PARTITION BY file_id) AS is_header,
             is_open OR field_count > len(names) AS is_malformed,
             field_count < len(names) AS is_short,

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.defaults import RUN_TIME
@@ -26,20 +26,30 @@ from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Batch, Warehouse, open_target
 
 REJECTED_RECORDS = "rejected_records"
+BATCH_INPUTS = "batch_inputs"
+
+
+class BatchReused(Exception):
+    """Other raw files were submitted under the name of an earlier batch."""
+
+
+def records_and_headers(warehouse: Warehouse, raw_folder: str | None, scratch: Scratch) -> DataFrame:
+    """All records of the raw files."""
+    if raw_folder:
+        return read_raw_folder(raw_folder, scratch)
+    return landing.records_of(warehouse.read("landing_files").drop("uploaded_at"))
 
 
 def raw_records(warehouse: Warehouse, raw_folder: str | None, scratch: Scratch) -> DataFrame:
     """The records of the raw files, without their headers."""
-    if raw_folder:
-        records = read_raw_folder(raw_folder, scratch)
-    else:
-        records = landing.records_of(warehouse.read("landing_files").drop("uploaded_at"))
-    return records.where(~landing.is_header())
+    return records_and_headers(warehouse, raw_folder, scratch).where(~landing.is_header())
 
 
-def save_parsed(records: DataFrame, scratch: Scratch) -> DataFrame:
+def save_parsed(
+    records: DataFrame, scratch: Scratch, feeds: Sequence[Feed] = FEEDS, width: Column | None = None
+) -> DataFrame:
     """Decode the records once for all the writes that follow. Only rejected ones keep their raw text."""
-    parsed = landing.parse(records).withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
+    parsed = landing.parse(records, feeds, width).withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
     return scratch.save(parsed, partition_by="feed")
 
 
@@ -49,34 +59,55 @@ def quarantine_records(warehouse: Warehouse, parsed: DataFrame, batch: Batch | N
     set_aside(warehouse, REJECTED_RECORDS, rejected, batch)
 
 
-def clean_feed(warehouse: Warehouse, feed: Feed, parsed: DataFrame, batch: Batch | None = None) -> None:
-    """Replace the feed's cleaned files by its records that aren't malformed."""
-    texts = parsed.where((F.col("feed") == feed.name) & ~landing.is_malformed()).select(
+def cleaned_texts(feed: Feed, parsed: DataFrame) -> DataFrame:
+    """The feed's records that aren't malformed, as its cleaned files hold them."""
+    return parsed.where((F.col("feed") == feed.name) & ~landing.is_malformed()).select(
         *[text.alias(name) for name, text in landing.field_texts(feed).items()], F.col(LOAD_TIME).cast("string")
     )
-    write_cleaned(warehouse, feed, texts, batch)
+
+
+def typed_rows(feed: Feed, cleaned: DataFrame) -> DataFrame:
+    """The rows of cleaned files whose numbers are readable, as the staging table holds them."""
+    texts = {name: F.col(name) for name in feed.columns}
+    readable = cleaned.where(~landing.has_unreadable_number(feed, texts))
+    return readable.select(*landing.typed_columns(feed, texts), F.col(LOAD_TIME).cast(MOMENT))
+
+
+def clean_feed(warehouse: Warehouse, feed: Feed, parsed: DataFrame, batch: Batch | None = None) -> None:
+    """Replace the feed's cleaned files by its records that aren't malformed."""
+    write_cleaned(warehouse, feed, cleaned_texts(feed, parsed), batch)
 
 
 def stage_feed(warehouse: Warehouse, feed: Feed, parsed: DataFrame, batch: Batch | None = None) -> None:
     """Clean the feed's records, then replace its staging table by the cleaned files' readable rows."""
     clean_feed(warehouse, feed, parsed, batch)
-    texts = {name: F.col(name) for name in feed.columns}
-    readable = read_cleaned(warehouse, feed).where(~landing.has_unreadable_number(feed, texts))
-    typed = readable.select(*landing.typed_columns(feed, texts), F.col(LOAD_TIME).cast(MOMENT))
-    warehouse.replace(feed.staging_table, typed, batch)
+    warehouse.replace(feed.staging_table, typed_rows(feed, read_cleaned(warehouse, feed)), batch)
 
 
 def stage_files(
     warehouse: Warehouse, feeds: Sequence[Feed], raw_folder: str | None, run_time: datetime, batch: Batch | None = None
 ) -> None:
-    """Clean and stage the raw files of the feeds, and quarantine the records that can't be staged."""
-    if all(warehouse.took(table, batch) for table in [REJECTED_RECORDS, *(feed.staging_table for feed in feeds)]):
-        return
+    """Clean and stage the raw files of the feeds, and quarantine the records that can't be staged.
+
+    Tables skip a batch that they have taken, so ``BatchReused`` is raised if it comes again with other records.
+    """
     with _parsed_files(warehouse, feeds, raw_folder, run_time) as parsed:
+        if batch is not None:
+            _claim(warehouse, batch, parsed)
         steps = [partial(stage_feed, warehouse, feed, parsed, batch) for feed in feeds]
         side_by_side(warehouse.spark, [*steps, partial(quarantine_records, warehouse, parsed, batch)])
 
 
+def _claim(warehouse: Warehouse, batch: Batch, parsed: DataFrame) -> None:
+    """Log the number and a checksum of the batch's records, or compare them with what its first attempt logged."""
+    checksum = F.sum(F.xxhash64("feed", F.to_json("fields")).cast("decimal(20,0)")).alias("checksum")
+    summary = parsed.agg(F.lit(batch.name).alias("batch"), F.count("*").alias("records"), checksum)
+    if not warehouse.took(BATCH_INPUTS, batch):
+        warehouse.append(BATCH_INPUTS, summary, batch)
+    elif not summary.subtract(warehouse.read(BATCH_INPUTS)).isEmpty():
+        raise BatchReused(f"the {batch.name} had other files; submit these under a new run time")
+
+
 @contextmanager
 def _parsed_files(
     warehouse: Warehouse, feeds: Sequence[Feed], raw_folder: str | None, run_time: datetime

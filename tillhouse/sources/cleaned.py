@@ -5,11 +5,14 @@ No value holds a line feed, so Spark and other loaders can split such a file at
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schema import TEXT, Feed, columns
-from tillhouse.sources.files import literal_path
+from tillhouse.sources.files import Files, literal_path
 from tillhouse.sources.warehouse import Batch, Warehouse
 
 # Naming the line end keeps a carriage return inside a value from ending the line.
@@ -29,10 +32,27 @@ def write_cleaned(warehouse: Warehouse, feed: Feed, texts: DataFrame, batch: Bat
     warehouse.publish_files(_name(feed), texts.write.options(**_FORMAT, quoteAll=True).csv, batch)
 
 
+def write_cleaned_at(path: str, texts: DataFrame) -> None:
+    """Make these rows the cleaned files in the folder ``path``, once all of them are written.
+
+    The earlier files are kept in ``_cleaned`` beside it, as the replaced files of tables are kept.
+    """
+    files, draft = Files(texts.sparkSession, path), f"{path.rpartition('/')[0]}/_cleaned/{uuid.uuid4()}"
+    texts.write.options(**_FORMAT, quoteAll=True).csv(draft)
+    if files.exists(path):
+        files.move(path, f"{draft}-replaced")
+    files.move(draft, path)
+
+
 def read_cleaned(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """The values of the feed's cleaned files, as text. A line that doesn't fit the feed fails the job."""
+    return read_cleaned_at(warehouse.spark, warehouse.paths(_name(feed)), feed)
+
+
+def read_cleaned_at(spark: SparkSession, paths: Iterable[str], feed: Feed) -> DataFrame:
+    """As ``read_cleaned``, from these folders."""
     schema = columns(**dict.fromkeys(feed.staging_schema.names, TEXT))
-    return warehouse.spark.read.schema(schema).options(**_FORMAT, mode="FAILFAST").csv(_paths(warehouse, feed))
+    return spark.read.schema(schema).options(**_FORMAT, mode="FAILFAST").csv(list(map(literal_path, paths)))
 
 
 def read_cleaned_lines(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +45,15 @@ def is_short() -> Column:
     return F.size("fields") < _column_count()
 
 
-def parse(records: DataFrame) -> DataFrame:
+def parse(records: DataFrame, feeds: Sequence[Feed] = FEEDS, width: Column | None = None) -> DataFrame:
     """The records with their decoded ``fields`` and the ``reason`` why they can't be staged, null if they can.
 
-    ``flaw`` is the same reason if the record is malformed, and null if only a number in it is unreadable.
+    ``flaw`` is the same reason if the record is malformed, and null if only a number in it is unreadable. A record may
+    have ``width`` fields, by default as many as its feed has columns.
     """
-    flaw = F.when(has_open_quote(F.col("record")), OPEN_QUOTE).when(F.size("fields") > _column_count(), SURPLUS_FIELDS)
-    unreadable = F.when(by_feed(lambda feed: has_unreadable_number(feed, field_texts(feed))), UNREADABLE_NUMBER)
+    width = _column_count(feeds) if width is None else width
+    flaw = F.when(has_open_quote(F.col("record")), OPEN_QUOTE).when(F.size("fields") > width, SURPLUS_FIELDS)
+    unreadable = F.when(by_feed(lambda feed: has_unreadable_number(feed, field_texts(feed)), feeds), UNREADABLE_NUMBER)
     return (
         records.withColumn("fields", split_fields(F.col("record")))
         .withColumn("flaw", flaw)
@@ -78,10 +80,10 @@ def has_unreadable_number(feed: Feed, texts: dict[str, Column]) -> Column:
     return unreadable
 
 
-def by_feed(value: Callable[[Feed], Column | str | int]) -> Column:
+def by_feed(value: Callable[[Feed], Column | str | int], feeds: Sequence[Feed] = FEEDS) -> Column:
     """The value that goes with the row's ``feed``."""
-    return F.coalesce(*[F.when(F.col("feed") == feed.name, value(feed)) for feed in FEEDS])
+    return F.coalesce(*[F.when(F.col("feed") == feed.name, value(feed)) for feed in feeds])
 
 
-def _column_count() -> Column:
-    return by_feed(lambda feed: len(feed.columns))
+def _column_count(feeds: Sequence[Feed] = FEEDS) -> Column:
+    return by_feed(lambda feed: len(feed.columns), feeds)

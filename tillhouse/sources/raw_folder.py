@@ -8,7 +8,6 @@ into records at once, and the few records that cross a border are joined up.
 
 from __future__ import annotations
 
-import logging
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,25 +16,30 @@ from pyspark.sql import functions as F
 from tillhouse.functions.delimited import has_open_quote, split_records
 from tillhouse.functions.numbers import or_zero
 from tillhouse.schema import FEEDS
-from tillhouse.sources.files import literal_path
+from tillhouse.sources.files import Files, literal_path
 from tillhouse.sources.scratch import Scratch
 
-log = logging.getLogger(__name__)
-
 LINES_PER_CHUNK = 10_000
 # Spark reads up to a whole row group at once, and here one row is about a megabyte.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
-# A file belongs to the feed that its folder or its own name names: order/june.csv or Order.csv.
-_FEED_NAMES = "|".join(feed.name for feed in FEEDS)
-_FEED_IN_PATH = rf"/({_FEED_NAMES})(/[^/]+|\.csv[^/]*)$"
+# A folder or file names a feed by the feed's name or its plural, perhaps followed by a number or an extension.
+_NAMES_FEED = rf"/({'|'.join(feed.name for feed in FEEDS)})s?(?:[/.]|[-_]?[0-9]|$)"
 # Put before a chunk, these make its first line go on with a quoted or an unquoted field.
 _IN_QUOTES, _IN_FIELD = '"', "x"
 
 
+class UnknownFeed(Exception):
+    """A raw file belongs to no feed, so loading the folder would leave its records out."""
+
+
 def read_raw_folder(folder: str, scratch: Scratch, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
     """``file_id``, ``feed``, ``record_no`` and ``record``, as ``landing.records_of`` gives them.
 
+    A file belongs to the first feed that its path below the folder names, at any depth: ``Order.csv``,
+    ``2024/orders_0701.csv`` and ``order/2024-07-01/a.csv`` are all orders. If one names none, ``UnknownFeed`` is
+    raised. As everywhere in Spark, names that start with a dot or an underscore are no data files.
+
     ``file_id`` is the ``xxhash64`` of the file's URI. A last line without a line end is read as if it had one.
     """
     chunks = scratch.save(_with_outcomes(_chunks(scratch.spark, folder, lines_per_chunk)), **_SMALL_ROW_GROUPS)
@@ -48,11 +52,14 @@ def read_raw_folder(folder: str, scratch: Scratch, lines_per_chunk: int = LINES_
 
 def _chunks(spark: SparkSession, folder: str, lines_per_chunk: int) -> DataFrame:
     text = spark.read.text(literal_path(folder), lineSep="\n", recursiveFileLookup=True)
-    if strays := [path for path in text.inputFiles() if not re.search(_FEED_IN_PATH, path.lower())]:
-        log.warning("skipping %d files that are named after no feed, such as %s", len(strays), strays[0])
+    files = Files(spark, folder)
+    depth = files.system.makeQualified(files.path(folder)).depth()
+    feed_in_uri = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth},}}?{_NAMES_FEED}"
+    if strays := [path for path in text.inputFiles() if not re.search(feed_in_uri, path.lower())]:
+        raise UnknownFeed(f"{len(strays)} files are named after no feed, such as {strays[0]}")
     lines = text.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.regexp_extract(F.lower("_metadata.file_path"), _FEED_IN_PATH, 1).alias("feed"),
+        F.regexp_extract(F.lower("_metadata.file_path"), feed_in_uri, 1).alias("feed"),
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line_no"),
         F.concat("value", F.lit("\n")).alias("line"),
