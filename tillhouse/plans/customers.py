@@ -83,10 +83,18 @@ def customer_dim_history_replay(spark: SparkSession, source: str, target: str |
     """Apply many staged customer loads as if day by day, keeping every version in between, in a single pass.
 
     Versions start and end at the midnight of their load day. A change that is later undone gives two new versions.
+
+    A dimension that has been replayed into before has its history up to each customer's latest version. Only the days
+    from that version's start on are applied again, so a repeated run changes nothing.
     """
     warehouse = open_target(spark, source, target)
-    staged = warehouse.read(CUSTOMER.staging_table)
-    return _apply(warehouse, staged, daily_versions(staged))
+    staged = pending = warehouse.read(CUSTOMER.staging_table)
+    batch = warehouse.next_batch(CUSTOMER.stored_table, "history replay")
+    if batch.number > 0:
+        starts = warehouse.read(CUSTOMER.stored_table).groupBy("customer_id").agg(F.max("start_date").alias("since"))
+        is_open = F.isnull("since") | (midnight_of(LOAD_TIME) >= F.col("since"))
+        pending = lookup(staged, starts, "customer_id").where(is_open).drop("since")
+    return _apply(warehouse, staged, daily_versions(pending), batch)
 
 
 def customer_dim_version_every_load(
@@ -100,8 +108,8 @@ def customer_dim_version_every_load(
     return warehouse.read(CUSTOMER.stored_table)
 
 
-def _apply(warehouse: Warehouse, staged: DataFrame, versions: DataFrame) -> DataFrame:
+def _apply(warehouse: Warehouse, staged: DataFrame, versions: DataFrame, batch: Batch | None = None) -> DataFrame:
     create_missing(warehouse, [CUSTOMER.stored_table])
-    steps = [partial(write_versions, warehouse, versions), partial(quarantine, warehouse, CUSTOMER, staged)]
+    steps = [partial(write_versions, warehouse, versions, batch), partial(quarantine, warehouse, CUSTOMER, staged)]
     side_by_side(warehouse.spark, steps)
     return warehouse.read(CUSTOMER.stored_table)

@@ -79,14 +79,15 @@ def repair_drifted_customer_ids(spark: SparkSession, source: str) -> DataFrame:
 
     An id is repaired only if exactly one known id denotes the same number.
     """
-    return drifted_ids(open_source(spark, source))
+    warehouse = open_source(spark, source)
+    return drifted_ids(warehouse, warehouse.read(ORDER.staging_table))
 
 
-def drifted_ids(warehouse: Warehouse) -> DataFrame:
-    """Each unknown ``order_customer_id`` of the staged orders, with the ``repaired_customer_id`` if there is one."""
+def drifted_ids(warehouse: Warehouse, orders: DataFrame) -> DataFrame:
+    """Each unknown ``order_customer_id`` of the orders, with the ``repaired_customer_id`` if there is one."""
     tables = (CUSTOMER.stored_table, CUSTOMER.staging_table)
     known = union_all(warehouse.read(name).select(F.col("customer_id").alias("id")) for name in tables)
-    used = warehouse.read(ORDER.staging_table).select(F.col("order_customer_id").alias("id"), F.lit(1).alias("use"))
+    used = orders.select(F.col("order_customer_id").alias("id"), F.lit(1).alias("use"))
     ids = (
         union_all([known, used])
         .where(is_present("id"))

@@ -9,10 +9,10 @@ from tillhouse.functions.missing import finite
 from tillhouse.operators.joins import having_key, lacking_key, lookup, union_all
 from tillhouse.operators.running import number_rows
 from tillhouse.operators.winners import first_per_key
-from tillhouse.plans.orders import with_current_customer
+from tillhouse.plans.orders import UNRESOLVED_CUSTOMERS, with_current_customer
 from tillhouse.plans.staged import set_aside, winners
 from tillhouse.quality.arrivals import drifted_ids
-from tillhouse.schema import ORDER
+from tillhouse.schema import LOAD_TIME, ORDER
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_target
 
@@ -68,16 +68,19 @@ def order_fact_backfill_customers(spark: SparkSession, source: str, target: str
     """Give stored orders that lack a customer the one that their latest staged row names, and list those orders.
 
     An order is stored without customer if it came before the customer did, or named them by a drifted id such as
-    ``1234.0``. The customer must have a current version by now. Keys that are filled and all other columns stay.
+    ``1234.0``. That row may still be staged, have been noted by an earlier merge, or lie in ``order_archive``. The
+    customer must have a current version by now. Keys that are filled and all other columns stay.
     """
     warehouse = open_target(spark, source, target)
     lacking = warehouse.read("order_fact").where(F.isnull("customer_id"))
+    tables = filter(warehouse.exists, (ORDER.staging_table, UNRESOLVED_CUSTOMERS, "order_archive"))
+    mentions = union_all(warehouse.read(name).select("order_id", "order_customer_id", LOAD_TIME) for name in tables)
     named = (
-        winners(warehouse.read(ORDER.staging_table), ORDER)
-        .select("order_id", "order_customer_id", F.col("order_customer_id").alias("staged_customer_id"))
+        winners(mentions, ORDER)
+        .withColumn("staged_customer_id", F.col("order_customer_id"))
         .join(lacking.groupBy("order_id").agg(F.count("*").alias("filled_rows")), "order_id")
     )
-    meant = lookup(named, drifted_ids(warehouse), "order_customer_id").withColumn(
+    meant = lookup(named, drifted_ids(warehouse, named), "order_customer_id").withColumn(
         "order_customer_id", F.coalesce("repaired_customer_id", "order_customer_id")
     )
     resolved = with_current_customer(meant, warehouse.read("customer_dim")).where(F.isnotnull("customer_id"))

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import finite
 from tillhouse.functions.money import cents, from_cents
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.joins import having_key, lookup, union_all
+from tillhouse.operators.joins import having_key, lacking_key, lookup, union_all
 from tillhouse.operators.summaries import corrected, summarize
 from tillhouse.operators.winners import greatest_per_key
 from tillhouse.plans.customers import current_names
@@ -19,10 +17,11 @@ from tillhouse.plans.staged import winners
 from tillhouse.plans.values import read_value_dims, with_values
 from tillhouse.schema import LOAD_TIME, ORDER, PAYMENT_METHOD
 from tillhouse.sources.scratch import Scratch
-from tillhouse.sources.warehouse import Batch, open_target
+from tillhouse.sources.warehouse import open_target
 
 ORDER_LINE_MART = "order_line_mart"
 REVENUE_SUMMARY = "revenue_per_customer_summary"
+_LAST_TOUCHED = "revenue_per_customer_touched"
 
 
 def order_line_mart(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -57,29 +56,38 @@ def order_line_mart(spark: SparkSession, source: str, target: str | None = None)
 def revenue_per_customer_refresh(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Correct the stored revenue per customer by the staged orders, and show the touched customers before and after.
 
-    Run it for every batch before the orders are merged, as it takes the old amounts from the order fact. The first run
-    builds the summary. The time of the last load names the batch, so that no correction is applied twice.
+    Run it for every batch before the orders are merged, while the fact still tells whom they belonged to. The first run
+    builds the summary. The touched customers are recomputed from the fact and the staged orders, and so are those of
+    the run before, whose orders may never have been merged. So it is safe to repeat.
     """
-    warehouse, scratch = open_target(spark, source, target), Scratch(spark)
+    warehouse = open_target(spark, source, target)
     stored = warehouse.read("order_fact").select("order_id", "customer_id", cents("total_price").alias("amount"))
+    warehouse.create(_LAST_TOUCHED, stored.select("customer_id").schema)
     if not warehouse.exists(REVENUE_SUMMARY):
         warehouse.replace(REVENUE_SUMMARY, summarize(stored, "customer_id"))
 
-    staged = warehouse.read(ORDER.staging_table)
-    batch = Batch(f"loads up to {staged.agg(F.max(LOAD_TIME)).first()[0]}")
-    resolved = with_current_customer(winners(staged, ORDER), warehouse.read("customer_dim"))
-    orders = scratch.save(resolved.select("order_id", "customer_id", cents("order_total_price").alias("amount")))
-    replaced = scratch.save(having_key(stored, orders.select("order_id")))
-    # A staged order counts once for each stored row that it replaces, and once if it is new.
-    copies = replaced.groupBy("order_id").agg(F.count("*").alias("times"))
-    entries = [orders.join(copies, "order_id", "left").fillna({"times": 1}), replaced.withColumn("times", F.lit(-1))]
-    changes = scratch.save(summarize(union_all(entries), "customer_id", F.col("times")))
-    correct = partial(corrected, changes=changes, group="customer_id")
-    warehouse.rewrite(REVENUE_SUMMARY, changes.select("customer_id"), correct, batch)
+    staged = winners(warehouse.read(ORDER.staging_table), ORDER)
+    resolved = with_current_customer(staged, warehouse.read("customer_dim"))
+    with Scratch(spark) as scratch:
+        orders = scratch.save(resolved.select("order_id", "customer_id", cents("order_total_price").alias("amount")))
+        replaced = scratch.save(having_key(stored, orders.select("order_id")))
+        # A staged order counts once for each stored row that it replaces, and once if it is new.
+        copies = replaced.groupBy("order_id").agg(F.count("*").alias("times"))
+        added = orders.join(copies, "order_id", "left").fillna({"times": 1})
+        entries = union_all([added, replaced.withColumn("times", F.lit(-1))])
+        changes = Scratch(spark).save(summarize(entries, "customer_id", F.col("times")))
+
+    touched = changes.select("customer_id")
+    warehouse.append(_LAST_TOUCHED, touched)
+    stale = warehouse.read(_LAST_TOUCHED).distinct()
+    before = Scratch(spark).save(summarize(having_key(stored, stale, match_nulls=True), "customer_id"))
+    after = corrected(before, changes, "customer_id")
+    warehouse.rewrite(REVENUE_SUMMARY, stale, lambda rows: lacking_key(rows, stale, match_nulls=True).union(after))
+    warehouse.replace(_LAST_TOUCHED, touched)
 
-    before = warehouse.read(REVENUE_SUMMARY, before=batch).select("customer_id", F.struct("*").alias("before"))
     orders_before, revenue_before = or_zero("before.row_count"), or_zero("before.amount_sum")
-    return lookup(changes, before, "customer_id", match_nulls=True).select(
+    figures = before.select("customer_id", F.struct("*").alias("before"))
+    return lookup(changes, figures, "customer_id", match_nulls=True).select(
         "customer_id",
         orders_before.alias("orders_before"),
         (orders_before + F.col("row_count")).alias("orders_after"),
