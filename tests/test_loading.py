@@ -1,18 +1,21 @@
 """What the loading jobs write, and that they can be repeated, stopped and resumed."""
 
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.odd_shop import LOADS, odd_shop
-from tests.support import bag, failing_to_publish, rows_of, run_sql, write_tables
+from tests.support import bag, export, failing_to_publish, rows_of, run_sql, shop_of, write_tables
 from tillhouse import history, plans, quality, reports, streaming
 from tillhouse.functions.dates import day_of
 from tillhouse.jobs import plain_sql
 from tillhouse.plans.batch import BatchOvertaken, RunStopped, apply_loads
 from tillhouse.plans.staged import AmbiguousLoad, quarantine_table
+from tillhouse.plans.staging import BatchReused
 from tillhouse.schema import CUSTOMER, FEEDS, INVENTORY, LOAD_TIME, ORDER, ORDER_ITEM, PRODUCT, WAREHOUSE_TABLES
 from tillhouse.sources.warehouse import open_target
 
@@ -34,6 +37,7 @@ def without_key(feed):
     ("job", "feed"),
     [
         (plans.customer_dim_scd2, CUSTOMER),
+        (plans.customer_dim_history_replay, CUSTOMER),
         (plans.product_dim_upsert, PRODUCT),
         (plans.order_fact_upsert, ORDER),
         (plans.order_items_fact_upsert, ORDER_ITEM),
@@ -206,3 +210,81 @@ def test_only_payment_and_shipping_dates_fail_a_load(spark, tmp_path, target, wa
     staged = [order(LOADS[0], order_date="TBD", order_payment_date="nan"), order(LOADS[1], order_shipping_date="")]
     quality.order_date_strict_check(spark, write_tables(tmp_path, {"stg_order_data": staged}), target)
     assert bag(warehouse.read("order_date_verdicts")) == bag([(LOADS[0], "passed"), (LOADS[1], "failed")])
+
+
+@pytest.mark.parametrize("greatest", [10**39, 10**40 - 2, 10**18 - 1])
+def test_new_ids_count_on_from_one_of_any_length(spark, tmp_path, greatest):
+    source = shop_of(
+        tmp_path,
+        order_fact=["order_fact_id", ("7",), ("0" * 50 + "8",), (f"0{greatest}",), ("9" * 50 + "x",)],
+        stg_order_data=[f"order_id {LOAD_TIME}", *[(name, LOADS[0]) for name in "ABC"]],
+    )
+    added = plans.order_fact_upsert(spark, source).where("order_id IS NOT NULL")
+    assert bag(added.select("order_fact_id")) == bag((str(greatest + step),) for step in (1, 2, 3))
+
+
+def test_a_replay_only_adds_the_days_that_are_new(spark, tmp_path, target):
+    def replayed(*rows):
+        source = shop_of(tmp_path, stg_customer_data=[f"customer_id customer_name {LOAD_TIME}", *rows])
+        versions = plans.customer_dim_history_replay(spark, source, target)
+        return bag(versions.select("customer_id", "customer_name", F.day("start_date"), F.day("end_date")))
+
+    first = [("1", "A", 1, 4), ("1", "B", 4, None)]
+    assert replayed(("1", "A", LOADS[0]), ("1", "B", LOADS[2])) == bag(first) == replayed()
+    later = [first[0], ("1", "B", 4, 15), ("1", "A", 15, None), ("2", "late", 1, None)]
+    assert replayed(("1", "A", LOADS[3]), ("2", "late", LOADS[0])) == bag(later)
+
+
+def test_an_order_gets_the_customer_of_the_next_day_and_a_run_time_names_one_export(spark, tmp_path, target, warehouse):
+    days = {
+        LOADS[0]: export(tmp_path / "first", order="A,7,10\nB,7,10"),
+        LOADS[2]: export(tmp_path / "second", customer="7", order="B,,10"),
+    }
+    for run_time, folder in days.items():
+        plans.warehouse_batch_run(spark, target, target, folder, run_time)
+    assert rows_of(quality.order_fact_backfill_customers(spark, target, target)) == [("A", "7", "7", 1)]
+    assert bag(warehouse.read("order_fact").select("order_id", "customer_id")) == bag([("A", "7"), ("B", None)])
+    with pytest.raises(BatchReused):
+        plans.warehouse_batch_run(spark, target, target, days[LOADS[2]], LOADS[0])
+
+
+def test_every_refresh_equals_a_recomputation(spark, tmp_path, target, warehouse):
+    def refreshed(*staged):
+        source = shop_of(tmp_path, stg_order_data=[f"order_id order_customer_id order_total_price {LOAD_TIME}", *staged])
+        result = reports.revenue_per_customer_refresh(spark, source, target)
+        summary = warehouse.read("revenue_per_customer_summary").select("customer_id", "amount_sum")
+        return sorted(rows_of(result)), dict(rows_of(summary))
+
+    customers = ["customer_id current_flag", ("1", True), ("2", True), ("3", True)]
+    shop_of(tmp_path, customer_dim=customers, order_fact=["order_id customer_id total_price", ("A", "1", 10.0)])
+    assert refreshed(("B", "1", 5.0, LOADS[2])) == ([("1", 1, 2, 10, 15)], {"1": 1500}) == refreshed()
+    plans.order_fact_upsert(spark, str(tmp_path), target)
+    assert refreshed() == ([("1", 2, 2, 15, 15)], {"1": 1500})
+    assert refreshed(("late", "1", 7.0, LOADS[0])) == ([("1", 2, 3, 15, 22)], {"1": 2200})
+    assert refreshed(("C", "2", 1.0, LOADS[3]))[1] == {"1": 2200, "2": 100}
+    assert refreshed(("C", "3", 2.0, LOADS[4]))[1] == {"1": 2200, "3": 200}
+
+
+def test_erased_values_are_in_no_file_and_all_else_stays(spark, tmp_path, target, warehouse):
+    # These people are made up for the test.
+    old, cutoff = datetime(2023, 5, 1), datetime(2024, 1, 1)
+    people = [("gone", "secret name", old), ("gone", None, cutoff), ("new", "N", cutoff)]
+    people += [(name, name.title(), old) for name in ("recent", "undated", "staged")]
+    orders = [("gone", old, 5.0, "secret street"), ("recent", cutoff, 6.0, "R"), ("undated", None, 7.0, "U")]
+    source = shop_of(
+        tmp_path / "shop",
+        customer_dim=["customer_id customer_name start_date", *people],
+        stg_customer_data=["customer_id customer_phone", *[("gone", "secret phone")] * 2],
+        order_fact=["customer_id order_date total_price billing_address", *orders],
+        stg_order_data=["order_customer_id", ("staged",)],
+    )
+    assert rows_of(quality.erase_inactive_customers(spark, source, target)) == [("gone", old, 1, 2, 1)]
+    assert not [file for file in Path(target).rglob("*.parquet") if "secret" in str(rows_of(pq.ParquetFile(file).read()))]
+    names = warehouse.read("customer_dim").select("customer_id", "customer_name", "start_date")
+    assert bag(names) == bag([("gone", None, old), *people[1:]])
+    stored = warehouse.read("order_fact").select("customer_id", "order_date", "total_price", "billing_address")
+    assert bag(stored) == bag([("gone", old, 5.0, None), *orders[1:]])
+
+    before = paths(warehouse)
+    assert rows_of(quality.erase_inactive_customers(spark, source, target)) == [("gone", old, 0, 0, 0)]
+    assert paths(warehouse) == before and rows_of(warehouse.read("erasure_log")) == [("gone", old, 1, 2, 1)]

@@ -17,3 +17,5 @@ REPEAT_CUTOFF_DAY = date(2024, 3, 1)
 HISTORY_TIME = datetime(2024, 1, 1)
 # The recovery drill stops the batch of the loads from this day on.
 DRILL_SPLIT_DAY = date(2024, 6, 15)
+# Customers who haven't ordered since this time have their personal data erased.
+INACTIVE_SINCE = datetime(2024, 1, 1)

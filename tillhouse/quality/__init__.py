@@ -1,6 +1,7 @@
 """Checks of raw files, staged rows and stored tables, and repairs of the damage that earlier loads left."""
 
 from tillhouse.quality.arrivals import late_arriving_customers, late_order_arrivals, repair_drifted_customer_ids
+from tillhouse.quality.privacy import erase_inactive_customers
 from tillhouse.quality.raw import infer_feed_column_types, landing_file_audit
 from tillhouse.quality.repairs import order_fact_backfill_customers, order_fact_deduplicate, order_fact_renumber
 from tillhouse.quality.staged import (
@@ -13,6 +14,7 @@ from tillhouse.quality.staged import (
 from tillhouse.quality.stored import order_total_reconciliation, referential_integrity_audit, stored_key_repeats
 
 __all__ = [
+    "erase_inactive_customers",
     "infer_feed_column_types",
     "landing_file_audit",
     "late_arriving_customers",
