@@ -4,10 +4,11 @@ from collections import Counter
 from itertools import combinations
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.odd_shop import STORED_VALUES, odd_shop
-from tests.support import bag, frame, plan_of, rows_of, run_sql, write_tables
+from tests.support import bag, failing_to_publish, frame, plan_of, rows_of, run_sql, write_tables
 from tillhouse import reports
 from tillhouse.jobs import plain_sql
 from tillhouse.reports.baskets import Baskets, frequent_sets, top_partners
@@ -36,6 +37,18 @@ def test_tables_can_be_asked_in_sql(spark, odd):
     assert bag(reports.ad_hoc_query(spark, odd, f"{statement} GROUP BY ALL")) == bag(expected)
 
 
+def test_any_written_table_answers_by_name_with_its_published_rows(spark, target, warehouse):
+    for size in (5, 2):
+        warehouse.replace("other_job", spark.range(size))
+    with failing_to_publish("other_job", "never_published"):
+        for name in ("other_job", "never_published"):
+            with pytest.raises(OSError):
+                warehouse.append(name, spark.range(9))
+    warehouse.publish_files("no_table", spark.range(1).write.csv)
+    assert warehouse.tables() == ["other_job"]
+    assert rows_of(reports.ad_hoc_query(spark, target, "SELECT count(*) FROM other_job")) == [(2,)]
+
+
 def test_scans_read_only_what_they_need(spark, small_shop):
     revenue = plan_of(reports.revenue_per_customer(spark, small_shop))
     assert "ReadSchema: struct<customer_id:string,total_price:double>" in revenue and "partial_sum" in revenue
@@ -107,3 +120,16 @@ def test_giant_baskets_count_towards_frequent_sets(spark, scratch, baskets, chun
     counts = Counter(found for basket in baskets for size in (2, 3, 4) for found in combinations(basket, size))
     result = rows_of(frequent_sets(lines_of(spark, baskets), 4, 4, scratch, chunk_size))
     assert bag((tuple(found), count) for found, count in result) == bag(row for row in counts.items() if row[1] >= 4)
+
+
+def test_overlapping_giants_choose_their_partners_before_any_shuffle(spark, scratch):
+    holds = np.random.default_rng(0).random((24, 1600)) < 0.5
+    baskets = [[f"P{product:04}" for product in np.flatnonzero(row)] for row in holds]
+    partners = top_partners(Baskets.of(lines_of(spark, baskets), scratch), 5)
+    shared = holds.T.astype(float) @ holds - 99 * np.eye(1600)
+    best = np.argsort(-shared, kind="stable")[:, :5]
+    expected = [(f"P{a:04}", f"P{b:04}", int(shared[a, b]), rank + 1) for (a, rank), b in np.ndenumerate(best)]
+    assert bag(partners) == bag(expected)
+    stages = plan_of(partners).split("Exchange")
+    stages_with_pairs = [stage for stage in stages if "stack(2, member" in stage and ".mask" in stage]
+    assert stages_with_pairs and all("row_number(), 6, Partial" in stage for stage in stages_with_pairs)

@@ -1,6 +1,6 @@
 """What analysts ask of the stored tables."""
 
-from tillhouse.reports.ad_hoc import ad_hoc_query
+from tillhouse.reports.ad_hoc import ad_hoc_query, warehouse_sql_catalogue
 from tillhouse.reports.baskets import frequent_product_sets, products_bought_together
 from tillhouse.reports.customers import (
     average_order_value_per_customer,
@@ -18,6 +18,7 @@ from tillhouse.reports.products import (
     stock_cover_days,
     top_products_per_category,
 )
+from tillhouse.reports.returns import net_revenue_per_customer, product_return_rates, receivables_aging
 from tillhouse.reports.revenue import daily_revenue_trend, revenue_cube
 from tillhouse.reports.shipping import delivery_lead_times, orders_in_transit_per_day
 
@@ -34,14 +35,18 @@ __all__ = [
     "delivery_lead_times",
     "frequent_product_sets",
     "inventory_value_by_location",
+    "net_revenue_per_customer",
     "order_line_mart",
     "orders_in_transit_per_day",
     "product_abc_classes",
+    "product_return_rates",
     "products_bought_together",
+    "receivables_aging",
     "revenue_cube",
     "revenue_per_customer",
     "revenue_per_customer_refresh",
     "stock_allocation",
     "stock_cover_days",
     "top_products_per_category",
+    "warehouse_sql_catalogue",
 ]

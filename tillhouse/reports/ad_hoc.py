@@ -2,18 +2,57 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import SCHEMAS
-from tillhouse.sources.warehouse import open_source
+from tillhouse.plans.staged import has_key
+from tillhouse.reports.marts import ORDER_LINE_MART, order_line_mart
+from tillhouse.schema import FEEDS, WAREHOUSE_TABLES, Feed
+from tillhouse.session import side_by_side
+from tillhouse.sources.warehouse import open_source, open_target
+
+
+def register_tables(spark: SparkSession, location: str) -> list[str]:
+    """Make every table of a warehouse a temporary view under its own name, showing its rows as published now."""
+    warehouse = open_source(spark, location)
+    names = warehouse.tables()
+    for name in names:
+        warehouse.read(name).createOrReplaceTempView(f"`{name}`")
+    return names
 
 
 def ad_hoc_query(spark: SparkSession, source: str, statement: str = "SHOW VIEWS") -> DataFrame:
-    """Run a Spark SQL statement on the staging tables, dimensions and facts.
+    """Run a Spark SQL statement on any tables of the warehouse, marts, logs and quarantines included."""
+    register_tables(spark, source)
+    return spark.sql(statement)
+
 
-    Each of them becomes a temporary view of the session under its own name, and shows the table as it is now.
+def warehouse_sql_catalogue(
+    spark: SparkSession, source: str, target: str | None = None, statement: str | None = None
+) -> DataFrame:
+    """Set up a warehouse for analysts, make its tables answer SQL by name, and list them with their sizes.
+
+    It gets the staging tables, dimensions, facts and order archive, the order line mart, and each staging table's rows
+    without key as ``<table>_rejected``. ``id_count`` counts the distinct values of a table's first column. With a
+    ``statement``, its answer is returned instead of the list.
     """
-    warehouse = open_source(spark, source)
-    for name in filter(warehouse.exists, SCHEMAS):
-        warehouse.read(name).createOrReplaceTempView(name)
-    return spark.sql(statement)
+    warehouse = open_target(spark, source, target)
+    copied = [*(feed.staging_table for feed in FEEDS), *WAREHOUSE_TABLES, "order_archive"]
+    rejects = {f"{feed.staging_table}_rejected": feed for feed in FEEDS}
+
+    def write_rejects(name: str, feed: Feed) -> None:
+        warehouse.replace(name, warehouse.read(feed.staging_table).where(~has_key(feed)))
+
+    steps = [
+        partial(order_line_mart, spark, source, warehouse.root),
+        *[partial(write_rejects, *table) for table in rejects.items()],
+        *[partial(warehouse.adopt, name) for name in copied],
+    ]
+    side_by_side(spark, steps)
+    sizes = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+        f"count(DISTINCT {warehouse.read(name).columns[0]}) AS id_count FROM {name}"
+        for name in [*copied, ORDER_LINE_MART, *rejects]
+    )
+    return ad_hoc_query(spark, warehouse.root, statement or sizes)

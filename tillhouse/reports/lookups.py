@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import finite, is_present
 from tillhouse.functions.numbers import or_zero, positive
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.winners import greatest_per_key
+from tillhouse.schema import LOAD_TIME
 
 
 def order_dates(order_fact: DataFrame) -> DataFrame:
@@ -14,6 +17,14 @@ def order_dates(order_fact: DataFrame) -> DataFrame:
     return order_fact.where(F.isnotnull("order_date")).groupBy("order_id").agg(F.min("order_date").alias("order_date"))
 
 
+def order_statuses(*loads: DataFrame) -> DataFrame:
+    """The latest ``status`` that archived or staged rows give each order, trimmed and in lower case."""
+    status = F.lower(F.trim("order_status")).alias("status")
+    rows = union_all(load.select("order_id", LOAD_TIME, status) for load in loads)
+    stated = rows.where(is_present("order_id") & is_present("status") & (F.col("status") != ""))
+    return greatest_per_key(stated, ["order_id"]).drop(LOAD_TIME)
+
+
 def product_categories(product_dim: DataFrame) -> DataFrame:
     """The greatest ``product_category`` of each product that has one."""
     categorized = product_dim.where(is_present("product_category"))
