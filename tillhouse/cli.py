@@ -5,10 +5,10 @@ from __future__ import annotations
 import inspect
 import logging
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
-from tillhouse.jobs import JOBS
+from tillhouse.jobs import JOBS, Job
 from tillhouse.session import build_session, local_session
 
 # How an option is read, by the annotation of its argument.
@@ -30,11 +30,11 @@ _HELP = {
 _BATCH_DATES = ("run_time", "batch_day")
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> ArgumentParser:
     """One command per job, described by the job's docstring."""
-    parser = ArgumentParser(prog="tillhouse", description="Build, maintain and query the warehouse of an online shop.")
+    parser = ArgumentParser(prog="tillhouse", description="Run one job on the tables in a folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("source", help="the folder of the tables to read")
@@ -46,11 +46,11 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the named job, and show the start of its result or write all of it."""
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = {name: value for name, value in vars(parser.parse_args(arguments)).items() if value is not None}
-    job, output, cores = JOBS[options.pop("job")], options.pop("output", None), options.pop("local", None)
+    job, output, cores = jobs[options.pop("job")], options.pop("output", None), options.pop("local", None)
     for name in _BATCH_DATES:
         if "target" in options and name in inspect.signature(job).parameters and name not in options:
             parser.error(f"--target needs {_flag(name)}")
