@@ -84,6 +84,12 @@ def test_a_file_in_a_folder_may_be_cut_at_any_line(spark, scratch, tmp_path, lin
         assert found[f"file {number}"] == dict(enumerate(read_slowly(content))), repr(content)
 
 
+def test_the_rest_of_a_file_after_an_open_quote_comes_in_pieces(spark, scratch, tmp_path):
+    records = read_raw_folder(export(tmp_path, order='A\nB,"open' + "\nline" * 70), scratch, lines_per_chunk=1)
+    pieces = ['B,"open\n' + "line\n" * 31, '"' + "line\n" * 32, '"' + "line\n" * 7]
+    assert bag(records.select("record_no", "record")) == bag(enumerate(["header", "A", *pieces]))
+
+
 def test_a_folder_is_cleaned_like_the_same_files_in_a_table(spark, tmp_path, odd):
     for file_id, feed, _, content in odd_shop()["landing_files"]:
         if feed != "unknown":

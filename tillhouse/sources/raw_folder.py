@@ -20,6 +20,8 @@ from tillhouse.sources.files import Files, literal_path
 from tillhouse.sources.scratch import Scratch
 
 LINES_PER_CHUNK = 10_000
+# A quote that never closes takes the rest of its file. That is kept in pieces of this many chunks.
+CHUNKS_PER_PIECE = 32
 # Spark reads up to a whole row group at once, and here one row is about a megabyte.
 _SMALL_ROW_GROUPS = {"parquet.block.size": 8 * 2**20, "parquet.page.size.row.check.min": 1}
 
@@ -41,6 +43,7 @@ def read_raw_folder(folder: str, scratch: Scratch, lines_per_chunk: int = LINES_
     raised. As everywhere in Spark, names that start with a dot or an underscore are no data files.
 
     ``file_id`` is the ``xxhash64`` of the file's URI. A last line without a line end is read as if it had one.
+    A very long record whose quote never closes comes as several in a row, each of which opens a quote.
     """
     chunks = scratch.save(_with_outcomes(_chunks(scratch.spark, folder, lines_per_chunk)), **_SMALL_ROW_GROUPS)
     placed = chunks.select("file_id", "feed", "chunk", "text").join(_beginnings(chunks), ["file_id", "chunk"])
@@ -103,6 +106,9 @@ def _beginnings(chunks: DataFrame) -> DataFrame:
     in_quotes = F.coalesce(settled, F.lit(False)) != F.col("flipped")
     continued = (F.col("prefix") != "").cast("int")
     begun_earlier = or_zero(F.sum(outcomes[F.col("prefix")].pieces - continued).over(earlier))
+    is_all_quoted = (F.col("prefix") == _IN_QUOTES) & (F.col("last_position") == 0) & if_inside
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
+    from_here_on = Window.partitionBy("file_id").orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, 0)
     return (
         chunks.withColumn("unquoted", F.when(F.lag("ends_escaped").over(in_file), _IN_FIELD).otherwise(""))
         .withColumn("flipped", flipped)
@@ -110,7 +116,11 @@ def _beginnings(chunks: DataFrame) -> DataFrame:
         .withColumn("goes_beyond", F.lead("prefix", default="").over(in_file) != "")
         .withColumn("last_position", outcomes[F.col("prefix")].pieces - 1)
         .withColumn("first_record_no", begun_earlier - continued)
-        .select("file_id", "chunk", "prefix", "goes_beyond", "last_position", "first_record_no")
+        .withColumn("never_closes", F.bool_and(is_all_quoted).over(from_here_on))
+        .withColumn("piece_no", F.floor(F.count_if("never_closes").over(so_far) / CHUNKS_PER_PIECE))
+        .withColumn("opens_piece", F.col("piece_no") > F.lag("piece_no", default=0).over(in_file))
+        .withColumn("first_record_no", F.col("first_record_no") + F.col("piece_no"))
+        .select("file_id", "chunk", "prefix", "goes_beyond", "last_position", "first_record_no", "opens_piece")
     )
 
 
@@ -122,7 +132,7 @@ def _cut_up(placed: DataFrame) -> DataFrame:
         "file_id",
         "feed",
         (F.col("first_record_no") + F.col("position")).alias("record_no"),
-        F.when(is_tail, F.substr("piece", F.lit(2))).otherwise(F.col("piece")).alias("record"),
+        F.when(is_tail & ~F.col("opens_piece"), F.substr("piece", F.lit(2))).otherwise(F.col("piece")).alias("record"),
         "chunk",
         (is_tail | is_head).alias("is_part"),
     )
