@@ -53,6 +53,11 @@ def test_bytes_that_are_no_text_are_replaced(spark, ranks):
     assert rows_of(encoded.select("decoded")) == [("a\ufffdb".encode(),)]
 
 
+def test_a_token_that_no_merge_leads_to_is_used_only_for_a_whole_pre_token(spark):
+    model = byte_bpe.sentencepiece_model({bytes([byte]): byte for byte in range(256)} | {b"abc": 256})
+    assert bag(byte_bpe.encode(documents(spark, [(1, "abc"), (2, "abcd")]), model).drop("ids")) == bag([(1, 1), (2, 4)])
+
+
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="every single byte"):
         byte_bpe.sentencepiece_model({b"a": 0})

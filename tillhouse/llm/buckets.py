@@ -66,10 +66,11 @@ def _refined(packed: DataFrame, buckets: Buckets, coarse: int, fine: int) -> Dat
     def repacked(batches: Batches) -> Iterator[pa.RecordBatch]:
         return _packed((records for _, records in _unpacked(batches, buckets)), buckets, fine)
 
-    # A coarse bucket is too large for one task, and any task can divide a part of it further.
+    # A coarse bucket is too large for one task, and any task can divide a part of it further. Parts go by the task that
+    # sent them: one that is run again has the same records, but may pack them into other rows.
     tasks = task_count(packed.sparkSession)
-    part = F.crc32("records") % math.ceil(4 * tasks / coarse)
-    return packed.repartition(tasks, "bucket", part).sortWithinPartitions("bucket").mapInArrow(repacked, PACKED)
+    parts = packed.withColumn("part", F.spark_partition_id() % math.ceil(4 * tasks / coarse))
+    return parts.repartition(tasks, "bucket", "part").sortWithinPartitions("bucket").mapInArrow(repacked, PACKED)
 
 
 def _packed(batches: Batches, buckets: Buckets, size: int) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """Byte-level byte-pair encoding by SentencePiece, with a model that is written straight from a table of ranks.
 
 SentencePiece merges characters and prefers high scores. So each byte is mapped to a character of its own, each token
-becomes a piece whose score is minus its rank, and normalisation is switched off. The ids equal those of tiktoken.
+becomes a piece whose score is minus its rank, and normalisation is switched off. The ids equal those of tiktoken,
+except around letters and digits so new that only one of it and the ``regex`` module knows them.
 """
 
 from __future__ import annotations
@@ -90,17 +91,20 @@ class _Codec:
     def __init__(self, model: bytes, pattern: str):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._split = regex.compile(pattern).findall
-        self._known: dict[str, bytes] = {}
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
-        self._tokens = pa.array([piece.translate(_BYTES).encode("latin-1") for piece in pieces], pa.large_binary())
+        tokens = [piece.translate(_BYTES).encode("latin-1") for piece in pieces]
+        self._tokens = pa.array(tokens, pa.large_binary())
+        # A pre-token that is a token stays whole, even if no series of merges leads to it.
+        self._whole = {token.decode(errors="surrogateescape"): _packed([rank]) for rank, token in enumerate(tokens)}
+        self._known = dict(self._whole)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         split = [self._split(text) for text in texts.to_pylist()]
         if len(self._known) > _CACHED_PRE_TOKENS:
-            self._known.clear()
+            self._known = dict(self._whole)
         if new := list(set().union(*split).difference(self._known)):
             encoded = self._processor.encode([_mapped(pre_token.encode()) for pre_token in new], num_threads=1)
-            self._known.update(zip(new, [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]))
+            self._known.update(zip(new, map(_packed, encoded)))
         return pa.array([b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split], pa.binary())
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
@@ -109,6 +113,10 @@ class _Codec:
         return arrays.binaries(data, offsets[borders // 4])
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _mapped(token: bytes) -> str:
     return codecs.charmap_decode(token, "strict", _CHARACTERS)[0]
 

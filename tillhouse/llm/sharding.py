@@ -93,13 +93,13 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataF
         F.crc32("text").alias("text_crc32"),
     )
     with CorpusScratch(docs.sparkSession) as scratch:
-        # Saved first, because dividing rows into ranges reads them twice.
-        saved = scratch.save(records)
-        numbered = number_rows(saved, "row_number", CorpusScratch(docs.sparkSession), ["doc_id", "text_hash"])
+        # Saved first, because dividing rows into ranges reads them twice. The tie lets equal rows be divided too.
+        saved = scratch.save(records.withColumn("tie", F.monotonically_increasing_id()))
+        numbered = number_rows(saved, "row_number", CorpusScratch(docs.sparkSession), ["doc_id", "text_hash", "tie"])
     from_zero = numbered.withColumn("row_number", F.col("row_number") - 1)
     placed = from_zero.withColumn("place", FeistelPermutation(numbered.count(), seed).forward(F.col("row_number")))
     dealt = {"shard": (F.col("place") % shards).cast("int"), "slot": F.expr(f"place div {shards}")}
-    return placed.withColumns(dealt).drop("place")
+    return placed.withColumns(dealt).drop("place", "tie")
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS, seed: int = 0) -> None:
