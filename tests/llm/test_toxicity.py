@@ -39,7 +39,8 @@ def test_terms_are_swapped_within_their_kind_as_whole_words():
 def test_odd_labels_and_repeated_rows_change_nothing(spark):
     rows, labels = biased_examples()
     model = trained(spark, rows, labels)
-    odd = trained(spark, rows + rows[:50] + odd_rows(), [*labels, *labels[:9], (3, 0), (None, 1), (1004, None), (777, 1)])
+    odd_labels = [*labels[:9], (3, 0), (None, 1), (1004, None), (777, 1)]
+    odd = trained(spark, rows + rows[:50] + odd_rows(), labels + odd_labels)
     assert np.array_equal(model.cues, odd.cues) and np.allclose(model.weights, odd.weights)
     found = rows_of(toxicity.score(documents(spark, odd_rows()), model))
     assert bag(row[:1] for row in found) == bag(row[:1] for row in odd_rows())
@@ -56,5 +57,5 @@ def test_too_little_to_learn_from(spark):
 def test_held_out_documents_are_classified_well(spark, large_shop):
     scored = jobs.toxicity_scores(spark, large_shop).where("held_out")
     both = scored.join(spark.read.parquet(f"{large_shop}/labels.parquet"), "doc_id")
-    hits, flagged, toxic = both.agg(F.sum(F.col("predicted") * F.col("toxic")), F.sum("predicted"), F.sum("toxic")).first()
+    hits, flagged, toxic = both.agg(F.expr("sum(predicted * toxic)"), F.sum("predicted"), F.sum("toxic")).first()
     assert hits / flagged > 0.9 and hits / toxic > 0.8

@@ -1,11 +1,11 @@
-"""A toxicity classifier that is kept from learning who is talked about (counterfactual logit pairing; Garg et al., 2019).
+"""A toxicity classifier that doesn't learn who is talked about (counterfactual logit pairing; Garg et al., 2019).
 
 Abuse often names a group, so a plain classifier takes the name itself for abuse and flags neutral mentions. Here each
 labelled text that has identity terms is paired with a copy in which they are swapped for others of their kind, and any
 difference between the two scores is penalised.
 
 The model is a logistic regression on *cues*: the words, and beginnings of words, that toxic texts have significantly
-more often. Weights can't be negative, so no amount of harmless text around an insult hides it.
+and several times more often. Weights can't be negative, so no amount of harmless text around an insult hides it.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ MAX_CUES = 1 << 14
 _PREFIX_LENGTHS = (4, 5, 6, 7)
 # The G statistic at a significance of 0.001.
 _SIGNIFICANT = 10.83
+# Among many examples, common words reach that just because toxic texts differ a little in length or language.
+_MIN_LOG_RATIO = 1.0
 _SPARSITY = 0.1
 _STEPS = 400
 
@@ -159,39 +161,49 @@ def _select_cues(examples: DataFrame, toxic: int, harmless: int) -> tuple[np.nda
         F.log((F.col("toxic") + 0.5) / (F.col("harmless") + 0.5) * (harmless / toxic)).alias("log_ratio"),
         (surprise(F.col("toxic"), toxic) + surprise(F.col("harmless"), harmless)).alias("g"),
     )
-    telling = rated.where((F.col("log_ratio") > 0) & (F.col("g") >= _SIGNIFICANT))
+    telling = rated.where((F.col("log_ratio") >= _MIN_LOG_RATIO) & (F.col("g") >= _SIGNIFICANT))
     best = telling.orderBy(F.desc("g"), "cue").limit(MAX_CUES).toArrow()
     return best["cue"].to_numpy(), best["log_ratio"].to_numpy()
 
 
 def _design(examples: DataFrame, cues: np.ndarray, swapped: Callable[[str], str]) -> pa.Table:
-    """Each example's label, the numbers of its cues, and those of its counterfactual."""
+    """Each example's label, the numbers of its ``cues``, and those that are ``lost`` and ``gained`` by the swap."""
 
     def rows(batches: Batches) -> Iterator[pa.RecordBatch]:
         for chunk in arrays.in_chunks(batches):
             counterfactuals = pa.array(map(swapped, chunk["text"].to_pylist()), pa.string())
-            found = [arrays.lists(*_cues_in(texts, cues)) for texts in (chunk["text"], counterfactuals)]
-            yield pa.record_batch([chunk["doc_id"], chunk["toxic"], *found], ["doc_id", "toxic", "cues", "swapped"])
+            before, after = _cues_in(chunk["text"], cues), _cues_in(counterfactuals, cues)
+            found = {"cues": arrays.lists(*before), "lost": _only_in(before, after), "gained": _only_in(after, before)}
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "toxic": chunk["toxic"], **found})
 
-    schema = "doc_id long, toxic boolean, cues array<int>, swapped array<int>"
+    schema = "doc_id long, toxic boolean, cues array<int>, lost array<int>, gained array<int>"
     return examples.mapInArrow(rows, schema).toArrow().sort_by("doc_id")
 
 
+def _only_in(these: tuple[np.ndarray, np.ndarray], others: tuple[np.ndarray, np.ndarray]) -> pa.Array:
+    """For each text, the list of its cues that are among these but not among the others."""
+    ours, theirs = (arrays.owners(counts) * MAX_CUES + found for found, counts in (these, others))
+    is_own = ~np.isin(ours, theirs, assume_unique=True)
+    return arrays.lists(these[0][is_own], arrays.segment_sums(is_own, these[1]))
+
+
 def _fit(design: pa.Table, log_ratios: np.ndarray, intercept: float, pairing_weight: float) -> tuple[np.ndarray, float]:
     """Minimise log loss plus the pairing penalty by projected Adam. A cue's prior is as wide as its log ratio."""
-    labels = design["toxic"].to_numpy().astype(float)
-    (rows, cues), (swapped_rows, swapped_cues) = (
-        (pc.list_parent_indices(design[name]).to_numpy(), pc.list_flatten(design[name]).to_numpy().astype(np.int64))
-        for name in ("cues", "swapped")
-    )
+    labels, names = design["toxic"].to_numpy().astype(float), ("cues", "lost", "gained")
+    rows = {name: pc.list_parent_indices(design[name]).to_numpy() for name in names}
+    cues = {name: pc.list_flatten(design[name]).to_numpy().astype(np.int64) for name in names}
+
+    def per_example(name: str, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(rows[name], weights[cues[name]], len(labels))
+
+    def per_cue(name: str, slopes: np.ndarray) -> np.ndarray:
+        return np.bincount(cues[name], slopes[rows[name]], len(log_ratios))
 
     def gradient(weights: np.ndarray, intercept: float) -> np.ndarray:
-        logits = np.bincount(rows, weights[cues], len(labels))
-        errors = _sigmoid(logits + intercept) - labels
-        gaps = 2 * pairing_weight * (logits - np.bincount(swapped_rows, weights[swapped_cues], len(labels)))
-        by_data = np.bincount(cues, (errors + gaps)[rows], len(weights))
-        by_counterfactuals = np.bincount(swapped_cues, gaps[swapped_rows], len(weights))
-        return np.append(by_data - by_counterfactuals + _SPARSITY + 2 * weights / log_ratios**2, errors.sum())
+        errors = _sigmoid(per_example("cues", weights) + intercept) - labels
+        gaps = per_example("lost", weights) - per_example("gained", weights)
+        pairing = 2 * pairing_weight * (per_cue("lost", gaps) - per_cue("gained", gaps))
+        return np.append(per_cue("cues", errors) + pairing + _SPARSITY + 2 * weights / log_ratios**2, errors.sum())
 
     parameters = np.append(np.zeros(len(log_ratios)), intercept)
     mean, square = np.zeros((2, len(parameters)))
