@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import frame
 
 # Names that the operators use for columns of their own.
-CLASHING = "row_key text_hash found finding first verdict spans size count words score held_out toxic kept shard".split()
+CLASHING = "row_key text_hash found finding first verdict spans size count words score held_out toxic kept".split()
 
 
 def words_of(text):

@@ -76,8 +76,9 @@ def test_odd_documents_and_items(spark):
 
 
 def test_empty_tables(spark):
-    assert rows_of(flag_contamination(documents(spark, []), benchmark(spark, [(1, prose(1, 20))]))) == []
-    assert rows_of(flag_contamination(documents(spark, [(1, prose(1, 20))]), benchmark(spark, []))) == [(1, False, 0, 0)]
+    rows = [(1, prose(1, 20))]
+    assert rows_of(flag_contamination(documents(spark, []), benchmark(spark, rows))) == []
+    assert rows_of(flag_contamination(documents(spark, rows), benchmark(spark, []))) == [(1, False, 0, 0)]
 
 
 def test_the_job_flags_the_documents_that_quote_an_item(spark, medium_shop):

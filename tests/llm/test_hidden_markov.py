@@ -43,10 +43,10 @@ def test_counts_and_base_scores_of_odd_rows(spark, max_symbols):
     tokens = [[*words_of(lower_ascii(text)), None] for _, text in rows]
     held = [doc_id is not None and zlib.crc32(str(doc_id).encode()) % 7 == 2 for doc_id, _ in rows]
     counts = Counter(token for text, out in zip(tokens, held) if not out for token in text)
-    expected = []
+    total, expected = counts.total(), []
     for (doc_id, _), text, out in zip(rows, tokens, held):
-        base = math.fsum(math.log10((counts[token] + 1) / (counts.total() + len(counts) + 1)) for token in text)
-        expected.append((doc_id, out, len(text), sum(token in counts for token in text), counts.total(), round(base, 3)))
+        base = math.fsum(math.log10((counts[token] + 1) / (total + len(counts) + 1)) for token in text)
+        expected.append((doc_id, out, len(text), sum(token in counts for token in text), total, round(base, 3)))
 
     found = rows_of(score_documents(documents(spark, rows), in_fold(7, 2), 3, 2, max_symbols))
     assert bag((*row[:5], round(row[5], 3)) for row in found) == bag(expected)

@@ -106,7 +106,7 @@ def simhash(shingles: Column) -> Column:
             weight = F.shiftright(sums[shift], lane).bitwiseAND((1 << _LANE_BITS) - 1)
             return F.shiftleft((2 * weight > sums[_LANE_BITS]).cast("long"), lane + shift)
 
-        return reduce(lambda bits, more: bits.bitwiseOR(more), [bit(shift, lane) for shift in shifts for lane in _LANES])
+        return reduce(lambda x, y: x.bitwiseOR(y), [bit(shift, lane) for shift in shifts for lane in _LANES])
 
     return F.aggregate(hashed, F.array_repeat(F.lit(0).cast("long"), _LANE_BITS + 1), added, majority)
 

@@ -86,7 +86,9 @@ def unigram_token_counts(spark: SparkSession, source: str, pieces_file: str | No
     return token_counts.count_tokens(read_plain(spark, source, "documents"), scores)
 
 
-def benchmark_contamination(spark: SparkSession, source: str, threshold: float = decontamination.THRESHOLD) -> DataFrame:
+def benchmark_contamination(
+    spark: SparkSession, source: str, threshold: float = decontamination.THRESHOLD
+) -> DataFrame:
     """Whether each document contains an item of the benchmark."""
     docs, benchmark = (read_plain(spark, source, name) for name in ("documents", "benchmark"))
     return decontamination.flag_contamination(docs, benchmark, threshold=threshold)

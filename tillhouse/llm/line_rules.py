@@ -118,6 +118,7 @@ def _judged(texts: pa.Array, rules: LineRules) -> pa.RecordBatch:
     word_chars = arrays.segment_sums(pc.utf8_length(words.distinct).to_numpy()[words.codes], n_words)
     data, offsets = arrays.bytes_of(words.distinct)
     symbols = arrays.segment_sums(np.isin(data, list(_SYMBOLS), kind="table"), np.diff(offsets))
+    n_symbols = arrays.segment_sums(symbols[words.codes], n_words)
     n_repeat_words = arrays.segment_sums(_in_repeated_window(words.codes, n_words), n_words)
     base_failed = (n_words < rules.min_words) | (n_repeat_words > rules.max_repeated_share * n_words)
 
@@ -129,10 +130,9 @@ def _judged(texts: pa.Array, rules: LineRules) -> pa.RecordBatch:
     characters = pc.utf8_length(lines).to_numpy()
     lost_share = per_text(characters * failed) / np.maximum(per_text(characters), 1)
 
-    counts = (n_words, word_chars, arrays.segment_sums(symbols[words.codes], n_words), per_text(is_copy), n_repeat_words)
     return pa.record_batch(
         {
-            **dict(zip(_COUNTS, counts)),
+            **dict(zip(_COUNTS, (n_words, word_chars, n_symbols, per_text(is_copy), n_repeat_words))),
             "base_failed": base_failed,
             "kept": ~base_failed & (lost_share <= rules.max_lost_share),
             "lost_share": lost_share,
@@ -171,7 +171,8 @@ def _in_repeated_window(codes: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     # A window can only repeat if its first word, and then its first two, do. Each step renumbers what is left.
     groups = texts[starts]
     for step in range(3):
-        _, groups, sizes = np.unique(groups * len(codes) + codes[starts + step], return_inverse=True, return_counts=True)
+        longer = groups * len(codes) + codes[starts + step]
+        _, groups, sizes = np.unique(longer, return_inverse=True, return_counts=True)
         repeated = sizes[groups] > 1
         starts, groups = starts[repeated], groups[repeated]
     covered = np.zeros(len(codes), bool)

@@ -9,7 +9,9 @@ shingles AS (
     SELECT DISTINCT doc_id,
         concat_ws(' ', word, lead(word) OVER in_order, lead(word, 2) OVER in_order, lead(word, 3) OVER in_order,
             lead(word, 4) OVER in_order) AS shingle
-    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    FROM (
+        SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
+    )
     WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)
     QUALIFY place <= greatest(n_words - 4, 1)
 ),

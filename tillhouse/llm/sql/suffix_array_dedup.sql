@@ -14,7 +14,8 @@ windows AS (
 ),
 repeated AS (
     SELECT row_no, place, window_digits[1:2] AS byte,
-        coalesce(strlen(window_digits) = 100 AND min(doc_id) OVER (PARTITION BY window_digits) < doc_id, false) AS starts
+        coalesce(strlen(window_digits) = 100 AND min(doc_id) OVER (PARTITION BY window_digits) < doc_id, false)
+            AS starts
     FROM windows
 ),
 covered AS (
