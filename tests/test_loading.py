@@ -250,7 +250,8 @@ def test_an_order_gets_the_customer_of_the_next_day_and_a_run_time_names_one_exp
 
 def test_every_refresh_equals_a_recomputation(spark, tmp_path, target, warehouse):
     def refreshed(*staged):
-        source = shop_of(tmp_path, stg_order_data=[f"order_id order_customer_id order_total_price {LOAD_TIME}", *staged])
+        columns = f"order_id order_customer_id order_total_price {LOAD_TIME}"
+        source = shop_of(tmp_path, stg_order_data=[columns, *staged])
         result = reports.revenue_per_customer_refresh(spark, source, target)
         summary = warehouse.read("revenue_per_customer_summary").select("customer_id", "amount_sum")
         return sorted(rows_of(result)), dict(rows_of(summary))
@@ -279,7 +280,7 @@ def test_erased_values_are_in_no_file_and_all_else_stays(spark, tmp_path, target
         stg_order_data=["order_customer_id", ("staged",)],
     )
     assert rows_of(quality.erase_inactive_customers(spark, source, target)) == [("gone", old, 1, 2, 1)]
-    assert not [file for file in Path(target).rglob("*.parquet") if "secret" in str(rows_of(pq.ParquetFile(file).read()))]
+    assert "secret" not in str([rows_of(pq.ParquetFile(file).read()) for file in Path(target).rglob("*.parquet")])
     names = warehouse.read("customer_dim").select("customer_id", "customer_name", "start_date")
     assert bag(names) == bag([("gone", None, old), *people[1:]])
     stored = warehouse.read("order_fact").select("customer_id", "order_date", "total_price", "billing_address")

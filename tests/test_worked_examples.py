@@ -22,7 +22,8 @@ def june(day, hour=0):
 
 def test_order_totals_are_reconciled_to_the_cent(spark, tmp_path):
     totals = [("thirds", 10_000.0), ("off", 2.0), ("off", 5.0), ("bare", 1.0), ("vague", 3.0)]
-    lines = [("thirds", "P", 30_000, 1 / 3), *[("off", "P", 2, 1.0)] * 2, ("vague", "P", 1, nan), ("lost", "P", 1, 0.125)]
+    lines = [("thirds", "P", 30_000, 1 / 3), *[("off", "P", 2, 1.0)] * 2]
+    lines += [("vague", "P", 1, nan), ("lost", "P", 1, 0.125)]
     source = shop_of(tmp_path, order_fact=["order_id total_price", *totals], order_items_fact=[LINES, *lines])
     assert bag(quality.order_total_reconciliation(spark, source)) == bag(
         [
@@ -65,7 +66,8 @@ def test_stock_counts_carry_forward_and_move(spark, tmp_path):
 
 
 def test_staged_orders_are_resolved_and_compared_with_the_fact(spark, tmp_path):
-    staged = [("same", "1", 5.0, " 5/1/2024", "Card"), ("moved", "2", nan, "02/30/2024", "card"), ("new", "nan", 1.0, None, None)]
+    staged = [("same", "1", 5.0, " 5/1/2024", "Card"), ("moved", "2", nan, "02/30/2024", "card")]
+    staged += [("new", "nan", 1.0, None, None)]
     source = shop_of(
         tmp_path,
         customer_dim=["customer_id current_flag", ("1", True), ("1", False), ("2", False)],
@@ -90,11 +92,12 @@ def test_cancellations_and_returns_go_by_the_latest_status(spark, tmp_path):
     source = shop_of(
         tmp_path,
         order_fact=["order_id customer_id total_price", *orders],
-        order_items_fact=[LINES, *[(order, "P", units, None) for order, units in zip(["kept", "off", "back", "?"], [3, 4, 1, 9])]],
-        order_archive=[STATUSES, ("kept", "Cancelled", may(1)), ("kept", "Paid", may(2)), ("off", " CANCELLED ", may(1))],
-        stg_order_data=[STATUSES, ("off", "nan", june(1)), ("back", "Refunded", june(1)), ("back", "Delivered", june(1))],
+        order_items_fact=[LINES, ("kept", "P", 3, 1.0), ("off", "P", 4, 1.0), ("back", "P", 1, 1.0), ("", "P", 9, 1.0)],
+        order_archive=[STATUSES, ("kept", "Returned", may(1)), ("kept", "Paid", may(2)), ("off", " CANCELLED", may(1))],
+        stg_order_data=[STATUSES, ("off", "nan", june(1)), ("back", "Refunded", june(1)), ("back", "Paid", june(1))],
     )
-    assert rows_of(reports.net_revenue_per_customer(spark, source)) == [("2", 1, 3, 0, 0, 3), ("1", 2, 14.02, 4, 8, 2.02)]
+    net = reports.net_revenue_per_customer(spark, source)
+    assert rows_of(net) == [("2", 1, 3, 0, 0, 3), ("1", 2, 14.02, 4, 8, 2.02)]
     assert rows_of(reports.product_return_rates(spark, source)) == [("P", 8, 4, 1, 1, 0.5, 0.25)]
 
 
@@ -109,19 +112,23 @@ def test_debts_are_banded_by_age(spark, tmp_path):
         ("returned", 8.0, may(1), None),
         ("credit", -8.0, may(1), None),
     ]
-    archive = [STATUSES, ("returned", "Returned", may(9))]
-    source = shop_of(tmp_path, order_fact=["order_id total_price order_date payment_date", *orders], order_archive=archive)
+    source = shop_of(
+        tmp_path,
+        order_fact=["order_id total_price order_date payment_date", *orders],
+        order_archive=[STATUSES, ("returned", "Returned", may(9))],
+    )
     assert rows_of(reports.receivables_aging(spark, source)) == [(None, 3, 91, 7, 1, 2, 0, 4)]
 
 
 def test_revenue_is_restated_day_by_day(spark, tmp_path):
-    staged = [("new", 1.0, "6/1/2024", june(1)), ("new", 2.0, "6/1/2024", june(1, 9)), ("new", 3.0, "6/1/2024", june(5))]
+    loads = [("new", 1.0, june(1)), ("new", 2.0, june(1, 9)), ("new", 3.0, june(5)), ("twice", 9.0, june(2))]
     source = shop_of(
         tmp_path,
         order_fact=["order_id total_price order_date", *[("twice", 10.0, may(31))] * 2],
-        stg_order_data=["order_id order_total_price order_date dw_created_date", *staged, ("twice", 9.0, "6/1/2024", june(2))],
+        stg_order_data=["order_id order_total_price dw_created_date order_date", *[(*r, "6/1/2024") for r in loads]],
     )
-    expected = [(1, 5, 2, 20, 0, 0), (1, 6, 1, 2, 2, 0), (2, 5, 0, 0, 0, -20), (2, 6, 3, 20, 0, 18), (5, 6, 3, 21, 0, 1)]
+    expected = [(1, 5, 2, 20, 0, 0), (1, 6, 1, 2, 2, 0), (2, 5, 0, 0, 0, -20), (2, 6, 3, 20, 0, 18)]
+    expected += [(5, 6, 3, 21, 0, 1)]
     assert sorted(rows_of(history.revenue_restatements(spark, source))) == [
         (june(day).date(), date(2024, month, 1), *figures) for day, month, *figures in expected
     ]

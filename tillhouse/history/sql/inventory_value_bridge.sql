@@ -1,12 +1,15 @@
 WITH
 -- include staged_inventory
 stored AS (
-    SELECT inventory_id, product_id, inventory_quantity, nullif(inventory_location_id, 'nan') AS place, true AS is_stored
+    SELECT inventory_id, product_id, inventory_quantity, nullif(inventory_location_id, 'nan') AS place,
+        true AS is_stored
     FROM inventory_fact
     WHERE inventory_id <> 'nan' AND product_id <> 'nan'
     QUALIFY row_number() OVER (PARTITION BY inventory_id, product_id ORDER BY inventory_quantity DESC, place DESC) = 1
 ),
-old_prices AS (SELECT product_id, max(product_price) AS price FROM product_dim WHERE isfinite(product_price) GROUP BY ALL),
+old_prices AS (
+    SELECT product_id, max(product_price) AS price FROM product_dim WHERE isfinite(product_price) GROUP BY ALL
+),
 new_prices AS (
     SELECT product_id, product_price AS price FROM stg_product_data WHERE isfinite(product_price)
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY dw_created_date DESC, product_price DESC) = 1

@@ -11,6 +11,8 @@ SELECT customer_id,
 FROM customer_dim c
 WHERE customer_id IS NOT NULL
     AND NOT EXISTS (FROM stg_order_data WHERE order_customer_id = c.customer_id)
-    AND NOT EXISTS (FROM order_fact o WHERE o.customer_id = c.customer_id AND coalesce(order_date >= '2024-01-01', true))
+    AND NOT EXISTS (
+        FROM order_fact o WHERE o.customer_id = c.customer_id AND coalesce(order_date >= '2024-01-01', true)
+    )
 GROUP BY customer_id
 HAVING min(start_date) < '2024-01-01'

@@ -15,7 +15,7 @@ from tillhouse.plans.customers import current_names
 from tillhouse.plans.orders import with_current_customer
 from tillhouse.plans.staged import winners
 from tillhouse.plans.values import read_value_dims, with_values
-from tillhouse.schema import LOAD_TIME, ORDER, PAYMENT_METHOD
+from tillhouse.schema import ORDER, PAYMENT_METHOD
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_target
 
