@@ -25,7 +25,9 @@ def plain_sql(job: Job, name: str | None = None) -> str | None:
     It lies in the ``sql`` folder beside the job, as do statements of another ``name`` that estimates and predictions
     are measured against. A line ``-- include NAME`` stands for shared subqueries from ``plans/sql/shared``.
     """
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{name or job.__name__}.sql"
+    if not (package := job.__module__.rpartition(".")[0]):
+        return None
+    statement = files(package) / "sql" / f"{name or job.__name__}.sql"
     return _with_includes(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
