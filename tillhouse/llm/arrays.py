@@ -22,6 +22,8 @@ def in_chunks(batches: Batches, column: str = "text", limit: int = CHUNK_BYTES)
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for first, length in zip(*runs(offsets_of(sizes)[:-1] // limit)):
             yield batch.slice(first, length)
+        # Python workers are reused, and Arrow would keep what it once needed for as long as they live.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -98,7 +100,8 @@ def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """Copies of the given ranges of bytes, which may overlap."""
-    return binaries(data[ranges(starts, lengths)], offsets_of(lengths))
+    views = pa.LargeListViewArray.from_arrays(starts, lengths, pa.array(data))
+    return binaries(views.flatten().to_numpy(), offsets_of(lengths))
 
 
 def lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Scratch
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# These hold while a step is being saved.
+_STEP_SETTINGS = {
+    # Spark keeps shuffle files until a garbage collection finds them unused. If they go with their step, a job needs
+    # the disk of its largest step and not that of all its steps together.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Both the executor and its Python worker hold a batch outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class CorpusScratch(Scratch):
-    """Scratch space for steps that shuffle as much as the corpus holds.
-
-    Spark keeps shuffle files until a garbage collection finds them unused. Here they go as soon as the step's result
-    is saved, so a job needs the disk of its largest step and not that of all its steps together.
-    """
+    """Scratch space for steps that move as much as the corpus holds."""
 
     def save(self, rows: DataFrame, partition_by: str | None = None, **options: object) -> DataFrame:
-        before = self.spark.conf.get(_DROP_SHUFFLE_FILES)
-        self.spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        before = {name: self.spark.conf.get(name) for name in _STEP_SETTINGS}
+        self._set(_STEP_SETTINGS)
         try:
             return super().save(rows, partition_by, **{"compression": "zstd", **options})
         finally:
-            self.spark.conf.set(_DROP_SHUFFLE_FILES, before)
+            self._set(before)
+
+    def _set(self, settings: Mapping[str, str]) -> None:
+        for name, value in settings.items():
+            self.spark.conf.set(name, value)
 
 
 def lasting(result: DataFrame) -> DataFrame:

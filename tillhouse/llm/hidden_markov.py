@@ -150,7 +150,7 @@ def _forward(model: HiddenMarkovModel, symbols: np.ndarray, steps: list[slice])
 
 
 def _token_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.in_chunks(batches, limit=4 * arrays.CHUNK_BYTES):
+    for chunk in arrays.in_chunks(batches, limit=2 * arrays.CHUNK_BYTES):
         words = arrays.split_words(pc.ascii_lower(chunk["text"]))
         yield pa.record_batch({"token": words.distinct, "n": np.bincount(words.codes)})
         yield pa.record_batch({"token": [_END], "n": [chunk.num_rows]})

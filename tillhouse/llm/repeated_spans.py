@@ -287,15 +287,23 @@ def _merged_spans(windows: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
 def _spans(starts: np.ndarray, counts: np.ndarray, sources: np.ndarray, length: int) -> np.ndarray:
     """One document's spans as rows of start and end, from its runs of windows in ascending order."""
-    is_echo = sources >= 0
-    repeated = np.zeros((starts + counts).max(), bool)
-    repeated[arrays.ranges(starts[~is_echo], counts[~is_echo])] = True
-    for start, count, source in zip(starts[is_echo].tolist(), counts[is_echo].tolist(), sources[is_echo].tolist()):
-        repeated[start : start + count] |= repeated[source : source + count]
-    windows = np.flatnonzero(repeated)
-    gaps = np.flatnonzero(windows[1:] - windows[:-1] > length)
-    firsts, lasts = np.concatenate([windows[:1], windows[gaps + 1]]), np.concatenate([windows[gaps], windows[-1:]])
-    return np.stack([firsts, lasts + length], axis=1)
+    is_echo, ends = sources >= 0, starts + counts
+    windows = _united(starts[~is_echo], ends[~is_echo])
+    if is_echo.any():
+        repeated = np.zeros(ends.max(), bool)
+        for start, end in windows.tolist():
+            repeated[start:end] = True
+        for start, count, source in np.stack([starts, counts, sources], axis=1)[is_echo].tolist():
+            repeated[start : start + count] |= repeated[source : source + count]
+        windows = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2)
+    return _united(windows[:, 0], windows[:, 1] + length - 1)
+
+
+def _united(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Ranges with ascending starts, joined where they touch or overlap, as rows of start and end."""
+    reach = np.maximum.accumulate(ends)
+    gaps = np.flatnonzero(starts[1:] > reach[:-1])
+    return np.stack([np.append(starts[:1], starts[gaps + 1]), np.append(reach[gaps], reach[-1:])], axis=1)
 
 
 def _without(text: Column, spans: Column) -> Column:
