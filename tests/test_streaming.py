@@ -164,3 +164,12 @@ def test_a_batch_of_one_order_rewrites_one_file_of_the_lines(spark, tmp_path, ta
         before = deliver(*[(f"SO{order:04}", f"P{n}", LOADS[0]) for order in range(1000) for n in range(20)])
     after = deliver(*[("SO0000", f"P{n}", LOADS[1]) for n in range(20)])
     assert (len(before), len(before - after)) == (10, 1)
+
+
+def test_compacting_a_delivered_table_repeats_no_row(spark, tmp_path, target, warehouse):
+    source = shop_of(tmp_path / "shop [1]", stg_customer_data=[f"customer_id {LOAD_TIME}", (None, LOADS[0])])
+    streaming.stream_customer_scd2(spark, source, target)
+    plans.compact_tables(spark, source, ["stg_customer_data"])
+    plans.load_staging_customers(spark, source, source, export(tmp_path / "raw", customer="1"))
+    assert rows_of(streaming.stream_customer_scd2(spark, source, target).select("customer_id")) == [("1",)]
+    assert warehouse.read("rejected_customer_rows").count() == 1

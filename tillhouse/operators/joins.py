@@ -49,6 +49,9 @@ def within_key_ranges(keys: DataFrame, ranges: int = 16) -> Column:
     key = F.col(keys.columns[0])
     slices = keys.select(key).distinct().repartitionByRange(ranges, key).withColumn("_slice", F.spark_partition_id())
     bounds = slices.groupBy("_slice").agg(F.min(key), F.max(key)).dropna().collect()
+    if "\N{REPLACEMENT CHARACTER}" in str(bounds):
+        # A key that isn't valid UTF-8 was changed on its way here, and is no bound any more.
+        return F.lit(True)
     return reduce(lambda left, right: left | right, [key.between(low, high) for _, low, high in bounds], key.isNull())
 
 

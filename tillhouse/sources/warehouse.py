@@ -132,15 +132,15 @@ class Warehouse:
     def arrivals(self, name: str) -> str:
         """A pattern for the files in which an input table's rows arrived, each row once.
 
-        Of a table that jobs write, it matches the writes that are published by now, but none that only moved rows.
+        It matches the delivered table and the writes that are published by now, but none that only moved rows.
         """
         holder = self._holder(name)
         if holder is None:
             raise LookupError(f"there is no table {name} in {self.root}")
         # A stream can't start from a single file, but it can from a pattern that matches one.
         deliveries = ",".join(holder._latest(name).deliveries) or "none"
-        pattern = f"{name}/{{{deliveries}}}" if holder._wrote(name) else f"{{{name}.parquet}}"
-        return f"{literal_path(holder.root)}/{pattern}"
+        pattern = f"{name}.parquet,{name}/{{{deliveries}}}" if holder._wrote(name) else f"{name}.parquet"
+        return f"{literal_path(holder.root)}/{{{pattern}}}"
 
     def paths(self, name: str) -> list[str]:
         """The folders and files under ``root`` that make up the table now."""
@@ -165,7 +165,8 @@ class Warehouse:
     def adopt(self, name: str) -> None:
         """Store a table that so far is only read from plain Parquet or from ``base``."""
         if not self._wrote(name):
-            self.replace(name, self.read(name))
+            is_from_base = not self._files.exists(plain_path(self.root, name))
+            self._add(name, _Listing(), self.read(name), None, are_new=is_from_base)
 
     def replace(self, name: str, rows: DataFrame, batch: Batch | None = None, in_order: bool = False) -> None:
         """Make the rows the whole table. Rows that are ``in_order`` of its partitions are written without a shuffle."""
@@ -175,6 +176,8 @@ class Warehouse:
 
     def append(self, name: str, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows to the table, creating it if need be."""
+        if name in _STREAMED and self.exists(name):
+            self.adopt(name)
         listing = self._latest(name)
         if listing.version == 0:
             self.replace(name, self.read(name).unionByName(rows) if self.exists(name) else rows, batch)
