@@ -141,7 +141,7 @@ def test_every_purchase_votes_whatever_the_size_of_its_order(spark, request, sho
     for (basket,) in rows_of(run_sql(folder, f"SELECT list(DISTINCT product_id) {lines} GROUP BY order_id")):
         for product in basket:
             shared[product].update(other for other in basket if other != product)
-    nearest = {p: sorted((-n, other) for other, n in others.items() if n >= 2)[:10] for p, others in shared.items()}
+    nearest = {p: sorted((-n, other) for other, n in others.items() if n >= 2)[:20] for p, others in shared.items()}
     buyers, expected = Counter(product for products in owned.values() for product in products), []
     for customer, products in owned.items():
         votes = Counter()

@@ -16,7 +16,7 @@ from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Warehouse, open_source
 
 # Whole weeks, so that no weekday counts more often than another.
-_LEVEL_DAYS = 56
+_LEVEL_DAYS = 28
 _SHARE_DAYS = 91
 _WEEKDAY_DAYS = 182
 
