@@ -75,7 +75,7 @@ def by_plain_viterbi(rows, scores):
                 starts = [start for start in range(max(end - longest, 0), end) if word[start:end] in costs]
                 best.append(min((best[start][0] + costs[word[start:end]], best[start][1] + 1) for start in starts))
             cost, count = cost + best[-1][0], count + best[-1][1]
-        yield doc_id, len(words), count, -cost * SCORE_UNIT
+        yield doc_id, count, -cost * SCORE_UNIT
 
 
 def test_counts_equal_those_of_each_word_by_itself(spark, small_shop, pieces_file):
@@ -86,7 +86,7 @@ def test_counts_equal_those_of_each_word_by_itself(spark, small_shop, pieces_fil
 def test_the_most_probable_segmentation_counts_and_of_equal_ones_the_shortest(spark):
     scores = {b"a": -1.0, b"b": -1.0, b"c": -1.0, b"ab": -2.0, b"abc": -9.0}
     counts = count_tokens(documents(spark, [(1, "ab"), (2, "abc"), (3, "é")]), scores, space_in_front=False)
-    assert bag(counts) == bag([(1, 1, 1, -2.0), (2, 1, 2, -3.0), (3, 1, 2, -38.0)])
+    assert bag(counts) == bag([(1, 1, -2.0), (2, 2, -3.0), (3, 2, -38.0)])
 
 
 def test_counts_are_close_to_those_of_the_model_that_lends_its_pieces(spark, small_shop, pieces_file):
@@ -99,4 +99,4 @@ def test_counts_are_close_to_those_of_the_model_that_lends_its_pieces(spark, sma
 def test_no_documents(spark, ranks):
     assert rows_of(byte_bpe.encode(documents(spark, []), byte_bpe.sentencepiece_model(ranks))) == []
     assert rows_of(count_tokens(documents(spark, []), {})) == []
-    assert rows_of(count_tokens(documents(spark, [(1, None)]), {})) == [(1, 0, 0, 0.0)]
+    assert rows_of(count_tokens(documents(spark, [(1, None)]), {})) == [(1, 0, 0.0)]

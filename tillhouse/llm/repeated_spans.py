@@ -13,7 +13,7 @@ one anchor.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -64,12 +64,13 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     null id is neither earlier nor later than any other and stays whole. Other columns are ignored.
     """
     found = join_back(texts_of(docs), repeated_spans(docs, min_length), "left", "found")
-    text, spans = F.col("text").cast("binary"), F.col("found.spans")
+    spans = F.col("found.spans")
+    rest = _on_bytes(lambda data: _without(data, spans))
     return found.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.coalesce(spans, F.array()).alias("spans"),
-        F.when(spans.isNull(), text).otherwise(_without(text, spans).cast("binary")).alias("kept"),
+        F.when(spans.isNull(), F.col("text")).otherwise(rest).cast("binary").alias("kept"),
     )
 
 
@@ -80,10 +81,10 @@ def without_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     dropped; null and empty texts stay as they are.
     """
     name = free_name(docs, "found")
-    text, spans = whole_text().cast("binary"), F.col(name)["spans"]
-    widened = F.transform(spans, lambda span: _whole_characters(text, span))
+    spans = F.col(name)["spans"]
+    rest = _on_bytes(lambda data: _without(data, F.transform(spans, lambda span: _whole_characters(data, span))))
     found = join_back(docs, repeated_spans(docs, min_length), "left", name)
-    cut = found.withColumn("text", F.when(spans.isNull(), F.col("text")).otherwise(_without(text, widened)))
+    cut = found.withColumn("text", F.when(spans.isNull(), F.col("text")).otherwise(rest))
     return cut.where(spans.isNull() | (F.col("text") != "")).drop(name)
 
 
@@ -306,6 +307,11 @@ def _united(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.stack([np.append(starts[:1], starts[gaps + 1]), np.append(reach[gaps], reach[-1:])], axis=1)
 
 
+def _on_bytes(function: Callable[[Column], Column]) -> Column:
+    """The function of the text's bytes. As the variable of a lambda they are copied once, and not once per span."""
+    return F.transform(F.array(whole_text().cast("binary")), function)[0]
+
+
 def _without(text: Column, spans: Column) -> Column:
     """The bytes of the binary text outside the ascending spans, as a string."""
     gap_starts = F.concat(F.array(F.lit(0)), spans["end"])

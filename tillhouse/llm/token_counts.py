@@ -7,7 +7,8 @@ a pre-token ends holds its number of tokens, and a document adds up those of its
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,24 +44,25 @@ def read_unigram_scores(path: str) -> dict[bytes, float]:
 
 
 def count_tokens(docs: DataFrame, scores: Mapping[bytes, float], space_in_front: bool = True) -> DataFrame:
-    """For each row ``doc_id``, ``n_pre_tokens``, ``n_tokens`` and the ``log_probability`` of its best segmentation.
+    """For each row ``doc_id``, ``n_tokens`` and the ``log_probability`` of its best segmentation.
 
-    A pre-token starts at each space that doesn't follow another. As in SentencePiece, a text that isn't empty gets a
-    space in front unless ``space_in_front`` is off. Of equally probable segmentations the shortest counts.
+    A pre-token starts at each space that doesn't follow another, and wherever no piece could span the border, which
+    keeps them short in scripts without spaces. As in SentencePiece, a text that isn't empty gets a space in front
+    unless ``space_in_front`` is off. Of equally probable segmentations the shortest counts.
 
     A null text has no tokens, and null or repeated ids are passed through. Other columns are ignored. Nothing is
     shuffled, and the result doesn't depend on which texts share a trie.
     """
-    shared_pieces = docs.sparkSession.sparkContext.broadcast(_piece_trie(scores))
+    shared_pieces = docs.sparkSession.sparkContext.broadcast((_inner_pairs(scores), *_piece_trie(scores)))
 
     def counted(batches: Batches) -> Iterator[pa.RecordBatch]:
+        inner_pairs, *trie = shared_pieces.value
         for chunk in arrays.in_chunks(batches):
-            pre_tokens = _pre_tokens(chunk["text"])
-            costs, counts = _terminal_scores(pre_tokens.distinct, *shared_pieces.value)
+            pre_tokens = _pre_tokens(chunk["text"], inner_pairs)
+            costs, counts = _terminal_scores(pre_tokens.distinct, *trie)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
-                    "n_pre_tokens": pre_tokens.lengths,
                     "n_tokens": arrays.segment_sums(counts[pre_tokens.codes], pre_tokens.lengths),
                     "log_probability": -arrays.segment_sums(costs[pre_tokens.codes], pre_tokens.lengths) * SCORE_UNIT,
                 }
@@ -69,7 +71,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[bytes, float], space_in_front:
     texts = texts_of(docs)
     if space_in_front:
         texts = texts.withColumn("text", F.when(F.col("text") != "", F.concat(F.lit(" "), "text")).otherwise(""))
-    return texts.mapInArrow(counted, "doc_id long, n_pre_tokens long, n_tokens long, log_probability double")
+    return texts.mapInArrow(counted, "doc_id long, n_tokens long, log_probability double")
 
 
 def _piece_trie(scores: Mapping[bytes, float]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,10 +90,18 @@ def _piece_trie(scores: Mapping[bytes, float]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(edges), np.array(costs)
 
 
-def _pre_tokens(texts: pa.Array) -> arrays.Words:
+def _inner_pairs(pieces: Iterable[bytes]) -> np.ndarray:
+    """For each two bytes, as ``256 * first + second``, whether a token may hold them one after the other."""
+    is_inner = np.zeros((256, 256), bool)
+    for pair in {pair for piece in pieces for pair in pairwise(piece)}:
+        is_inner[pair] = pair[0] == _SPACE or pair[1] != _SPACE
+    return is_inner.ravel()
+
+
+def _pre_tokens(texts: pa.Array, inner_pairs: np.ndarray) -> arrays.Words:
     data, offsets = arrays.bytes_of(texts)
     is_border = np.zeros(len(data) + 1, bool)
-    is_border[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
+    is_border[1:-1] = ~inner_pairs[data[:-1] * np.uint16(256) + data[1:]]
     is_border[offsets] = True
     borders = np.flatnonzero(is_border)
     pre_tokens = arrays.binaries(data, borders).dictionary_encode()
