@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +24,8 @@ Finish = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 # A key is hot if this many documents have it, counting the chunks of text in which several do.
 HOT_DOCUMENTS = 512
-# At most this many hot keys are sent to the tasks. Any other key has less than one in so many of the records,
-# apart from a few per chunk.
+# At most this many hot keys are sent to the tasks. Any other key has at most about one in so many of the records,
+# apart from a few per chunk, and is counted in its bucket like the rest.
 MAX_HOT_KEYS = 1 << 16
 _SEVERAL = 4
 
@@ -51,10 +52,7 @@ def find_shared_keys(texts: DataFrame, keys_of: KeysOf, finish: Finish, schema:
     spark, texts = texts.sparkSession, texts.select("row_key", "text")
     census = scratch.save(texts.mapInArrow(lambda rows: _census(rows, keys_of), "is_row boolean, id long, n long"))
     sizes = census.where("is_row").select(F.col("id").alias("row_key"), F.col("n").alias("n_keys"))
-    frequent = census.where(~F.col("is_row")).groupBy("id").agg(F.sum("n").alias("n"))
-    hottest = frequent.where(F.col("n") >= HOT_DOCUMENTS).orderBy(F.desc("n"), "id").limit(MAX_HOT_KEYS).collect()
-    hot_keys = pa.array(np.array([row.id for row in hottest], np.int64).view(np.uint64))
-    hot_frequencies = np.array([row.n for row in hottest], np.int64)
+    hot_keys, hot_frequencies = _hottest(census.where(~F.col("is_row")), scratch)
 
     count = bucket_count(spark, 16 * (sizes.agg(F.sum("n_keys")).first()[0] or 0))
     by_key, by_row = Buckets(_RECORD, "key", count), Buckets(_COUNTED, "row_key", count)
@@ -79,6 +77,17 @@ def _census(batches: Batches, keys_of: KeysOf) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"is_row": np.zeros(len(rows), bool), "id": keys[starts].view(np.int64), "n": rows})
 
 
+def _hottest(counts: DataFrame, scratch: Scratch) -> tuple[pa.Array, np.ndarray]:
+    """The hot keys and their frequencies. A histogram tells how far down the list there is room for."""
+    frequent = counts.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= HOT_DOCUMENTS)
+    graded = scratch.save(frequent.withColumn("grade", F.floor(16 * F.log2("n"))))
+    histogram = sorted(graded.groupBy("grade").count().collect(), reverse=True)
+    totals = accumulate(keys for _, keys in histogram)
+    grades = [grade for (grade, _), total in zip(histogram, totals) if total <= MAX_HOT_KEYS]
+    hottest = graded.where(F.col("grade").isin(grades)).toArrow()
+    return pa.array(hottest["id"].to_numpy().view(np.uint64)), hottest["n"].to_numpy()
+
+
 def _records(batches: Batches, keys_of: KeysOf, hot_keys: pa.Array) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
         keys, sizes = sorted_sets(*keys_of(chunk["text"]))
