@@ -22,8 +22,13 @@ def in_chunks(batches: Batches, column: str = "text", limit: int = CHUNK_BYTES)
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for first, length in zip(*runs(offsets_of(sizes)[:-1] // limit)):
             yield batch.slice(first, length)
-        # Python workers are reused, and Arrow would keep what it once needed for as long as they live.
-        pa.default_memory_pool().release_unused()
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed. Python workers are reused, and would keep it while they idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

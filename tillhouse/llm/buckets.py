@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Batches, runs, scrambled
+from tillhouse.llm.arrays import Batches, release_memory, runs, scrambled
 from tillhouse.session import task_count
 
 PACKED = "bucket int, records binary"
@@ -26,7 +26,9 @@ PACKED = "bucket int, records binary"
 # A task holds one bucket at a time, which on average has at most this many bytes of records.
 BUCKET_BYTES = 16 << 20
 # With more buckets than this, records get to theirs in several shuffles, so that a row still holds many records.
-FAN_OUT = 1024
+FAN_OUT = 1 << 14
+# Before it packs, a task gathers at least this many bytes for each bucket that it sends to.
+_ROW_BYTES = 2 << 10
 
 
 def bucket_count(spark: SparkSession, total_bytes: int) -> int:
@@ -41,22 +43,28 @@ class Buckets(NamedTuple):
     key: str
     size: int
 
+    @property
+    def levels(self) -> list[int]:
+        """The number of buckets before the first shuffle, which is 1, and after each."""
+        shuffles = max(1, math.ceil(math.log(self.size, FAN_OUT)))
+        return [*(math.ceil(self.size ** (done / shuffles)) for done in range(shuffles)), self.size]
+
 
 def pack(batches: Batches, buckets: Buckets) -> Iterator[pa.RecordBatch]:
     """Inside a task: the records as rows of ``PACKED``."""
-    return _packed(batches, buckets, min(buckets.size, FAN_OUT))
+    return _packed(batches, buckets, *buckets.levels[:2])
 
 
 def map_buckets(packed: DataFrame, buckets: Buckets, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """Shuffle the packed rows, and call ``work`` in each task with one batch for each of its non-empty buckets."""
-    tasks, coarse = task_count(packed.sparkSession), FAN_OUT
-    while coarse < buckets.size:
-        packed = _refined(packed, buckets, coarse, min(buckets.size, coarse * FAN_OUT))
-        coarse *= FAN_OUT
+    tasks = task_count(packed.sparkSession)
+    for coarse, fine in pairwise(buckets.levels[1:]):
+        packed = _refined(packed, buckets, coarse, fine)
 
     def whole_buckets(batches: Batches) -> Iterator[pa.RecordBatch]:
         for _, parts in groupby(_unpacked(batches, buckets), itemgetter(0)):
             yield pa.concat_batches([records for _, records in parts])
+        release_memory()
 
     together = packed.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
     return together.mapInArrow(lambda batches: work(whole_buckets(batches)), schema)
@@ -64,7 +72,7 @@ def map_buckets(packed: DataFrame, buckets: Buckets, work: Callable[[Batches], B
 
 def _refined(packed: DataFrame, buckets: Buckets, coarse: int, fine: int) -> DataFrame:
     def repacked(batches: Batches) -> Iterator[pa.RecordBatch]:
-        return _packed((records for _, records in _unpacked(batches, buckets)), buckets, fine)
+        return _packed((records for _, records in _unpacked(batches, buckets)), buckets, coarse, fine)
 
     # A coarse bucket is too large for one task, and any task can divide a part of it further. Parts go by the task that
     # sent them: one that is run again has the same records, but may pack them into other rows.
@@ -73,11 +81,12 @@ def _refined(packed: DataFrame, buckets: Buckets, coarse: int, fine: int) -> Dat
     return parts.repartition(tasks, "bucket", "part").sortWithinPartitions("bucket").mapInArrow(repacked, PACKED)
 
 
-def _packed(batches: Batches, buckets: Buckets, size: int) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Batches, buckets: Buckets, coarse: int, fine: int) -> Iterator[pa.RecordBatch]:
     compressor = zstandard.ZstdCompressor(level=1)
-    for records in _merged(batch.cast(buckets.schema) for batch in batches if batch.num_rows):
+    enough = max(BUCKET_BYTES // 2, _ROW_BYTES * fine // coarse)
+    for records in _merged((batch.cast(buckets.schema) for batch in batches if batch.num_rows), enough):
         share = scrambled(records[buckets.key].to_numpy()) >> np.uint64(32)
-        bucket = (share * np.uint64(size) >> np.uint64(32)).astype(np.min_scalar_type(size))
+        bucket = (share * np.uint64(fine) >> np.uint64(32)).astype(np.min_scalar_type(fine))
         order = np.argsort(bucket, kind="stable")
         records, bucket = records.take(order), bucket[order]
         starts, lengths = runs(bucket)
@@ -92,13 +101,13 @@ def _unpacked(batches: Batches, buckets: Buckets) -> Iterator[tuple[int, pa.Reco
             yield bucket, pa.ipc.read_record_batch(decompressor.decompress(part.as_buffer()), buckets.schema)
 
 
-def _merged(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """The records in batches of at least half a bucket's size, but for the last."""
+def _merged(batches: Batches, enough: int) -> Iterator[pa.RecordBatch]:
+    """The records in batches of ``enough`` bytes, but for the last."""
     held, size = [], 0
     for batch in batches:
         held.append(batch)
         size += batch.nbytes
-        if 2 * size >= BUCKET_BYTES:
+        if size >= enough:
             merged, held, size = pa.concat_batches(held), [], 0
             yield merged
     if held:
