@@ -10,6 +10,7 @@ from tests.support import bag, frame, plan_of, rows_of
 from tillhouse.operators.joins import lacking_key
 from tillhouse.operators.upsert import upsert
 from tillhouse.plans import compact_tables
+from tillhouse.plans.staged import set_aside
 from tillhouse.sources.scratch import Scratch, new_shared_folder
 from tillhouse.sources.warehouse import Batch, Warehouse, open_target
 
@@ -69,6 +70,12 @@ def test_a_batch_is_taken_once(spark, warehouse):
     assert numbers(warehouse.read("numbers")) == [0, 1, 2, 30, 40]
 
 
+def test_a_side_table_takes_rows_with_more_or_fewer_columns(spark, warehouse):
+    for rows in (spark.range(1), spark.range(1, 2).withColumn("channel", F.lit("web")), spark.range(3)):
+        set_aside(warehouse, "side", rows)
+    assert bag(warehouse.read("side")) == bag([(0, None), (1, "web"), (2, None)])
+
+
 def test_of_two_writers_at_once_the_slower_fails(spark, warehouse):
     warehouse.replace("numbers", spark.range(1))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.missing import finite, is_present, nan_to_null
-from tillhouse.operators.joins import lacking_key
+from tillhouse.operators.joins import lacking_key, union_all
 from tillhouse.operators.winners import greatest_per_key, repeated_keys
 from tillhouse.schema import LOAD_TIME, PRICE, TEXT, Feed
 from tillhouse.sources.warehouse import Batch, Warehouse
@@ -69,5 +69,6 @@ def quarantine(warehouse: Warehouse, feed: Feed, staged: DataFrame, batch: Batch
 def set_aside(warehouse: Warehouse, table: str, rows: DataFrame, batch: Batch | None = None) -> None:
     """Add rows to a side table. Without a ``batch`` to tell a repeated run by, rows that it has aren't added again."""
     if batch is None and warehouse.exists(table):
-        rows = lacking_key(rows, warehouse.read(table).distinct(), match_nulls=True)
+        stored = union_all([warehouse.read(table), rows.limit(0)]).select(*rows.columns)
+        rows = lacking_key(rows, stored.distinct(), match_nulls=True)
     warehouse.append(table, rows, batch)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import having_key, within_key_ranges
+from tillhouse.operators.joins import having_key, union_all, within_key_ranges
 from tillhouse.schema import DAY, FEEDS, PARTITIONING, SCHEMAS
 from tillhouse.sources.files import Files, literal_path
 from tillhouse.sources.plain import no_rows, plain_path, read_plain
@@ -175,14 +175,15 @@ class Warehouse:
             self._add(name, replace(listing, paths=[]), rows, batch, in_order, are_new=True)
 
     def append(self, name: str, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows to the table, creating it if need be."""
+        """Add rows to the table, creating it if need be. A column that the table or the rows lack is null there."""
         if name in _STREAMED and self.exists(name):
             self.adopt(name)
         listing = self._latest(name)
         if listing.version == 0:
             self.replace(name, self.read(name).unionByName(rows) if self.exists(name) else rows, batch)
         elif not listing.took(batch):
-            self._add(name, listing, rows.select(*listing.columns), batch, are_new=True)
+            widened = union_all([no_rows(self.spark, StructType.fromJson(listing.schema)), rows])
+            self._add(name, listing, widened, batch, are_new=True)
 
     def fold(
         self, name: str, change: Callable[[DataFrame], DataFrame], batch: Batch | None = None, keep: int = 0
