@@ -82,7 +82,9 @@ def _with_outcomes(chunks: DataFrame) -> DataFrame:
         ends_in_quotes = F.coalesce(has_open_quote(F.try_element_at(pieces, F.lit(-1))), F.lit(False))
         return F.struct(F.size(pieces).alias("pieces"), ends_in_quotes.alias("ends_in_quotes"))
 
-    prefixes = F.lit(["", _IN_FIELD, _IN_QUOTES])
+    # ``_outcome`` knows the result of the trials that are left out here.
+    in_field = F.when(F.left("text", F.lit(1)).isin('"', "\r", "\n"), _IN_FIELD)
+    prefixes = F.array_compact(F.array(F.lit(""), in_field, F.when(F.col("text").contains('"'), _IN_QUOTES)))
     last_line = F.substring_index("text", "\n", -2)
     backslashes = F.length(F.regexp_extract(F.reverse(last_line), r"\A\n(\\*)", 1))
     return chunks.withColumns(
@@ -93,19 +95,24 @@ def _with_outcomes(chunks: DataFrame) -> DataFrame:
     )
 
 
+def _outcome(prefix: Column) -> Column:
+    """A chunk without quotes stays inside them, and one that starts with a plain field may as well continue one."""
+    all_quoted = F.struct(F.lit(1).alias("pieces"), F.lit(True).alias("ends_in_quotes"))
+    return F.coalesce(F.col("outcomes")[prefix], F.when(prefix == _IN_QUOTES, all_quoted), F.col("outcomes")[""])
+
+
 def _beginnings(chunks: DataFrame) -> DataFrame:
     """Per chunk, the ``prefix`` that says how it begins, in which record, and whether its last one ``goes_beyond``."""
     in_file = Window.partitionBy("file_id").orderBy("chunk")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    outcomes = F.col("outcomes")
-    if_outside, if_inside = outcomes[F.col("unquoted")].ends_in_quotes, outcomes[_IN_QUOTES].ends_in_quotes
+    if_outside, if_inside = _outcome(F.col("unquoted")).ends_in_quotes, _outcome(F.lit(_IN_QUOTES)).ends_in_quotes
     # A chunk passes the state on, flips it, or ends the same way however it began. So the state is that after the
     # last chunk of the third kind, flipped once for each chunk of the second kind since.
     flipped = F.count_if(if_outside & ~if_inside).over(earlier) % 2 == 1
     settled = F.last(F.when(if_outside == if_inside, if_inside != F.col("flipped")), ignorenulls=True).over(earlier)
     in_quotes = F.coalesce(settled, F.lit(False)) != F.col("flipped")
     continued = (F.col("prefix") != "").cast("int")
-    begun_earlier = or_zero(F.sum(outcomes[F.col("prefix")].pieces - continued).over(earlier))
+    begun_earlier = or_zero(F.sum(_outcome(F.col("prefix")).pieces - continued).over(earlier))
     is_all_quoted = (F.col("prefix") == _IN_QUOTES) & (F.col("last_position") == 0) & if_inside
     so_far = in_file.rowsBetween(Window.unboundedPreceding, 0)
     from_here_on = Window.partitionBy("file_id").orderBy(F.desc("chunk")).rowsBetween(Window.unboundedPreceding, 0)
@@ -114,7 +121,7 @@ def _beginnings(chunks: DataFrame) -> DataFrame:
         .withColumn("flipped", flipped)
         .withColumn("prefix", F.when(in_quotes, _IN_QUOTES).otherwise(F.col("unquoted")))
         .withColumn("goes_beyond", F.lead("prefix", default="").over(in_file) != "")
-        .withColumn("last_position", outcomes[F.col("prefix")].pieces - 1)
+        .withColumn("last_position", _outcome(F.col("prefix")).pieces - 1)
         .withColumn("first_record_no", begun_earlier - continued)
         .withColumn("never_closes", F.bool_and(is_all_quoted).over(from_here_on))
         .withColumn("piece_no", F.floor(F.count_if("never_closes").over(so_far) / CHUNKS_PER_PIECE))
