@@ -1,3 +1,5 @@
+"""Benchmark search against brute force over all windows."""
+
 import math
 import random
 import re

@@ -1,3 +1,5 @@
+"""The language model against sums over all paths, plain counts and held-out texts."""
+
 import math
 import zlib
 from collections import Counter

@@ -1,3 +1,5 @@
+"""The Jaccard join against a comparison of all pairs."""
+
 import random
 from fractions import Fraction
 from itertools import combinations

@@ -1,3 +1,5 @@
+"""Line-first cleaning against plain counts, worked examples and labels."""
+
 import random
 from collections import Counter
 

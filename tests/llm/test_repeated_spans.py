@@ -1,3 +1,5 @@
+"""Suffix sorting and the removal of repeats against brute force."""
+
 import random
 import re
 from collections import Counter

@@ -1,3 +1,5 @@
+"""The permutation, the balance of the shards, and the files that are written."""
+
 import zlib
 from collections import defaultdict
 

@@ -1,3 +1,5 @@
+"""Counting shared keys, with and without hot ones, through several levels of buckets."""
+
 from collections import Counter
 
 import numpy as np

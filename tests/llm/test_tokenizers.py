@@ -1,3 +1,5 @@
+"""Byte-level BPE against tiktoken, and token counts against a plain Viterbi search."""
+
 import os
 import random
 import re

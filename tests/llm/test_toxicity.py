@@ -1,3 +1,5 @@
+"""The toxicity classifier. The abusive sentences here are made up for the tests."""
+
 import numpy as np
 from pyspark.sql import functions as F
 

@@ -1,3 +1,5 @@
+"""Rules and host reputation. All hosts, pages and labels here are made up for the tests."""
+
 import numpy as np
 from pyspark.sql import functions as F
 
