@@ -4,8 +4,12 @@ import os
 import random
 import re
 import struct
+import sys
+import unicodedata
 
+import pyarrow as pa
 import pytest
+import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
@@ -48,6 +52,24 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, small_shop, r
     assert bag(byte_bpe.decode(byte_bpe.encode(docs, model), model)) == bag(row[::3] for row in expected)
 
 
+def test_the_newest_letters_and_digits_are_split_as_by_tiktoken(spark, ranks):
+    unknown = "".join(sign for sign in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(sign) == "Cn")
+    rows = [(ord(sign), f"a{sign}'s 1{sign}'d") for sign in regex.findall(r"[\p{L}\p{N}]", unknown)]
+    theirs = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = byte_bpe.encode(documents(spark, rows), byte_bpe.sentencepiece_model(ranks), round_trip=True)
+    ours = {doc_id: (list(struct.unpack(f"<{n}I", ids)), decoded) for doc_id, n, ids, decoded in rows_of(encoded)}
+    assert [doc_id for doc_id, text in rows if ours[doc_id] != (theirs.encode_ordinary(text), text.encode())] == []
+
+
+def test_long_pre_tokens_do_not_pile_up_in_a_task(ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_CACHED_IDS", 5000)
+    codec, rng = byte_bpe._Codec(byte_bpe.sentencepiece_model(ranks), byte_bpe.SPLIT_PATTERN), random.Random(0)
+    for _ in range(50):
+        text = "".join(rng.choices("ACGT", k=4000))
+        assert codec.decode(codec.encode(pa.array([text]))).to_pylist() == [text.encode()]
+    assert len(codec._known) - len(codec._whole) <= 4
+
+
 def test_bytes_that_are_no_text_are_replaced(spark, ranks):
     # Deliberately corrupted text, made up for the test.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))

@@ -1,8 +1,7 @@
 """Byte-level byte-pair encoding by SentencePiece, with a model that is written straight from a table of ranks.
 
 SentencePiece merges characters and prefers high scores. So each byte is mapped to a character of its own, each token
-becomes a piece whose score is minus its rank, and normalisation is switched off. The ids equal those of tiktoken,
-except around letters and digits so new that only one of it and the ``regex`` module knows them.
+becomes a piece whose score is minus its rank, and normalisation is switched off. The ids equal those of tiktoken.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -26,10 +26,24 @@ from tillhouse.llm.documents import unicode_texts_of
 # Splits a text into the pre-tokens that the GPT-2 family of vocabularies was made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and digits that Unicode added after version 16. The ``regex`` module knows them, but
+# to tiktoken they are unassigned, and so neither.
+NEWER_CODE_POINTS = (
+    "0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF "
+    "10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 "
+    "16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 "
+    "1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 "
+    "1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+)
+
+_NEWER = "[" + regex.sub(r"(\w+) ?", lambda number: chr(int(number[1], 16)), NEWER_CODE_POINTS) + "]"
+_UNASSIGNED = "\uffff"
 # The character of each byte. None of them means anything special to SentencePiece.
 _CHARACTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _BYTES = {ord(character): byte for byte, character in enumerate(_CHARACTERS)}
+# A task forgets the pre-tokens that it has met when they, or their ids, are more than these.
 _CACHED_PRE_TOKENS = 400_000
+_CACHED_IDS = 4_000_000
 _CHUNK_BYTES = 1 << 20
 
 
@@ -90,21 +104,22 @@ class _Codec:
 
     def __init__(self, model: bytes, pattern: str):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
         tokens = [piece.translate(_BYTES).encode("latin-1") for piece in pieces]
         self._tokens = pa.array(tokens, pa.large_binary())
         # A pre-token that is a token stays whole, even if no series of merges leads to it.
         self._whole = {token.decode(errors="surrogateescape"): _packed([rank]) for rank, token in enumerate(tokens)}
-        self._known = dict(self._whole)
+        self._known, self._cached_ids = dict(self._whole), 0
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        split = [self._split(text) for text in texts.to_pylist()]
-        if len(self._known) > _CACHED_PRE_TOKENS:
-            self._known = dict(self._whole)
+        split = list(map(self._split, texts.to_pylist(), pc.match_substring_regex(texts, _NEWER).to_pylist()))
+        if len(self._known) > _CACHED_PRE_TOKENS or self._cached_ids > _CACHED_IDS:
+            self._known, self._cached_ids = dict(self._whole), 0
         if new := list(set().union(*split).difference(self._known)):
             encoded = self._processor.encode([_mapped(pre_token.encode()) for pre_token in new], num_threads=1)
             self._known.update(zip(new, map(_packed, encoded)))
+            self._cached_ids += sum(map(len, encoded))
         return pa.array([b"".join(map(self._known.__getitem__, pre_tokens)) for pre_tokens in split], pa.binary())
 
     def decode(self, packed_ids: pa.Array) -> pa.Array:
@@ -112,6 +127,11 @@ class _Codec:
         data, offsets = arrays.bytes_of(self._tokens.take(packed.view("<u4")))
         return arrays.binaries(data, offsets[borders // 4])
 
+    def _split(self, text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return self._pattern.findall(text)
+        return [text[slice(*match.span())] for match in self._pattern.finditer(regex.sub(_NEWER, _UNASSIGNED, text))]
+
 
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
