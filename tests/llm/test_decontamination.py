@@ -66,6 +66,21 @@ def test_skipping_windows_loses_no_similar_one(spark, monkeypatch, broadcast_lim
     assert bag(found) == bag(window for window in windows if window[2] >= 0.75)
 
 
+def test_the_default_radius_finds_nine_in_ten_edited_quotes(spark):
+    items = [(n, prose(f"item {n}", 20 + n)) for n in range(40)]
+    rows = [(n, f"{prose(n, 9)} {edited(items[n % 40][1], n, 1 + n % 3)} {prose(-n - 0.5, 9)}") for n in range(400)]
+    similar = {doc_id for doc_id, text in rows if best_window(text, items[doc_id % 40][1])[0] >= 0.75}
+    found = {row[0] for row in rows_of(find_items(documents(spark, rows), benchmark(spark, items)))}
+    assert found <= similar and len(found) >= 0.9 * len(similar) > 100
+
+
+def test_items_are_found_in_scripts_without_spaces(spark):
+    items = [(1, "哪一条河流经过的国家最多？"), (2, "いちばん長いトンネルはどこですか"), (3, "แม่น้ำสายใดยาวที่สุด")]
+    rows = [(n, f"老师问{text}没有人知道") for n, text in items] + [(4, "老师问哪一座山最高没有人知道")]
+    found = find_items(documents(spark, rows), benchmark(spark, items))
+    assert bag(found.select("doc_id", "item_id", "similarity", "first_word")) == bag((n, n, 1.0, 3) for n in (1, 2, 3))
+
+
 def test_odd_documents_and_items(spark):
     quoted, long = " ".join(prose("odd", 80).split()[10:40]), prose("long", 30_000)[5000:9000]
     items = [(None, quoted.upper().replace(" ", ",\n")), (1, long), (1, long), (2, None), (3, ""), (4, "two words")]

@@ -1,7 +1,8 @@
 """Find benchmark items in a corpus by SimHash, with Spark's built-in functions only.
 
-Words are runs of letters and digits in upper case, so case, spacing and punctuation don't hide an item. A passage is
-the set of its word shingles, each weighted by its length, since long words are the rare ones.
+Words are runs of letters and digits in upper case, so case, spacing and punctuation don't hide an item. In scripts
+without spaces each character is a word. A passage is the set of its word shingles, each weighted by its length, since
+long words are the rare ones.
 
 1. A *window* is a stretch of a document with as many words as an item. Windows with too few of the benchmark's
    shingles to reach the threshold with any item are skipped, which changes no result.
@@ -31,6 +32,10 @@ MAX_ITEM_WORDS = 128
 # The benchmark's shingles are broadcast up to this many, which take some 50 MB, and shuffled beyond.
 MAX_BROADCAST_SHINGLES = 1_000_000
 
+# Thai and Lao, Myanmar, Khmer, kana, and Chinese characters: scripts that put no spaces between words.
+_UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF"
+_LETTER = r"\p{L}\p{N}\p{M}"
+_WORD = f"[{_LETTER}&&[^{_UNSPACED}]]+|[{_LETTER}]"
 _BLOCK_BITS = (11, 11, 11, 11, 10, 10)
 # With this cap, a passage's weights add up to less than 2 ** 15, so a long can hold four of its sums.
 _MAX_WEIGHT = 255
@@ -143,7 +148,7 @@ def _blocks(fingerprint: Column) -> list[Column]:
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.upper(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+    return F.regexp_extract_all(F.upper(text), F.lit(_WORD), 0)
 
 
 def _weight(shingle: Column) -> Column:
