@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, plan_of, rows_of, settings
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.intervals import with_version_at
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, within_key_ranges
 from tillhouse.operators.pairs import in_chunks, pairs_within, with_chunk_counts
 from tillhouse.operators.running import max_before, number_rows, sum_before
 from tillhouse.operators.runs import runs
@@ -162,3 +162,19 @@ def test_components_of_long_chains_and_stars(spark, scratch):
     table = frame(spark, [*links, *links[:5], (7000, 7000)], "a int, b int")
     expected = [(node, root) for root, end in [(0, 100), (500, 600), (1000, 1060)] for node in range(root + 1, end)]
     assert bag(connected_components(table, scratch)) == bag(expected)
+
+
+def test_a_few_old_keys_among_many_new_ones_leave_the_history_out_of_the_key_ranges(spark):
+    stored = spark.range(1_000_000).select(F.format_string("SO%07d", "id").alias("order_id"), "id")
+    batch = stored.where((F.col("id") >= 995_000) | (F.col("id") % 50_000 == 7)).drop("id")
+    assert bag(stored.where(within_key_ranges(batch)).drop("id")) == bag(batch)
+
+
+@pytest.mark.parametrize("gaps", [0, 3, 1000])
+def test_key_ranges_hold_every_key(spark, gaps):
+    random = Random(gaps)
+    odd = [None, "", "nan", "9" * 400, "9" * 401, "é", "\uffff", "🙂"]
+    keys = odd + ["".join(random.choices("019aZ-", k=random.randrange(12))) for _ in range(300)]
+    for some in (keys, odd, [None], []):
+        rows = frame(spark, [(key,) for key in some], "key string")
+        assert bag(rows.where(within_key_ranges(rows, gaps=gaps))) == bag(rows)

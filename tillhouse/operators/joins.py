@@ -11,9 +11,12 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A gap of fewer ids than this seldom holds a whole Parquet page.
+_NARROWEST_GAP = 1000
+
 
 def lookup(
     rows: DataFrame,
@@ -41,20 +44,38 @@ def lacking_key(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) ->
     return lookup(rows, keys, keys.columns, "left_anti", match_nulls)
 
 
-def within_key_ranges(keys: DataFrame, ranges: int = 16) -> Column:
+def within_key_ranges(keys: DataFrame, slices: int = 16, gaps: int = 64) -> Column:
     """A filter that every row with one of the keys passes: their first column lies in one of a few ranges.
 
-    Unlike a join it reaches the Parquet scan, which in a table sorted by that key skips the rest unread.
+    Unlike a join it reaches the Parquet scan, which in a table sorted by that key skips the rest unread. The sorted
+    keys are cut into equal ``slices``, and at their widest ``gaps``. So a few corrections of old keys among many new
+    ones don't draw in all that lies between them.
     """
     key = F.col(keys.columns[0])
-    slices = keys.select(key).distinct().repartitionByRange(ranges, key).withColumn("_slice", F.spark_partition_id())
-    bounds = slices.groupBy("_slice").agg(F.min(key), F.max(key)).dropna().collect()
-    if "\N{REPLACEMENT CHARACTER}" in str(bounds):
+    cuts = _cuts(keys.select(key.alias("key")).dropna().distinct(), slices, gaps).collect()
+    if "\N{REPLACEMENT CHARACTER}" in str(cuts):
         # A key that isn't valid UTF-8 was changed on its way here, and is no bound any more.
         return F.lit(True)
-    return reduce(lambda left, right: left | right, [key.between(low, high) for _, low, high in bounds], key.isNull())
+    lows, highs = (sorted(cut[side] for cut in cuts if cut[side] is not None) for side in ("after", "before"))
+    return reduce(lambda left, right: left | right, map(key.between, lows, highs), key.isNull())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
+def _cuts(keys: DataFrame, slices: int, gaps: int) -> DataFrame:
+    """The keys ``before`` and ``after`` each cut. At the start and the end of a slice one of them is null."""
+    sliced = keys.repartitionByRange(slices, "key").withColumn("slice", F.spark_partition_id())
+    in_order = Window.partitionBy("slice").orderBy("key")
+    placed = sliced.withColumns({"before": F.lag("key").over(in_order), "after": F.lead("key").over(in_order)})
+    ahead = F.struct("before", F.col("key").alias("after"))
+    behind_last = F.when(F.isnull("after"), F.struct(F.col("key").alias("before"), "after"))
+    places = placed.select(F.inline(F.array_compact(F.array(ahead, behind_last))))
+
+    # Ids mostly count upwards, so their digits tell how wide a gap is. A wrong guess only makes the scan skip less.
+    before, after = (F.regexp_replace(F.col(side).cast("string"), r"\D", "") for side in ("before", "after"))
+    width, is_edge = F.abs(after.try_cast("double") - before.try_cast("double")), before.isNull() | after.isNull()
+    wide = places.where(is_edge | (width >= _NARROWEST_GAP))
+    return wide.orderBy(is_edge.desc(), width.desc()).limit(2 * slices + gaps)
