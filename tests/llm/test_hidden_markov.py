@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, lower_ascii, odd_rows, prose, words_of
 from tests.support import bag, rows_of
-from tillhouse.llm import jobs
+from tillhouse.llm import hidden_markov, jobs
 from tillhouse.llm.documents import in_fold
 from tillhouse.llm.hidden_markov import HiddenMarkovModel, expected_counts, log10_likelihoods, score_documents
 
 
-def test_the_recursions_equal_sums_over_all_paths():
+@pytest.mark.parametrize("segment_length", [1, 2, 3, 100])
+def test_the_recursions_equal_sums_over_all_paths(monkeypatch, segment_length):
+    monkeypatch.setattr(hidden_markov, "_SEGMENT_LENGTH", segment_length)
     rng = np.random.default_rng(0)
     model = HiddenMarkovModel(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * 4, 3).T)
     sequences = [[0, 3, 1], [2], [1, 1, 0, 2, 3], [3, 0, 0]]
@@ -39,6 +41,20 @@ def test_the_recursions_equal_sums_over_all_paths():
     assert np.vstack(expected_counts(model, *packed)) == pytest.approx(np.vstack(counts), rel=1e-5)
 
 
+def test_cutting_long_texts_changes_nothing_even_with_tiny_probabilities(monkeypatch):
+    rng = np.random.default_rng(1)
+    emits = 10 ** rng.uniform(-15, 0, (50, 4))
+    model = HiddenMarkovModel(np.full(4, 0.25), np.eye(4) * (1 - 4e-14) + 1e-14, emits / emits.sum(axis=0))
+    lengths = np.array([2049, 7, 20_000, 4096, 1])
+    packed = rng.integers(50, size=lengths.sum()), lengths
+    likelihoods, counts = log10_likelihoods(model, *packed), expected_counts(model, *packed)
+
+    monkeypatch.setattr(hidden_markov, "_SEGMENT_LENGTH", lengths.max())
+    assert likelihoods == pytest.approx(log10_likelihoods(model, *packed), rel=1e-12)
+    assert np.vstack(counts) == pytest.approx(np.vstack(expected_counts(model, *packed)), rel=1e-3, abs=1e-6)
+    assert [part.sum() for part in counts] == pytest.approx([5, lengths.sum() - 5, lengths.sum()], rel=1e-4)
+
+
 @pytest.mark.parametrize("max_symbols", [1, 50])
 def test_counts_and_base_scores_of_odd_rows(spark, max_symbols):
     rows = odd_rows() + [(n, prose(n % 20, 30).upper()) for n in range(40)]

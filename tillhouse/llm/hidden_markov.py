@@ -33,6 +33,10 @@ _END = ""
 _RARE = 0
 # How likely a state is to stay at first. States that last pick up language and style within a few iterations.
 _STAY = 0.99
+# The recursions take at most this many steps, however long a text is.
+_SEGMENT_LENGTH = 2048
+# A double can hold the product of this many probabilities, even in a model of 10 ** 15 tokens.
+_STEPS_UNSCALED = 8
 
 
 class HiddenMarkovModel(NamedTuple):
@@ -100,21 +104,28 @@ def score_documents(
 
 def log10_likelihoods(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The exact log10 probability of each of consecutive non-empty sequences, by the scaled forward recursion."""
-    order, steps = _in_step(lengths)
+    segments = _segments(model, symbols, lengths)
+    ranking, order, steps = _in_step(segments.lengths)
+    forward = _forward(model, segments.priors[ranking], symbols[order], steps)
     scales = np.empty(len(symbols))
-    scales[order] = np.concatenate([scale for _, scale in _forward(model, symbols[order], steps)])
+    scales[order] = np.concatenate([scale for _, scale in forward])
     return arrays.segment_sums(np.log10(scales), lengths)
 
 
 def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray) -> HiddenMarkovModel:
     """How often each start, move and emission is expected in the sequences, by the forward-backward recursion."""
-    order, steps = _in_step(lengths)
+    segments = _segments(model, symbols, lengths)
+    ranking, order, steps = _in_step(segments.lengths)
+    segments = _Segments(*(column[ranking] for column in segments))
     symbols, model = symbols[order], HiddenMarkovModel(*(part.astype(np.float32) for part in model))
     beliefs, scales = np.empty((len(symbols), len(model.initial)), np.float32), np.empty((len(symbols), 1), np.float32)
-    for step, (belief, scale) in zip(steps, _forward(model, symbols, steps)):
+    for step, (belief, scale) in zip(steps, _forward(model, segments.priors.astype(np.float32), symbols, steps)):
         beliefs[step], scales[step, 0] = belief, scale
 
-    moves, futures = np.zeros(model.moves.shape), np.ones((len(lengths), len(model.initial)), np.float32)
+    # The moves from one segment into the next. Segments that go on have the full length, so they end in the last step.
+    last = beliefs[steps[-1]]
+    moves = last.T @ (segments.outlooks * segments.goes_on[:, None])[: len(last)]
+    futures = (segments.outlooks @ model.moves.T).astype(np.float32)
     for step, before in zip(steps[:0:-1], steps[-2::-1]):
         future = futures[: step.stop - step.start]
         beliefs[step] *= future
@@ -123,30 +134,75 @@ def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.n
         np.matmul(arrivals, model.moves.T, out=future)
     beliefs[steps[0]] *= futures
     emits = np.stack([np.bincount(symbols, belief, len(model.emits)) for belief in beliefs.T], axis=1)
-    return HiddenMarkovModel(beliefs[steps[0]].sum(axis=0, dtype=float), moves * model.moves, emits)
-
-
-def _in_step(lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """An order of the tokens by position, longest sequence first, and the slice of it that holds each position.
+    return HiddenMarkovModel(beliefs[steps[0]][segments.is_first].sum(axis=0, dtype=float), moves * model.moves, emits)
+
+
+class _Segments(NamedTuple):
+    """Consecutive parts of sequences, each with all that the recursions need to know of the rest of its sequence."""
+
+    lengths: np.ndarray
+    is_first: np.ndarray
+    goes_on: np.ndarray
+    # The states' probabilities at the segment's first symbol, given all symbols before it.
+    priors: np.ndarray
+    # For each state that may follow the segment, how many times more probable it makes all symbols after it.
+    outlooks: np.ndarray
+
+
+def _segments(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray) -> _Segments:
+    """Cut long sequences, so that the recursions can run through their parts side by side. No result changes by it."""
+    counts = -(-lengths // _SEGMENT_LENGTH)
+    before = arrays.ranges(np.zeros_like(counts), counts) * _SEGMENT_LENGTH
+    rest = np.repeat(lengths, counts) - before
+    sizes, is_first, goes_on = np.minimum(rest, _SEGMENT_LENGTH), before == 0, rest > _SEGMENT_LENGTH
+    priors, outlooks = np.tile(model.initial, (len(sizes), 1)), np.ones((len(sizes), len(model.initial)))
+    if (is_part := goes_on | ~is_first).any():
+        matrices = _transfer_matrices(model, symbols[np.repeat(is_part, sizes)], sizes[is_part])
+        transfers, borders = dict(zip(np.flatnonzero(is_part), matrices)), np.flatnonzero(goes_on)
+        for at in borders:
+            prior = priors[at] @ transfers[at]
+            priors[at + 1] = prior / prior.sum()
+        for at in borders[::-1]:
+            outlook = transfers[at + 1] @ outlooks[at + 1]
+            outlooks[at] = outlook / (priors[at + 1] @ outlook)
+    return _Segments(sizes, is_first, goes_on, priors, outlooks)
+
+
+def _transfer_matrices(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each sequence, up to a factor, the probability of emitting it from ``[first state, state after it]``."""
+    ranking, order, steps = _in_step(lengths)
+    symbols, products = symbols[order], np.repeat(np.eye(len(model.initial))[:, None], len(lengths), axis=1)
+    for position, step in enumerate(steps):
+        running = products[:, : step.stop - step.start]
+        np.matmul(running * model.emits.take(symbols[step], axis=0), model.moves, out=running)
+        if position % _STEPS_UNSCALED == 0:
+            running /= running.sum(axis=0).sum(axis=1)[:, None]
+    return products.swapaxes(0, 1)[np.argsort(ranking)]
+
+
+def _in_step(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+    """The sequences from long to short, an order of their tokens by position, and the slice of it for each position.
 
     The recursions then take one step in all sequences at once, and those that go on are always the first ones.
     """
-    starts = arrays.offsets_of(lengths)[np.argsort(-lengths, kind="stable")]
+    ranking = np.argsort(-lengths, kind="stable")
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    borders = arrays.offsets_of(running).tolist()
+    starts, borders = arrays.offsets_of(lengths)[ranking], arrays.offsets_of(running).tolist()
     order = starts[arrays.ranges(np.zeros_like(running), running)] + arrays.owners(running)
-    return order, [slice(*ends) for ends in zip(borders, borders[1:])]
+    return ranking, order, [slice(*ends) for ends in zip(borders, borders[1:])]
 
 
-def _forward(model: HiddenMarkovModel, symbols: np.ndarray, steps: list[slice]) -> Iterator[tuple[np.ndarray, ...]]:
+def _forward(
+    model: HiddenMarkovModel, priors: np.ndarray, symbols: np.ndarray, steps: list[slice]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each step the states' probabilities given the symbols so far, and the probability of the latest symbol."""
-    prior, ones = model.initial[None], np.ones_like(model.initial)
+    ones = np.ones_like(model.initial)
     for step in steps:
-        belief = prior[: step.stop - step.start] * model.emits.take(symbols[step], axis=0)
+        belief = priors[: step.stop - step.start] * model.emits.take(symbols[step], axis=0)
         scale = belief @ ones
         belief /= scale[:, None]
         yield belief, scale
-        prior = belief @ model.moves
+        priors = belief @ model.moves
 
 
 def _token_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
