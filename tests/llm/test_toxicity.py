@@ -49,6 +49,13 @@ def test_odd_labels_and_repeated_rows_change_nothing(spark):
     assert all(0 < score < 0.5 for _, score in found)
 
 
+def test_an_id_with_many_texts_is_one_example(spark):
+    rows, labels = biased_examples()
+    model = trained(spark, rows, labels)
+    crowded = trained(spark, rows + [(0, f"A lovely day. {prose(n, 3)}") for n in range(1000)], labels)
+    assert np.array_equal(model.cues, crowded.cues) and np.allclose(model.weights, crowded.weights)
+
+
 def test_too_little_to_learn_from(spark):
     assert rows_of(toxicity.score(documents(spark, []), trained(spark, [], []))) == []
     for labels in ([], [(1, 0)], [(1, 0), (2, 1), (3, 0)]):

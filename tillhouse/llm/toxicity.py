@@ -72,14 +72,15 @@ def train(
     Of more than ``max_examples`` labelled ids, that many are chosen by hash. ``pairing_weight`` scales the penalty on
     the squared difference of a pair's logits; 0 gives a plain classifier.
 
-    Null ids and null labels are left out, an id with conflicting labels is toxic, and a repeated row counts once.
-    A null text is empty. With one class or none, the model gives all texts one score.
+    Null ids and null labels are left out, and an id with conflicting labels is toxic. An id gives one example however
+    many rows it has: its greatest text. A null text is empty. With one class or none, all texts get one score.
     """
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull("toxic"))
     per_id = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = per_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with CorpusScratch(docs.sparkSession) as scratch:
-        examples = scratch.save(unicode_texts_of(docs).join(F.broadcast(chosen), "doc_id").distinct())
+        labelled = unicode_texts_of(docs).join(F.broadcast(chosen), "doc_id")
+        examples = scratch.save(labelled.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
         toxic, harmless = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
         intercept = float(np.log((toxic + 0.5) / (harmless + 1)))
         if not (toxic and harmless):
