@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import CorpusScratch, join_back, lasting, text_hash, texts_of, whole_text
+from tillhouse.llm.documents import CorpusScratch, join_back, lasting, text_hash, texts_of, whole_text, with_row_keys
 from tillhouse.operators.joins import lookup
 
 SHINGLE_WORDS = 5
@@ -84,8 +84,9 @@ def find_items(
         raise ValueError("threshold, radius or words is out of range")
     with CorpusScratch(docs.sparkSession) as scratch:
         items = scratch.save(_fingerprinted(_item_passages(benchmark, words), words))
-        starts = scratch.save(_promising_starts(texts_of(docs), items, words, threshold))
-        windows = scratch.save(_windows(texts_of(docs), starts))
+        texts = with_row_keys(texts_of(docs), scratch).distinct
+        starts = scratch.save(_promising_starts(texts, items, words, threshold))
+        windows = scratch.save(_windows(texts, starts))
         # A passage that many documents quote is compared only once.
         passages = scratch.save(_fingerprinted(windows.select("passage", "n_words").distinct(), words))
         matches = _verified(within_radius(passages, items, radius), items, words, threshold)

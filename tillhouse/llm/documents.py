@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,17 +57,29 @@ def unicode_texts_of(docs: DataFrame) -> DataFrame:
     return texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
 
 
-def with_row_keys(texts: DataFrame, scratch: Scratch) -> DataFrame:
+class KeyedTexts(NamedTuple):
+    """Texts with their ``row_key``: all ``rows``, and the ``distinct`` ones, which may safely be gathered by key."""
+
+    rows: DataFrame
+    distinct: DataFrame
+
+
+def with_row_keys(texts: DataFrame, scratch: Scratch) -> KeyedTexts:
     """The texts with a non-null ``row_key`` that two rows share only if they agree in both id and text.
 
-    It is the id wherever that is enough, because ids compress far better than hashes in a shuffle.
+    It is the id wherever that is enough, because ids compress far better than hashes in a shuffle. Only the texts of
+    null and repeated ids are shuffled to make them distinct, after each task has dropped its own repeats.
     """
     per_id = texts.groupBy("doc_id").agg((F.count("*") > 1).alias("ambiguous"))
     ambiguous = scratch.save(per_id.where(F.col("ambiguous") | F.isnull("doc_id")))
     if ambiguous.isEmpty():
-        return texts.withColumn("row_key", F.col("doc_id"))
-    key = F.when(F.isnull("ambiguous"), F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
-    return lookup(texts, ambiguous, "doc_id", match_nulls=True).withColumn("row_key", key).drop("ambiguous")
+        keyed = texts.withColumn("row_key", F.col("doc_id"))
+        return KeyedTexts(keyed, keyed)
+    has_own_id = F.isnull("ambiguous")
+    key = F.when(has_own_id, F.col("doc_id")).otherwise(F.xxhash64("doc_id", "text"))
+    keyed = lookup(texts, ambiguous, "doc_id", match_nulls=True).withColumn("row_key", key)
+    distinct = keyed.where(has_own_id).union(scratch.save(keyed.where(~has_own_id).distinct()))
+    return KeyedTexts(keyed.drop("ambiguous"), distinct.drop("ambiguous"))
 
 
 def text_hash() -> Column:

@@ -113,10 +113,10 @@ def _ratio(threshold: float) -> Fraction:
 
 def _shingle_sets(docs: DataFrame, words: int, ratio: Fraction, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The members of ``SimilarPairs``, and the sets of the representatives that have a shared shingle in the prefix."""
-    texts = with_row_keys(texts_of(docs), scratch)
+    every_row, texts = with_row_keys(texts_of(docs), scratch)
     ordered = "row_key long, n_shared long, shingles array<long>, bitmap array<long>, digest binary"
     shingles = find_shared_keys(texts, lambda some: _shingle_hashes(some, words), _rare_first, ordered, scratch)
-    sizes = shingles.sizes.distinct().withColumnRenamed("n_keys", "size")
+    sizes = shingles.sizes.withColumnRenamed("n_keys", "size")
 
     # Shingles that no other document has come first in the order, so only their number matters.
     shared = scratch.save(shingles.shared).join(sizes, "row_key")
@@ -128,7 +128,7 @@ def _shingle_sets(docs: DataFrame, words: int, ratio: Fraction, scratch: Scratch
     copies = lookup(whole, classes, "digest").where(F.col("row_key") != F.col("root"))
     copies = scratch.save(copies.select(F.col("row_key").alias("node"), "root"))
 
-    rows = lookup(texts.select("row_key", "doc_id", text_hash().alias("text_hash")), sizes, "row_key")
+    rows = lookup(every_row.select("row_key", "doc_id", text_hash().alias("text_hash")), sizes, "row_key")
     members = _with_root(rows, "row_key", copies, "representative").withColumnRenamed("size", "n_shingles")
     distinct = lacking_key(sets, copies.select(F.col("node").alias("row_key"))).drop("digest")
     return members.drop("row_key"), scratch.save(distinct)

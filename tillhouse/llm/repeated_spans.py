@@ -94,7 +94,7 @@ def repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         raise ValueError("min_length must be at least 8")
     with CorpusScratch(docs.sparkSession) as scratch:
         long_enough = texts_of(docs).where(F.isnotnull("doc_id") & (F.octet_length("text") >= min_length))
-        texts = with_row_keys(long_enough, scratch)
+        texts = with_row_keys(long_enough, scratch).distinct
         anchors = find_shared_keys(
             texts,
             lambda some: _anchors_by_text(some, min_length),

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Batches, changes, in_chunks, lists, runs, scrambled, sorted_sets
+from tillhouse.llm.arrays import Batches, in_chunks, lists, runs, scrambled, sorted_sets
 from tillhouse.llm.buckets import PACKED, Buckets, bucket_count, map_buckets, pack
 from tillhouse.sources.scratch import Scratch
 
@@ -47,7 +47,8 @@ class SharedKeys(NamedTuple):
 def find_shared_keys(texts: DataFrame, keys_of: KeysOf, finish: Finish, schema: str, scratch: Scratch) -> SharedKeys:
     """Count in how many rows of ``texts`` (``row_key``, ``text``) each key occurs, and tell the rows that share it.
 
-    A first pass finds the hot keys. They are known to be shared, so their records are salted and never meet.
+    A first pass finds the hot keys. They are known to be shared, so their records are salted and never meet. The records
+    of one ``row_key`` do, so no two rows may have the same.
     """
     spark, texts = texts.sparkSession, texts.select("row_key", "text")
     census = scratch.save(texts.mapInArrow(lambda rows: _census(rows, keys_of), "is_row boolean, id long, n long"))
@@ -114,7 +115,6 @@ def _counted(bucket: pa.RecordBatch, hot_keys: pa.Array, hot_frequencies: np.nda
 def _per_row(bucket: pa.RecordBatch) -> pa.RecordBatch:
     keys, rows, frequencies = (column.to_numpy() for column in bucket.columns)
     order = np.lexsort((keys, rows))
-    order = order[changes(keys[order], rows[order])]
     starts, lengths = runs(rows[order])
     return pa.record_batch(
         {
