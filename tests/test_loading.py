@@ -9,13 +9,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.odd_shop import LOADS, odd_shop
-from tests.support import bag, export, failing_to_publish, rows_of, run_sql, shop_of, write_tables
+from tests.support import bag, export, failing_to_publish, frame, rows_of, run_sql, shop_of, write_tables
 from tillhouse import history, plans, quality, reports, streaming
 from tillhouse.functions.dates import day_of
 from tillhouse.jobs import plain_sql
 from tillhouse.plans.batch import BatchOvertaken, RunStopped, apply_loads
 from tillhouse.plans.staged import AmbiguousLoad, quarantine_table
 from tillhouse.plans.staging import BatchReused
+from tillhouse.plans.tables import create_missing
+from tillhouse.plans.values import append_all_values, read_value_dims
 from tillhouse.schema import CUSTOMER, FEEDS, INVENTORY, LOAD_TIME, ORDER, ORDER_ITEM, PRODUCT, WAREHOUSE_TABLES
 from tillhouse.sources.warehouse import open_target
 
@@ -289,3 +291,16 @@ def test_erased_values_are_in_no_file_and_all_else_stays(spark, tmp_path, target
     before = paths(warehouse)
     assert rows_of(quality.erase_inactive_customers(spark, source, target)) == [("gone", old, 0, 0, 0)]
     assert paths(warehouse) == before and rows_of(warehouse.read("erasure_log")) == [("gone", old, 1, 2, 1)]
+
+
+def test_each_value_goes_to_its_own_dimension_from_when_it_was_first_seen(spark, warehouse):
+    early, late = datetime(2024, 6, 1), datetime(2024, 6, 2)
+    rows = [("Card", "Post", "Open", None, late), ("Card", "nan", None, "Open", early), (None, None, None, None, early)]
+    staged = "order_payment_method string, order_shipping_method string, order_status string"
+    orders = frame(spark, rows, f"{staged}, order_shipping_status string, seen timestamp_ntz")
+    create_missing(warehouse)
+    for _ in range(2):
+        append_all_values(warehouse, orders, F.col("seen"))
+    expected = {"payment_method": "Card", "shipping_method": "Post", "order_status": "Open", "shipping_status": "Open"}
+    assert bag(read_value_dims(warehouse).drop("value_id")) == bag(expected.items())
+    assert [warehouse.read(f"{name}_dim").first().start_date for name in expected] == [early, late, late, early]

@@ -7,7 +7,6 @@ search the whole stored table however small the day is.
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from tillhouse.plans.merges import merge_feed
 from tillhouse.plans.orders import fact_values, write_orders
 from tillhouse.plans.staged import accepted, has_key, quarantine, winners
 from tillhouse.plans.tables import create_missing
-from tillhouse.plans.values import append_values, read_value_dims
+from tillhouse.plans.values import append_all_values, read_value_dims
 from tillhouse.schema import (
     CUSTOMER,
     DAY,
@@ -34,7 +33,6 @@ from tillhouse.schema import (
     ORDER_ITEM,
     PRODUCT,
     TEXT,
-    VALUE_DIMENSIONS,
     WHOLE,
     Feed,
     columns,
@@ -122,8 +120,7 @@ def _apply_days(warehouse: Warehouse, staged: Staged, batch: Batch) -> None:
 
 def _merge_orders_as_loaded(warehouse: Warehouse, staged: Staged, batch: Batch) -> None:
     """Merge the orders, each resolved against the customers that were known on its own load day."""
-    append = partial(append_values, warehouse, orders=accepted(staged[ORDER], ORDER), seen_at=midnight_of(LOAD_TIME))
-    side_by_side(warehouse.spark, [partial(append, dimension, batch=batch) for dimension in VALUE_DIMENSIONS])
+    append_all_values(warehouse, accepted(staged[ORDER], ORDER), midnight_of(LOAD_TIME), batch)
     stored = warehouse.read(CUSTOMER.stored_table, before=batch).where(is_current())
     sightings = [
         stored.select("customer_id", day_of(moment(date.min)).alias("day")),

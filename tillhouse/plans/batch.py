@@ -25,19 +25,8 @@ from tillhouse.plans.orders import merge_orders
 from tillhouse.plans.staged import accepted, quarantine, quarantine_table, refuse_conflicts, winners
 from tillhouse.plans.staging import stage_files
 from tillhouse.plans.tables import create_missing
-from tillhouse.plans.values import append_values
-from tillhouse.schema import (
-    CUSTOMER,
-    FEEDS,
-    INVENTORY,
-    LOAD_TIME,
-    ORDER,
-    ORDER_ITEM,
-    PRODUCT,
-    VALUE_DIMENSIONS,
-    WAREHOUSE_TABLES,
-    Feed,
-)
+from tillhouse.plans.values import append_all_values
+from tillhouse.schema import CUSTOMER, FEEDS, INVENTORY, LOAD_TIME, ORDER, ORDER_ITEM, PRODUCT, WAREHOUSE_TABLES, Feed
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Batch, Warehouse, open_target
 
@@ -98,11 +87,10 @@ def apply_batch(
         log.info("all tables have already taken the batch '%s'", batch.name)
         return
     create_missing(warehouse)
-    orders = accepted(staged[ORDER], ORDER)
     dimensions = [
         retried(write_versions, warehouse, batch_versions(staged[CUSTOMER], batch_day), batch),
         retried(merge_feed, warehouse, PRODUCT, staged[PRODUCT], batch),
-        *[retried(append_values, warehouse, values, orders, moment(batch_day), batch) for values in VALUE_DIMENSIONS],
+        retried(append_all_values, warehouse, accepted(staged[ORDER], ORDER), moment(batch_day), batch),
     ]
     side_by_side(warehouse.spark, dimensions)
     if should_stop():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from tillhouse.schema import (
     VALUE_DIMENSIONS,
     ValueDimension,
 )
+from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Batch, Warehouse, open_target
 
 
@@ -53,6 +56,15 @@ def append_values(
     warehouse.append(dimension.table, new_values(warehouse.read(dimension.table), orders, dimension, seen_at), batch)
 
 
+def append_all_values(warehouse: Warehouse, orders: DataFrame, seen_at: Column, batch: Batch | None = None) -> None:
+    """Add the values that staged orders bring to all four dimensions, with one scan of the orders."""
+    staged = [dimension.staged_column for dimension in VALUE_DIMENSIONS]
+    per_value = orders.groupingSets([[name] for name in staged], *staged).agg(F.min(seen_at).alias("first_seen"))
+    with Scratch(warehouse.spark) as scratch:
+        append = partial(append_values, orders=scratch.save(per_value), seen_at=F.col("first_seen"), batch=batch)
+        side_by_side(warehouse.spark, [partial(append, warehouse, dimension) for dimension in VALUE_DIMENSIONS])
+
+
 def read_value_dims(warehouse: Warehouse) -> DataFrame:
     """``value_id``, ``dim_name`` and ``dim_value`` of all four dimensions."""
     if not any(warehouse.is_published(dimension.table) for dimension in VALUE_DIMENSIONS):
