@@ -74,6 +74,20 @@ def test_the_default_radius_finds_nine_in_ten_edited_quotes(spark):
     assert found <= similar and len(found) >= 0.9 * len(similar) > 100
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.75])
+def test_every_edited_quote_that_reaches_the_threshold_is_found(spark, threshold):
+    # Items and corrupted quotes are made up for the test. The last items differ only in their endings.
+    items = [(n, prose(f"item {n}", 24 + n % 7)) for n in range(14)]
+    items += [(n, f"{prose('template', 22)} {prose(f'ending {n}', 4)}") for n in range(14, 18)]
+    quotes = [edited(items[n % 18][1], n, 1 + n % 5 // 4) for n in range(180)]
+    rows = [(n, f"{prose(n, 4)} {quote} {prose(-n - 0.5, 4)}") for n, quote in enumerate(quotes)]
+    windows = [(doc_id, item_id, *best_window(text, item)) for doc_id, text in rows for item_id, item in items]
+    similar = [window for window in windows if window[2] >= threshold]
+    found = find_items(documents(spark, rows), benchmark(spark, items), threshold=threshold).drop("text_hash")
+    assert len(similar) > 100
+    assert bag(found) == bag(similar)
+
+
 def test_items_are_found_in_scripts_without_spaces(spark):
     items = [(1, "哪一条河流经过的国家最多？"), (2, "いちばん長いトンネルはどこですか"), (3, "แม่น้ำสายใดยาวที่สุด")]
     rows = [(n, f"老师问{text}没有人知道") for n, text in items] + [(4, "老师问哪一座山最高没有人知道")]

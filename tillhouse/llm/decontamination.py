@@ -1,4 +1,4 @@
-"""Find benchmark items in a corpus by SimHash, with Spark's built-in functions only.
+"""Find benchmark items in a corpus, with Spark's built-in functions only.
 
 Words are runs of letters and digits in upper case, so case, spacing and punctuation don't hide an item. In scripts
 without spaces each character is a word. A passage is the set of its word shingles, each weighted by its length, since
@@ -6,10 +6,13 @@ long words are the rare ones.
 
 1. A *window* is a stretch of a document with as many words as an item. Windows with too few of the benchmark's
    shingles to reach the threshold with any item are skipped, which changes no result.
-2. Windows and items get 64-bit SimHash fingerprints (Charikar, 2002).
-3. The fingerprints are cut into blocks. Two that are within the radius nearly agree in at least one block, so joining
-   on the blocks finds them all (multi-index hashing; Norouzi, Punjani and Fleet, 2012).
-4. The exact cosine of the weighted shingles decides.
+2. A window is paired with each item of whose rarest shingles it has one. These are so many that the others alone can't
+   reach the threshold, so no similar pair is lost (prefix filtering; Bayardo, Ma and Srikant, 2007).
+3. The exact cosine of the weighted shingles decides.
+
+A caller who gives a radius gets an approximate step 2 instead, by 64-bit SimHash fingerprints (Charikar, 2002). They
+are cut into blocks. Two that are within the radius nearly agree in at least one block, so joining on the blocks finds
+them all (multi-index hashing; Norouzi, Punjani and Fleet, 2012).
 """
 
 from __future__ import annotations
@@ -25,8 +28,6 @@ from tillhouse.operators.joins import lookup
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.75
-# Fingerprints of passages with a cosine of 0.75 differ in 15 bits on average, and with 0.9 in 9.
-RADIUS = 17
 # Longer items are cut into equal parts, each of which is looked for by itself.
 MAX_ITEM_WORDS = 128
 # The benchmark's shingles are broadcast up to this many, which take some 50 MB, and shuffled beyond.
@@ -70,17 +71,20 @@ def find_items(
     benchmark: DataFrame,
     words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
-    radius: int = RADIUS,
+    radius: int | None = None,
 ) -> DataFrame:
     """Each distinct document (``doc_id``, ``text_hash``) with each ``item_id`` of ``benchmark`` that it contains.
 
-    It does if one of its windows is within ``radius`` bits of the item and has a ``similarity`` of at least
-    ``threshold``. ``first_word`` (from 0) and ``n_words`` give the best window; of equal ones, the first.
+    It does if one of its windows has a ``similarity`` of at least ``threshold``. ``first_word`` (from 0) and
+    ``n_words`` give the best window; of equal ones, the first.
+
+    With a ``radius``, only windows within so many bits of the item count, and similar ones can be missed: fingerprints
+    of passages with a cosine of 0.75 differ in 15 bits on average, but any number is possible.
 
     Null texts are empty. Items with fewer than ``words`` words match nothing. A document that is shorter than an
     item is one window. Null and repeated ids, of documents or items, are ids like any other. Other columns are ignored.
     """
-    if not (0 < threshold <= 1 and 0 <= radius <= 64 and 1 <= words <= MAX_ITEM_WORDS // 2):
+    if not (0 < threshold <= 1 and 0 <= (radius or 0) <= 64 and 1 <= words <= MAX_ITEM_WORDS // 2):
         raise ValueError("threshold, radius or words is out of range")
     with CorpusScratch(docs.sparkSession) as scratch:
         items = scratch.save(_fingerprinted(_item_passages(benchmark, words), words))
@@ -88,8 +92,12 @@ def find_items(
         starts = scratch.save(_promising_starts(texts, items, words, threshold))
         windows = scratch.save(_windows(texts, starts))
         # A passage that many documents quote is compared only once.
-        passages = scratch.save(_fingerprinted(windows.select("passage", "n_words").distinct(), words))
-        matches = _verified(within_radius(passages, items, radius), items, words, threshold)
+        passages = windows.select("passage", "n_words").distinct()
+        if radius is None:
+            candidates = _sharing_a_rare_shingle(passages, items, words, threshold, scratch)
+        else:
+            candidates = within_radius(scratch.save(_fingerprinted(passages, words)), items, radius)
+        matches = _verified(candidates, items, words, threshold)
 
         best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"), "n_words")).alias("best")
         found = lookup(windows, matches, ["passage", "n_words"], "inner").groupBy(*_DOCUMENT, "item_id").agg(best)
@@ -227,6 +235,33 @@ def _windows(texts: DataFrame, starts: DataFrame) -> DataFrame:
     return windows.select(*_DOCUMENT, "first_word", "n_words", passage.alias("passage"))
 
 
+def _sharing_a_rare_shingle(
+    passages: DataFrame, items: DataFrame, width: int, threshold: float, scratch: CorpusScratch
+) -> DataFrame:
+    """Each passage with each distinct ``item_fingerprint`` of its ``n_words`` whose item it may be similar to.
+
+    An item is listed under its shingles from the rarest on, until the rest hold less than threshold squared of its
+    squared weights. So wording that many items have in common seldom pairs a passage with all of them.
+    """
+    shingles, key = _shingles(F.col("passage"), width), ["n_words", "key"]
+    listed = items.select("passage", "n_words", F.col("fingerprint").alias("item_fingerprint")).distinct()
+    listed = listed.withColumn("item", F.monotonically_increasing_id()).withColumn("shingle", F.explode(shingles))
+    listed = listed.withColumns({"key": F.xxhash64("shingle"), "square": F.pow(_weight(F.col("shingle")), 2)})
+    # The numbers are saved with the rows, so they stay the same if a later task is run again.
+    listed = scratch.save(listed.drop("passage", "shingle"))
+    passages = scratch.save(passages.withColumn("number", F.monotonically_increasing_id()))
+
+    item = Window.partitionBy("item")
+    from_here = item.orderBy(F.desc("count"), "square", "key").rowsBetween(Window.unboundedPreceding, 0)
+    rest = F.sum("square").over(from_here) / F.sum("square").over(item)
+    ranked = lookup(listed, listed.groupBy(*key).count(), key, "inner").withColumn("rest", rest)
+    index = scratch.save(ranked.where(F.col("rest") >= threshold**2 - 1e-9).select(*key, "item_fingerprint"))
+
+    ours = passages.select("number", "n_words", F.explode(shingles).alias("key")).withColumn("key", F.xxhash64("key"))
+    pairs = lookup(ours, index, key, "inner").select("number", "item_fingerprint").distinct()
+    return passages.join(pairs, "number").drop("number")
+
+
 def _verified(candidates: DataFrame, items: DataFrame, width: int, threshold: float) -> DataFrame:
     """``passage``, ``n_words``, ``item_id`` and ``similarity`` of the candidates that reach the threshold."""
     theirs, ours = F.col("theirs"), F.col("ours")
