@@ -85,6 +85,27 @@ def test_word_order_is_learned_and_held_out_texts_are_not(spark):
     assert scores(train + held_out * 50) == pytest.approx(found, rel=1e-4)
 
 
+def test_words_beyond_the_commonest_65_535_tell_the_states_apart(spark):
+    filler = [f"w{n}" for n in range(66_000)]
+    texts = [" ".join(filler[start : start + 50]) for start in range(0, len(filler), 50)] * 6
+    texts += [f"{f'{word} ' * 15}{word}{n % 20} {f'{word} ' * 15}" for word in "ab" for n in range(100)]
+    pairs = [(word, other) for word in "ab" for other in "ab"]
+    held_out = [(-1 - n, f"{f'{word} ' * 15}{other}0 {f'{word} ' * 15}") for n, (word, other) in enumerate(pairs)]
+    scored = score_documents(documents(spark, [*enumerate(texts), *held_out]), F.col("doc_id") < 0)
+    found = dict(rows_of(scored.where("held_out").select("doc_id", "score")))
+    assert found[-1] > found[-2] + 0.5 and found[-4] > found[-3] + 0.5
+
+
+def test_one_state_over_many_shards_is_the_unigram_model(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "_HEAD_SYMBOLS", 8)
+    monkeypatch.setattr(hidden_markov, "_SHARD_SYMBOLS", 40)
+    rows = list(enumerate(prose(n, 30) for n in range(9) for _ in range(3 + n)))
+    rows += [(-1, f"{prose(3, 30)} unseen {prose(8, 9)}"), (-2, None)]
+    found = rows_of(score_documents(documents(spark, rows), F.col("doc_id") < 0, states=1, iterations=1))
+    assert len(found) == len(rows)
+    assert [row[6] for row in found] == pytest.approx([row[5] for row in found])
+
+
 def test_the_model_beats_unigrams_on_held_out_documents(spark, medium_shop):
     scored = jobs.hidden_markov_scores(spark, medium_shop).where("held_out")
     assert scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.25

@@ -1,8 +1,10 @@
 """Score documents by a hidden Markov language model that is trained on the corpus by Baum-Welch.
 
-The states emit *symbols*: each of the most frequent tokens is one, and all other tokens share the symbol ``_RARE``,
-within which they are as probable as their counts plus one say. So the model, the only thing that is broadcast, has
-a fixed size, while the vocabulary stays a table that grows with the corpus.
+The states emit *symbols*: each token that occurs at least three times in training is one, however many there are.
+Rarer and unseen tokens share the symbol ``_RARE``, within which they are as probable as their counts plus one say.
+
+Only the emissions of the commonest symbols, the *head*, are broadcast. Those of the others, the *tail*, are a table
+that grows with the corpus, as the vocabulary does. In each pass, a block of texts is joined with the rows that it uses.
 """
 
 from __future__ import annotations
@@ -14,18 +16,25 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm import arrays
+from tillhouse.llm import arrays, sharded_matrix
 from tillhouse.llm.arrays import Batches
 from tillhouse.llm.documents import CorpusScratch, lasting, texts_of
-from tillhouse.operators.joins import lookup
+from tillhouse.llm.sharded_matrix import addend, numbers, packed, records, unpacked
 
 STATES = 8
 ITERATIONS = 5
-MAX_SYMBOLS = 1 << 16
 
+# The size of the head, whose symbols are stored in 16 bits.
+_HEAD_SYMBOLS = 1 << 16
+# The tail has shards of about this many symbols. The head's counts are summed in smaller ones, as every task has most.
+_SHARD_SYMBOLS = 1 << 16
+_HEAD_SHARD_ROWS = 1 << 12
+_BLOCKS_PER_TASK = 4
+# Spark reads thousands of rows at once if a row group has them, and a block or a shard takes megabytes.
+_LONG_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 # A token needs this count to be a symbol of its own.
 _MIN_COUNT = 3
 # The token that ends every text. No word is empty.
@@ -47,12 +56,29 @@ class HiddenMarkovModel(NamedTuple):
     emits: np.ndarray
 
 
+class _Model(NamedTuple):
+    """The whole model. A row of ``tail`` gives its symbol's emission probabilities as ``(row + prior) / totals``."""
+
+    head: HiddenMarkovModel
+    prior: np.ndarray
+    totals: np.ndarray
+    tail: DataFrame
+
+
+class _Corpus(NamedTuple):
+    """The texts in ``blocks``, the ``uses`` that these make of tokens outside the head, and their number of tasks."""
+
+    blocks: DataFrame
+    uses: DataFrame
+    tasks: int
+
+
 def score_documents(
     docs: DataFrame,
     held_out: Column,
     states: int = STATES,
     iterations: int = ITERATIONS,
-    max_symbols: int = MAX_SYMBOLS,
+    max_symbols: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Train on all documents for which ``held_out`` isn't true, and score every row.
@@ -60,44 +86,45 @@ def score_documents(
     Tokens are the words of the text with A-Z lower-cased, and one end. The result has ``doc_id``, ``held_out``,
     ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and two log10 probabilities of the whole text:
     ``base_score`` by an add-one unigram model, to compare with, and the model's ``score``. Both give all unseen words
-    together the count 0.
+    together the count 0. ``max_symbols`` asks for a coarser model, in which only the commonest tokens are symbols.
 
     A null text is only an end. Repeated rows count in training and are scored as often as they come, whatever their
     id. Without training documents every score is 0. Other columns are ignored.
     """
-    if not 1 <= max_symbols <= MAX_SYMBOLS:
-        raise ValueError(f"max_symbols must be from 1 to {MAX_SYMBOLS}")
+    if max_symbols is not None and max_symbols < 1:
+        raise ValueError("max_symbols must be at least 1")
     texts = texts_of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     with CorpusScratch(docs.sparkSession) as scratch:
         partial = texts.where(~F.col("held_out")).select("text").mapInArrow(_token_counts, "token string, n long")
         vocabulary = scratch.save(partial.groupBy("token").agg(F.sum("n").alias("n")))
         total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-        common = vocabulary.where(F.col("n") >= _MIN_COUNT).orderBy(F.desc("n"), "token").limit(max_symbols - 1)
-        tokens, counts = (column.combine_chunks() for column in common.toArrow().columns)
+        symbols, commonest = vocabulary.where(F.col("n") >= _MIN_COUNT), [F.desc("n"), "token"]
+        if max_symbols is not None:
+            symbols = scratch.save(symbols.orderBy(*commonest).limit(max_symbols - 1))
+        head = scratch.save(symbols.orderBy(*commonest).limit(_HEAD_SYMBOLS - 1))
+        listed = head.toArrow().sort_by([("n", "descending"), ("token", "ascending")])
+        tokens, counts = (column.combine_chunks() for column in listed.columns)
         counts = counts.to_numpy()
-        rare_mass = int(total + distinct + 1 - (counts + 1).sum())
+        n_symbols, mass = symbols.agg(F.count("*"), F.coalesce(F.sum(F.col("n") + 1), F.lit(0))).first()
+        rare_mass, n_tail = total + distinct + 1 - mass, n_symbols - len(tokens)
 
-        # The numbers are saved with the rows, so they stay the same if a later task is run again.
-        sequences = scratch.save(_as_symbols(texts, tokens).withColumn("row_key", F.monotonically_increasing_id()))
-        model = _first_guess(np.append(rare_mass, counts + 1), states, seed)
+        tail = scratch.save(_with_addresses(symbols.join(F.broadcast(head), "token", "left_anti"), n_tail))
+        corpus = _corpus(texts, tokens, vocabulary.join(tail.drop("n"), "token", "left"), scratch)
+        model = _first_guess(np.append(rare_mass, counts + 1), tail, states, seed, scratch)
         for _ in range(iterations):
-            model = _most_likely(_expected_counts(sequences.where(~F.col("held_out")), model))
+            model = _most_likely(*_expected_counts(corpus, model, scratch), n_tail)
 
-        rare = lookup(sequences.select("row_key", F.explode("rare").alias("token")), vocabulary, "token", "inner")
-        seen = rare.groupBy("row_key").agg(
-            F.count("*").alias("n_seen"), F.sum(F.log10(F.col("n") + 1)).alias("rare_weight")
-        )
-        scored = _forward_scores(sequences, model, counts).join(seen, "row_key", "left")
-        length, n_common, rare_weight = F.col("n_tokens"), F.col("n_common"), F.coalesce("rare_weight", F.lit(0.0))
+        scored = _forward_scores(corpus, model, counts)
+        length, rare_weight = F.col("n_tokens"), F.col("rare_weight")
         return lasting(
             scored.select(
                 "doc_id",
                 "held_out",
                 "n_tokens",
-                (n_common + F.coalesce("n_seen", F.lit(0))).alias("n_known"),
+                "n_known",
                 F.lit(total).cast("long").alias("train_tokens"),
-                (F.col("common_weight") + rare_weight - length * math.log10(total + distinct + 1)).alias("base_score"),
-                (F.col("likelihood") + rare_weight - (length - n_common) * math.log10(rare_mass)).alias("score"),
+                (F.col("weight") - length * math.log10(total + distinct + 1)).alias("base_score"),
+                (F.col("likelihood") + rare_weight - F.col("n_rare") * math.log10(rare_mass)).alias("score"),
             )
         )
 
@@ -212,88 +239,186 @@ def _token_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"token": [_END], "n": [chunk.num_rows]})
 
 
-def _as_symbols(texts: DataFrame, common: pa.Array) -> DataFrame:
-    """The texts as 16-bit ``symbols``, the common tokens numbered from 1, and the list of their ``rare`` tokens."""
-    shared_tokens = texts.sparkSession.sparkContext.broadcast(common)
+def _with_addresses(tail: DataFrame, size: int) -> DataFrame:
+    """The tokens with the ``shard`` and the ``slot`` of their emissions."""
+    sharded = tail.withColumn("shard", F.pmod(F.xxhash64("token"), F.lit(size // _SHARD_SYMBOLS + 1)).cast("int"))
+    return sharded.withColumn("slot", F.row_number().over(Window.partitionBy("shard").orderBy("token")) - 1)
+
+
+def _corpus(texts: DataFrame, head: pa.Array, vocabulary: DataFrame, scratch: CorpusScratch) -> _Corpus:
+    """A use has the ``codes``, ``slots`` and ``counts`` of a block's tokens in one shard, null for rare ones."""
+    # The numbers are saved with the rows, so they stay the same if a later task is run again.
+    blocks = scratch.save(_as_blocks(texts, head).withColumn("block", F.monotonically_increasing_id()), **_LONG_ROWS)
+    known = blocks.select("block", F.posexplode("tokens").alias("code", "token")).join(vocabulary, "token")
+    entry = F.struct(F.col("code").alias("codes"), F.col("slot").alias("slots"), F.col("n").alias("counts"))
+    uses = known.drop("token").repartition("block", "shard").groupBy("block", "shard")
+    uses = uses.agg(F.collect_list(entry).alias("all")).select("block", "shard", "all.codes", "all.slots", "all.counts")
+    tasks = max(blocks.count() // _BLOCKS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
+    return _Corpus(blocks.drop("tokens"), scratch.save(uses, **_LONG_ROWS), tasks)
+
+
+def _as_blocks(texts: DataFrame, head: pa.Array) -> DataFrame:
+    """One row for each few megabytes of texts, which are 16-bit ``symbols`` with the head's tokens numbered from 1.
+
+    The other tokens are ``_RARE`` there, and ``others`` has their codes: their places in the block's ``tokens``.
+    """
+    shared_tokens = texts.sparkSession.sparkContext.broadcast(head)
 
     def encoded(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.in_chunks(batches):
+        for chunk in arrays.in_chunks(batches, limit=2 * arrays.CHUNK_BYTES):
             words = arrays.split_words(pc.ascii_lower(chunk["text"]))
             tokens = pa.concat_arrays([words.distinct, pa.array([_END])])
             codes, lengths = np.insert(words.codes, np.cumsum(words.lengths), len(tokens) - 1), words.lengths + 1
-            symbols = (pc.index_in(tokens, shared_tokens.value).fill_null(-1).to_numpy() + 1).astype("<u2")[codes]
-            is_rare = symbols == _RARE
+            symbols = (pc.index_in(tokens, shared_tokens.value).fill_null(-1).to_numpy() + 1).astype("<u2")
+            is_other = symbols == _RARE
             yield pa.record_batch(
                 {
-                    "doc_id": chunk["doc_id"],
-                    "held_out": chunk["held_out"],
-                    "symbols": arrays.binaries(symbols, 2 * arrays.offsets_of(lengths)),
-                    "rare": arrays.lists(tokens.take(codes[is_rare]), arrays.segment_sums(is_rare, lengths)),
+                    **{name: arrays.lists(chunk[name], [len(lengths)]) for name in ("doc_id", "held_out")},
+                    "lengths": arrays.lists(lengths, [len(lengths)]),
+                    "symbols": packed(symbols[codes]),
+                    "others": packed((np.cumsum(is_other) - 1).astype("<u4")[codes[is_other[codes]]]),
+                    "tokens": arrays.lists(tokens.filter(is_other), [is_other.sum()]),
                 }
             )
 
-    return texts.mapInArrow(encoded, "doc_id long, held_out boolean, symbols binary, rare array<string>")
+    per_text = "doc_id array<long>, held_out array<boolean>, lengths array<long>"
+    return texts.mapInArrow(encoded, f"{per_text}, symbols binary, others binary, tokens array<string>")
 
 
-def _sequences_in(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = arrays.bytes_of(chunk["symbols"])
-    return data.view("<u2"), np.diff(offsets) // 2
+def _with_emissions(corpus: _Corpus, model: _Model, dtype: type, *more: DataFrame) -> DataFrame:
+    """Each block, preceded in its task by its records of the tail's rows and by those of ``more``."""
+    requests, rows = corpus.uses.where(F.isnotnull("shard")), corpus.blocks
+    for parts in (sharded_matrix.fetched(model.tail, requests, len(model.totals), dtype), *more):
+        rows = rows.unionByName(parts, allowMissingColumns=True)
+    return rows.repartition(corpus.tasks, "block").sortWithinPartitions("block", F.isnotnull("symbols"))
 
 
-def _first_guess(weights: np.ndarray, states: int, seed: int) -> HiddenMarkovModel:
+class _Block(NamedTuple):
+    """A block's ``record`` and the ``parts`` before it, with a ``model`` of the ``symbols`` that it may have.
+
+    These are numbered through the head, and on through the tail's rows in the order of the parts.
+    """
+
+    record: pa.StructScalar
+    parts: list[pa.StructScalar]
+    model: HiddenMarkovModel
+    symbols: np.ndarray
+
+
+def _blocks_in(
+    batches: Batches, dtype: type, head: HiddenMarkovModel, prior: np.ndarray, totals: np.ndarray
+) -> Iterator[_Block]:
+    parts = []
+    for record in records(batches):
+        if not record["symbols"].is_valid:
+            parts.append(record)
+            continue
+        symbols, others = unpacked(record["symbols"], "<u2").astype(np.int32), unpacked(record["others"], "<u4")
+        emits, size, symbol_of = [head.emits], len(head.emits), np.full(len(others), _RARE, np.int32)
+        for part in parts:
+            if part["values"].is_valid:
+                codes = numbers(part["codes"])
+                emits.append((unpacked(part["values"], dtype).reshape(len(codes), -1) + prior) / totals)
+                symbol_of[codes] = size + np.arange(len(codes))
+                size += len(codes)
+        symbols[symbols == _RARE] = symbol_of[others]
+        yield _Block(record, parts, head._replace(emits=np.vstack(emits)), symbols)
+        parts = []
+
+
+def _first_guess(weights: np.ndarray, tail: DataFrame, states: int, seed: int, scratch: CorpusScratch) -> _Model:
     """States that each emit the unigram distribution with noise of their own."""
-    emits = weights[:, None] * np.random.default_rng(seed).uniform(0.25, 1.75, (len(weights), states))
-    moves = _STAY * np.eye(states) + (1 - _STAY) / states
-    return HiddenMarkovModel(np.full(states, 1 / states), moves, emits / emits.sum(axis=0))
+
+    def noisy(unigrams: np.ndarray, entropy: int | list[int]) -> np.ndarray:
+        return unigrams[:, None] * np.random.default_rng(entropy).uniform(0.25, 1.75, (len(unigrams), states))
+
+    def guessed(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for record in records(batches):
+            shard = record["shard"].as_py()
+            yield sharded_matrix.shard_of(shard, noisy(numbers(record["n"]) + 1, [seed, shard + 1]))
+
+    shards = tail.groupBy("shard").agg(F.sort_array(F.collect_list(F.struct("slot", "n")))["n"].alias("n"))
+    table = scratch.save(shards.mapInArrow(guessed, sharded_matrix.SHARDS), **_LONG_ROWS)
+    emits, moves = noisy(weights, seed), _STAY * np.eye(states) + (1 - _STAY) / states
+    totals = emits.sum(axis=0) + _column_sums(table, states)
+    head = HiddenMarkovModel(np.full(states, 1 / states), moves, emits / totals)
+    return _Model(head, np.zeros(states), totals, table)
+
+
+def _column_sums(table: DataFrame, states: int) -> np.ndarray:
+    return np.array(table.agg(*[F.coalesce(F.sum(F.col("sums")[at]), F.lit(0.0)) for at in range(states)]).first())
 
 
-def _expected_counts(sequences: DataFrame, model: HiddenMarkovModel) -> HiddenMarkovModel:
-    """The expectation step. Each task adds up its counts as one matrix, and Spark sums the matrices row by row."""
-    shared_model = sequences.sparkSession.sparkContext.broadcast(tuple(model))
-    shape = np.vstack(model).shape
-    names = [f"state{state}" for state in range(shape[1])]
+def _expected_counts(corpus: _Corpus, model: _Model, scratch: CorpusScratch) -> tuple[HiddenMarkovModel, DataFrame]:
+    """The expectation step, for the head and the tail. Each task adds up the head's counts as one matrix first."""
+    shared_model = scratch.spark.sparkContext.broadcast((model.head, model.prior, model.totals))
+    height, states = np.vstack(model.head).shape
+    # The head's shards have negative numbers.
+    starts = {~at: start for at, start in enumerate(range(0, height, _HEAD_SHARD_ROWS))}
 
     def counted(batches: Batches) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
-        for chunk in arrays.in_chunks(batches, "symbols"):
-            counts += np.vstack(expected_counts(HiddenMarkovModel(*shared_model.value), *_sequences_in(chunk)))
-        used = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch([used, *counts[used].T], ["row", *names])
-
-    schema = ", ".join(["row long", *(f"{name} double" for name in names)])
-    sums = sequences.select("symbols").mapInArrow(counted, schema).groupBy("row").sum(*names).toArrow()
+        head = np.zeros((height, states))
+        for block in _blocks_in(batches, np.float32, *shared_model.value):
+            lengths, trains = numbers(block.record["lengths"]), ~numbers(block.record["held_out"])
+            if not trains.any():
+                continue
+            counts = np.vstack(expected_counts(block.model, block.symbols[np.repeat(trains, lengths)], lengths[trains]))
+            head += counts[:height]
+            slots = [numbers(part["slots"]) for part in block.parts]
+            for part, used, start in zip(block.parts, slots, height + arrays.offsets_of(list(map(len, slots)))):
+                yield addend(part["shard"].as_py(), used, counts[start : start + len(used)])
+        for shard, start in starts.items():
+            if (rows := head[start : start + _HEAD_SHARD_ROWS]).any():
+                yield addend(shard, np.arange(len(rows)), rows)
+
+    addends = _with_emissions(corpus, model, np.float32).drop("doc_id").mapInArrow(counted, sharded_matrix.ADDENDS)
+    sums = scratch.save(sharded_matrix.summed(addends, states), **_LONG_ROWS)
     shared_model.destroy()
-    rows, *columns = (column.to_numpy() for column in sums.columns)
-    total = np.zeros(shape)
-    total[rows] = np.stack(columns, axis=1)
-    return HiddenMarkovModel(total[0], total[1 : 1 + len(names)], total[1 + len(names) :])
+    total = np.zeros((height, states))
+    for record in records(sums.where(F.col("shard") < 0).toArrow().to_batches()):
+        rows = unpacked(record["values"], np.float64).reshape(-1, states)
+        total[starts[record["shard"].as_py()] :][: len(rows)] = rows
+    return HiddenMarkovModel(total[0], total[1 : 1 + states], total[1 + states :]), sums.where(F.col("shard") >= 0)
 
 
-def _most_likely(counts: HiddenMarkovModel) -> HiddenMarkovModel:
+def _most_likely(counts: HiddenMarkovModel, tail: DataFrame, n_tail: int) -> _Model:
     """The maximisation step. One more start, move and emission of each kind is shared out, so nothing is impossible."""
     initial, moves = counts.initial + 1 / len(counts.initial), counts.moves + 1 / len(counts.initial)
-    visits = counts.emits.sum(axis=0) + 1
-    emits = counts.emits + visits / visits.sum()
-    return HiddenMarkovModel(initial / initial.sum(), moves / moves.sum(axis=1)[:, None], emits / emits.sum(axis=0))
+    visits = counts.emits.sum(axis=0) + _column_sums(tail, len(initial))
+    prior = (visits + 1) / (visits + 1).sum()
+    totals = visits + (len(counts.emits) + n_tail) * prior
+    emits = (counts.emits + prior) / totals
+    head = HiddenMarkovModel(initial / initial.sum(), moves / moves.sum(axis=1)[:, None], emits)
+    return _Model(head, prior, totals, tail)
 
 
-def _forward_scores(sequences: DataFrame, model: HiddenMarkovModel, counts: np.ndarray) -> DataFrame:
-    """Each row with the ``likelihood`` of its symbols, and the sum of log10(count + 1) over its common tokens."""
-    shared = sequences.sparkSession.sparkContext.broadcast((np.append(0.0, np.log10(counts + 1)), *model))
+def _forward_scores(corpus: _Corpus, model: _Model, head_counts: np.ndarray) -> DataFrame:
+    """Each row with the ``likelihood`` of its symbols, and the sums of log10(count + 1) over all and rare tokens."""
+    context = corpus.blocks.sparkSession.sparkContext
+    shared = context.broadcast((np.append(0, head_counts), model.head, model.prior, model.totals))
 
     def scored(batches: Batches) -> Iterator[pa.RecordBatch]:
-        weights, *parts = shared.value
-        for chunk in arrays.in_chunks(batches, "symbols"):
-            symbols, lengths = _sequences_in(chunk)
+        count_in_head, *parameters = shared.value
+        for record, parts, own_model, symbols in _blocks_in(batches, np.float64, *parameters):
+            in_head, others = unpacked(record["symbols"], "<u2"), unpacked(record["others"], "<u4")
+            counts, count_of = count_in_head[in_head], np.zeros(len(others), np.int64)
+            for part in parts:
+                if part["counts"].is_valid:
+                    count_of[numbers(part["codes"])] = numbers(part["counts"])
+            counts[in_head == _RARE] = count_of[others]
+            lengths, weights, is_rare = numbers(record["lengths"]), np.log10(counts + 1), symbols == _RARE
             yield pa.record_batch(
                 {
-                    **{name: chunk[name] for name in ("row_key", "doc_id", "held_out")},
+                    **{name: record[name].values for name in ("doc_id", "held_out")},
                     "n_tokens": lengths,
-                    "n_common": arrays.segment_sums(symbols != _RARE, lengths),
-                    "common_weight": arrays.segment_sums(weights[symbols], lengths),
-                    "likelihood": log10_likelihoods(HiddenMarkovModel(*parts), symbols, lengths),
+                    "n_known": arrays.segment_sums(counts > 0, lengths),
+                    "n_rare": arrays.segment_sums(is_rare, lengths),
+                    "weight": arrays.segment_sums(weights, lengths),
+                    "rare_weight": arrays.segment_sums(weights * is_rare, lengths),
+                    "likelihood": log10_likelihoods(own_model, symbols, lengths),
                 }
             )
 
-    figures = "n_tokens long, n_common long, common_weight double, likelihood double"
-    return sequences.drop("rare").mapInArrow(scored, f"row_key long, doc_id long, held_out boolean, {figures}")
+    rows = _with_emissions(corpus, model, np.float64, corpus.uses.select("block", "codes", "counts"))
+    figures = "n_tokens long, n_known long, n_rare long, weight double, rare_weight double, likelihood double"
+    return rows.mapInArrow(scored, f"doc_id long, held_out boolean, {figures}")
