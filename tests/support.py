@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from tests.odd_shop import odd_shop
 from tillhouse.schema import SCHEMAS
 from tillhouse.sources.files import Files
+from tillhouse.sources.scratch import Scratch
 
 
 def arrow_table(rows, schema):
@@ -87,6 +88,29 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows):
+    """Compute the rows, and list how many went through each shuffle of their plan."""
+
+    def written(plan):
+        kind, metric = plan.getClass().getSimpleName(), plan.metrics().get("shuffleRecordsWritten")
+        if kind == "AdaptiveSparkPlanExec":
+            return written(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(plan.plan())
+        below = [count for at in range(plan.children().size()) for count in written(plan.children().apply(at))]
+        return [metric.get().value(), *below] if metric.isDefined() else below
+
+    rows.toArrow()
+    return written(rows._jdf.queryExecution().executedPlan())
+
+
+def saved_step(run, *columns):
+    """The first intermediate result with these columns that ``run`` saves, with the plan that computes it."""
+    with patch.object(Scratch, "save", autospec=True, side_effect=Scratch.save) as save:
+        run()
+    return next(call.args[1] for call in save.call_args_list if call.args[1].columns == list(columns))
+
+
 @contextmanager
 def settings(spark, values):
     before = {name: spark.conf.get(name, None) for name in values}

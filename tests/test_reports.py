@@ -6,9 +6,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_shop import STORED_VALUES, odd_shop
-from tests.support import bag, failing_to_publish, frame, plan_of, rows_of, run_sql, write_tables
+from tests.support import bag, failing_to_publish, frame, plan_of, rows_of, run_sql, saved_step, write_tables
 from tillhouse import reports
 from tillhouse.jobs import plain_sql
 from tillhouse.reports.baskets import Baskets, frequent_sets, top_partners
@@ -122,6 +123,22 @@ def test_giant_baskets_count_towards_frequent_sets(spark, scratch, baskets, chun
     assert bag((tuple(found), count) for found, count in result) == bag(row for row in counts.items() if row[1] >= 4)
 
 
+def test_more_candidates_are_counted_in_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr("tillhouse.operators.series.ROWS_PER_TASK", 500)
+    lines = lines_of(spark, [[f"P{order}-{product}" for product in range(10)] for order in range(100)])
+    pairs = saved_step(lambda: frequent_sets(lines, 1, 2, scratch), "product_0", "product_1", "order_count")
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 4500 and max(per_task) < 600
+
+
+@pytest.mark.parametrize("chunk_size", [6, 100])
+def test_sets_of_hot_products_are_counted_exactly(spark, scratch, baskets, monkeypatch, chunk_size):
+    monkeypatch.setattr("tillhouse.reports.baskets._HOT_PRODUCT_BASKETS", 8)
+    counts = Counter(found for basket in baskets for size in (2, 3) for found in combinations(basket, size))
+    result = rows_of(frequent_sets(lines_of(spark, baskets), 4, 3, scratch, chunk_size))
+    assert bag((tuple(found), count) for found, count in result) == bag(row for row in counts.items() if row[1] >= 4)
+
+
 def test_overlapping_giants_choose_their_partners_before_any_shuffle(spark, scratch):
     holds = np.random.default_rng(0).random((24, 1600)) < 0.5
     baskets = [[f"P{product:04}" for product in np.flatnonzero(row)] for row in holds]

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.session import task_count
+
+# A task can group and sort this many narrow rows in one or two hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 _NUMBERS_PER_ROW = 10_000
 
 
@@ -27,6 +32,9 @@ def count_up(rows: DataFrame, count: str, name: str) -> DataFrame:
     return spread_out(stretches, *stretches.columns).withColumn(name, F.explode(numbers)).drop("_first")
 
 
-def spread_out(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal rows that are about to multiply to all tasks. Left to itself, Spark would size tasks by the few rows."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *by)
+def spread_out(rows: DataFrame, *by: str, size: int = 0) -> DataFrame:
+    """Deal rows that are about to multiply to all tasks. Left to itself, Spark would size tasks by the few rows.
+
+    Given the ``size`` of the work in rows, it uses enough tasks that none gets much more than ``ROWS_PER_TASK``.
+    """
+    return rows.repartition(max(task_count(rows.sparkSession), -(-size // ROWS_PER_TASK)), *by)

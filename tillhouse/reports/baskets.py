@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import having_key, lacking_key, lookup, union_all
 from tillhouse.operators.pairs import CHUNK_SIZE, in_chunks, is_chunked, pairs_within, with_chunk_counts
+from tillhouse.operators.series import spread_out
 from tillhouse.operators.winners import first_per_key
 from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import open_source
@@ -27,6 +28,8 @@ from tillhouse.sources.warehouse import open_source
 MASK_BITS = 63
 # Two products that met only once say nothing about each other.
 _MIN_PAIR_ORDERS = 2
+# A product in more baskets than this is hot. That leaves room for only a few of them.
+_HOT_PRODUCT_BASKETS = 500_000
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,8 @@ class Baskets:
     def of(cls, lines: DataFrame, scratch: Scratch, giants: int = MASK_BITS, chunk_size: int = CHUNK_SIZE) -> Baskets:
         """Gather the lines by order. Of those too large for one array, that many are giants and the rest divided."""
         lines = lines.select("order_id", "product_id").dropna()
-        largest = [row.order_id for row in _oversized(lines, chunk_size).orderBy(*_largest_first()).take(giants + 1)]
+        oversized = _oversized(_of_long_orders(lines, chunk_size, scratch), chunk_size)
+        largest = [row.order_id for row in oversized.orderBy(*_largest_first()).take(giants + 1)]
         giant_ids = largest[:giants]
         others = lines.where(~F.col("order_id").isin(giant_ids))
         if len(largest) > giants:
@@ -123,7 +127,7 @@ def top_partners(baskets: Baskets, count: int) -> DataFrame:
     pairs = pairs_within(baskets.ordinary, ["order_id"]).select("member", "other", F.lit(1).alias("baskets"))
     if len(baskets.giants) >= _MIN_PAIR_ORDERS:
         pairs = pairs.unionByName(_best_pairs_in_giants(baskets.masks, count).withColumn("baskets", F.lit(0)))
-    counted = pairs.groupBy("member", "other").agg(F.sum("baskets").alias("order_count"))
+    counted = _counted(pairs, ["member", "other"], _pair_count(baskets.ordinary), _hot(baskets.per_product()))
     repeated = baskets.plus_giants(counted, ["member", "other"]).where(F.col("order_count") >= _MIN_PAIR_ORDERS)
     both_ways = F.stack(F.lit(2), "member", "other", "other", "member").alias("product_id", "other_product_id")
     best_first = [F.desc("order_count"), "other_product_id"]
@@ -140,9 +144,11 @@ def frequent_sets(
     turns up in the smallest of its own, and the skipped ones are counted afterwards.
     """
     lines = lines.select("order_id", "product_id").dropna()
-    common = lines.groupBy("product_id").count().where(F.col("count") >= min_orders).drop("count")
+    per_product = lines.groupBy("product_id").agg(F.count("*").alias("baskets"))
+    per_product = scratch.save(per_product.where(F.col("baskets") >= min_orders))
+    common, hot = per_product.select("product_id"), _hot(per_product)
+    oversized = scratch.save(_oversized(having_key(_of_long_orders(lines, chunk_size, scratch), common), chunk_size))
     lines = having_key(lines, common)
-    oversized = scratch.save(_oversized(lines, chunk_size))
     if has_oversized := not oversized.isEmpty():
         in_large = scratch.save(lookup(lines, oversized, "order_id", "inner").distinct())
         skipped = first_per_key(in_large, ["product_id"], _largest_first(), min_orders - 1)
@@ -153,7 +159,7 @@ def frequent_sets(
     for size in range(2, max_size + 1):
         *stem, member, other = products = [f"product_{number}" for number in range(size)]
         candidates = pairs_within(endings, ["order_id", *stem]).withColumnsRenamed({"member": member, "other": other})
-        counted = candidates.groupBy(*products).agg(F.count("*").alias("order_count"))
+        counted = _counted(candidates.withColumn("baskets", F.lit(1)), products, _pair_count(endings), hot)
         if has_oversized:
             counted = _plus_skipped(scratch.save(counted), products, skipped, in_large)
         frequent = scratch.save(counted.where(F.col("order_count") >= min_orders))
@@ -165,10 +171,40 @@ def frequent_sets(
     return union_all(levels)
 
 
+def _counted(sets: DataFrame, products: Sequence[str], size: int, hot: list[str]) -> DataFrame:
+    """Each distinct set of the products in those columns, with the sum of its ``baskets`` as ``order_count``.
+
+    Most of the ``size`` rows are unique, so counting them before the shuffle would only fill a task's memory. They are
+    dealt out first. Only sets of ``hot`` products can have too many rows for that, and there are few of those.
+    """
+    sets, parts = sets.select(*products, "baskets"), []
+    if len(hot) >= len(products):
+        is_hot = reduce(lambda left, right: left & right, [F.col(name).isin(hot) for name in products])
+        sets, parts = sets.where(~is_hot), [sets.where(is_hot)]
+    parts.append(spread_out(sets, *products, size=size))
+    return union_all(part.groupBy(*products).agg(F.sum("baskets").alias("order_count")) for part in parts)
+
+
+def _hot(per_product: DataFrame) -> list[str]:
+    return [row.product_id for row in per_product.where(F.col("baskets") > _HOT_PRODUCT_BASKETS).collect()]
+
+
+def _pair_count(chunks: DataFrame) -> int:
+    """About how many rows ``pairs_within`` makes of the chunks."""
+    size = F.size("members").cast("long")
+    group_size = size * F.col("chunks") if is_chunked(chunks) else size
+    return chunks.agg(or_zero(F.sum(size * (group_size - 1)))).first()[0] // 2
+
+
+def _of_long_orders(lines: DataFrame, chunk_size: int, scratch: Scratch) -> DataFrame:
+    """The lines of the orders that may be oversized. Once those are saved, Spark knows if it can broadcast them."""
+    long = lines.groupBy("order_id").count().where(F.col("count") > chunk_size).select("order_id")
+    return having_key(lines, scratch.save(long))
+
+
 def _oversized(lines: DataFrame, chunk_size: int) -> DataFrame:
     """The orders with more distinct products than one array should hold, and their ``size``."""
-    long = lines.groupBy("order_id").count().where(F.col("count") > chunk_size).select("order_id")
-    sizes = having_key(lines, long).groupBy("order_id").agg(F.count_distinct("product_id").alias("size"))
+    sizes = lines.groupBy("order_id").agg(F.count_distinct("product_id").alias("size"))
     return sizes.where(F.col("size") > chunk_size)
 
 
