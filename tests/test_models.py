@@ -10,11 +10,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import bag, rows_of, run_sql, shop_of, write_tables
+from tests.support import bag, rows_of, run_sql, saved_step, shop_of, shuffled_rows, write_tables
 from tillhouse import models
 from tillhouse.defaults import HOLDOUT_DAY, REPEAT_CUTOFF_DAY
 from tillhouse.jobs import plain_sql
-from tillhouse.models import delivery, repeat_purchase
+from tillhouse.models import delivery, recommendations, repeat_purchase
 from tillhouse.models.store import load_model
 from tillhouse.reports import customer_rfm_scores
 from tillhouse.sources.warehouse import open_source
@@ -152,6 +152,26 @@ def test_every_purchase_votes_whatever_the_size_of_its_order(spark, request, sho
     assert bag(models.product_recommendations(spark, folder)) == bag(expected)
 
 
+def test_votes_are_summed_without_being_shuffled_one_by_one(spark, tmp_path):
+    random, customers = Random(3), [str(number) for number in range(400)]
+    lines = [(customer, f"P{product}") for customer in customers for product in random.sample(range(300), 25)]
+    source = shop_of(
+        tmp_path,
+        order_fact=["order_id customer_id order_date", *[(key, key, datetime(2024, 1, 1)) for key in customers]],
+        order_items_fact=["order_id product_id", *lines],
+    )
+    voting = saved_step(lambda: models.product_recommendations(spark, source), "customer_id", "rank_no", "product_id")
+    assert 0 < max(shuffled_rows(voting)) <= len(lines)
+
+
+@pytest.mark.parametrize("shop", ["shop_with_giants", "small_shop"])
+def test_customers_with_many_products_get_the_same_recommendations(spark, request, monkeypatch, shop):
+    folder = request.getfixturevalue(shop)
+    expected = bag(models.product_recommendations(spark, folder))
+    monkeypatch.setattr(recommendations, "_MANY_PRODUCTS", 10)
+    assert bag(models.product_recommendations(spark, folder)) == expected
+
+
 def test_repeated_lines_change_no_recommendation(spark, tmp_path):
     baskets = {"1": "AZ" * 200, "2": "AZ", "3": "A", "4": "B", "5": "B", "6": "B"}
     source = shop_of(

@@ -11,7 +11,7 @@ from tillhouse.defaults import HOLDOUT_DAY
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.joins import having_key, lacking_key, lookup, union_all
 from tillhouse.operators.running import number_rows, sum_before
-from tillhouse.operators.series import count_up
+from tillhouse.operators.series import count_up, spread_out
 from tillhouse.operators.winners import first_per_key
 from tillhouse.reports.baskets import Baskets, giant_masks, is_first_shared_giant, top_partners, with_each_giant
 from tillhouse.sources.scratch import Scratch
@@ -20,6 +20,8 @@ from tillhouse.sources.warehouse import open_source
 _PAIR = ["customer_id", "product_id"]
 # Votes are whole numbers, so that their sums and with them the ranks don't depend on the order of the rows.
 _WHOLE_VOTE = 10**9
+# The votes of a customer with more products than this are summed in many tasks.
+_MANY_PRODUCTS = 10_000
 
 
 def product_recommendations(
@@ -50,15 +52,20 @@ def product_recommendations(
     charts = _charts(purchases, group_purchases, scratch)
     ballots = scratch.save(_ballots(baskets, charts, neighbours))
 
+    heavy = purchases.groupBy("customer_id").count().where(F.col("count") > _MANY_PRODUCTS)
+    bulk_buyers = scratch.save(union_all([heavy, members]).select("customer_id"))
+    in_bulk = having_key(purchases, bulk_buyers)
     if baskets.giants:
         group_scores = _ranked(_scores(group_purchases, ballots, "own_mask"), scratch)
-        nominees = _nominees(members, purchases, group_scores, count)
-        scores = outside_own_giants(_scores(purchases, ballots, "customer_id", nominees))
+        nominees = _nominees(members, in_bulk, group_scores, count)
+        scores = outside_own_giants(_scores(in_bulk, ballots, "customer_id", nominees))
         scores = lookup(scores, group_scores, ["own_mask", "product_id"])
         scores = scores.withColumn("score", F.col("score") + or_zero("group_score"))
     else:
-        scores = _scores(purchases, ballots, "customer_id")
-    voted = first_per_key(scores, ["customer_id"], [F.desc("score"), "product_id"], count)
+        scores = _scores(in_bulk, ballots, "customer_id")
+    others = _scores_in_place(lacking_key(purchases, bulk_buyers), ballots, purchases.count() * neighbours)
+    best_first = [F.desc("score"), "product_id"]
+    voted = union_all(first_per_key(part, ["customer_id"], best_first, count) for part in (scores, others))
     voted = scratch.save(voted.select("customer_id", "rank_no", "product_id"))
     return voted.unionByName(_fillers(union_all([purchases, members]), voted, charts, count, scratch))
 
@@ -87,8 +94,28 @@ def _ballots(baskets: Baskets, charts: DataFrame, neighbours: int) -> DataFrame:
 def _scores(purchases: DataFrame, ballots: DataFrame, owner: str, *more_votes: DataFrame) -> DataFrame:
     """The sum of the votes for each product that the ``owner``, a customer or a group, doesn't have."""
     votes = lookup(purchases, ballots, "product_id", "inner").withColumn("product_id", F.col("other_product_id"))
-    tally = union_all([votes, purchases, *more_votes]).groupBy(owner, "product_id")
-    scores = tally.agg(F.sum("vote").alias("score"), F.bool_or(F.isnull("vote")).alias("is_owned"))
+    return _tally(union_all([votes, purchases, *more_votes]), owner)
+
+
+def _scores_in_place(purchases: DataFrame, ballots: DataFrame, most_votes: int) -> DataFrame:
+    """As ``_scores``, for customers whose votes fit into one task. The result stays partitioned by customer.
+
+    A purchase is shuffled as one row with its product's whole ballot. Single votes and their sums never leave a task.
+    """
+    whole = ballots.groupBy("product_id").agg(
+        F.collect_list("other_product_id").alias("others"), F.collect_list("vote").alias("votes")
+    )
+    cast = spread_out(lookup(purchases, whole, "product_id"), "customer_id", size=most_votes)
+    own = F.struct(F.col("product_id").alias("others"), F.lit(None).cast("long").alias("votes"))
+    entries = F.when(F.isnull("others"), F.array(own)).otherwise(F.array_append(F.arrays_zip("others", "votes"), own))
+    return _tally(cast.select("customer_id", F.inline(entries).alias("product_id", "vote")), "customer_id")
+
+
+def _tally(votes: DataFrame, owner: str) -> DataFrame:
+    """The ``score`` of each owner and product. A row without a ``vote`` marks a product as owned, which drops it."""
+    scores = votes.groupBy(owner, "product_id").agg(
+        F.sum("vote").alias("score"), F.bool_or(F.isnull("vote")).alias("is_owned")
+    )
     return scores.where(~F.col("is_owned")).drop("is_owned")
 
 
@@ -113,7 +140,7 @@ def _fillers(owned: DataFrame, voted: DataFrame, charts: DataFrame, count: int,
     Someone who has n products lacks at least ``count`` of the n + ``count`` most popular, so only those are tried.
     """
     served = voted.where(F.col("rank_no") == count).select("customer_id")
-    taken = lacking_key(union_all([owned, voted]), served)
+    taken = scratch.save(lacking_key(union_all([owned, voted]), served))
     wanting = taken.groupBy("customer_id").agg(
         (F.count("product_id") - F.count("rank_no") + count).alias("depth"),
         F.count("rank_no").alias("voted"),
