@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.sources.scratch import Scratch
 
 # A batch of up to this many rows is looked up, which leaves Spark free to broadcast it.
 SMALL_BATCH = 250_000
@@ -16,6 +18,11 @@ HOT_KEY_ROWS = 500_000
 
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 _HOTTEST_KEYS = 1000
+# Spark broadcasts the changes of this many keys by itself, so they need no filter.
+_FEW_KEYS = 50_000
+# The filter has words of 64 bits. Once it has reached its full size, more keys only make it let more rows through.
+_KEYS_PER_WORD = 8
+_MOST_WORDS = 1 << 21
 
 
 def upsert(
@@ -42,6 +49,39 @@ def upsert(
     return looked_up(stored.where(is_hot), changes.where(is_hot)).unionByName(_applied(both, newer_by))
 
 
+def upsert_in_order(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], newer_by: Sequence[str] = ()
+) -> DataFrame:
+    """As ``upsert``, sorted by key. The sort puts each change ahead of its stored rows, so it is the only shuffle."""
+    is_stored = F.isnull("_change")
+    change_first = Window.partitionBy(*key).orderBy(is_stored)
+    change = F.first("_change").over(change_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    is_kept = is_stored | F.lead(is_stored).over(change_first).isNull()
+    both = union_all([stored, _packed(changes, key)]).repartitionByRange(*key)
+    matched = both.withColumns({"_is_kept": is_kept, "_change": change}).where("_is_kept").drop("_is_kept")
+    return _applied(matched, newer_by).sortWithinPartitions(*key)
+
+
+def changed_at(
+    stored: DataFrame, keys: DataFrame, change: Callable[[DataFrame], DataFrame], scratch: Scratch
+) -> DataFrame:
+    """``change(stored)``, for a change that only concerns the rows with one of the ``keys``, which have their types.
+
+    Nearly all other rows are recognised by a broadcast Bloom filter of the keys, and so bypass the change's shuffles.
+    """
+    if (count := keys.count()) <= _FEW_KEYS:
+        return change(stored)
+    word = F.pmod(F.xxhash64(*keys.columns), F.lit(min(count // _KEYS_PER_WORD + 1, _MOST_WORDS)))
+    places = [F.pmod(F.xxhash64(F.lit(seed), *keys.columns), F.lit(64)).cast("int") for seed in range(4)]
+    ones = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
+    words = scratch.save(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = stored.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.equal_null(F.col("_bits").bitwiseAND(bits), bits)
+    near, far = (probed.where(side).select(*stored.columns) for side in (may_match, ~may_match))
+    return union_all([change(near), far])
+
+
 def update(stored: DataFrame, changes: DataFrame, key: Sequence[str], newer_by: Sequence[str] = ()) -> DataFrame:
     """All stored rows, each with the values of the change that has its key, nulls included.
 

@@ -12,12 +12,14 @@ from tillhouse.defaults import BATCH_DAY
 from tillhouse.functions.dates import midnight_of, moment
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.series import count_up
+from tillhouse.operators.upsert import changed_at
 from tillhouse.operators.versions import add_versions, is_current, validity, versions_of
 from tillhouse.operators.winners import greatest_per_key
 from tillhouse.plans.staged import accepted, quarantine, winners
 from tillhouse.plans.tables import create_missing
 from tillhouse.schema import CUSTOMER, LOAD_TIME
 from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import Scratch
 from tillhouse.sources.warehouse import Batch, Warehouse, open_target
 
 
@@ -42,8 +44,13 @@ def daily_versions(staged: DataFrame) -> DataFrame:
 
 def write_versions(warehouse: Warehouse, versions: DataFrame, batch: Batch | None = None) -> None:
     """Close and open versions of ``customer_dim`` in one commit."""
-    change = partial(add_versions, key=CUSTOMER.key, attributes=CUSTOMER.attributes)
-    warehouse.merge(CUSTOMER.stored_table, versions, CUSTOMER.key, change, batch)
+    with Scratch(warehouse.spark) as scratch:
+
+        def combine(stored: DataFrame, saved: DataFrame) -> DataFrame:
+            change = partial(add_versions, versions=saved, key=CUSTOMER.key, attributes=CUSTOMER.attributes)
+            return changed_at(stored, saved.select(*CUSTOMER.key), change, scratch)
+
+        warehouse.merge(CUSTOMER.stored_table, versions, CUSTOMER.key, combine, batch)
 
 
 def version_every_load(dimension: DataFrame, staged: DataFrame, batch_day: date) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.upsert import upsert
+from tillhouse.operators.upsert import upsert, upsert_in_order
 from tillhouse.plans.staged import quarantine, winners
 from tillhouse.plans.tables import create_missing
 from tillhouse.schema import INVENTORY, ORDER_ITEM, PRODUCT, Feed
@@ -16,12 +16,8 @@ from tillhouse.sources.warehouse import Batch, Warehouse, open_target
 
 def merge_feed(warehouse: Warehouse, feed: Feed, staged: DataFrame, batch: Batch | None = None) -> None:
     """Overwrite the stored rows of each staged key by its winning row, and add the keys that are new."""
-
-    def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        merged = upsert(stored, changes, feed.key)
-        # Loads change the lines of few, mostly recent orders. In key order those lie in few files.
-        return merged.orderBy(*feed.key) if feed is ORDER_ITEM else merged
-
+    # Loads change the lines of few, mostly recent orders. In key order those lie in few files.
+    combine = partial(upsert_in_order if feed is ORDER_ITEM else upsert, key=feed.key)
     warehouse.merge(feed.stored_table, winners(staged, feed).select(*feed.columns), feed.key, combine, batch)
 
 

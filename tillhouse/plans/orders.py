@@ -12,7 +12,7 @@ from tillhouse.functions.dates import day_of, parse_feed_date
 from tillhouse.functions.numbers import counted_on, or_zero, plus_digits, sum_if
 from tillhouse.operators.joins import lookup, union_all
 from tillhouse.operators.running import number_rows
-from tillhouse.operators.upsert import unmatched, update
+from tillhouse.operators.upsert import changed_at, unmatched, update
 from tillhouse.operators.versions import is_current
 from tillhouse.plans.staged import quarantine, set_aside, winners, with_nulls
 from tillhouse.plans.tables import create_missing
@@ -82,11 +82,13 @@ def write_orders(
     with Scratch(warehouse.spark) as scratch:
 
         def combine(stored: DataFrame, saved: DataFrame) -> DataFrame:
-            nonlocal last_id
             unresolved = saved.where(F.isnull("customer_id")).select("order_id", *_AS_STAGED)
             set_aside(warehouse, UNRESOLVED_CUSTOMERS, unresolved, batch)
+            return changed_at(stored, saved.select(*ORDER.key), partial(merged, saved.drop(*_AS_STAGED)), scratch)
 
-            changes, stored_id = saved.drop(*_AS_STAGED), last_id or _greatest_id(warehouse.read(ORDER.stored_table))
+        def merged(changes: DataFrame, stored: DataFrame) -> DataFrame:
+            nonlocal last_id
+            stored_id = last_id or _greatest_id(warehouse.read(ORDER.stored_table))
             new = number_rows(unmatched(stored, changes, ORDER.key), "order_fact_id", scratch)
             last_id = plus_digits(stored_id, new.count())
             new = new.withColumn("order_fact_id", counted_on(stored_id, F.col("order_fact_id")))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.upsert import upsert
+from tillhouse.operators.upsert import upsert_in_order
 from tillhouse.operators.winners import greatest_per_key
 from tillhouse.plans.orders import merge_orders
 from tillhouse.plans.staged import accepted, quarantine, winners
@@ -67,7 +67,7 @@ def stream_order_items_upsert(
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         newer_by = ["loaded_at", *ORDER_ITEM.attributes]
-        return upsert(_with_load_time(stored), changes, ORDER_ITEM.key, newer_by).orderBy(*ORDER_ITEM.key)
+        return upsert_in_order(_with_load_time(stored), changes, ORDER_ITEM.key, newer_by)
 
     def merge(rows: DataFrame, batch: Batch) -> None:
         changes = winners(rows, ORDER_ITEM).withColumnRenamed(LOAD_TIME, "loaded_at")
