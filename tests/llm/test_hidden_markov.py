@@ -106,6 +106,28 @@ def test_one_state_over_many_shards_is_the_unigram_model(spark, monkeypatch):
     assert [row[6] for row in found] == pytest.approx([row[5] for row in found])
 
 
+def test_no_step_shuffles_the_whole_of_a_large_corpus(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "_HEAD_SYMBOLS", 8)
+    monkeypatch.setattr(hidden_markov, "_SHARD_SYMBOLS", 40)
+    docs = documents(spark, list(enumerate(prose(n % 20, 30) for n in range(120)))).repartition(12, "doc_id")
+
+    def scores():
+        return sorted(rows_of(score_documents(docs, in_fold(7, 2), states=3, iterations=2)))
+
+    at_once, blocks_per_step, with_emissions = scores(), [], hidden_markov._with_emissions
+
+    def counting(corpus, *arguments):
+        blocks_per_step.append(corpus.blocks.count())
+        return with_emissions(corpus, *arguments)
+
+    monkeypatch.setattr(hidden_markov, "_BLOCKS_PER_TASK", 1)
+    monkeypatch.setattr(hidden_markov, "_with_emissions", counting)
+    in_waves = scores()
+    assert sum(blocks_per_step) == 3 * 12 and max(blocks_per_step) <= 9
+    assert [row[:6] for row in in_waves] == [row[:6] for row in at_once]
+    assert [row[6] for row in in_waves] == pytest.approx([row[6] for row in at_once])
+
+
 def test_the_model_beats_unigrams_on_held_out_documents(spark, medium_shop):
     scored = jobs.hidden_markov_scores(spark, medium_shop).where("held_out")
     assert scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.25

@@ -5,6 +5,7 @@ Rarer and unseen tokens share the symbol ``_RARE``, within which they are as pro
 
 Only the emissions of the commonest symbols, the *head*, are broadcast. Those of the others, the *tail*, are a table
 that grows with the corpus, as the vocabulary does. In each pass, a block of texts is joined with the rows that it uses.
+Those take more room than the texts, so a pass goes through the blocks in waves, and only one wave is on disk at a time.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from tillhouse.llm import arrays, sharded_matrix
 from tillhouse.llm.arrays import Batches
 from tillhouse.llm.documents import CorpusScratch, lasting, texts_of
 from tillhouse.llm.sharded_matrix import addend, numbers, packed, records, unpacked
+from tillhouse.operators.joins import union_all
 
 STATES = 8
 ITERATIONS = 5
@@ -33,6 +35,7 @@ _HEAD_SYMBOLS = 1 << 16
 _SHARD_SYMBOLS = 1 << 16
 _HEAD_SHARD_ROWS = 1 << 12
 _BLOCKS_PER_TASK = 4
+_WAVES = 2
 # Spark reads thousands of rows at once if a row group has them, and a block or a shard takes megabytes.
 _LONG_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 # A token needs this count to be a symbol of its own.
@@ -72,6 +75,14 @@ class _Corpus(NamedTuple):
     uses: DataFrame
     tasks: int
 
+    def waves(self) -> list[_Corpus]:
+        """Parts of about equal size. A corpus that the cores can work on all at once stays whole."""
+        cores = self.blocks.sparkSession.sparkContext.defaultParallelism
+        if self.tasks <= cores:
+            return [self]
+        wave, tasks = F.pmod(F.xxhash64("block"), F.lit(_WAVES)), max(self.tasks // _WAVES, cores)
+        return [_Corpus(self.blocks.where(wave == no), self.uses.where(wave == no), tasks) for no in range(_WAVES)]
+
 
 def score_documents(
     docs: DataFrame,
@@ -114,7 +125,7 @@ def score_documents(
         for _ in range(iterations):
             model = _most_likely(*_expected_counts(corpus, model, scratch), n_tail)
 
-        scored = _forward_scores(corpus, model, counts)
+        scored = union_all(scratch.save(_forward_scores(wave, model, counts)) for wave in corpus.waves())
         length, rare_weight = F.col("n_tokens"), F.col("rare_weight")
         return lasting(
             scored.select(
@@ -371,8 +382,10 @@ def _expected_counts(corpus: _Corpus, model: _Model, scratch: CorpusScratch) ->
             if (rows := head[start : start + _HEAD_SHARD_ROWS]).any():
                 yield addend(shard, np.arange(len(rows)), rows)
 
-    addends = _with_emissions(corpus, model, np.float32).drop("doc_id").mapInArrow(counted, sharded_matrix.ADDENDS)
-    sums = scratch.save(sharded_matrix.summed(addends, states), **_LONG_ROWS)
+    sums = None
+    for wave in corpus.waves():
+        addends = _with_emissions(wave, model, np.float32).drop("doc_id").mapInArrow(counted, sharded_matrix.ADDENDS)
+        sums = scratch.save(sharded_matrix.summed(addends, states, onto=sums), **_LONG_ROWS)
     shared_model.destroy()
     total = np.zeros((height, states))
     for record in records(sums.where(F.col("shard") < 0).toArrow().to_batches()):

@@ -57,19 +57,23 @@ def addend(shard: int, slots: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": np.int32([shard]), "slots": slots, "values": packed(values)})
 
 
-def summed(addends: DataFrame, width: int) -> DataFrame:
-    """The matrix that is the sum of the addends. A shard ends with the last slot that anything is added at."""
+def summed(addends: DataFrame, width: int, onto: DataFrame | None = None) -> DataFrame:
+    """The sum of the addends and of the matrix ``onto``. A shard ends with the last slot that anything is added at."""
 
     def added(batches: Batches) -> Iterator[pa.RecordBatch]:
         for shard, parts in groupby(records(batches), lambda part: part["shard"].as_py()):
             total = np.zeros((0, width))
             for part in parts:
-                slots = numbers(part["slots"])
+                is_addend = part["slots"].is_valid
+                values = unpacked(part["values"], np.float32 if is_addend else np.float64).reshape(-1, width)
+                slots = numbers(part["slots"]) if is_addend else np.arange(len(values))
                 if (missing := slots.max(initial=-1) + 1 - len(total)) > 0:
                     total = np.pad(total, [(0, missing), (0, 0)])
-                total[slots] += unpacked(part["values"], np.float32).reshape(-1, width)
+                total[slots] += values
             yield shard_of(shard, total)
 
+    if onto is not None:
+        addends = addends.unionByName(onto.drop("sums"), allowMissingColumns=True)
     return addends.repartition("shard").sortWithinPartitions("shard").mapInArrow(added, SHARDS)
 
 
