@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, lower_ascii, odd_rows, prose, words_of
-from tests.support import bag, rows_of
-from tillhouse.llm import hidden_markov, jobs
+from tests.support import bag, rows_of, settings
+from tillhouse.llm import hidden_markov, jobs, sharded_matrix
 from tillhouse.llm.documents import in_fold
 from tillhouse.llm.hidden_markov import HiddenMarkovModel, expected_counts, log10_likelihoods, score_documents
 
@@ -128,6 +128,50 @@ def test_no_step_shuffles_the_whole_of_a_large_corpus(spark, monkeypatch):
     assert [row[6] for row in in_waves] == pytest.approx([row[6] for row in at_once])
 
 
+def test_the_blocks_of_a_task_fetch_and_return_each_emission_once(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "_HEAD_SYMBOLS", 2)
+    docs = documents(spark, [(n, " ".join(f"w{word}" for word in range(100))) for n in range(20)]).coalesce(1)
+    per_task, returned, with_emissions, map_in_arrow = [], [], hidden_markov._with_emissions, type(docs).mapInArrow
+    emissions = F.sum(F.array_size("slots"))
+
+    def counting_fetched(*arguments):
+        rows = with_emissions(*arguments)
+        tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task")
+        per_task.append(sorted(rows_of(tasks.agg(F.count("symbols"), emissions).drop("task"))))
+        return rows
+
+    def counting_returned(rows, function, schema):
+        mapped = map_in_arrow(rows, function, schema)
+        if schema == sharded_matrix.ADDENDS:
+            returned.append(mapped.where("shard >= 0").agg(emissions).first()[0])
+        return mapped
+
+    monkeypatch.setattr(hidden_markov, "_with_emissions", counting_fetched)
+    monkeypatch.setattr(type(docs), "mapInArrow", counting_returned)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        score_documents(docs, F.lit(False), states=2, iterations=1)
+    assert returned == [3 * 100]
+    assert per_task == [[(4, 100), (8, 100), (8, 100)]] * 2
+
+
+def test_odd_rows_score_alike_in_one_block_and_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(hidden_markov, "_HEAD_SYMBOLS", 8)
+    monkeypatch.setattr(hidden_markov, "_SHARD_SYMBOLS", 40)
+    rows = odd_rows() + [(n % 50, f"{prose(n % 20, 30)} once{n}") for n in range(120)]
+    rows += [(None, None)] * 32 + [(-n, f"unseen{n}") for n in range(1, 33)] + [(-99, f"{prose(3, 30)} unseen")]
+    docs = documents(spark, rows).coalesce(1)
+
+    def scores():
+        found = rows_of(score_documents(docs, F.col("doc_id") < 0, states=3, iterations=2))
+        return sorted(found, key=lambda row: (str(row[:6]), row[6]))
+
+    at_once = scores()
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        in_groups = scores()
+    assert [row[:6] for row in in_groups] == [row[:6] for row in at_once]
+    assert [row[6] for row in in_groups] == pytest.approx([row[6] for row in at_once])
+
+
 def test_the_model_beats_unigrams_on_held_out_documents(spark, medium_shop):
     scored = jobs.hidden_markov_scores(spark, medium_shop).where("held_out")
     assert scored.agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0] > 0.25

@@ -4,14 +4,16 @@ The states emit *symbols*: each token that occurs at least three times in traini
 Rarer and unseen tokens share the symbol ``_RARE``, within which they are as probable as their counts plus one say.
 
 Only the emissions of the commonest symbols, the *head*, are broadcast. Those of the others, the *tail*, are a table
-that grows with the corpus, as the vocabulary does. In each pass, a block of texts is joined with the rows that it uses.
-Those take more room than the texts, so a pass goes through the blocks in waves, and only one wave is on disk at a time.
+that grows with the corpus, as the vocabulary does. Texts are worked on in blocks, and the blocks of one task are a
+*group*. In each pass a group fetches the rows that it uses and returns their counts, once for all of its blocks.
+A pass goes through the groups in waves, so that only one wave's texts and rows are on disk at a time.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +27,7 @@ from tillhouse.llm.arrays import Batches
 from tillhouse.llm.documents import CorpusScratch, lasting, texts_of
 from tillhouse.llm.sharded_matrix import addend, numbers, packed, records, unpacked
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.running import number_rows
 
 STATES = 8
 ITERATIONS = 5
@@ -34,7 +37,9 @@ _HEAD_SYMBOLS = 1 << 16
 # The tail has shards of about this many symbols. The head's counts are summed in smaller ones, as every task has most.
 _SHARD_SYMBOLS = 1 << 16
 _HEAD_SHARD_ROWS = 1 << 12
-_BLOCKS_PER_TASK = 4
+_BLOCK_BYTES = 2 * arrays.CHUNK_BYTES
+# No task has more blocks than this.
+_BLOCKS_PER_TASK = 8
 _WAVES = 2
 # Spark reads thousands of rows at once if a row group has them, and a block or a shard takes megabytes.
 _LONG_ROWS = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
@@ -69,7 +74,7 @@ class _Model(NamedTuple):
 
 
 class _Corpus(NamedTuple):
-    """The texts in ``blocks``, the ``uses`` that these make of tokens outside the head, and their number of tasks."""
+    """The texts in ``blocks``, the ``uses`` that their groups make of tokens outside the head, and a task a group."""
 
     blocks: DataFrame
     uses: DataFrame
@@ -77,11 +82,11 @@ class _Corpus(NamedTuple):
 
     def waves(self) -> list[_Corpus]:
         """Parts of about equal size. A corpus that the cores can work on all at once stays whole."""
-        cores = self.blocks.sparkSession.sparkContext.defaultParallelism
-        if self.tasks <= cores:
+        if self.tasks <= self.blocks.sparkSession.sparkContext.defaultParallelism:
             return [self]
-        wave, tasks = F.pmod(F.xxhash64("block"), F.lit(_WAVES)), max(self.tasks // _WAVES, cores)
-        return [_Corpus(self.blocks.where(wave == no), self.uses.where(wave == no), tasks) for no in range(_WAVES)]
+        tasks = math.ceil(self.tasks / _WAVES)
+        waves = [F.col("group").between(before + 1, before + tasks) for before in range(0, self.tasks, tasks)]
+        return [_Corpus(self.blocks.where(wave), self.uses.where(wave), tasks) for wave in waves]
 
 
 def score_documents(
@@ -108,7 +113,8 @@ def score_documents(
     with CorpusScratch(docs.sparkSession) as scratch:
         partial = texts.where(~F.col("held_out")).select("text").mapInArrow(_token_counts, "token string, n long")
         vocabulary = scratch.save(partial.groupBy("token").agg(F.sum("n").alias("n")))
-        total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+        text_bytes = F.sum(F.col("n") * (F.octet_length("token") + 1))
+        total, distinct, size = vocabulary.agg(F.sum("n"), F.count("*"), text_bytes).fillna(0).first()
         symbols, commonest = vocabulary.where(F.col("n") >= _MIN_COUNT), [F.desc("n"), "token"]
         if max_symbols is not None:
             symbols = scratch.save(symbols.orderBy(*commonest).limit(max_symbols - 1))
@@ -120,7 +126,7 @@ def score_documents(
         rare_mass, n_tail = total + distinct + 1 - mass, n_symbols - len(tokens)
 
         tail = scratch.save(_with_addresses(symbols.join(F.broadcast(head), "token", "left_anti"), n_tail))
-        corpus = _corpus(texts, tokens, vocabulary.join(tail.drop("n"), "token", "left"), scratch)
+        corpus = _corpus(_coalesced(texts, size), tokens, vocabulary.join(tail.drop("n"), "token", "left"), scratch)
         model = _first_guess(np.append(rare_mass, counts + 1), tail, states, seed, scratch)
         for _ in range(iterations):
             model = _most_likely(*_expected_counts(corpus, model, scratch), n_tail)
@@ -171,7 +177,9 @@ def expected_counts(model: HiddenMarkovModel, symbols: np.ndarray, lengths: np.n
         moves += beliefs[before][: len(future)].T @ arrivals
         np.matmul(arrivals, model.moves.T, out=future)
     beliefs[steps[0]] *= futures
-    emits = np.stack([np.bincount(symbols, belief, len(model.emits)) for belief in beliefs.T], axis=1)
+    emits = np.empty(model.emits.shape)
+    for state, belief in enumerate(beliefs.T):
+        emits[:, state] = np.bincount(symbols, belief, len(emits))
     return HiddenMarkovModel(beliefs[steps[0]][segments.is_first].sum(axis=0, dtype=float), moves * model.moves, emits)
 
 
@@ -244,7 +252,7 @@ def _forward(
 
 
 def _token_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.in_chunks(batches, limit=2 * arrays.CHUNK_BYTES):
+    for chunk in arrays.in_chunks(batches, limit=_BLOCK_BYTES):
         words = arrays.split_words(pc.ascii_lower(chunk["text"]))
         yield pa.record_batch({"token": words.distinct, "n": np.bincount(words.codes)})
         yield pa.record_batch({"token": [_END], "n": [chunk.num_rows]})
@@ -256,85 +264,144 @@ def _with_addresses(tail: DataFrame, size: int) -> DataFrame:
     return sharded.withColumn("slot", F.row_number().over(Window.partitionBy("shard").orderBy("token")) - 1)
 
 
+def _coalesced(texts: DataFrame, size: int) -> DataFrame:
+    """Texts of about ``size`` bytes, with as many partitions joined as one group holds, unless cores would idle."""
+    partitions = max(texts.rdd.getNumPartitions(), 1)
+    blocks_each = size // (partitions * _BLOCK_BYTES) + 1
+    joined = max(_BLOCKS_PER_TASK // blocks_each, 1)
+    return texts.coalesce(max(math.ceil(partitions / joined), texts.sparkSession.sparkContext.defaultParallelism))
+
+
 def _corpus(texts: DataFrame, head: pa.Array, vocabulary: DataFrame, scratch: CorpusScratch) -> _Corpus:
-    """A use has the ``codes``, ``slots`` and ``counts`` of a block's tokens in one shard, null for rare ones."""
+    """A use has the ``codes``, ``slots`` and ``counts`` of a group's tokens in one shard, null for rare ones."""
     # The numbers are saved with the rows, so they stay the same if a later task is run again.
     blocks = scratch.save(_as_blocks(texts, head).withColumn("block", F.monotonically_increasing_id()), **_LONG_ROWS)
-    known = blocks.select("block", F.posexplode("tokens").alias("code", "token")).join(vocabulary, "token")
+    blocks = blocks.withColumn("first_block", F.col("block") - F.col("place"))
+    # One row per task. Without gaps in the numbers, no two groups meet in a task.
+    groups = number_rows(blocks.where(F.col("place") == 0).select("first_block"), "group", scratch)
+    blocks = blocks.join(F.broadcast(groups), "first_block").drop("first_block", "place")
+
+    listed = blocks.select("group", "block", "first_code", F.posexplode("tokens").alias("offset", "token"))
+    coded = listed.select("group", "block", "token", (F.col("first_code") + F.col("offset")).alias("code"))
+    # No shard bounds the rare tokens, so they are gathered by block.
+    known = coded.join(vocabulary, "token").withColumn("block", F.when(F.isnull("shard"), F.col("block")))
     entry = F.struct(F.col("code").alias("codes"), F.col("slot").alias("slots"), F.col("n").alias("counts"))
-    uses = known.drop("token").repartition("block", "shard").groupBy("block", "shard")
-    uses = uses.agg(F.collect_list(entry).alias("all")).select("block", "shard", "all.codes", "all.slots", "all.counts")
-    tasks = max(blocks.count() // _BLOCKS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
-    return _Corpus(blocks.drop("tokens"), scratch.save(uses, **_LONG_ROWS), tasks)
+    uses = known.drop("token").repartition("group", "shard", "block").groupBy("group", "shard", "block")
+    uses = uses.agg(F.collect_list(entry).alias("all")).select("group", "shard", "all.codes", "all.slots", "all.counts")
+    return _Corpus(blocks.drop("first_code", "tokens"), scratch.save(uses, **_LONG_ROWS), max(groups.count(), 1))
 
 
 def _as_blocks(texts: DataFrame, head: pa.Array) -> DataFrame:
     """One row for each few megabytes of texts, which are 16-bit ``symbols`` with the head's tokens numbered from 1.
 
-    The other tokens are ``_RARE`` there, and ``others`` has their codes: their places in the block's ``tokens``.
+    The other tokens are ``_RARE`` there, and ``others`` has their codes, which hold in the whole group. A block has a
+    ``place`` in its group and lists the ``tokens`` that are new to it, whose codes count on from ``first_code``.
     """
     shared_tokens = texts.sparkSession.sparkContext.broadcast(head)
 
     def encoded(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.in_chunks(batches, limit=2 * arrays.CHUNK_BYTES):
-            words = arrays.split_words(pc.ascii_lower(chunk["text"]))
-            tokens = pa.concat_arrays([words.distinct, pa.array([_END])])
-            codes, lengths = np.insert(words.codes, np.cumsum(words.lengths), len(tokens) - 1), words.lengths + 1
-            symbols = (pc.index_in(tokens, shared_tokens.value).fill_null(-1).to_numpy() + 1).astype("<u2")
-            is_other = symbols == _RARE
-            yield pa.record_batch(
-                {
-                    **{name: arrays.lists(chunk[name], [len(lengths)]) for name in ("doc_id", "held_out")},
-                    "lengths": arrays.lists(lengths, [len(lengths)]),
-                    "symbols": packed(symbols[codes]),
-                    "others": packed((np.cumsum(is_other) - 1).astype("<u4")[codes[is_other[codes]]]),
-                    "tokens": arrays.lists(tokens.filter(is_other), [is_other.sum()]),
-                }
-            )
+        earlier = []
+        for chunk in arrays.in_chunks(batches, limit=_BLOCK_BYTES):
+            if len(earlier) == _BLOCKS_PER_TASK:
+                earlier = []
+            block = _as_block(chunk, shared_tokens.value, earlier)
+            earlier.append(block["tokens"].values)
+            yield block
 
     per_text = "doc_id array<long>, held_out array<boolean>, lengths array<long>"
-    return texts.mapInArrow(encoded, f"{per_text}, symbols binary, others binary, tokens array<string>")
+    in_group = "place long, first_code int, tokens array<string>"
+    return texts.mapInArrow(encoded, f"{per_text}, symbols binary, others binary, {in_group}")
+
+
+def _as_block(chunk: pa.RecordBatch, head: pa.Array, earlier: list[pa.Array]) -> pa.RecordBatch:
+    """The next block of a group, whose ``earlier`` blocks have each listed these tokens."""
+    words = arrays.split_words(pc.ascii_lower(chunk["text"]))
+    tokens = pa.concat_arrays([words.distinct, pa.array([_END])])
+    known = pa.chunked_array([head.cast(tokens.type), *earlier])
+    found, places = pc.index_in(known, tokens), np.full(len(tokens), -1, np.int32)
+    places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    is_new = places < 0
+    places[is_new] = len(known) + np.arange(is_new.sum())
+    places, lengths = places[np.insert(words.codes, np.cumsum(words.lengths), len(tokens) - 1)], words.lengths + 1
+    in_head = places < len(head)
+    return pa.record_batch(
+        {
+            **{name: arrays.lists(chunk[name], [len(lengths)]) for name in ("doc_id", "held_out")},
+            "lengths": arrays.lists(lengths, [len(lengths)]),
+            "symbols": packed(np.where(in_head, places + 1, _RARE).astype("<u2")),
+            "others": packed((places[~in_head] - len(head)).astype("<u4")),
+            "place": [len(earlier)],
+            "first_code": np.int32([len(known) - len(head)]),
+            "tokens": arrays.lists(tokens.filter(is_new), [is_new.sum()]),
+        }
+    )
 
 
 def _with_emissions(corpus: _Corpus, model: _Model, dtype: type, *more: DataFrame) -> DataFrame:
-    """Each block, preceded in its task by its records of the tail's rows and by those of ``more``."""
+    """Each group's blocks, preceded in its task by its records of the tail's rows and by those of ``more``."""
     requests, rows = corpus.uses.where(F.isnotnull("shard")), corpus.blocks
     for parts in (sharded_matrix.fetched(model.tail, requests, len(model.totals), dtype), *more):
         rows = rows.unionByName(parts, allowMissingColumns=True)
-    return rows.repartition(corpus.tasks, "block").sortWithinPartitions("block", F.isnotnull("symbols"))
+    dealt = rows.repartitionById(corpus.tasks, F.col("group").cast("int"))
+    return dealt.sortWithinPartitions("group", F.asc_nulls_first("block"))
+
+
+class _Group(NamedTuple):
+    """The ``rows`` of the tail that a group uses, and their ``slots`` in each shard, in the same order."""
+
+    rows: np.ndarray
+    slots: dict[int, np.ndarray]
+    # By code, a token's row or -1, and its count. The last entries also stand for all greater codes: unseen tokens.
+    row_of: np.ndarray
+    count_of: np.ndarray
+
+
+def _groups_in(batches: Batches, dtype: type, states: int) -> Iterator[tuple[_Group, Iterator[pa.StructScalar]]]:
+    """Each group with its blocks, which are read one at a time."""
+    for _, own in groupby(records(batches), lambda record: record["group"].as_py()):
+        group = _group_of([], dtype, states)
+        for are_blocks, run in groupby(own, lambda record: record["symbols"].is_valid):
+            if are_blocks:
+                yield group, run
+            else:
+                group = _group_of(list(run), dtype, states)
+                arrays.release_memory()
+
+
+def _group_of(parts: list[pa.StructScalar], dtype: type, states: int) -> _Group:
+    size = max((numbers(part["codes"]).max() for part in parts), default=0) + 2
+    row_of, count_of = np.full(size, -1, np.int32), np.zeros(size, np.int64)
+    values, slots, height = [np.zeros(0, dtype)], {}, 0
+    for part in parts:
+        codes = numbers(part["codes"])
+        if part["values"].is_valid:
+            values.append(unpacked(part["values"], dtype))
+            slots[part["shard"].as_py()] = numbers(part["slots"]).copy()
+            row_of[codes] = height + np.arange(len(codes))
+            height += len(codes)
+        else:
+            count_of[codes] = numbers(part["counts"])
+    return _Group(np.concatenate(values).reshape(-1, states), slots, row_of, count_of)
 
 
 class _Block(NamedTuple):
-    """A block's ``record`` and the ``parts`` before it, with a ``model`` of the ``symbols`` that it may have.
-
-    These are numbered through the head, and on through the tail's rows in the order of the parts.
-    """
+    """A block's ``symbols`` and a ``model`` of them. They are numbered through the head and on through ``used``."""
 
-    record: pa.StructScalar
-    parts: list[pa.StructScalar]
     model: HiddenMarkovModel
     symbols: np.ndarray
+    # Which of its group's rows the block needs.
+    used: np.ndarray
 
 
-def _blocks_in(
-    batches: Batches, dtype: type, head: HiddenMarkovModel, prior: np.ndarray, totals: np.ndarray
-) -> Iterator[_Block]:
-    parts = []
-    for record in records(batches):
-        if not record["symbols"].is_valid:
-            parts.append(record)
-            continue
-        symbols, others = unpacked(record["symbols"], "<u2").astype(np.int32), unpacked(record["others"], "<u4")
-        emits, size, symbol_of = [head.emits], len(head.emits), np.full(len(others), _RARE, np.int32)
-        for part in parts:
-            if part["values"].is_valid:
-                codes = numbers(part["codes"])
-                emits.append((unpacked(part["values"], dtype).reshape(len(codes), -1) + prior) / totals)
-                symbol_of[codes] = size + np.arange(len(codes))
-                size += len(codes)
-        symbols[symbols == _RARE] = symbol_of[others]
-        yield _Block(record, parts, head._replace(emits=np.vstack(emits)), symbols)
-        parts = []
+def _block_of(
+    record: pa.StructScalar, group: _Group, head: HiddenMarkovModel, prior: np.ndarray, totals: np.ndarray
+) -> _Block:
+    rows = group.row_of.take(unpacked(record["others"], "<u4"), mode="clip")
+    used, places = np.unique(rows[rows >= 0], return_inverse=True)
+    symbols, others = unpacked(record["symbols"], "<u2").astype(np.int32), np.full(len(rows), _RARE, np.int32)
+    others[rows >= 0] = len(head.emits) + places
+    symbols[symbols == _RARE] = others
+    return _Block(head._replace(emits=np.vstack([head.emits, (group.rows[used] + prior) / totals])), symbols, used)
 
 
 def _first_guess(weights: np.ndarray, tail: DataFrame, states: int, seed: int, scratch: CorpusScratch) -> _Model:
@@ -361,23 +428,29 @@ def _column_sums(table: DataFrame, states: int) -> np.ndarray:
 
 
 def _expected_counts(corpus: _Corpus, model: _Model, scratch: CorpusScratch) -> tuple[HiddenMarkovModel, DataFrame]:
-    """The expectation step, for the head and the tail. Each task adds up the head's counts as one matrix first."""
+    """The expectation step, for the head and the tail. Each task adds up the counts of its blocks first."""
     shared_model = scratch.spark.sparkContext.broadcast((model.head, model.prior, model.totals))
     height, states = np.vstack(model.head).shape
     # The head's shards have negative numbers.
     starts = {~at: start for at, start in enumerate(range(0, height, _HEAD_SHARD_ROWS))}
 
-    def counted(batches: Batches) -> Iterator[pa.RecordBatch]:
-        head = np.zeros((height, states))
-        for block in _blocks_in(batches, np.float32, *shared_model.value):
-            lengths, trains = numbers(block.record["lengths"]), ~numbers(block.record["held_out"])
-            if not trains.any():
-                continue
+    def add_counts(record: pa.StructScalar, group: _Group, head: np.ndarray, tail: np.ndarray) -> None:
+        lengths, trains = numbers(record["lengths"]), ~numbers(record["held_out"])
+        if trains.any():
+            block = _block_of(record, group, *shared_model.value)
             counts = np.vstack(expected_counts(block.model, block.symbols[np.repeat(trains, lengths)], lengths[trains]))
             head += counts[:height]
-            slots = [numbers(part["slots"]) for part in block.parts]
-            for part, used, start in zip(block.parts, slots, height + arrays.offsets_of(list(map(len, slots)))):
-                yield addend(part["shard"].as_py(), used, counts[start : start + len(used)])
+            tail[block.used] += counts[height:]
+
+    def counted(batches: Batches) -> Iterator[pa.RecordBatch]:
+        head = np.zeros((height, states))
+        for group, blocks in _groups_in(batches, np.float32, states):
+            tail, start = np.zeros_like(group.rows), 0
+            for record in blocks:
+                add_counts(record, group, head, tail)
+            for shard, slots in group.slots.items():
+                yield addend(shard, slots, tail[start : start + len(slots)])
+                start += len(slots)
         for shard, start in starts.items():
             if (rows := head[start : start + _HEAD_SHARD_ROWS]).any():
                 yield addend(shard, np.arange(len(rows)), rows)
@@ -407,31 +480,34 @@ def _most_likely(counts: HiddenMarkovModel, tail: DataFrame, n_tail: int) -> _Mo
 
 def _forward_scores(corpus: _Corpus, model: _Model, head_counts: np.ndarray) -> DataFrame:
     """Each row with the ``likelihood`` of its symbols, and the sums of log10(count + 1) over all and rare tokens."""
-    context = corpus.blocks.sparkSession.sparkContext
+    context, states = corpus.blocks.sparkSession.sparkContext, len(model.totals)
     shared = context.broadcast((np.append(0, head_counts), model.head, model.prior, model.totals))
 
-    def scored(batches: Batches) -> Iterator[pa.RecordBatch]:
+    def block_scores(record: pa.StructScalar, group: _Group) -> pa.RecordBatch:
         count_in_head, *parameters = shared.value
-        for record, parts, own_model, symbols in _blocks_in(batches, np.float64, *parameters):
-            in_head, others = unpacked(record["symbols"], "<u2"), unpacked(record["others"], "<u4")
-            counts, count_of = count_in_head[in_head], np.zeros(len(others), np.int64)
-            for part in parts:
-                if part["counts"].is_valid:
-                    count_of[numbers(part["codes"])] = numbers(part["counts"])
-            counts[in_head == _RARE] = count_of[others]
-            lengths, weights, is_rare = numbers(record["lengths"]), np.log10(counts + 1), symbols == _RARE
-            yield pa.record_batch(
-                {
-                    **{name: record[name].values for name in ("doc_id", "held_out")},
-                    "n_tokens": lengths,
-                    "n_known": arrays.segment_sums(counts > 0, lengths),
-                    "n_rare": arrays.segment_sums(is_rare, lengths),
-                    "weight": arrays.segment_sums(weights, lengths),
-                    "rare_weight": arrays.segment_sums(weights * is_rare, lengths),
-                    "likelihood": log10_likelihoods(own_model, symbols, lengths),
-                }
-            )
+        block, lengths = _block_of(record, group, *parameters), numbers(record["lengths"])
+        likelihoods = log10_likelihoods(block.model, block.symbols, lengths)
+        in_head, others = unpacked(record["symbols"], "<u2"), unpacked(record["others"], "<u4")
+        counts = count_in_head[in_head]
+        counts[in_head == _RARE] = group.count_of.take(others, mode="clip")
+        weights, is_rare = np.log10(counts + 1), block.symbols == _RARE
+        return pa.record_batch(
+            {
+                **{name: record[name].values for name in ("doc_id", "held_out")},
+                "n_tokens": lengths,
+                "n_known": arrays.segment_sums(counts > 0, lengths),
+                "n_rare": arrays.segment_sums(is_rare, lengths),
+                "weight": arrays.segment_sums(weights, lengths),
+                "rare_weight": arrays.segment_sums(weights * is_rare, lengths),
+                "likelihood": likelihoods,
+            }
+        )
+
+    def scored(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for group, blocks in _groups_in(batches, np.float64, states):
+            for record in blocks:
+                yield block_scores(record, group)
 
-    rows = _with_emissions(corpus, model, np.float64, corpus.uses.select("block", "codes", "counts"))
+    rows = _with_emissions(corpus, model, np.float64, corpus.uses.select("group", "codes", "counts"))
     figures = "n_tokens long, n_known long, n_rare long, weight double, rare_weight double, likelihood double"
     return rows.mapInArrow(scored, f"doc_id long, held_out boolean, {figures}")

@@ -78,7 +78,7 @@ def summed(addends: DataFrame, width: int, onto: DataFrame | None = None) -> Dat
 
 
 def fetched(matrix: DataFrame, requests: DataFrame, width: int, dtype: type) -> DataFrame:
-    """Each request (``block``, ``shard``, ``slots``, ``codes``) with the ``values`` at its slots, as ``dtype``."""
+    """Each request (``group``, ``shard``, ``slots``, ``codes``) with the ``values`` at its slots, as ``dtype``."""
 
     def served(batches: Batches) -> Iterator[pa.RecordBatch]:
         rows = None
@@ -91,6 +91,6 @@ def fetched(matrix: DataFrame, requests: DataFrame, width: int, dtype: type) ->
                     yield request.append_column("values", packed(rows[numbers(record["slots"])]))
         arrays.release_memory()
 
-    both = requests.select("block", "shard", "slots", "codes").unionByName(matrix.drop("sums"), True)
-    shard_first = both.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
-    return shard_first.mapInArrow(served, "block long, shard int, slots array<int>, codes array<int>, values binary")
+    both = requests.select("group", "shard", "slots", "codes").unionByName(matrix.drop("sums"), True)
+    shard_first = both.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("group"))
+    return shard_first.mapInArrow(served, "group long, shard int, slots array<int>, codes array<int>, values binary")
