revenue_cube: count customers without keeping them per subtotal

Symptom: The cube spilled to disk on large order tables, 1,241 MB on 10.6 million orders.
Evidence: The distinct count copied each customer's rows into all eight subtotals and kept them in a hash table; on 1.06 million orders, 0.85 million rows became 5.39 million and one task held 159 MB.
Fix: Each customer's rows, at most one per cell, are sorted to mark the first in every subtotal, and the cube counts these marks, so it holds only its own groups and the counts stay exact.
Effect: at 1 GB of input CPU 525 -> 290 s, shuffle 1.32 -> 0.51 GB, spill 0.75 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 31 -> 9 s, peak JVM execution memory of a task 772 -> 201 MB; at 6 GB of input CPU 2539 -> 822 s, shuffle 7.67 -> 2.94 GB, spill 5.16 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 101 -> 16 s, peak JVM execution memory of a task 1678 -> 503 MB; with hot keys, at 1 GB of input CPU 293 -> 266 s, shuffle 1.73 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 705 -> 201 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, month_of
@@ -11,6 +11,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.series import every_day
 from tillhouse.plans.values import read_value_dims, with_values
 from tillhouse.schema import PAYMENT_METHOD, SHIPPING_METHOD
+from tillhouse.session import task_count
 from tillhouse.sources.warehouse import open_source
 
 
@@ -39,21 +40,46 @@ def revenue_cube(spark: SparkSession, source: str) -> DataFrame:
     """Count orders and customers and sum revenue by month, payment method and shipping method, with all subtotals.
 
     ``rolled_up`` adds 4, 2 and 1 for each of the three that is summed over. Orders are summed per customer and cell
-    before the cube makes eight rows of each.
+    first. One of these rows counts the customer in each group, so the cube holds only its groups and no customers.
     """
     warehouse = open_source(spark, source)
     orders = with_values(warehouse.read("order_fact"), read_value_dims(warehouse), [PAYMENT_METHOD, SHIPPING_METHOD])
     cell = ["order_month", "payment_method", "shipping_method"]
-    return (
+    # A customer has one row per cell here, however many orders they have placed.
+    per_customer = (
         orders.withColumn("order_month", month_of("order_date"))
         .groupBy(*cell, "customer_id")
         .agg(F.count("*").alias("orders"), total_of("total_price").alias("amount"))
+        .repartition(task_count(spark), "customer_id")
+    )
+    firsts = {f"is_first_{rolled_up}": is_first for rolled_up, is_first in sorted(_first_of_customer(cell).items())}
+    rolled_up = F.grouping_id().cast("int")
+    return (
+        per_customer.withColumns(firsts)
         .cube(*cell)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
+            rolled_up.alias("rolled_up"),
             F.sum("orders").alias("order_count"),
-            F.count_distinct("customer_id").alias("customer_count"),
+            F.array(*map(F.count_if, firsts))[rolled_up].alias("customer_count"),
             total_of("amount").alias("revenue"),
         )
         .select("rolled_up", *cell, "order_count", "customer_count", "revenue")
     )
+
+
+def _first_of_customer(cell: list[str]) -> dict[int, Column]:
+    """By ``rolled_up``, whether a row is its customer's first in such a group. A row without a customer never is.
+
+    Every choice of the three attributes leads one of their rotations, so three sorts serve all eight.
+    """
+    firsts = {}
+    for start in range(len(cell)):
+        order = cell[start:] + cell[:start]
+        in_order = Window.partitionBy("customer_id").orderBy(*order)
+        rolled_up, is_new = 2 ** len(cell) - 1, F.row_number().over(in_order) == 1
+        firsts.setdefault(rolled_up, is_new)
+        for name in order:
+            rolled_up -= 2 ** cell[::-1].index(name)
+            is_new |= ~F.equal_null(name, F.lag(name).over(in_order))
+            firsts.setdefault(rolled_up, is_new)
+    return {rolled_up: is_new & F.isnotnull("customer_id") for rolled_up, is_new in firsts.items()}
