@@ -154,6 +154,22 @@ def test_the_blocks_of_a_task_fetch_and_return_each_emission_once(spark, monkeyp
     assert per_task == [[(4, 100), (8, 100), (8, 100)]] * 2
 
 
+def test_full_and_nearly_empty_groups_divide_evenly_into_waves(spark, monkeypatch):
+    docs = spark.range(0, 54, numPartitions=6).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    blocks_per_task, with_emissions = [], hidden_markov._with_emissions
+
+    def counting(*arguments):
+        rows = with_emissions(*arguments)
+        tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.count("symbols"))
+        blocks_per_task.append(sorted(blocks for _, blocks in rows_of(tasks)))
+        return rows
+
+    monkeypatch.setattr(hidden_markov, "_with_emissions", counting)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        score_documents(docs, F.lit(False), iterations=0)
+    assert blocks_per_task == [[1, 1, 1, 8, 8, 8]] * 2
+
+
 def test_odd_rows_score_alike_in_one_block_and_in_many_groups(spark, monkeypatch):
     monkeypatch.setattr(hidden_markov, "_HEAD_SYMBOLS", 8)
     monkeypatch.setattr(hidden_markov, "_SHARD_SYMBOLS", 40)

@@ -84,9 +84,12 @@ class _Corpus(NamedTuple):
         """Parts of about equal size. A corpus that the cores can work on all at once stays whole."""
         if self.tasks <= self.blocks.sparkSession.sparkContext.defaultParallelism:
             return [self]
-        tasks = math.ceil(self.tasks / _WAVES)
-        waves = [F.col("group").between(before + 1, before + tasks) for before in range(0, self.tasks, tasks)]
-        return [_Corpus(self.blocks.where(wave), self.uses.where(wave), tasks) for wave in waves]
+        group, tasks = F.col("group"), math.ceil(self.tasks / _WAVES)
+
+        def wave(rows: DataFrame, no: int) -> DataFrame:
+            return rows.where(group % _WAVES == no).withColumn("group", F.floor(group / _WAVES))
+
+        return [_Corpus(wave(self.blocks, no), wave(self.uses, no), tasks) for no in range(_WAVES)]
 
 
 def score_documents(
@@ -277,9 +280,9 @@ def _corpus(texts: DataFrame, head: pa.Array, vocabulary: DataFrame, scratch: Co
     # The numbers are saved with the rows, so they stay the same if a later task is run again.
     blocks = scratch.save(_as_blocks(texts, head).withColumn("block", F.monotonically_increasing_id()), **_LONG_ROWS)
     blocks = blocks.withColumn("first_block", F.col("block") - F.col("place"))
-    # One row per task. Without gaps in the numbers, no two groups meet in a task.
-    groups = number_rows(blocks.where(F.col("place") == 0).select("first_block"), "group", scratch)
-    blocks = blocks.join(F.broadcast(groups), "first_block").drop("first_block", "place")
+    # One row per task. Numbered by size and without gaps, groups divide evenly into waves, and no two meet in a task.
+    groups = number_rows(blocks.groupBy("first_block").count(), "group", scratch, ["count", "first_block"])
+    blocks = blocks.join(F.broadcast(groups.drop("count")), "first_block").drop("first_block", "place")
 
     listed = blocks.select("group", "block", "first_code", F.posexplode("tokens").alias("offset", "token"))
     coded = listed.select("group", "block", "token", (F.col("first_code") + F.col("offset")).alias("code"))
